@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from wardhouse.cleaning import rules
 from wardhouse.cleaning.thresholds import Thresholds
 from wardhouse.operators.ordering import number_rows
-from wardhouse.schema import FIELDS
+from wardhouse.schema import EXPORT, FIELDS, NAME_FIELDS
+
+# What the rules did to a row. The clean table keeps these, so the log is counted without applying any rule twice.
+TRACE_COLUMNS = ("copies", *(f"{field}_changed" for field in NAME_FIELDS), "changed_cells")
 
 
 def distinct_records(rows: DataFrame) -> DataFrame:
@@ -32,3 +35,8 @@ def measures(records: DataFrame) -> DataFrame:
 def clean_records(records: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
     """Apply every rule. Bands are cut at the records' own thresholds unless others are given."""
     return (thresholds or Thresholds.measure(measures(records))).apply(rules.apply_row_rules(records))
+
+
+def clean_table(numbered: DataFrame) -> DataFrame:
+    """The result of ``numbered_records`` as the cleaning job stores it: an export with the trace columns."""
+    return clean_records(numbered).select(*EXPORT.names, *TRACE_COLUMNS)

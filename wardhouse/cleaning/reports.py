@@ -1,20 +1,17 @@
 """What the cleaning did: the rows that each rule touched, quality before and after, and records to look at."""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions import admission
 from wardhouse.functions.numbers import decimal_places
 from wardhouse.functions.text import is_title_case, names_where
-from wardhouse.operators.summaries import record
-from wardhouse.schema import CLEAN, EXPORT, FIELDS, INT, LONG, TEXT, columns
-from wardhouse.session import literal_frame
+from wardhouse.operators.summaries import aggregate_rows, record
+from wardhouse.schema import CLEAN, EXPORT, FIELDS, INT, LONG
 
 _EMBEDDED_CREDENTIAL = r"(?iU)\s(MD|DVM|PhD)\s*\z"
-_LOG = columns(position=INT, rule=TEXT, column_name=TEXT, rows_affected=LONG, detail=TEXT)
 
 
 class _Event(NamedTuple):
@@ -24,7 +21,7 @@ class _Event(NamedTuple):
     detail: str
 
 
-# The log's entries in order. Each counter is a SQL aggregate over the result of ``clean_records``.
+# The log's entries in order. Each counter is a SQL aggregate over the clean rows.
 _EVENTS = (
     _Event("R1_DEDUP", "all fields", "sum(copies - 1)", "Later copies of a record removed"),
     _Event("R2_PK", "admission_id", "count(*)", "Records numbered in source order"),
@@ -54,18 +51,19 @@ _EVENTS = (
 )
 
 
-def rule_counters() -> list[Column]:
-    """The aggregates behind the log. They can be observed while the clean table is written, at no extra scan."""
-    return [F.expr(event.counter).alias(f"event_{at}") for at, event in enumerate(_EVENTS, start=1)]
-
-
-def rule_log(spark: SparkSession, counted: Mapping[str, int | None]) -> DataFrame:
-    """The log, given the values of ``rule_counters``."""
+def rule_log(traced: DataFrame) -> DataFrame:
+    """The rows that each rule affected, from one scan of clean rows that still have their trace columns."""
     entries = [
-        (at, event.rule, event.column_name, counted.get(f"event_{at}") or 0, event.detail)
-        for at, event in enumerate(_EVENTS, start=1)
+        record(
+            position=position,
+            rule=event.rule,
+            column_name=event.column_name,
+            rows_affected=F.zeroifnull(F.expr(event.counter)),
+            detail=event.detail,
+        )
+        for position, event in enumerate(_EVENTS, start=1)
     ]
-    return literal_frame(spark, entries, _LOG)
+    return aggregate_rows(traced, entries)
 
 
 def _quality(records: DataFrame, column_count: int) -> Column:

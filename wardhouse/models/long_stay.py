@@ -1,80 +1,86 @@
 """The chance that an admission becomes a long stay, from what is known on arrival."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.domain import VALID_AGES
 from wardhouse.schema import ADMISSION_TYPE, CONDITION, DOUBLE
-from wardhouse.sources.storage import materialize
+from wardhouse.sources.storage import materialize, scratch_scope
 from wardhouse.warehouse.star import Star
 
 _DIMENSIONS = (CONDITION, ADMISSION_TYPE)
-_CATEGORIES = [f"_{dimension.field}" for dimension in _DIMENSIONS]
+
+# A category gets an effect of its own if it has this share of the facts, so a dimension has at most 1,000 effects.
+_MIN_CATEGORY_SHARE = 0.001
 
 # Age enters in units of this many years around the mean, so that its weights are of the size of the others.
 _AGE_UNIT = 25
 
 
-def _with_inputs(admissions: DataFrame, mean_age: float) -> DataFrame:
-    """A missing or impossible age counts as the mean. Categories are bracketed, which gives null one of its own."""
-    age = F.when(F.col("age").between(*VALID_AGES), (F.col("age") - mean_age) / _AGE_UNIT).otherwise(0.0)
-    categories = {
-        name: F.concat_ws("", F.lit("["), dimension.field, F.lit("]")) for name, dimension in zip(_CATEGORIES, _DIMENSIONS)
-    }
-    return admissions.withColumns({"_age": age, "_age_squared": age * age, **categories})
+def _cases(star: Star) -> DataFrame:
+    """The number of ``facts`` per age, condition, admission type and outcome."""
+    label = F.col("is_long_stay").cast(DOUBLE).alias("label")
+    cases = star.fact.groupBy("age", CONDITION.key, ADMISSION_TYPE.key, label).agg(F.count("*").alias("facts"))
+    for dimension in _DIMENSIONS:
+        names = star.table(dimension.table).withColumnRenamed(dimension.label, dimension.field)
+        cases = cases.join(names, dimension.key, "left")
+    return materialize(cases, "cases")
 
 
-def _estimator(facts: int) -> Pipeline:
-    """The penalty is worth one fact. It keeps rare categories sane, and unseen ones at the average effect."""
-    indexes, vectors = ([f"{name}_{form}" for name in _CATEGORIES] for form in ("index", "vector"))
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=vectors),
-            VectorAssembler(inputCols=["_age", "_age_squared", *vectors], outputCol="features"),
-            LogisticRegression(weightCol="facts", regParam=1 / facts, standardization=False),
-        ]
-    )
+def _frequent_categories(cases: DataFrame, facts: int) -> list[tuple[str, str]]:
+    values = cases.unpivot("facts", [dimension.field for dimension in _DIMENSIONS], "field", "value").dropna()
+    sizes = values.groupBy("field", "value").agg(F.sum("facts").alias("facts"))
+    return sorted(map(tuple, sizes.where(F.col("facts") >= facts * _MIN_CATEGORY_SHARE).drop("facts").collect()))
 
 
 @dataclass(frozen=True)
 class LongStayModel:
-    """A logistic regression on age, condition and admission type.
+    """A logistic regression on age, condition and admission type. It is plain data and scores in plain SQL.
 
-    If the facts show only one outcome, or there are none, everyone gets ``base_rate``.
+    If the facts show only one outcome, or there are none, it has no weights and everyone gets ``base_rate``.
     """
 
     base_rate: float
-    mean_age: float | None = None
-    regression: PipelineModel | None = None
+    mean_age: float = 0.0
+    categories: Sequence[tuple[str, str]] = ()
+    intercept: float = 0.0
+    weights: Sequence[float] = ()
 
     @classmethod
     def fit(cls, star: Star) -> "LongStayModel":
-        """Facts that look alike on arrival are counted first. One scan thus leaves a small weighted table,
-        and iterating over that gives the same model as iterating over all facts would.
+        """Fit to all facts in one scan.
+
+        Facts that look alike are counted first. Iterating over those weighted cases gives the same model as
+        iterating over the facts. The penalty is worth one fact, and leaves an unseen category the average effect.
         """
-        label = F.col("is_long_stay").cast(DOUBLE).alias("label")
-        cases = star.fact.groupBy("age", CONDITION.key, ADMISSION_TYPE.key, label).agg(F.count("*").alias("facts"))
-        for dimension in _DIMENSIONS:
-            names = star.table(dimension.table).withColumnRenamed(dimension.label, dimension.field)
-            cases = cases.join(names, dimension.key, "left")
-        cases = materialize(cases, "cases")
-
-        means = [F.try_divide(F.sum(F.col(name) * F.col("facts")), F.sum("facts")) for name in ("label", "age")]
-        facts, base_rate, mean_age = cases.agg(F.sum("facts"), *means).first()
-        if base_rate in (None, 0, 1):
-            return cls(base_rate or 0.0)
-        return cls(base_rate, mean_age, _estimator(facts).fit(_with_inputs(cases, mean_age)))
-
-    def score(self, admissions: DataFrame) -> DataFrame:
-        """Add ``long_stay_probability`` to rows with ``age``, ``medical_condition`` and ``admission_type``."""
-        if self.regression is None:
-            return admissions.withColumn("long_stay_probability", F.lit(self.base_rate))
-        scored = self.regression.transform(_with_inputs(admissions, self.mean_age))
-        return scored.select(*admissions.columns, vector_to_array("probability")[1].alias("long_stay_probability"))
+        with scratch_scope(star.fact.sparkSession):
+            cases = _cases(star)
+            means = [F.try_divide(F.sum(F.col(name) * F.col("facts")), F.sum("facts")) for name in ("label", "age")]
+            facts, base_rate, mean_age = cases.agg(F.sum("facts"), *means).first()
+            if base_rate in (None, 0, 1):
+                return cls(base_rate or 0.0)
+            model = cls(base_rate, mean_age, _frequent_categories(cases, facts))
+            regression = GeneralizedLinearRegression(family="binomial", weightCol="facts", regParam=1 / facts)
+            fitted = regression.fit(cases.withColumn("features", array_to_vector(F.array(*model._features()))))
+        return replace(model, intercept=fitted.intercept, weights=fitted.coefficients.toArray().tolist())
+
+    def _age_terms(self) -> list[Column]:
+        """A missing or impossible age counts as the mean."""
+        age = F.when(F.col("age").between(*VALID_AGES), (F.col("age") - self.mean_age) / _AGE_UNIT).otherwise(0.0)
+        return [age, age * age]
+
+    def _features(self) -> list[Column]:
+        return [*self._age_terms(), *[F.col(field).eqNullSafe(value).cast(DOUBLE) for field, value in self.categories]]
+
+    def probability(self) -> Column:
+        """The chance for a row with ``age``, ``medical_condition`` and ``admission_type``; never null."""
+        if not self.weights:
+            return F.lit(self.base_rate)
+        terms = F.array(*[feature * weight for feature, weight in zip(self._features(), self.weights)])
+        log_odds = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+        return 1 / (1 + F.exp(-log_odds))

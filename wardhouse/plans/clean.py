@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.checks import CheckReport
 from wardhouse.cleaning import reports
-from wardhouse.cleaning.records import clean_records, numbered_records
+from wardhouse.cleaning.records import clean_table, numbered_records
 from wardhouse.cleaning.validation import validate_export
 from wardhouse.domain import Expectations
 from wardhouse.schema import EXPORT
@@ -28,21 +28,18 @@ def clean(spark: SparkSession, source: str, outputs: OutputFolder, expected: Exp
     """Publish the clean table of the extract at ``source``, with its log, comparison, flagged rows and checks.
 
     Everything is written whether or not the checks pass; ``checks.require_pass()`` turns a failure into an error.
-    The text rules are the costly part and run once: the log is observed while the table is written, and the
-    other reports read that table.
+    The text rules are the costly part and run once, as the table is written; all reports read that table.
     """
     with scratch_scope(spark):
         records = numbered_records(read_extract(spark, source))
-        counters = Observation()
-        traced = clean_records(records).observe(counters, *reports.rule_counters())
-        rows = outputs.parquet(CLEAN_TABLE, traced.select(*EXPORT.names))
+        rows = outputs.parquet(CLEAN_TABLE, clean_table(records))
         checks, *_ = run_together(
             spark,
             [
                 lambda: validate_export(rows, outputs, expected),
                 lambda: outputs.csv("quality_before_after", reports.before_after(records, rows)),
                 lambda: outputs.csv("invalid_records", reports.flagged_records(rows)),
-                lambda: outputs.csv("transformation_log", reports.rule_log(spark, counters.get)),
+                lambda: outputs.csv("transformation_log", reports.rule_log(rows)),
             ],
         )
-    return Cleaned(rows, checks)
+    return Cleaned(rows.select(*EXPORT.names), checks)

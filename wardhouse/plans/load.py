@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from wardhouse.analytics import views
 from wardhouse.checks import CheckReport
-from wardhouse.cleaning.records import clean_records, numbered_records
+from wardhouse.cleaning.records import clean_table, numbered_records
 from wardhouse.domain import Expectations
 from wardhouse.plans.clean import CLEAN_TABLE
-from wardhouse.schema import EXPORT, FACT_TABLE, LONG, TEXT, columns
+from wardhouse.schema import FACT_TABLE, LONG, TEXT, columns
 from wardhouse.session import literal_frame, run_together
 from wardhouse.sources.inputs import read_export, read_extract
 from wardhouse.sources.outputs import OutputFolder
@@ -63,6 +63,5 @@ def load(source: str, warehouse: Warehouse, outputs: OutputFolder, expected: Exp
 def build(source: str, warehouse: Warehouse, outputs: OutputFolder, expected: Expectations = Expectations()) -> Loaded:
     """Clean the raw extract at ``source`` and load it in one go, quarantining bad rows instead of stopping at them."""
     with scratch_scope(warehouse.spark):
-        records = numbered_records(read_extract(warehouse.spark, source))
-        outputs.parquet(CLEAN_TABLE, clean_records(records).select(*EXPORT.names))
+        outputs.parquet(CLEAN_TABLE, clean_table(numbered_records(read_extract(warehouse.spark, source))))
     return load(outputs.path_of(CLEAN_TABLE), warehouse, outputs, expected)
