@@ -106,8 +106,7 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def transformation_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning rule and derived column affects, without writing the clean table."""
     traces = materialize(rules.apply_row_rules(_distinct(spark, data_dir)).drop(*TEXT_FIELDS), "traces")
-    flagged = traces.withColumn("is_long_stay", Thresholds.measure_stays(traces).is_long_stay())
-    return reports.rule_log(spark, flagged.agg(*reports.rule_counters()).first().asDict())
+    return reports.rule_log(traces.withColumn("is_long_stay", Thresholds.measure_stays(traces).is_long_stay()))
 
 
 def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
