@@ -10,6 +10,7 @@ from wardhouse.cleaning.records import clean_records, measures, numbered_records
 from wardhouse.cleaning.thresholds import FrozenThresholds
 from wardhouse.functions.keys import content_key
 from wardhouse.operators.ordering import number_rows
+from wardhouse.operators.summaries import count_copies
 from wardhouse.schema import CLEAN_TYPES, FIELDS, INT, LONG, columns
 from wardhouse.session import run_together
 from wardhouse.sources.table import Table
@@ -46,7 +47,7 @@ class GrowingCleanTable:
         order, so after a stop the committed ones have nothing new and the next one gets the ids it had before.
         """
         stored = self.table.read()
-        arrivals = deliveries.groupBy(*FIELDS).agg(F.min(F.struct("batch_no", "source_row")).alias("first"))
+        arrivals = count_copies(deliveries, FIELDS, F.min(F.struct("batch_no", "source_row")).alias("first"))
         keyed = arrivals.select(*FIELDS, "first.*", content_key(FIELDS).alias("record_key"))
         unseen = keyed.join(stored.select("record_key"), "record_key", "left_anti")
 

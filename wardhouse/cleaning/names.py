@@ -2,17 +2,24 @@
 
 Patterns apply to the name as it was delivered, before any trimming, and each applies once. What is left
 is stripped and put in title case; white space inside it is left to ``rules.normalize_text``.
+
+Patterns are the costliest part of cleaning and few names match any. So each rule first looks at the two ends
+of a name, which is nearly free, and runs its patterns only if those could be the start or end of a match.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.text import captured, strip, title_case, without
+from wardhouse.functions.text import any_of, captured, strip, title_case, without
+
+# Courtesy titles, generational suffixes and doctors' credentials. They are recognised in any case.
+COURTESY_TITLES = ("Mr", "Mr.", "Mrs", "Mrs.", "Ms", "Ms.", "Dr", "Dr.", "Miss")
+GENERATIONS = ("Jr", "Jr.", "Sr", "Sr.", "II", "III", "IV")
+CREDENTIALS = ("MD", "DVM", "PhD", "Jr", "Jr.", "Sr", "Sr.")
 
-# Courtesy titles, generational suffixes and doctors' credentials, in any case and with or without a dot.
-COURTESY_PREFIX = r"(?iU)\A(Mr\.?|Mrs\.?|Ms\.?|Dr\.?|Miss)\s+"
-GENERATION_SUFFIX = r"(?iU)\s(Jr\.?|Sr\.?|II|III|IV)\z"
-CREDENTIAL_SUFFIX = r"(?iU)\s(MD|DVM|PhD|Jr\.?|Sr\.?)\z"
+COURTESY_PREFIX = rf"(?iU)\A({any_of(COURTESY_TITLES)})\s+"
+GENERATION_SUFFIX = rf"(?iU)\s({any_of(GENERATIONS)})\z"
+CREDENTIAL_SUFFIX = rf"(?iU)\s({any_of(CREDENTIALS)})\z"
 
 # Debris in hospital names.
 TRAILING_COMMA = r"(?U),\s*\z"
@@ -20,9 +27,24 @@ DANGLING_AND = r"(?iU)\Aand\s+|\sand\z"
 DOUBLED_COMMA = r"(?U),\s*,"
 
 
-def _restyled(rows: DataFrame, field: str, bare: Column, **extracted: Column) -> DataFrame:
-    """Two projections, so that the bare name is worked out once however often title case looks at it."""
-    return rows.withColumns({field: strip(bare), **extracted}).withColumn(field, title_case(F.col(field)))
+def _starts_like(text: Column, *words: str) -> Column:
+    return F.lower(F.substring(text, 1, 2)).isin(sorted({word[:2].lower() for word in words}))
+
+
+def _ends_like(text: Column, *words: str) -> Column:
+    return F.lower(F.substring(text, -2, 2)).isin(sorted({word[-2:].lower() for word in words}))
+
+
+def _restyled(rows: DataFrame, field: str, suspect: Column, bare: Column, **extracted: Column) -> DataFrame:
+    """Every step is a projection of its own, so that it is worked out once however often the next looks at it."""
+    found = {name: F.when(F.col("_suspect"), value) for name, value in extracted.items()}
+    return (
+        rows.withColumn("_suspect", suspect)
+        .withColumns({field: F.when(F.col("_suspect"), bare).otherwise(F.col(field)), **found})
+        .withColumn(field, strip(F.col(field)))
+        .withColumn(field, title_case(F.col(field)))
+        .drop("_suspect")
+    )
 
 
 def clean_patient(rows: DataFrame) -> DataFrame:
@@ -31,7 +53,8 @@ def clean_patient(rows: DataFrame) -> DataFrame:
     return _restyled(
         rows,
         "name",
-        without(name, COURTESY_PREFIX, GENERATION_SUFFIX),
+        suspect=_starts_like(name, *COURTESY_TITLES) | _ends_like(name, *GENERATIONS),
+        bare=without(name, COURTESY_PREFIX, GENERATION_SUFFIX),
         name_prefix=captured(name, COURTESY_PREFIX),
         name_suffix=captured(name, GENERATION_SUFFIX),
     )
@@ -40,11 +63,23 @@ def clean_patient(rows: DataFrame) -> DataFrame:
 def clean_doctor(rows: DataFrame) -> DataFrame:
     """Restyle ``doctor``, dropping a courtesy title and moving the credential to ``doctor_title``."""
     doctor = F.col("doctor")
-    bare = without(doctor, COURTESY_PREFIX, CREDENTIAL_SUFFIX)
-    return _restyled(rows, "doctor", bare, doctor_title=captured(doctor, CREDENTIAL_SUFFIX))
+    return _restyled(
+        rows,
+        "doctor",
+        suspect=_starts_like(doctor, *COURTESY_TITLES) | _ends_like(doctor, *CREDENTIALS),
+        bare=without(doctor, COURTESY_PREFIX, CREDENTIAL_SUFFIX),
+        doctor_title=captured(doctor, CREDENTIAL_SUFFIX),
+    )
 
 
 def clean_hospital(rows: DataFrame) -> DataFrame:
     """Restyle ``hospital`` without stray commas or a dangling 'and', so that its rows group together."""
-    joined = without(F.col("hospital"), TRAILING_COMMA, DANGLING_AND)
-    return _restyled(rows, "hospital", without(F.regexp_replace(joined, DOUBLED_COMMA, ","), TRAILING_COMMA))
+    hospital = F.col("hospital")
+    stray_comma = hospital.contains(",") & hospital.rlike(f"{TRAILING_COMMA}|{DOUBLED_COMMA}")
+    joined = F.regexp_replace(without(hospital, TRAILING_COMMA, DANGLING_AND), DOUBLED_COMMA, ",")
+    return _restyled(
+        rows,
+        "hospital",
+        suspect=stray_comma | _starts_like(hospital, "and") | _ends_like(hospital, "and"),
+        bare=without(joined, TRAILING_COMMA),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardhouse.cleaning import rules
 from wardhouse.cleaning.thresholds import Thresholds
 from wardhouse.operators.ordering import number_rows
+from wardhouse.operators.summaries import count_copies
 from wardhouse.schema import EXPORT, FIELDS, NAME_FIELDS
 
 # What the rules did to a row. The clean table keeps these, so the log is counted without applying any rule twice.
@@ -18,7 +19,7 @@ def distinct_records(rows: DataFrame) -> DataFrame:
     ``dropDuplicates`` would keep an arbitrary copy. The aggregate keeps the first, and merges copies before
     the shuffle, so even a record that makes up most of the extract is no hot key.
     """
-    return rows.groupBy(*FIELDS).agg(F.min("source_row").alias("source_row"), F.count("*").alias("copies"))
+    return count_copies(rows, FIELDS, F.min("source_row").alias("source_row"))
 
 
 def numbered_records(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions import admission
 from wardhouse.functions.numbers import decimal_places
 from wardhouse.functions.text import is_title_case, names_where
-from wardhouse.operators.summaries import aggregate_rows, record
+from wardhouse.operators.summaries import aggregate_rows, count_copies, record
 from wardhouse.schema import CLEAN, EXPORT, FIELDS, INT, LONG
 
 _EMBEDDED_CREDENTIAL = r"(?iU)\s(MD|DVM|PhD)\s*\z"
@@ -96,7 +96,7 @@ def _quality(records: DataFrame, column_count: int) -> Column:
 
 def before_after(records: DataFrame, clean: DataFrame) -> DataFrame:
     """Nine quality measures of the distinct raw records and of their cleaned form."""
-    regrouped = clean.groupBy(*FIELDS).agg(F.count("*").alias("copies"))
+    regrouped = count_copies(clean, FIELDS)
     both = records.sparkSession.range(1, numPartitions=1).select(
         _quality(records, len(FIELDS)).alias("before"), _quality(regrouped, len(CLEAN)).alias("after")
     )

@@ -1,6 +1,7 @@
 """Unicode-aware text expressions. Spark's ``trim`` and ``initcap`` know only the plain space."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +17,12 @@ _TITLE_CASED = r"\A(?:\P{L}*+[\p{Lu}\p{Lt}\p{Lo}\p{Lm}][\p{Ll}\p{Lo}\p{Lm}]*+(?!
 
 
 def strip(text: Column) -> Column:
-    """The text without leading and trailing white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without leading and trailing white space.
+
+    ``btrim`` walks the whole text, so it is spared those that start and end with a visible ASCII character.
+    """
+    first, last = (F.substring(text.cast("binary"), at, 1).between(b"!", b"~") for at in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalize_space(text: Column) -> Column:
@@ -40,16 +45,22 @@ def is_title_case(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Give each run of letters one capital and then lower case: ``o'dorn-VESK 3rd`` is ``O'Dorn-Vesk 3Rd``.
 
-    ``initcap`` starts a word only after a space, so every run borrows one and hands it back afterwards.
+    ``initcap`` starts a word only after a space. A run that follows anything else borrows one, and hands it
+    back afterwards.
     """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
+    spaced = F.regexp_replace(text, r"[^\p{L} ] *+(?=\p{L})", "$0 ")
     return (
         F.when(is_title_case(text), text)
-        .when(text.rlike(r"\A[\p{L} ]*+\z"), F.initcap(text))
-        .otherwise(F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", ""))
+        .when(~text.rlike(r"[^\p{L} ]\p{L}"), F.initcap(text))
+        .otherwise(F.regexp_replace(F.initcap(spaced), r"([^\p{L} ] *) (?=\p{L})", "$1"))
     )
 
 
+def any_of(literals: Iterable[str]) -> str:
+    """A pattern that matches exactly these texts."""
+    return f"(?:{'|'.join(map(re.escape, literals))})"
+
+
 def words(text: Column) -> Column:
     """The text's runs of letters and digits, in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
@@ -64,7 +75,7 @@ def without(text: Column, *patterns: str) -> Column:
 
 def captured(text: Column, pattern: str) -> Column:
     """The pattern's first group, or null if the pattern doesn't match."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def names_where(conditions: Mapping[str, Column], separator: str = ",") -> Column:

@@ -40,6 +40,15 @@ def value_counts(rows: DataFrame, names: Sequence[str], position: str = "source_
     )
 
 
+def count_copies(rows: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The distinct combinations of the named columns, nulls being equal, with ``copies`` and further aggregates.
+
+    Many columns group faster as one struct: Spark then hashes and compares them as a single run of bytes.
+    """
+    grouped = rows.groupBy(F.struct(*names).alias("_key")).agg(*aggregates, F.count("*").alias("copies"))
+    return grouped.select("_key.*", *grouped.columns[1:])
+
+
 def surplus_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row with ``surplus``: the number of rows minus the distinct keys among them, nulls being equal."""
-    return rows.groupBy(*keys).count().agg(F.zeroifnull(F.sum(F.col("count") - 1)).alias("surplus"))
+    return count_copies(rows, keys).agg(F.zeroifnull(F.sum(F.col("copies") - 1)).alias("surplus"))

@@ -1,15 +1,12 @@
 """Profiles that look across the fields of a record: duplicates, dates and the form of names."""
 
-import re
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions import text
 from wardhouse.functions.admission import has_values, stay_days
 from wardhouse.functions.numbers import percent_half_even, ratio_half_even
-from wardhouse.operators.summaries import aggregate_rows, record
+from wardhouse.operators.summaries import aggregate_rows, count_copies, record
 from wardhouse.schema import DATE_FIELDS, FIELDS, LONG, NAME_FIELDS, VISIT_FIELDS
 
 # Courtesy titles and credentials in their proper spelling. Cleaning also accepts sloppier ones.
@@ -19,8 +16,8 @@ PROPER_SUFFIXES = ("MD", "DVM", "PhD", "Jr.", "Sr.")
 
 def duplicates(rows: DataFrame) -> DataFrame:
     """One row that counts the exact repeats, and the repeats of a visit whether exact or not."""
-    records = rows.groupBy(*FIELDS).count()
-    visits = records.groupBy(*VISIT_FIELDS).agg(F.sum("count").alias("rows"), F.count("*").alias("records"))
+    records = count_copies(rows, FIELDS)
+    visits = records.groupBy(*VISIT_FIELDS).agg(F.sum("copies").alias("rows"), F.count("*").alias("records"))
     row_count, distinct = F.zeroifnull(F.sum("rows")), F.zeroifnull(F.sum("records"))
     return visits.agg(
         row_count.alias("row_count"),
@@ -60,10 +57,6 @@ def dates(rows: DataFrame) -> DataFrame:
     )
 
 
-def _any_of(words: Iterable[str]) -> str:
-    return f"(?:{'|'.join(map(re.escape, words))})"
-
-
 def _text_faults(field: str) -> Column:
     value = F.col(field)
     not_title_case = F.count_if(~text.is_title_case(value))
@@ -78,8 +71,8 @@ def _text_faults(field: str) -> Column:
         multiple_spaces=F.count_if(text.has_doubled_space(value)),
         not_title_case=not_title_case,
         not_title_case_pct=F.zeroifnull(percent_half_even(not_title_case, F.count(value))),
-        with_prefix=count_in(("name", "doctor"), value.rlike(rf"(?U)\A\s*+{_any_of(PROPER_PREFIXES)}(?!\S)")),
-        with_suffix=count_in(("doctor",), value.rlike(rf"(?U)(?<!\S){_any_of(PROPER_SUFFIXES)}\s*+\z")),
+        with_prefix=count_in(("name", "doctor"), value.rlike(rf"(?U)\A\s*+{text.any_of(PROPER_PREFIXES)}(?!\S)")),
+        with_suffix=count_in(("doctor",), value.rlike(rf"(?U)(?<!\S){text.any_of(PROPER_SUFFIXES)}\s*+\z")),
         contains_comma=count_in(("hospital",), value.contains(",")),
         starts_with_and=count_in(("hospital",), value.startswith("and ")),
         ends_with_and=count_in(("hospital",), value.endswith(" and")),

@@ -1,7 +1,7 @@
 """Delivered CSV files, handled line by line so that every line can be accounted for.
 
 Spark's CSV reader neither numbers lines nor tells a short line from a broken one, and it knows a single
-missing-value token. So files are read as text, and the lines are split by column expressions.
+missing-value token. So files are read as text, and only the sound lines are handed to its parser.
 """
 
 from dataclasses import dataclass
@@ -19,9 +19,8 @@ from wardhouse.session import run_together
 from wardhouse.sources import storage
 from wardhouse.sources.outputs import OutputFolder
 
-# Inside quotes a doubled quote stands for one. In a field that doesn't start with a quote, it is plain text.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+# A field that starts with a quote must end with one and double those inside. In any other, a quote is plain text.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _INTEGER = r"\A-?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
@@ -65,27 +64,26 @@ def _is_skipped() -> Column:
     return (F.col("line_no") == 1) | (F.col("line_text") == "")
 
 
-def _is_well_formed() -> Column:
-    return F.col("line_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(FIELDS) - 1}}}+\z")
+def _has_at_most(fields: int) -> Column:
+    """Whether the line's quotes are closed and it has no more than so many fields."""
+    line = F.col("line_text")
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    by_pattern = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{fields - 1}}}+\z")
+    return F.when(line.contains('"'), by_pattern).otherwise(commas < fields)
 
 
 def _is_row() -> Column:
-    return ~_is_skipped() & _is_well_formed()
+    return ~_is_skipped() & _has_at_most(len(FIELDS))
 
 
 def _cells() -> Column:
-    """The fields of a well-formed line, still in their quotes."""
-    return F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-
-
-def _unquote(cell: Column) -> Column:
-    opened = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(cell.startswith('"'), F.replace(opened, F.lit('""'), F.lit('"'))).otherwise(cell)
+    """The fields of a sound line as a struct of texts. A short line is filled with nulls."""
+    return F.from_csv("line_text", ", ".join(f"{field} STRING" for field in FIELDS), {"escape": '"'})
 
 
 def _typed(field: str) -> Column:
     """A field's text as its declared type; null if it is missing or unreadable."""
-    text, data_type = F.col(field), FIELD_TYPES[field]
+    text, data_type = F.col("cells")[field], FIELD_TYPES[field]
     if data_type == INT:
         return F.when(text.rlike(_INTEGER), text.try_cast(INT))
     if data_type == DOUBLE:
@@ -94,9 +92,8 @@ def _typed(field: str) -> Column:
 
 
 def _with_fields(split: DataFrame) -> DataFrame:
-    """Add the 15 typed fields to lines that have ``cells``. A short line is filled with nulls."""
-    texts = split.withColumns({field: _unquote(F.get("cells", index)) for index, field in enumerate(FIELDS)})
-    return texts.withColumns({field: _typed(field) for field in FIELDS})
+    """Add the 15 typed fields to lines that have ``cells``."""
+    return split.withColumns({field: _typed(field) for field in FIELDS})
 
 
 def typed_rows(lines: DataFrame) -> DataFrame:
@@ -109,7 +106,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that can't be read as an admission, with their text and their ``fault``."""
     quotes_close = F.col("line_text").rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     fault = F.when(quotes_close, "too many fields").otherwise("unclosed quote")
-    return lines.where(~_is_skipped() & ~_is_well_formed()).withColumn("fault", fault)
+    return lines.where(~_is_skipped() & ~_has_at_most(len(FIELDS))).withColumn("fault", fault)
 
 
 @dataclass(frozen=True)
@@ -142,7 +139,7 @@ def file_manifest(lines: DataFrame) -> DataFrame:
         F.count_if(_is_skipped()).alias("skipped_lines"),
         F.count_if(~_is_skipped() & ~is_row).alias("malformed_lines"),
         F.count_if(is_row).alias("row_count"),
-        F.count_if(F.array_size("cells") < len(FIELDS)).alias("short_rows"),
+        F.count_if(is_row & F.isnull(FIELDS[-1]) & _has_at_most(len(FIELDS) - 1)).alias("short_rows"),
         F.count_if(is_row & F.isnull("date_of_admission")).alias("bad_admission_dates"),
         F.count_if(is_row & F.isnull("discharge_date")).alias("bad_discharge_dates"),
         F.min("date_of_admission").alias("first_admission"),
@@ -154,9 +151,8 @@ def column_types(lines: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type that fits all values and how many miss the declared one."""
     cells = (
         lines.select("file_name", F.when(_is_row(), _cells()).alias("cells"))
-        .select("file_name", F.posexplode(F.array(*[F.get("cells", index) for index in range(len(FIELDS))])))
-        .withColumn("text", _unquote(F.col("col")))
-        .withColumn("value", present(F.col("text")))
+        .select("file_name", F.posexplode(F.array(*[F.col("cells")[field] for field in FIELDS])))
+        .withColumn("value", present(F.col("col")))
     )
     value = F.col("value")
     fitting = cells.groupBy("file_name", "pos").agg(

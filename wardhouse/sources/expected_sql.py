@@ -4,7 +4,7 @@ from wardhouse.domain import MISSING_VALUE_TOKENS
 from wardhouse.functions.expected_sql import STAGED, for_each, listed, strict_date
 from wardhouse.schema import CLEAN_TYPES, DATE_FIELDS, FIELDS, TEXT
 
-_CELL = '(?:"(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*|)'
+_CELL = '(?:"(?:[^"]|"")*"|[^",][^,]*|)'
 _INTEGER = "-?[0-9]+"
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _PRESENT = f"CASE WHEN @ NOT IN ({listed(MISSING_VALUE_TOKENS)}) THEN @ END"
@@ -14,8 +14,7 @@ split AS (
     SELECT *, line_no = 1 OR line_text = '' AS skipped,
         regexp_full_match(line_text, '{_CELL}(,{_CELL})*') AS closed,
         list_transform(regexp_extract_all(line_text || ',', '({_CELL}),', 1), lambda cell:
-            CASE WHEN cell[1] = '"' THEN replace(regexp_replace(cell, '^"((?:[^"]|"")*)"', '\1'), '""', '"')
-            ELSE cell END) AS cells
+            CASE WHEN cell[1] = '"' THEN replace(cell[2:-2], '""', '"') ELSE cell END) AS cells
     FROM extract_lines
 ),
 lines AS (
