@@ -36,15 +36,13 @@ def _ends_like(text: Column, *words: str) -> Column:
 
 
 def _restyled(rows: DataFrame, field: str, suspect: Column, bare: Column, **extracted: Column) -> DataFrame:
-    """Every step is a projection of its own, so that it is worked out once however often the next looks at it."""
-    found = {name: F.when(F.col("_suspect"), value) for name, value in extracted.items()}
-    return (
-        rows.withColumn("_suspect", suspect)
-        .withColumns({field: F.when(F.col("_suspect"), bare).otherwise(F.col(field)), **found})
-        .withColumn(field, strip(F.col(field)))
-        .withColumn(field, title_case(F.col(field)))
-        .drop("_suspect")
-    )
+    """Replace a suspect name by its bare form, restyle it, and note in ``<field>_changed`` whether it changed."""
+    name = F.col(field)
+    found = {column: F.when(suspect, value) for column, value in extracted.items()}
+    stripped = rows.withColumns({"_delivered": name, field: strip(F.when(suspect, bare).otherwise(name)), **found})
+    styled = title_case(name)
+    changed = ~styled.eqNullSafe(F.col("_delivered"))
+    return stripped.withColumns({field: styled, f"{field}_changed": changed}).drop("_delivered")
 
 
 def clean_patient(rows: DataFrame) -> DataFrame:

@@ -11,23 +11,11 @@ from wardhouse.functions import admission
 from wardhouse.functions.dates import month_of
 from wardhouse.functions.numbers import holds, round_cents
 from wardhouse.functions.text import normalize_space
-from wardhouse.schema import CATEGORY_FIELDS, NAME_FIELDS, TEXT_FIELDS
+from wardhouse.schema import CATEGORY_FIELDS, TEXT_FIELDS
 
 REVERSED_STAY_FLAG = "discharge_before_admission"
 
 
-def restyle_names(rows: DataFrame) -> DataFrame:
-    """Apply the three name rules, noting in ``<field>_changed`` whether each had an effect."""
-    restyled = (
-        rows.withColumn("_delivered", F.struct(*NAME_FIELDS))
-        .transform(names.clean_patient)
-        .transform(names.clean_doctor)
-        .transform(names.clean_hospital)
-    )
-    changes = {f"{field}_changed": holds(F.col(field) != F.col("_delivered")[field]) for field in NAME_FIELDS}
-    return restyled.withColumns(changes).drop("_delivered")
-
-
 def _tidy(field: str) -> Column:
     """Nearly all category values are known ones, and a lookup costs far less than a pattern."""
     tidy = normalize_space(F.col(field))
@@ -35,14 +23,14 @@ def _tidy(field: str) -> Column:
 
 
 def normalize_text(rows: DataFrame, fields: Iterable[str] = TEXT_FIELDS) -> DataFrame:
-    """Strip text fields and collapse their runs of white space, counting the ``changed_cells`` of each row."""
-    tidied = {field: f"_tidy_{field}" for field in fields}
-    changed = admission.how_many(F.col(field) != F.col(tidy) for field, tidy in tidied.items())
-    return (
-        rows.withColumns({tidy: _tidy(field) for field, tidy in tidied.items()})
-        .withColumns({field: F.col(tidy) for field, tidy in tidied.items()} | {"changed_cells": changed})
-        .drop(*tidied.values())
-    )
+    """Strip text fields and collapse their runs of white space, counting the ``changed_cells`` of each row.
+
+    Each tidy value appears twice in one projection on purpose. Spark evaluates it once, in a method of its own,
+    which keeps the stage's main method small enough for the JVM to compile.
+    """
+    tidied = {field: _tidy(field) for field in fields}
+    changed = admission.how_many(F.col(field) != tidy for field, tidy in tidied.items())
+    return rows.withColumns(tidied | {"changed_cells": changed})
 
 
 def round_billing(rows: DataFrame) -> DataFrame:
@@ -88,7 +76,9 @@ def describe_patient(rows: DataFrame) -> DataFrame:
 def apply_row_rules(rows: DataFrame) -> DataFrame:
     """All of the above, in order. Only the id and the two quantile-based columns are then still missing."""
     return (
-        rows.transform(restyle_names)
+        rows.transform(names.clean_patient)
+        .transform(names.clean_doctor)
+        .transform(names.clean_hospital)
         .transform(normalize_text)
         .transform(round_billing)
         .transform(flag_billing)
