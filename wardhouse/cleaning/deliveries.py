@@ -31,9 +31,12 @@ class GrowingCleanTable:
         self.table = Table(spark, f"{path}/admissions", _SCHEMA)
         self.thresholds = FrozenThresholds(spark, f"{path}/thresholds")
 
+    def is_started(self) -> bool:
+        return self.table.has(_FIRST_LOAD)
+
     def start_with(self, extract: DataFrame) -> None:
         """Clean and store the first load, unless that has been done."""
-        if self.table.has(_FIRST_LOAD):
+        if self.is_started():
             return
         records = numbered_records(extract)
         self.thresholds.freeze(measures(records))

@@ -15,8 +15,7 @@ from wardhouse.sources.outputs import OutputFolder
 from wardhouse.sources.storage import scratch_folder
 from wardhouse.sources.table import COMMIT
 from wardhouse.warehouse.load import Load
-from wardhouse.warehouse.queries import scratch_copy
-from wardhouse.warehouse.star import Star, Warehouse
+from wardhouse.warehouse.star import Star, Warehouse, scratch_copy
 
 
 def _load_staged(warehouse: Warehouse, data_dir: str) -> Loaded:

@@ -14,8 +14,7 @@ from wardhouse.sources.table import COMMIT
 from wardhouse.streaming.feed import replay
 from wardhouse.streaming.intake import Deduplicator, DimensionGate, WarehouseLoader
 from wardhouse.streaming.monitors import AmendmentWatch, Monitor, MonthlyKpis, QualityMonitor
-from wardhouse.warehouse.queries import scratch_copy
-from wardhouse.warehouse.star import Star
+from wardhouse.warehouse.star import Star, scratch_copy
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,11 @@
 Those that insert rows work on a scratch copy of the tables, never on the data folder itself.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.operators.summaries import union_all
-from wardhouse.schema import AUDIT_TABLE, CALENDAR_TABLE, DIMENSIONS, DOUBLE, FACT_TABLE, WAREHOUSE_SCHEMAS
+from wardhouse.schema import AUDIT_TABLE, CALENDAR_TABLE, DIMENSIONS, DOUBLE, FACT_TABLE
 from wardhouse.sources.inputs import STAGED_TABLE, read_table, staged_admissions
 from wardhouse.sources.jdbc import Database
 from wardhouse.sources.outputs import OutputFolder
@@ -18,16 +16,11 @@ from wardhouse.sources.table import COMMIT, Table
 from wardhouse.warehouse import audit, constraints, dimensions, facts, integrity, monthly
 from wardhouse.warehouse.load import Load
 from wardhouse.warehouse.mirror import mirror
-from wardhouse.warehouse.star import Star, Warehouse
+from wardhouse.warehouse.star import Star, scratch_copy
 
 _CATEGORY_TABLES = tuple(dimension.table for dimension in DIMENSIONS)
 
 
-def scratch_copy(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(WAREHOUSE_SCHEMAS)) -> Warehouse:
-    """A warehouse in scratch space that starts with the named tables of the data folder."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse")).copy_from(Star.of_folder(spark, data_dir), names)
-
-
 def _with_is_new(copy: Table) -> DataFrame:
     return copy.history().withColumn("is_new", F.col(COMMIT) != copy.commits()[0]).drop(COMMIT)
 
