@@ -1,16 +1,25 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results and for stopping jobs."""
 
+import csv
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
 from wardhouse.schema import LONG, columns
 from wardhouse.session import literal_frame
 from wardhouse.sources.inputs import TABLE_SCHEMAS, table_path
+from wardhouse.sources.outputs import OutputFolder
+from wardhouse.sources.table import Table
 
 
 def sql_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -58,3 +67,50 @@ def evaluate(spark: SparkSession, expression: Column, values: Sequence, data_typ
 def as_tuples(rows: DataFrame, *names: str) -> list[tuple]:
     """The named columns, or all, sorted by the first."""
     return sorted((tuple(row) for row in (rows.select(*names) if names else rows).collect()), key=lambda row: row[0])
+
+
+def groups_of(labelled: Iterable[Sequence]) -> set[frozenset]:
+    """The sets of items that share a label, from pairs of an item and its label."""
+    groups = defaultdict(set)
+    for item, label in labelled:
+        groups[label].add(item)
+    return set(map(frozenset, groups.values()))
+
+
+def connected_sets(edges: Iterable[Sequence]) -> set[frozenset]:
+    """The connected components of a graph, by merging sets."""
+    home: dict[object, set] = {}
+    for a, b in edges:
+        smaller, larger = sorted([home.setdefault(a, {a}), home.setdefault(b, {b})], key=len)
+        larger |= smaller
+        home.update(dict.fromkeys(smaller, larger))
+    return groups_of((node, id(group)) for node, group in home.items())
+
+
+def read_report(outputs: OutputFolder, name: str) -> list[dict[str, str]]:
+    """A published CSV report, read without Spark."""
+    lines = []
+    for part in sorted(Path(outputs.path_of(name)).glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as file:
+            lines += csv.DictReader(file)
+    return lines
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_at_commit(table_name: str, skip: int = 0, after: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to die at a commit to the named table: just before it, or else just ``after``."""
+    commit, seen = Table.commit, count()
+
+    def dying_commit(table: Table, pending: str, label: str) -> None:
+        dies = table.path.endswith(f"/{table_name}") and next(seen) == skip
+        if after or not dies:
+            commit(table, pending, label)
+        if dies:
+            raise Stop("stopped on purpose")
+
+    with mock.patch.object(Table, "commit", dying_commit), pytest.raises(Exception, match="stopped on purpose"):
+        yield

@@ -26,4 +26,4 @@ def month_label(year: Column, month: Column) -> Column:
 
 def month_of(day: Column) -> Column:
     """The day's month as yyyy-MM. Unlike ``date_format`` this doesn't pass through a time zone."""
-    return month_label(F.year(day), F.month(day))
+    return F.substring_index(day.cast("string"), "-", 2)

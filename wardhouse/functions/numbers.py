@@ -60,4 +60,8 @@ def decimal_places(number: Column) -> Column:
 
 def band(value: Column, upper_edges: Iterable[tuple[str, float]]) -> Column:
     """The label of the first band whose upper edge the value doesn't exceed; null if there is none."""
-    return F.coalesce(*[F.when(value <= edge, label) for label, edge in upper_edges])
+    (label, edge), *higher = upper_edges
+    labelled = F.when(value <= edge, label)
+    for label, edge in higher:
+        labelled = labelled.when(value <= edge, label)
+    return labelled

@@ -3,7 +3,7 @@
 Spark's ``percentile`` gathers every distinct value in one task, and a sort would shuffle them all. Here a
 scan counts the values in a bounded number of buckets, which tells the bucket that holds a wanted rank. The
 next scan splits only that bucket, 4,096 ways, until the rank falls on a known value. Small whole numbers
-take one scan and a trillion amounts about four. Only bucket counts are shuffled, and ties cost nothing.
+take one scan, and nothing takes more than five. Only bucket counts are shuffled, and ties cost nothing.
 """
 
 import math
@@ -13,7 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The first scan knows no range and cuts on a log scale: all finite doubles fit in 182,000 such buckets.
+# The first scan knows no range and cuts on a log scale. All finite doubles fit in 373,000 such buckets, and
+# four splits tell apart all the doubles in one of them.
+_BELOW_EVERY_LOG = -746
 _BUCKETS_PER_LOG_UNIT = 128
 _SPLIT_WAYS = 4096
 
@@ -36,7 +38,7 @@ class _Bucket(NamedTuple):
         """A row's value and the part of this bucket that it falls in; null if it lies outside."""
         value = F.col(self.column).cast("double")
         if math.isinf(self.low):
-            part = F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT
+            part = F.signum(value) * (F.zeroifnull(F.ln(F.abs(value))) - _BELOW_EVERY_LOG) * _BUCKETS_PER_LOG_UNIT
         else:
             part = (value - self.low) / (self.high - self.low) * _SPLIT_WAYS
         return F.when(value.between(self.low, self.high), F.struct(value.alias("value"), F.floor(part).alias("part")))

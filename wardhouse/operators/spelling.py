@@ -15,8 +15,10 @@ def links_by_one_deletion(
     shuffled, so the traffic grows with a text's length and not with its square. Matches are then verified.
     """
     shortened = F.overlay(text, F.lit(""), "cut", 1)
-    cuts = longer.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(text)))).select(
-        F.col(row_id).alias("a"), "cut", F.xxhash64(*within, shortened).alias("hash")
+    cuts = (
+        longer.where(F.col(text) != "")
+        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(text))))
+        .select(F.col(row_id).alias("a"), "cut", F.xxhash64(*within, shortened).alias("hash"))
     )
     wholes = shorter.select(
         F.col(row_id).alias("b"), F.struct(*within, text).alias("whole"), F.xxhash64(*within, text).alias("hash")
