@@ -11,8 +11,8 @@ from tests.support import as_tuples, assert_same_rows, read_report, stop_at_comm
 from wardhouse.analytics import views
 from wardhouse.schema import AUDIT_TABLE, CONDITION, EXPORT, FACT_TABLE, STAR_SCHEMAS
 from wardhouse.sources.inputs import staged_admissions
-from wardhouse.sources.jdbc import Database
-from wardhouse.warehouse import facts, integrity, monthly
+from wardhouse.sources.jdbc import configured_database
+from wardhouse.warehouse import constraints, facts, integrity, monthly
 from wardhouse.warehouse.load import Load
 from wardhouse.warehouse.mirror import mirror
 from wardhouse.warehouse.queries import refresh_monthly_summary
@@ -89,6 +89,12 @@ def test_an_unreadable_view_fails_only_its_own_check(star, outputs):
     assert len(read_report(outputs, "post_load_checks")) == 16
 
 
+def test_a_dimension_that_was_copied_in_twice_breaks_its_key_and_its_unique_name(star):
+    doubled = Star(lambda name: star.table(name).union(star.table(name)) if name == CONDITION.table else star.table(name))
+    broken = constraints.stored_violations(doubled).where(f"status = 'FAIL' AND table_name != '{FACT_TABLE}'")
+    assert as_tuples(broken, "constraint_name", "violations") == [("pk_condition_id", 7), ("unique_condition_name", 7)]
+
+
 def test_a_month_is_read_and_rewritten_without_touching_the_others(star, outputs):
     stored = monthly.store_by_month(star, outputs)
     assert_same_rows(stored.drop("year_month"), star.fact)
@@ -112,8 +118,13 @@ def test_the_monthly_summary_is_the_same_after_parts_stops_and_repeats(spark, st
                      refresh_monthly_summary(spark, awkward_dir))
 
 
-def test_the_database_receives_every_row_once_and_keeps_those_it_has(spark, star):
-    database = Database.configured(spark)
+@pytest.fixture
+def database(spark):
+    with configured_database(spark) as embedded:
+        yield embedded
+
+
+def test_the_database_receives_every_row_once_and_keeps_those_it_has(star, database):
     earlier = star.fact.where("admission_id <= 100").withColumn("patient_name", F.lit("Loaded Earlier"))
     assert database.insert_new(FACT_TABLE, earlier.union(earlier)) == 100
 

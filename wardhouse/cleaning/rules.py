@@ -1,6 +1,7 @@
 """The cleaning rules that need nothing but the row itself. They work on batches and on streams alike."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from wardhouse.schema import CATEGORY_FIELDS, TEXT_FIELDS
 REVERSED_STAY_FLAG = "discharge_before_admission"
 
 
+@cache
 def _tidy(field: str) -> Column:
     """Nearly all category values are known ones, and a lookup costs far less than a pattern."""
     tidy = normalize_space(F.col(field))

@@ -34,18 +34,18 @@ def _varies(field: str) -> Column:
 
 
 def suspicious_groups(rows: DataFrame) -> DataFrame:
-    """The visits that have several rows, with the fields in which those rows disagree."""
-    details = {field: _varies(field) for field in FIELDS if field not in VISIT_FIELDS}
-    visits = distinct_records(rows).where(has_values(VISIT_FIELDS)).groupBy(*VISIT_FIELDS)
-    described = visits.agg(
+    """The visits that have several rows, with the fields in which those rows disagree.
+
+    Most visits have a single row. They are found by their four fields alone, before any details are compared.
+    """
+    suspects = repeated_rows(rows.where(has_values(VISIT_FIELDS)), VISIT_FIELDS, "source_row")
+    visits = distinct_records(suspects).groupBy(*VISIT_FIELDS)
+    return visits.agg(
         F.min("source_row").alias("first_source_row"),
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_records"),
-        names_where(details).alias("differing_fields"),
-    )
-    return described.where(F.col("row_count") > 1).select(
-        "first_source_row", *VISIT_FIELDS, "row_count", "distinct_records", "differing_fields"
-    )
+        names_where({field: _varies(field) for field in FIELDS if field not in VISIT_FIELDS}).alias("differing_fields"),
+    ).select("first_source_row", *VISIT_FIELDS, "row_count", "distinct_records", "differing_fields")
 
 
 def reentry_links(rows: DataFrame) -> DataFrame:

@@ -63,12 +63,14 @@ def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> Da
     edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long"))
     levels = []
     while True:
-        stars = edges.mapInArrow(_contraction(batch_edges, seed=len(levels)), "node long, root long")
+        # Sorted, so that a task which is run again after a lost executor cuts the same batches as before.
+        batched = edges.sortWithinPartitions("b", "a")
+        stars = batched.mapInArrow(_contraction(batch_edges, seed=len(levels)), "node long, root long")
         led = stars.withColumn("component", F.min("root").over(Window.partitionBy("node")))
         level = materialize(led.distinct(), "components")
         settled = F.col("root") == F.col("component")
         levels.append(level.where(settled).select("node", "component"))
-        edges = level.where(~settled).select("root", "component")
+        edges = level.where(~settled).select(F.col("root").alias("a"), F.col("component").alias("b"))
         remaining = edges.count()
         if not remaining:
             break

@@ -18,10 +18,14 @@ _PLACE_BITS = 33
 _BLOCK_BITS = 16
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    ordered = rows.orderBy(*order) if order else rows
+def with_places(rows: DataFrame) -> DataFrame:
+    """Note each row's partition and its place in it. Write the result before relying on either."""
     place = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": place}), "sorted")
+    return rows.withColumns({"_slice": F.spark_partition_id(), "_place": place})
+
+
+def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return materialize(with_places(rows.orderBy(*order)), "sorted")
 
 
 def _earlier_slices(slices: DataFrame, amounts: Mapping[str, Column]) -> dict[str, Column]:
@@ -36,13 +40,17 @@ def _earlier_slices(slices: DataFrame, amounts: Mapping[str, Column]) -> dict[st
     return offsets
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Add a column that counts from ``start`` without gaps. An empty ``order`` means any, and saves the sort."""
-    slices = _sorted_slices(rows, order)
+def number_by_place(slices: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Turn the written result of ``with_places`` into a column that counts from ``start`` without gaps."""
     earlier = _earlier_slices(slices, {name: F.lit(1)})[name]
     return slices.withColumn(name, earlier + F.col("_place") + start).drop("_slice", "_place")
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+    """Add a column that counts from ``start`` without gaps, in an order that has no ties."""
+    return number_by_place(_sorted_slices(rows, order), name, start)
+
+
 def running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
     """Add, under each name, the sum of its amount over this and all earlier rows."""
     slices = _sorted_slices(rows, order)

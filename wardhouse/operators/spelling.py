@@ -23,5 +23,7 @@ def links_by_one_deletion(
     wholes = shorter.select(
         F.col(row_id).alias("b"), F.struct(*within, text).alias("whole"), F.xxhash64(*within, text).alias("hash")
     )
-    candidates = cuts.join(wholes, "hash").join(longer.select(F.col(row_id).alias("a"), *within, text), "a")
+    # Spark takes exploded rows to be no larger than their source, and without the hint might broadcast them.
+    matches = cuts.hint("merge").join(wholes, "hash").hint("merge")
+    candidates = matches.join(longer.select(F.col(row_id).alias("a"), *within, text), "a")
     return candidates.where(F.struct(*within, shortened.alias(text)) == F.col("whole")).select("a", "b")

@@ -112,6 +112,9 @@ FACT = columns(
     negative_outcome_flag=FLAG,
 )
 
+# The fields that have another name in the fact.
+FACT_NAMES = {"name": "patient_name", "doctor": "doctor_name", "hospital": "hospital_name"}
+
 CALENDAR_TABLE = "dim_date"
 CALENDAR = columns(
     date_id=LONG,

@@ -1,9 +1,10 @@
 """Insert-only copies of tables in a relational database, such as the one behind a BI tool."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,24 +34,6 @@ class Database:
     connections: int = 8
     batch_size: int = 2000
 
-    @classmethod
-    def configured(cls, spark: SparkSession) -> "Database":
-        """The database that the session names.
-
-        Without one, a single-machine session gets an embedded Derby database in scratch space. Only its own
-        process can open that, so a cluster has to name a real one.
-        """
-        url = spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(spark, url)
-        if not storage.is_single_machine(spark):
-            raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
-        folder = storage.scratch_folder(spark, "database")
-        storage.make_folder(spark, folder)
-        local_folder = folder.removeprefix("file:")
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{local_folder}/derby.log")
-        return cls(spark, f"jdbc:derby:{local_folder}/warehouse;create=true")
-
     @contextmanager
     def _connection(self) -> Iterator:
         properties = self.spark._jvm.java.util.Properties()
@@ -110,3 +93,26 @@ class Database:
             return self._execute(f"INSERT INTO {table} ({names}) SELECT DISTINCT {values} FROM {staging} s")
         finally:
             self._execute(f"DROP TABLE {staging}")
+
+
+@contextmanager
+def configured_database(spark: SparkSession) -> Iterator[Database]:
+    """The database that the session names.
+
+    Without one, a local session gets an embedded Derby database in scratch space, which is no server and opens
+    no port. Only its own process can reach that, so a cluster has to name a real one.
+    """
+    if url := spark.conf.get(URL_SETTING, None):
+        yield Database(spark, url)
+        return
+    if not storage.is_single_process(spark):
+        raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+    folder = storage.scratch_folder(spark, "database").removeprefix("file:")
+    storage.make_folder(spark, folder)
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    try:
+        yield Database(spark, f"jdbc:derby:{folder}/warehouse;create=true")
+    finally:
+        # Derby reports a successful shutdown as an error.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:{folder}/warehouse;shutdown=true")

@@ -70,7 +70,7 @@ def unique_name(stem: str) -> str:
     return f"{stem}-{uuid.uuid4().hex}"
 
 
-def is_single_machine(spark: SparkSession) -> bool:
+def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
@@ -79,7 +79,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not is_single_machine(spark):
+    if not is_single_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardhouse-"))
     return context.getCheckpointDir()
@@ -110,12 +110,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into a scratch table and return its reader.
+def materialize(rows: DataFrame, purpose: str, session: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once into a scratch table and return its reader, in their own session or another.
 
     This cuts the lineage in a way that survives the loss of executors. It also lets later steps read
     single columns, and gives Spark a true size on which to decide about broadcasting.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)

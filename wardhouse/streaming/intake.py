@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wardhouse.cleaning import rules
 from wardhouse.cleaning.thresholds import FrozenThresholds
 from wardhouse.functions.text import names_where
-from wardhouse.operators.ordering import number_rows
+from wardhouse.operators.ordering import number_by_place, with_places
 from wardhouse.schema import CLEAN_TYPES, DIMENSIONS, FACT_TABLE, FIELD_TYPES, FIELDS, INT, LONG, TEXT, TIMESTAMP, columns
 from wardhouse.session import run_together
-from wardhouse.sources.storage import materialize
 from wardhouse.sources.table import Table
 from wardhouse.streaming.feed import first_arrivals, new_records
 from wardhouse.streaming.job import StreamJob
@@ -56,7 +55,7 @@ class DimensionGate(StreamJob):
         return facts.with_category_keys(tidy, self.star).withColumn("unmapped_fields", unmapped)
 
     def store(self, increment: DataFrame, label: str) -> None:
-        messages, is_mapped = materialize(increment, "increment"), F.col("unmapped_fields") == ""
+        messages, is_mapped = self.landed(increment), F.col("unmapped_fields") == ""
         rejects = messages.where(~is_mapped).withColumn("reject_reason", F.lit(facts.UNMAPPED_KEY))
         run_together(
             self.spark,
@@ -70,8 +69,8 @@ class DimensionGate(StreamJob):
 class WarehouseLoader(StreamJob):
     """Cleans each distinct record and loads it into a warehouse, or into ``quarantine`` if it breaks a constraint.
 
-    Bands use thresholds that are frozen from the stored facts when the job first starts. Ids count on from the
-    highest stored one, so nothing else may load facts while the job runs.
+    Bands use thresholds that are frozen from the stored facts when the job first starts, so the warehouse needs a
+    first load before that. Ids count on from the highest stored one, so nothing else may load while the job runs.
     """
 
     def __init__(self, spark: SparkSession, path: str, warehouse: Warehouse):
@@ -91,7 +90,7 @@ class WarehouseLoader(StreamJob):
         return self.thresholds.read().apply(rules.apply_row_rules(new_records(feed, *FIELDS)))
 
     def store(self, increment: DataFrame, label: str) -> None:
-        numbered = number_rows(increment, [], "admission_id", start=self._last_id + 1)
+        numbered = number_by_place(self.landed(with_places(increment)), "admission_id", start=self._last_id + 1)
         export = numbered.withColumn("source_row", F.col("admission_id"))
         load = Load(self.warehouse, export, f"feed increment {label}", label)
         run_together(self.spark, [load.run, lambda: self.quarantine.append_once(constraints.rejected_rows(export), label)])

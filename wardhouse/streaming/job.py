@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardhouse.sources.storage import scratch_scope
+from wardhouse.sources.storage import materialize, scratch_scope
 
 # The keys seen so far grow with the feed, so they belong on disk and not in the executors' heaps.
 _STATE_SETTINGS = {
@@ -19,11 +19,15 @@ _STATE_SETTINGS = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts. Those that the user has made take precedence."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts. Those that the user has made take precedence.
+
+    Its state is never repartitioned, so it gets a partition per core in place of Spark's flat 200.
+    """
+    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -56,12 +60,16 @@ class StreamJob(ABC):
         """Look for new files at every ``interval``, or without one work through those that are there and end."""
         writer = self.transform(feed).writeStream.outputMode(self.output_mode).foreachBatch(self._store_increment)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _state_on_disk(feed.sparkSession):
+        with _stream_settings(feed.sparkSession):
             return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 
     def catch_up(self, feed: DataFrame) -> None:
         self.start(feed).awaitTermination()
 
+    def landed(self, increment: DataFrame) -> DataFrame:
+        """An increment that may be read many times, outside the stream's session, which has no adaptive execution."""
+        return materialize(increment, "increment", self.spark)
+
     def _store_increment(self, increment: DataFrame, batch_id: int) -> None:
         # A new checkpoint numbers its batches from 0 again, but it also has a new query id.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

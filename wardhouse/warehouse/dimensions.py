@@ -55,11 +55,11 @@ def extend_calendar(warehouse: Warehouse, first_day: date | None, last_day: date
         return TableLoad(CALENDAR_TABLE)
     table, days = warehouse.table(CALENDAR_TABLE), (last_day - first_day).days + 1
     missing = calendar_days(warehouse.spark, first_day, days).join(table.read(), "date_id", "left_anti")
-    inserted = table.insert(missing, "days")
+    inserted = 0 if missing.isEmpty() else table.insert(missing, "days")
     return TableLoad(CALENDAR_TABLE, days, 0, inserted, f"{first_day} to {last_day} ({days} days)")
 
 
-def members(star: Star) -> DataFrame:
+def _members(star: Star) -> DataFrame:
     """All five category dimensions as ``table_name``, ``member_id`` and ``member_name``."""
     return union_all(
         star.table(dimension.table).select(
@@ -76,7 +76,7 @@ def _offered_members(star: Star, export: DataFrame) -> DataFrame:
     fields = [F.col(dimension.field).alias(dimension.table) for dimension in DIMENSIONS]
     cells = export.select(*fields).unpivot([], None, "table_name", "member_name").where(F.isnotnull("member_name"))
     merged = (
-        union_all([cells.withColumn("offered", F.lit(True)), members(star)])
+        union_all([cells.withColumn("offered", F.lit(True)), _members(star)])
         .groupBy("table_name", "member_name")
         .agg(F.max("member_id").alias("stored_id"), F.max("offered").alias("offered"))
     )
@@ -88,15 +88,15 @@ def _offered_members(star: Star, export: DataFrame) -> DataFrame:
 def extend_categories(warehouse: Warehouse, export: DataFrame) -> list[TableLoad]:
     """Insert the category values that their dimensions lack. One scan of the export serves all five."""
     offered = materialize(_offered_members(warehouse.snapshot(), export), "members")
-    tallies = offered.groupBy("table_name").agg(F.count("*"), F.count_if("is_new")).collect()
-    loads = {dimension.table: TableLoad(dimension.table) for dimension in DIMENSIONS}
-    loads |= {table: TableLoad(table, attempted, 0, new) for table, attempted, new in tallies}
+    counts = offered.groupBy("table_name").agg(F.count("*"), F.count_if("is_new")).collect()
+    tallies = {table: (attempted, new) for table, attempted, new in counts}
 
-    def insert(dimension: Dimension) -> None:
+    def extend(dimension: Dimension) -> TableLoad:
+        attempted, missing = tallies.get(dimension.table, (0, 0))
+        if not missing:
+            return TableLoad(dimension.table, attempted)
         new = offered.where(F.col("is_new") & (F.col("table_name") == dimension.table))
         rows = new.select(F.col("member_id").alias(dimension.key), F.col("member_name").alias(dimension.label))
-        warehouse.table(dimension.table).append(rows, "members")
+        return TableLoad(dimension.table, attempted, 0, warehouse.table(dimension.table).insert(rows, "members"))
 
-    growing = [dimension for dimension in DIMENSIONS if loads[dimension.table].rows_inserted]
-    run_together(warehouse.spark, [partial(insert, dimension) for dimension in growing])
-    return list(loads.values())
+    return run_together(warehouse.spark, [partial(extend, dimension) for dimension in DIMENSIONS])

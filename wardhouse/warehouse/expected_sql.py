@@ -2,7 +2,7 @@
 
 from wardhouse.analytics.expected_sql import WIDE
 from wardhouse.functions.expected_sql import STAGED, half_away
-from wardhouse.schema import DIMENSIONS, FACT, FIELDS, FLAG
+from wardhouse.schema import DIMENSIONS, FACT, FIELDS, FLAG, WAREHOUSE_SCHEMAS
 
 _UNION = "\nUNION ALL\n"
 _IN_CENTS = "round(try_cast(staged.billing_amount::VARCHAR AS DECIMAL(38, 18)), 2)"
@@ -178,3 +178,36 @@ SELECT printf('%04d-%02d', admission_date_id // 10000, admission_date_id // 100
     sum(if(is_billing_negative, 0, billing_amount))::DOUBLE AS total_billing, sum(stay_duration_days)::BIGINT AS stay_days
 FROM grown_fact WHERE is_new OR admission_date_id IN (SELECT date_id FROM dim_date) GROUP BY ALL
 """
+
+_LIMITS = {
+    10: ["month_name", "day_name", "name_prefix", "name_suffix", "doctor_title"],
+    20: ["admission_type_name", "result_name", "status"],
+    50: ["condition_name", "provider_name", "medication_name"],
+    100: ["patient_name", "doctor_name", "hospital_name", "table_name"],
+    500: ["source_file"],
+}
+
+
+def _stored_counts(table: str, names: list[str]) -> str:
+    unique = {"full_date", *(dimension.label for dimension in DIMENSIONS)}
+    nullable = {"name_prefix", "name_suffix", "doctor_title", "detail"}
+    checks = _BREACHES | {"chk_discharge_after_admission": "discharge_date_id < admission_date_id"}
+    counts = [
+        f"count(*) - count(DISTINCT {names[0]}) AS pk_{names[0]}",
+        *(f"count(*) - count(DISTINCT {name}) AS unique_{name}" for name in names if name in unique),
+        *(f"count(*) - count({name}) AS not_null_{name}" for name in names if name not in nullable),
+        *(
+            f"count(*) FILTER (length({name}) > {limit}) AS length_{name}"
+            for limit, limited in _LIMITS.items()
+            for name in limited
+            if name in names
+        ),
+    ]
+    if table == "fact_admissions":
+        counts += [f"count(*) FILTER ({rule}) AS {name}" for name, rule in checks.items() if name.startswith("chk_")]
+    return f"""
+SELECT '{table}' AS table_name, *, if(violations = 0, 'PASS', 'FAIL') AS status
+FROM (UNPIVOT (SELECT {", ".join(counts)} FROM {table}) ON COLUMNS(*) INTO NAME constraint_name VALUE violations)"""
+
+
+STORED_CONSTRAINT_CHECKS = _UNION.join(_stored_counts(table, kind.names) for table, kind in WAREHOUSE_SCHEMAS.items())

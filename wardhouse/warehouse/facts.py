@@ -1,12 +1,14 @@
 """From clean rows to facts: their keys, which of them are new, and how the others differ from what is stored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.admission import has_values
+from wardhouse.functions.admission import has_values, how_many
 from wardhouse.functions.dates import date_id
 from wardhouse.functions.numbers import holds
-from wardhouse.schema import DATE_FIELDS, DATE_KEYS, DIMENSIONS, DOUBLE, FACT, FLAG, MONEY
+from wardhouse.schema import DATE_FIELDS, DATE_KEYS, DIMENSIONS, DOUBLE, FACT, FACT_NAMES, FLAG, MONEY
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.warehouse.constraints import is_loadable
 from wardhouse.warehouse.star import Star
@@ -14,7 +16,6 @@ from wardhouse.warehouse.star import Star
 UNMAPPED_KEY = "Unmapped foreign key"
 MISSING_DATE = "Missing date"
 
-_FACT_NAMES = {"name": "patient_name", "doctor": "doctor_name", "hospital": "hospital_name"}
 _IDENTITY = ("patient_name", "doctor_name", "hospital_name", "admission_date_id")
 _MEASURES = ("age", "room_number", "stay_duration_days", "billing_amount")
 
@@ -49,7 +50,7 @@ def _in_fact_terms(rows: DataFrame) -> DataFrame:
     """Clean rows under the fact's column names, with date keys, an exact amount and no null flag."""
     flags = {field.name: holds(F.col(field.name)) for field in FACT if field.dataType == FLAG}
     amount = {"billing_amount": F.col("billing_amount").try_cast(MONEY)}
-    return rows.withColumns(_date_keys() | flags | amount).withColumnsRenamed(_FACT_NAMES)
+    return rows.withColumns(_date_keys() | flags | amount).withColumnsRenamed(FACT_NAMES)
 
 
 def as_facts(rows: DataFrame, star: Star) -> DataFrame:
@@ -69,17 +70,16 @@ def new_admissions(export: DataFrame, stored_ids: DataFrame, *names: str) -> Dat
 
 def reconcile(export: DataFrame, fact: DataFrame) -> DataFrame:
     """The rows that a load would skip because their id is stored, and how each compares with the stored fact."""
-
-    def compared(rows: DataFrame, side: str) -> DataFrame:
-        parts = [F.struct(*_IDENTITY).alias(f"{side}_identity"), F.struct(*_MEASURES).alias(f"{side}_measures")]
-        return rows.select("*", *parts).drop(*_IDENTITY, *_MEASURES)
-
-    staged = _in_fact_terms(export.withColumn("staged_billing", F.round("billing_amount", 2)))
-    stored = fact.withColumn("stored_billing", F.col("billing_amount").cast(DOUBLE))
-    outcome = (
-        F.when(F.col("staged_identity") != F.col("stored_identity"), "other_admission")
-        .when(F.col("staged_measures") != F.col("stored_measures"), "amended")
-        .otherwise("same")
+    staged = _in_fact_terms(export.withColumn("staged_billing", F.round("billing_amount", 2))).alias("staged")
+
+    def differs(names: Sequence[str]) -> Column:
+        return how_many(~F.col(f"staged.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in names) > 0
+
+    outcome = F.when(differs(_IDENTITY), "other_admission").when(differs(_MEASURES), "amended").otherwise("same")
+    return staged.join(fact.alias("stored"), "admission_id").select(
+        "source_row",
+        "admission_id",
+        outcome.alias("outcome"),
+        "staged_billing",
+        F.col("stored.billing_amount").cast(DOUBLE).alias("stored_billing"),
     )
-    matched = compared(staged, "staged").join(compared(stored, "stored"), "admission_id")
-    return matched.select("source_row", "admission_id", outcome.alias("outcome"), "staged_billing", "stored_billing")

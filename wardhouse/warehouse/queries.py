@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardhouse.operators.summaries import union_all
 from wardhouse.schema import AUDIT_TABLE, CALENDAR_TABLE, DIMENSIONS, DOUBLE, FACT_TABLE
 from wardhouse.sources.inputs import STAGED_TABLE, read_table, staged_admissions
-from wardhouse.sources.jdbc import Database
+from wardhouse.sources.jdbc import configured_database
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.sources.storage import scratch_folder
 from wardhouse.sources.table import COMMIT, Table
@@ -76,6 +76,11 @@ def orphan_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphans(Star.of_folder(spark, data_dir))
 
 
+def stored_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the stored tables break each of their constraints, which Parquet doesn't enforce."""
+    return constraints.stored_violations(Star.of_folder(spark, data_dir))
+
+
 def audit_rerun_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the audit trail, marked if they were loaded more than once or changed in size."""
     return audit.reruns(read_table(spark, data_dir, AUDIT_TABLE))
@@ -96,4 +101,5 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_relational_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the warehouse's new rows into the session's relational database and summarise that per table."""
-    return mirror(Star.of_folder(spark, data_dir), Database.configured(spark))
+    with configured_database(spark) as database:
+        return mirror(Star.of_folder(spark, data_dir), database)
