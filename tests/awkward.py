@@ -20,17 +20,21 @@ HUGE_ID = 2**62
 ODD_FIELDS = {
     "name": [
         "", "  ", "mR. o'dorn-VESK iv", "Mr. Jr.", " Dr. Ada", "Ada Vesk Jr. ", "MRS\xa0ada\tvesk\u2003SR", "Missy Iv",
-        "Dr.No", "ada  vesk", "ÉLVA ørm-žel", "анна ВЕСК", "Ada 3rd", 'Ada "Bo" Vesk', "x" * 101, "NA", "Miss", "a, b,c",
+        "Dr.No", "ada  vesk", "ÉLVA ørm-žel", "анна ВЕСК", "Ada 3rd", 'Ada "Bo" Vesk', "x" * 101, "NA", "Miss",
+        "a, b,c",
     ],
     "age": [-1, 0, 1, 17, 18, 30, 31, 45, 46, 60, 61, 75, 76, 100, 101, 120, 121],
     "date_of_admission": [
         "2020-02-29", "2019-02-29", "2020-3-02", "2020-03-02 ", "02/03/2020", "0000-00-00", "2020-03-02T00", "",
         "2019-11-30", "2020-03-05", "2020-13-01", "2020",
     ],
-    "doctor": ["DR ulmo VESK MD PhD", "Ulmo Dorn md", "Ulmo Dorn MD ", "Dr. Ulmo Dorn", "MD", " ", "Ulmo\xa0\xa0Dorn dvm"],
+    "doctor": [
+        "DR ulmo VESK MD PhD", "Ulmo Dorn md", "Ulmo Dorn MD ", "Dr. Ulmo Dorn", "MD", " ", "Ulmo\xa0\xa0Dorn dvm",
+    ],
     "hospital": [
         "and X, and", "A,, B", "and and X", "x-y 3rd LLC", "X and ", "Tarn Clinic,", "Tarn Clinic, ,", "AND", "and and",
-        "Clinic Tarn", "Tar Clinic", "Tar Clinc", "Ta Clinc", "TarnClinic", ",", "Tarn and Clinic", "A,,, B", "Ørm, \xa0",
+        "Clinic Tarn", "Tar Clinic", "Tar Clinc", "Ta Clinc", "TarnClinic", ",", "Tarn and Clinic", "A,,, B",
+        "Ørm, \xa0",
     ],
     "billing_amount": [
         0.125, 0.285, -0.004, -0.0, 0.0, -20.0, 99.996, 99.99, 100.0, -100.0, 1.25e-7, 25539316.09, 3e10, 500.005,
@@ -60,7 +64,9 @@ ODD_EXPORT_COLUMNS = ODD_FIELDS | {
     **{name: [True] for name, kind in schema.CLEAN_TYPES.items() if kind == schema.FLAG},
 }
 
-ODD_CELLS = ["NA", '"NULL"', "", '""', "#N/A", "forty", "+5", "-7", "1e3", ".5", "5.", "99999999999", " 12", '5" disk', "1e999"]
+ODD_CELLS = [
+    "NA", '"NULL"', "", '""', "#N/A", "forty", "+5", "-7", "1e3", ".5", "5.", "99999999999", " 12", '5" disk', "1e999",
+]
 
 
 def _spoiled(rng: random.Random, odd_values: dict[str, list]) -> dict:
@@ -103,7 +109,8 @@ def _line(rng: random.Random) -> str:
     quote_all = rng.random() < 0.3
     cells = ['"' + cell.replace('"', '""') + '"' if quote_all or set(cell) & set(',"') else cell for cell in cells]
     cells[rng.choice([0, 1, 1, 9, 9, 10, 14])] = rng.choice(ODD_CELLS)
-    ending = rng.choice([cells] * 8 + [cells[:6], cells[:14], [*cells, ""], [*cells[:7], '"Tarn'], [*cells[:14], '"a""'], [], [" "]])
+    damaged = [cells[:6], cells[:14], [*cells, ""], [*cells[:7], '"Tarn'], [*cells[:14], '"a""'], [], [" "]]
+    ending = rng.choice([cells] * 8 + damaged)
     return ",".join(ending)
 
 

@@ -49,7 +49,8 @@ def test_deliveries_continue_the_ids_through_a_stop_and_a_repeat(spark, tmp_path
     assert clean.append(feed) == [2, 3]
     assert clean.append(feed) == []
     assert files_before < set(clean.table.read().inputFiles())
-    assert as_tuples(clean.table.read(), "admission_id", "batch_no", "billing_amount", "billing_range", "hospital")[3:] == [
+    stored = as_tuples(clean.table.read(), "admission_id", "batch_no", "billing_amount", "billing_range", "hospital")
+    assert stored[3:] == [
         (4, 1, 120.0, "Low", "Tarn Clinic"),
         (5, 2, 9000.0, "Very High", "Tarn Clinic"),
         (6, 3, 8000.0, "Very High", "Tarn Clinic"),

@@ -17,7 +17,10 @@ def line(**changes) -> str:
 
 
 def test_lines_keep_their_file_and_order_when_files_are_split(spark, tmp_path):
-    files = {"a b+c.csv": [HEADER, *(line(age=n) for n in range(300)), "", line()], "d.csv.gz": [HEADER, line(name="Žel")]}
+    files = {
+        "a b+c.csv": [HEADER, *(line(age=n) for n in range(300)), "", line()],
+        "d.csv.gz": [HEADER, line(name="Žel")],
+    }
     (tmp_path / "a b+c.csv").write_text("\r\n".join(files["a b+c.csv"]), encoding="utf-8-sig")
     (tmp_path / "d.csv.gz").write_bytes(gzip.compress("\n".join(files["d.csv.gz"]).encode()))
     session = spark.newSession()
@@ -27,7 +30,8 @@ def test_lines_keep_their_file_and_order_when_files_are_split(spark, tmp_path):
 
 
 def test_ingest_types_sound_lines_and_quarantines_the_rest(spark, tmp_path, outputs):
-    sound = [line(hospital='"Tarn, ""Old"" Wing "', age="40 yrs", medication='"N/A"'), "Ada,7", line(discharge_date="soon")]
+    quoted = line(hospital='"Tarn, ""Old"" Wing "', age="40 yrs", medication='"N/A"')
+    sound = [quoted, "Ada,7", line(discharge_date="soon")]
     broken = [line() + ",", line(test_results='"Normal')]
     (tmp_path / "delivery.csv").write_text("\n".join([HEADER, *sound, "", *broken]))
     ingested = csv_lines.ingest(csv_lines.read_lines(spark, str(tmp_path / "delivery.csv")), outputs)
@@ -70,7 +74,8 @@ def test_a_second_hand_over_changes_nothing(spark, awkward_dir, outputs):
 def test_an_export_from_another_tool_is_read_by_its_header(spark, tmp_path):
     names = [name for name in reversed(CLEAN.names) if name != "date_quality_flag"]
     rows = [staged(0, 9, is_long_stay=True), staged(0, 4)]
-    lines = [[name.replace("_", " ").title() for name in names], *([str(row.get(name, "")) for name in names] for row in rows)]
+    header = [name.replace("_", " ").title() for name in names]
+    lines = [header, *([str(row.get(name, "")) for name in names] for row in rows)]
     (tmp_path / "clean.csv").write_text("".join(",".join(cells) + "\r\n" for cells in lines))
     export = read_export(spark, str(tmp_path / "clean.csv"))
     assert as_tuples(export, "source_row", "admission_id", "is_long_stay", "discharge_date", "date_quality_flag") == [

@@ -72,7 +72,13 @@ def test_very_long_names_are_cleaned_whole(spark):
         (
             "hospital",
             ["hospital"],
-            {"and X, and": ("X",), "A,, B": ("A, B",), "and and X": ("And X",), "X and ": ("X And",), "Orland": ("Orland",)},
+            {
+                "and X, and": ("X",),
+                "A,, B": ("A, B",),
+                "and and X": ("And X",),
+                "X and ": ("X And",),
+                "Orland": ("Orland",),
+            },
         ),
         (
             "age",

@@ -69,11 +69,24 @@ def test_every_report_is_written(published):
         "explore/charts/monthly_admissions": 75,
         "clean/transformation_log": 25,
         "clean/quality_before_after": 9,
+        "clean/added_columns": 17,
         "load/load_summary": 7,
     }
     assert {name: len(read_report(published, name)) for name in expected} == expected
 
 
+@pytest.mark.parametrize(
+    ("phase", "line"),
+    [
+        ("explore", "| 1 | HIGH | Exact duplicate rows | 1 | Keep the first copy of each record |"),
+        ("clean", "| Low billing (\\|<$100\\|) | 0 | 0 | 0 |"),
+        ("load", "## 16 of 16 checks passed"),
+    ],
+)
+def test_each_phase_leaves_a_report_for_people(home, phase, line):
+    assert line in (home / "out" / phase / "report.md").read_text().splitlines()
+
+
 def test_the_diagnosis_is_one_nested_document(home):
     (file,) = (home / "out/explore/diagnosis").glob("*.json")
     document = json.loads(file.read_text())
@@ -104,7 +117,8 @@ def test_the_dashboard_replaces_its_previous_refresh(spark, home, outputs):
 
 
 def test_a_failed_cleaning_keeps_its_outputs_and_loads_nothing(tmp_path, outputs):
-    source = write_extract(tmp_path / "raw.csv", [admission(), admission(discharge_date="2020-03-01", billing_amount=-20)])
+    faulty = admission(discharge_date="2020-03-01", billing_amount=-20)
+    source = write_extract(tmp_path / "raw.csv", [admission(), faulty])
     arguments = ("run", source, tmp_path / "warehouse", outputs.path, "--min-admissions", 2)
     assert wardhouse(*arguments, "--phase", "load", "--phase", "clean") == 1
     assert statuses(outputs) == [("clean", "error", "2", "2"), ("load", "skipped", "", "")]
@@ -120,7 +134,8 @@ def test_a_missing_extract_is_recorded_and_reported(tmp_path, outputs):
 
 def test_ingest_reports_on_each_file(home, outputs):
     assert wardhouse("ingest", home / "raw.csv", outputs.path) == 0
-    assert [(row["file_name"], row["row_count"]) for row in read_report(outputs, "file_manifest")] == [("raw.csv", "121")]
+    (manifest,) = read_report(outputs, "file_manifest")
+    assert (manifest["file_name"], manifest["row_count"]) == ("raw.csv", "121")
 
 
 def test_a_stream_without_an_interval_ends_when_it_has_caught_up(spark, tmp_path, home, outputs):

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, namedtuple
 from datetime import date, timedelta
 from itertools import combinations
 
@@ -16,6 +16,8 @@ from wardhouse.schema import INT, LONG, TEXT, columns
 from wardhouse.session import literal_frame
 
 PLACEHOLDER = "Unknown Person"
+VISITS = columns(name_id=LONG, commonness=LONG, body=TEXT, birth_year=INT, hospital=LONG)
+Visit = namedtuple("Visit", VISITS.names)
 
 
 def test_a_long_chain_of_slips_is_one_cluster_and_nulls_link_nothing(spark):
@@ -27,24 +29,27 @@ def test_a_long_chain_of_slips_is_one_cluster_and_nulls_link_nothing(spark):
 
 
 def test_spellings_reach_their_master_through_chains(spark):
-    family = ["Tarn and Vesk Clinic"] * 2 + ["clinic, VESK tarn", "Clinic Vesk Tar", "Tar Clinic Vesk", "Tar Clinc Vesk"]
+    variants = ["clinic, VESK tarn", "Clinic Vesk Tar", "Tar Clinic Vesk", "Tar Clinc Vesk"]
+    family = ["Tarn and Vesk Clinic"] * 2 + variants
     rows = extract(spark, [admission(hospital=name) for name in [*family, "Torn Vesk Clinic", "and, and", None]])
     listed = {row.hospital: row[2:] for row in hospitals.master_list(rows).collect()}
     assert listed == dict.fromkeys(family, (family[0], 5, 6)) | {"Torn Vesk Clinic": ("Torn Vesk Clinic", 1, 1)}
 
 
 def test_pattern_counts_equal_a_comparison_of_all_pairs(spark):
-    rng = random.Random(2)
+    rng, years = random.Random(2), [None, *range(1980, 1986)]
     visits = [
-        (name_id, 1 + name_id % 2, rng.choice(["FA+", "MO-", None]), rng.choice([None, *range(1980, 1986)]), rng.randrange(3))
+        Visit(name_id, 1 + name_id % 2, rng.choice(["FA+", "MO-", None]), rng.choice(years), rng.randrange(3))
         for name_id in range(6)
         for _ in range(25)
     ]
     expected = Counter()
-    for (name, level, body, year, hospital), (other, _, other_body, other_year, other_hospital) in combinations(visits, 2):
-        agrees = (body and body == other_body, year and other_year and abs(year - other_year) <= 1, hospital == other_hospital)
-        expected[level, tuple(trait for trait, same in zip(evidence.TRAITS, agrees) if same)] += name == other
-    rows = literal_frame(spark, visits, columns(name_id=LONG, commonness=LONG, body=TEXT, birth_year=INT, hospital=LONG))
+    for a, b in combinations(visits, 2):
+        about_as_old = a.birth_year and b.birth_year and abs(a.birth_year - b.birth_year) <= 1
+        agrees = (a.body and a.body == b.body, about_as_old, a.hospital == b.hospital)
+        pattern = tuple(trait for trait, same in zip(evidence.TRAITS, agrees) if same)
+        expected[a.commonness, pattern] += a.name_id == b.name_id
+    rows = literal_frame(spark, visits, VISITS)
     counts = evidence.pattern_counts(rows)
     for level in (1, 2):
         assert counts[level] == pytest.approx([expected[level, pattern] for pattern in evidence.PATTERNS])

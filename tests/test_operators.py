@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tests.support import as_tuples, connected_sets, groups_of
 from wardhouse.operators.components import connected_components
 from wardhouse.operators.groups import join_groups, with_group
-from wardhouse.operators.ordering import count_sequence_breaks, number_by_place, number_rows, running_totals, with_places
+from wardhouse.operators.ordering import (
+    count_sequence_breaks,
+    number_by_place,
+    number_rows,
+    running_totals,
+    with_places,
+)
 from wardhouse.operators.quantiles import exact_quantiles
 from wardhouse.operators.spelling import links_by_one_deletion
 from wardhouse.schema import DOUBLE, LONG, TEXT, columns
@@ -38,7 +44,8 @@ def test_numbers_follow_the_order_whatever_the_partitioning(spread, partitions):
 
 def test_numbers_without_an_order_are_dense_across_empty_partitions(spread):
     rows = spread.range(100, numPartitions=20).where("id < 7 OR id > 80")
-    assert sorted(row.n for row in number_by_place(materialize(with_places(rows), "rows"), "n").collect()) == list(range(1, 27))
+    numbered = number_by_place(materialize(with_places(rows), "rows"), "n")
+    assert sorted(row.n for row in numbered.collect()) == list(range(1, 27))
 
 
 def test_running_totals_carry_over_between_partitions(spread):

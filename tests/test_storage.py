@@ -51,6 +51,14 @@ def test_readers_keep_their_snapshot_and_the_latest_row_of_a_key_wins(spark, tab
     assert as_tuples(table.latest(["id"])) == [(1, 10), (2, 5), (3, 30)]
 
 
+def test_rolling_up_changes_no_result(spark, table):
+    for value in range(5):
+        table.append(literal_frame(spark, [(0, value), (value + 1, value)], PAIRS), "upsert")
+        table.roll_up(["id"], every=4)
+    assert len(table.commits()) == 6
+    assert as_tuples(table.latest(["id"])) == [(0, 4), (1, 0), (2, 1), (3, 2), (4, 3), (5, 4)]
+
+
 def test_an_output_survives_a_failed_replacement_and_is_kept_after_a_good_one(spark, outputs, dying_rows):
     first = outputs.parquet("pairs", literal_frame(spark, [(1, 10)], PAIRS))
     with pytest.raises(Exception, match="task lost"):

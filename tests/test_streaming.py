@@ -7,7 +7,7 @@ import pytest
 from tests.builders import frame, message, staged, write_parquet
 from tests.support import as_tuples, stop_at_commit
 from wardhouse.schema import AUDIT_TABLE, EXPORT, FACT_TABLE, FEED
-from wardhouse.sources.inputs import FEED_TABLE, read_table
+from wardhouse.sources.inputs import FEED_TABLE, table_path
 from wardhouse.streaming.feed import read_feed, replay
 from wardhouse.streaming.intake import Deduplicator, DimensionGate, WarehouseLoader
 from wardhouse.streaming.monitors import AmendmentWatch, MonthlyKpis, QualityMonitor
@@ -58,7 +58,8 @@ def test_each_message_is_accepted_or_rejected_once(spark, tmp_path, awkward_dir,
     star = Star.of_folder(spark, awkward_dir)
     job = run_with_stops(lambda: DimensionGate(spark, str(tmp_path / "job"), star), "rejected")
     assert as_tuples(job.accepted.read(), "source_row", "insurance_id") == [(row, 3) for row in (10, 20, 21, 30, 31)]
-    assert as_tuples(job.rejected.read(), "source_row", "unmapped_fields") == [(5, "test_results"), (11, "insurance_provider")]
+    rejected = as_tuples(job.rejected.read(), "source_row", "unmapped_fields")
+    assert rejected == [(5, "test_results"), (11, "insurance_provider")]
 
 
 def test_late_rows_correct_old_months(spark, tmp_path, run_with_stops):
@@ -105,6 +106,15 @@ def test_each_admission_reaches_the_warehouse_once(spark, tmp_path, run_with_sto
 
 def test_a_replay_comes_in_several_increments_and_leaves_the_session_as_it_was(spark, tmp_path, awkward_dir):
     job, settings = Deduplicator(spark, str(tmp_path)), spark.conf.getAll
-    job.catch_up(replay(read_table(spark, awkward_dir, FEED_TABLE)))
+    job.catch_up(replay(spark, table_path(awkward_dir, FEED_TABLE)))
     assert len(job.records.commits()) == 3
     assert spark.conf.getAll == settings
+
+
+def test_a_feed_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    for index, delivery in enumerate(DELIVERIES):
+        write_parquet(tmp_path / f"feed/{index}.parquet", delivery, FEED)
+    query = Deduplicator(spark, str(tmp_path / "job")).start(replay(spark, str(tmp_path / "feed")))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [3, 3, 3]
+    assert str(tmp_path / "feed") in query.lastProgress.sources[0].description

@@ -90,7 +90,8 @@ def test_an_unreadable_view_fails_only_its_own_check(star, outputs):
 
 
 def test_a_dimension_that_was_copied_in_twice_breaks_its_key_and_its_unique_name(star):
-    doubled = Star(lambda name: star.table(name).union(star.table(name)) if name == CONDITION.table else star.table(name))
+    conditions = star.table(CONDITION.table)
+    doubled = Star(lambda name: conditions.union(conditions) if name == CONDITION.table else star.table(name))
     broken = constraints.stored_violations(doubled).where(f"status = 'FAIL' AND table_name != '{FACT_TABLE}'")
     assert as_tuples(broken, "constraint_name", "violations") == [("pk_condition_id", 7), ("unique_condition_name", 7)]
 

@@ -72,7 +72,8 @@ def _daily_movements(star: Star) -> DataFrame:
             long_stay_beds=F.col("long_stays") * takes_bed * direction,
         )
 
-    moves = stays.select("condition_name", F.inline(F.array(movement("admission_date", 1), movement("discharge_date", -1))))
+    both = F.array(movement("admission_date", 1), movement("discharge_date", -1))
+    moves = stays.select("condition_name", F.inline(both))
     sums = [F.sum(name).alias(name) for name in moves.drop("condition_name", "full_date").columns]
     return moves.groupBy("condition_name", "full_date").agg(*sums)
 

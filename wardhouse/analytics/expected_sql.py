@@ -117,7 +117,8 @@ WITH {WIDE} SELECT year_month, count(*) AS admission_count FROM wide WHERE year
 """
 
 CARD_TOP_HOSPITALS = f"""
-SELECT billing_rank::INT AS position, hospital_name, total_billing FROM ({VIEW_HOSPITAL_RANKING}) WHERE billing_rank <= 10
+SELECT billing_rank::INT AS position, hospital_name, total_billing
+FROM ({VIEW_HOSPITAL_RANKING}) WHERE billing_rank <= 10
 """
 
 CARD_BILLING_BY_INSURER = f"""
@@ -163,7 +164,8 @@ quarters AS (
     FROM wide WHERE condition_name IS NOT NULL AND year IS NOT NULL GROUP BY ALL
 )
 SELECT condition_name, year, quarter, present.n AS admission_count, present.revenue::DOUBLE AS total_billing,
-    past.n AS previous_count, past.revenue::DOUBLE AS previous_billing, 100 * (present.n - past.n) / past.n AS count_change_pct,
+    past.n AS previous_count, past.revenue::DOUBLE AS previous_billing,
+    100 * (present.n - past.n) / past.n AS count_change_pct,
     100 * (present.revenue - past.revenue) / nullif(past.revenue, 0) AS billing_change_pct
 FROM quarters AS present
 LEFT JOIN (SELECT * REPLACE (year + 1 AS year) FROM quarters) AS past USING (condition_name, year, quarter)
@@ -171,7 +173,9 @@ LEFT JOIN (SELECT * REPLACE (year + 1 AS year) FROM quarters) AS past USING (con
 
 MONTHLY_VOLUME_TREND = f"""
 WITH {WIDE},
-counts AS (SELECT hospital_name, year * 12 + month - 1 AS t, count(*) AS n FROM wide WHERE year IS NOT NULL GROUP BY ALL),
+counts AS (
+    SELECT hospital_name, year * 12 + month - 1 AS t, count(*) AS n FROM wide WHERE year IS NOT NULL GROUP BY ALL
+),
 grid AS (
     SELECT hospital_name, unnest((SELECT generate_series(min(t), max(t)) FROM counts)) AS t
     FROM (SELECT DISTINCT hospital_name FROM counts)
@@ -197,7 +201,8 @@ INSURER_COST_DIFFERENCES = f"""
 WITH {WIDE},
 centred AS (
     SELECT condition_name, provider_name, (charge * 100)::BIGINT AS x,
-        avg(x) OVER (PARTITION BY condition_name) AS overall, avg(x) OVER (PARTITION BY condition_name, provider_name) AS own
+        avg(x) OVER (PARTITION BY condition_name) AS overall,
+        avg(x) OVER (PARTITION BY condition_name, provider_name) AS own
     FROM wide WHERE charge IS NOT NULL AND {_HAS_PAIR}
 ),
 sums AS (
@@ -220,7 +225,8 @@ FROM fact_admissions"""
 
 TOP_DOCTORS_PER_HOSPITAL = f"""
 WITH {WIDE}
-SELECT hospital_name, (row_number() OVER (PARTITION BY hospital_name ORDER BY count(*) DESC, doctor_name))::INT AS position,
+SELECT hospital_name,
+    (row_number() OVER (PARTITION BY hospital_name ORDER BY count(*) DESC, doctor_name))::INT AS position,
     doctor_name, string_agg(DISTINCT doctor_title, ',' ORDER BY doctor_title) AS doctor_titles,
     count(*) AS admission_count, coalesce({_REVENUE}, 0) AS total_billing
 FROM wide GROUP BY hospital_name, doctor_name QUALIFY position <= 10
@@ -240,7 +246,9 @@ WHERE earlier.admission_date < later.admission_date GROUP BY later.admission_id,
 
 DAILY_BED_CENSUS = f"""
 WITH {WIDE},
-stays AS (SELECT * FROM wide WHERE admission_date IS NOT NULL AND discharge_date IS NOT NULL AND condition_name IS NOT NULL),
+stays AS (
+    SELECT * FROM wide WHERE admission_date IS NOT NULL AND discharge_date IS NOT NULL AND condition_name IS NOT NULL
+),
 days AS (
     SELECT condition_name, unnest((SELECT list(struct_pack(full_date, is_weekend)) FROM dim_date), recursive := true)
     FROM (SELECT DISTINCT condition_name FROM stays)

@@ -32,7 +32,8 @@ def charges(star: Star) -> DataFrame:
 
 def with_calendar(facts: DataFrame, star: Star, *attributes: str) -> DataFrame:
     """Add calendar attributes of the admission day. Facts whose day the calendar lacks drop out."""
-    return facts.join(star.calendar.select(F.col("date_id").alias("admission_date_id"), *attributes), "admission_date_id")
+    days = star.calendar.select(F.col("date_id").alias("admission_date_id"), *attributes)
+    return facts.join(days, "admission_date_id")
 
 
 def with_dates(facts: DataFrame, star: Star, how: str = "inner") -> DataFrame:

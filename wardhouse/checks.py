@@ -38,9 +38,13 @@ class CheckReport:
     def failed(self) -> list[str]:
         return [check.name for check in self.checks if not check.passed]
 
+    @property
+    def tally(self) -> str:
+        return f"{len(self.checks) - len(self.failed)} of {len(self.checks)} checks passed"
+
     def require_pass(self) -> None:
         if self.failed:
-            raise ChecksFailed(f"{len(self.failed)} of {len(self.checks)} checks failed: {', '.join(self.failed)}")
+            raise ChecksFailed(f"{self.tally}; failed: {', '.join(self.failed)}")
 
 
 def publish_checks(outputs: OutputFolder, name: str, checks: Sequence[Check], observed_type: DataType) -> CheckReport:
@@ -51,5 +55,5 @@ def publish_checks(outputs: OutputFolder, name: str, checks: Sequence[Check], ob
     written = outputs.csv(name, literal_frame(outputs.spark, lines, schema))
     report = CheckReport(checks, written.select("check_name", "observed", "status"))
     if report.failed:
-        logger.warning("%s: %d of %d passed; failed: %s", name, passed, len(checks), ", ".join(report.failed))
+        logger.warning("%s: %s; failed: %s", name, report.tally, ", ".join(report.failed))
     return report

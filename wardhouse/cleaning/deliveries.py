@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from wardhouse.cleaning.records import clean_records, measures, numbered_records
+from wardhouse.cleaning.records import TRACE_TYPES, clean_records, measures, numbered_records
 from wardhouse.cleaning.thresholds import FrozenThresholds
 from wardhouse.functions.keys import content_key
 from wardhouse.operators.ordering import number_rows
@@ -18,7 +18,7 @@ from wardhouse.sources.table import Table
 _FIRST_LOAD = "first-load"
 
 # Cleaning loses the delivered values, so a row keeps their key in order to recognise them when they come again.
-_SCHEMA = columns(batch_no=INT, source_row=LONG, **CLEAN_TYPES, record_key=BinaryType())
+_SCHEMA = columns(batch_no=INT, source_row=LONG, **CLEAN_TYPES, **TRACE_TYPES, record_key=BinaryType())
 
 
 class GrowingCleanTable:

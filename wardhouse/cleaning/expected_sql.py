@@ -76,7 +76,8 @@ thresholds AS (
 ),
 banded AS (
     SELECT *, CASE WHEN billing_amount <= cut.q1 THEN 'Low' WHEN billing_amount <= cut.q2 THEN 'Medium'
-            WHEN billing_amount <= cut.q3 THEN 'High' WHEN billing_amount > cut.q3 THEN 'Very High' END AS billing_range,
+            WHEN billing_amount <= cut.q3 THEN 'High' WHEN billing_amount > cut.q3 THEN 'Very High'
+        END AS billing_range,
         coalesce(stay_duration_days > cut.threshold_days, false) AS is_long_stay
     FROM (SELECT *, (SELECT thresholds FROM thresholds) AS cut FROM {source})
 )"""
@@ -161,7 +162,8 @@ FLAG_LONG_STAYS = f"WITH {CLEANED} SELECT source_row, stay_duration_days, cut.th
 
 _MEASURES = f"""
 @_measures AS (
-    SELECT source_row, {cents("billing_amount")} AS billing_amount, {_DERIVED["stay_duration_days"]} AS stay_duration_days
+    SELECT source_row, {cents("billing_amount")} AS billing_amount,
+        {_DERIVED["stay_duration_days"]} AS stay_duration_days
     FROM @
 )"""
 

@@ -117,8 +117,8 @@ def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned admissions that carry a quality flag, read back from the CSV list written for follow-up."""
-    clean = records.clean_records(records.numbered_records(raw_admissions(spark, data_dir)))
-    written = OutputFolder.scratch(spark, "flagged").csv("invalid_records", reports.flagged_records(clean))
+    flagged = reports.flagged_in_extract(raw_admissions(spark, data_dir))
+    written = OutputFolder.scratch(spark, "flagged").csv("invalid_records", flagged)
     return written.select("admission_id", "source_row", "billing_amount", *DATE_FIELDS, "flag_reason")
 
 

@@ -7,10 +7,10 @@ from wardhouse.cleaning import rules
 from wardhouse.cleaning.thresholds import Thresholds
 from wardhouse.operators.ordering import number_rows
 from wardhouse.operators.summaries import count_copies
-from wardhouse.schema import EXPORT, FIELDS, NAME_FIELDS
+from wardhouse.schema import EXPORT, FIELDS, FLAG, INT, LONG, NAME_FIELDS
 
 # What the rules did to a row. The clean table keeps these, so the log is counted without applying any rule twice.
-TRACE_COLUMNS = ("copies", *(f"{field}_changed" for field in NAME_FIELDS), "changed_cells")
+TRACE_TYPES = {"copies": LONG, **{f"{field}_changed": FLAG for field in NAME_FIELDS}, "changed_cells": INT}
 
 
 def distinct_records(rows: DataFrame) -> DataFrame:
@@ -40,4 +40,4 @@ def clean_records(records: DataFrame, thresholds: Thresholds | None = None) -> D
 
 def clean_table(numbered: DataFrame) -> DataFrame:
     """The result of ``numbered_records`` as the cleaning job stores it: an export with the trace columns."""
-    return clean_records(numbered).select(*EXPORT.names, *TRACE_COLUMNS)
+    return clean_records(numbered).select(*EXPORT.names, *TRACE_TYPES)

@@ -2,14 +2,18 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.cleaning import rules
+from wardhouse.cleaning.records import clean_records, distinct_records
 from wardhouse.functions import admission
 from wardhouse.functions.numbers import decimal_places
 from wardhouse.functions.text import is_title_case, names_where
+from wardhouse.operators.ordering import number_rows
 from wardhouse.operators.summaries import aggregate_rows, count_copies, record
-from wardhouse.schema import CLEAN, EXPORT, FIELDS, INT, LONG
+from wardhouse.schema import CLEAN, EXPORT, FIELDS, INT, LONG, TEXT, TEXT_FIELDS, columns
+from wardhouse.session import literal_frame
 
 _EMBEDDED_CREDENTIAL = r"(?iU)\s(MD|DVM|PhD)\s*\z"
 
@@ -66,6 +70,16 @@ def rule_log(traced: DataFrame) -> DataFrame:
     return aggregate_rows(traced, entries)
 
 
+def added_columns(spark: SparkSession) -> DataFrame:
+    """The dictionary of the columns that cleaning adds."""
+    described = [
+        (event.column_name, CLEAN[event.column_name].dataType.simpleString(), event.rule, event.detail)
+        for event in _EVENTS
+        if event.column_name in CLEAN.names and event.column_name not in FIELDS
+    ]
+    return literal_frame(spark, described, columns(column_name=TEXT, data_type=TEXT, rule=TEXT, meaning=TEXT))
+
+
 def _quality(records: DataFrame, column_count: int) -> Column:
     """The quality measures of distinct records with their ``copies``, as an array in a subquery.
 
@@ -113,3 +127,15 @@ def flagged_records(clean: DataFrame) -> DataFrame:
     negative, low, incoherent = F.col("is_billing_negative"), F.col("is_billing_low"), F.isnotnull("date_quality_flag")
     reasons = names_where({"negative_billing;": negative, "low_billing;": low, "date_incoherence;": incoherent}, "")
     return clean.where(negative | low | incoherent).select(*EXPORT.names, reasons.alias("flag_reason"))
+
+
+def flagged_in_extract(rows: DataFrame) -> DataFrame:
+    """``flagged_records`` of an extract that hasn't been cleaned.
+
+    Every record counts towards the ids and the thresholds, but only the flagged ones carry their text through
+    the sort and the rules.
+    """
+    records = distinct_records(rows).transform(rules.round_billing).transform(rules.flag_billing)
+    flagged = F.col("is_billing_negative") | F.col("is_billing_low") | admission.is_reversed_stay()
+    light = records.withColumns({field: F.when(flagged, F.col(field)) for field in TEXT_FIELDS})
+    return flagged_records(clean_records(number_rows(light, ["source_row"], "admission_id")))

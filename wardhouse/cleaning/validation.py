@@ -40,24 +40,25 @@ def _schema_offenders(export: DataFrame) -> dict[str, int]:
 
 def _conformed(export: DataFrame) -> DataFrame:
     """The export in the declared schema, so that a wrong schema fails its own checks and not the job."""
-    typed = [
-        (F.col(name) if name in export.columns else F.lit(None)).try_cast(kind).alias(name)
+    found = {field.name: field.dataType for field in export.schema}
+    repairs = {
+        name: (F.col(name) if name in found else F.lit(None)).try_cast(kind)
         for name, kind in CLEAN_TYPES.items()
-    ]
-    return export.select("source_row", *typed).withColumn("billing_amount", finite(F.col("billing_amount")))
+        if found.get(name) != kind
+    }
+    repaired = export.withColumns(repairs).select("source_row", *CLEAN_TYPES)
+    return repaired.withColumn("billing_amount", finite(F.col("billing_amount")))
 
 
 def _row_offenders(expected: domain.Expectations) -> dict[str, Column]:
-    """The checks that need no shuffle, as the aggregates of one scan."""
+    """The checks that are plain aggregates, and share one scan."""
     amount = F.col("billing_amount")
-    padded_cells = admission.how_many(has_outer_space(F.col(name)) for name, kind in CLEAN_TYPES.items() if kind == TEXT)
     return {
         "V04_DATES_COMPLETE": F.sum(admission.null_cells(DATE_FIELDS)),
         "V05_DATE_COHERENCE": F.count_if(admission.is_reversed_stay()),
         "V06_LOS_POSITIVE": F.count_if(F.col("stay_duration_days") < domain.MIN_STAY_DAYS),
         "V07_AGE_RANGE": F.count_if(~F.col("age").between(*domain.VALID_AGES)),
         "V09_BILLING_PRECISION": F.count_if((round_cents(amount) != amount) & (decimal_places(amount) > 2)),
-        "V10_NO_WHITESPACE": F.sum(padded_cells),
         "V11_ROW_COUNT": F.greatest(expected.min_admissions - F.count("*"), F.lit(0)),
         "V12_NAME_TITLE_CASE": F.count_if(~is_title_case(F.col("name"))),
         "V13_HOSPITAL_NO_COMMA": F.count_if(F.col("hospital").endswith(",")),
@@ -65,18 +66,24 @@ def _row_offenders(expected: domain.Expectations) -> dict[str, Column]:
     }
 
 
+def _padded_cells(rows: DataFrame) -> DataFrame:
+    texts = F.array(*[name for name, kind in CLEAN_TYPES.items() if kind == TEXT])
+    return rows.select(F.explode(texts).alias("text")).agg(F.count_if(has_outer_space(F.col("text"))))
+
+
 def check_export(export: DataFrame, expected: domain.Expectations = domain.Expectations()) -> list[Check]:
     """The 22 checks of an export whose rows are in ``source_row`` order."""
     rows = _conformed(export)
-    across_rows = {
+    single_figures = {
         "V01_NO_EXACT_DUPES": surplus_rows(rows, rows.drop("source_row", "admission_id").columns),
         "V02_PK_UNIQUE": surplus_rows(rows, ["admission_id"]),
         "V03_PK_SEQUENTIAL": count_sequence_breaks(rows, "source_row", "admission_id"),
+        "V10_NO_WHITESPACE": _padded_cells(rows),
     }
     findings = [
         aggregate_pairs(rows, _row_offenders(expected), "check_name", "observed"),
         unknown_values(rows).groupBy(F.concat(F.lit(_DOMAIN_CHECK), "column_name")).count(),
-        *[figure.select(F.lit(name), "*") for name, figure in across_rows.items()],
+        *[figure.select(F.lit(name), "*") for name, figure in single_figures.items()],
     ]
     offenders = {_DOMAIN_CHECK + field: 0 for field in CATEGORY_FIELDS} | _schema_offenders(export)
     offenders.update(union_all(finding.toDF("check_name", "observed") for finding in findings).collect())

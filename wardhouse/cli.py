@@ -19,7 +19,7 @@ from wardhouse.plans import clean, dashboard, explore, load, phases
 from wardhouse.schema import FEED
 from wardhouse.session import build_session
 from wardhouse.sources import csv_lines, inputs, storage
-from wardhouse.sources.jdbc import Database
+from wardhouse.sources.jdbc import URL_SETTING, configured_database
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.streaming import intake, monitors
 from wardhouse.streaming.feed import read_feed
@@ -31,7 +31,9 @@ logger = logging.getLogger("wardhouse")
 Query = Callable[[SparkSession, str], DataFrame]
 Options = argparse.Namespace
 
-_QUERY_PACKAGES = ("plans", "sources", "profiling", "cleaning", "warehouse", "analytics", "streaming", "matching", "models")
+_QUERY_PACKAGES = (
+    "plans", "sources", "profiling", "cleaning", "warehouse", "analytics", "streaming", "matching", "models",
+)
 
 _FEED_WATCHERS = {
     "records": intake.Deduplicator,
@@ -114,7 +116,8 @@ def _show_load(loaded: load.Loaded) -> None:
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Load a clean export into the warehouse, creating that if need be, and check the result."""
-    _show_load(load.load(options.export, Warehouse(spark, options.warehouse), _output(spark, options), _expected(options)))
+    warehouse = Warehouse(spark, options.warehouse)
+    _show_load(load.load(options.export, warehouse, _output(spark, options), _expected(options)))
 
 
 def _build(spark: SparkSession, options: Options) -> None:
@@ -158,7 +161,9 @@ def _sql(spark: SparkSession, options: Options) -> None:
 
 def _mirror(spark: SparkSession, options: Options) -> None:
     """Insert the warehouse's new rows into a relational database."""
-    mirror(_existing_warehouse(spark, options).snapshot(), Database(spark, options.url)).show(truncate=False)
+    spark.conf.set(URL_SETTING, options.url)
+    with configured_database(spark) as database:
+        mirror(_existing_warehouse(spark, options).snapshot(), database).show(truncate=False)
 
 
 def _watch(spark: SparkSession, options: Options) -> None:

@@ -39,7 +39,8 @@ def title(text: str) -> str:
 
 
 def strict_date(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {text} >= '0001' THEN try_cast({text} AS DATE) END"
+    well_formed = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {text} >= '0001'"
+    return f"CASE WHEN {well_formed} THEN try_cast({text} AS DATE) END"
 
 
 def cents(amount: str) -> str:

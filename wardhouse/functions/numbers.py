@@ -46,10 +46,6 @@ def ratio_half_away(numerator: Column, count: Column, decimals: int) -> Column:
     return F.when(numerator < 0, -units).otherwise(units) / scale
 
 
-def percent_half_away(part: Column, whole: Column, decimals: int) -> Column:
-    return ratio_half_away(part * 100, whole, decimals)
-
-
 def decimal_places(number: Column) -> Column:
     """Digits after the point in the shortest decimal that identifies a double; at least 1."""
     printed = number.cast("string")

@@ -103,7 +103,7 @@ def _same_person_chances(counts: np.ndarray, by_chance: np.ndarray) -> np.ndarra
 def sufficient_patterns(visits: DataFrame, confidence: float) -> Mapping[int, list[Pattern]]:
     """Per commonness, the smallest patterns whose agreement makes one person at least ``confidence`` likely.
 
-    ``visits`` has ``name_id``, ``commonness`` and the traits.
+    ``visits`` has ``name_id``, ``commonness`` and the traits. A name alone is never enough, however rare.
     """
     counts, by_chance = run_together(
         visits.sparkSession, [lambda: pattern_counts(visits), lambda: _chance_agreement(visits)]
@@ -112,6 +112,6 @@ def sufficient_patterns(visits: DataFrame, confidence: float) -> Mapping[int, li
         return {}
     sufficient = {}
     for level, chances in zip(counts, _same_person_chances(np.array(list(counts.values())), by_chance)):
-        enough = [pattern for pattern, chance in zip(PATTERNS, chances) if chance >= confidence]
+        enough = [pattern for pattern, chance in zip(PATTERNS, chances) if pattern and chance >= confidence]
         sufficient[level] = [pattern for pattern in enough if not any(set(other) < set(pattern) for other in enough)]
     return sufficient

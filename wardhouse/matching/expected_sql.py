@@ -33,7 +33,8 @@ links (a, b) AS (
     SELECT source_row, min(source_row) OVER (PARTITION BY date_of_admission, doctor, hospital, name)
     FROM placed WHERE name IS NOT NULL
     UNION ALL
-    SELECT source_row, min(source_row) OVER (PARTITION BY date_of_admission, doctor, hospital, room_number, billing_amount)
+    SELECT source_row,
+        min(source_row) OVER (PARTITION BY date_of_admission, doctor, hospital, room_number, billing_amount)
     FROM placed WHERE room_number IS NOT NULL AND billing_amount IS NOT NULL
 ),
 {_COMPONENTS}

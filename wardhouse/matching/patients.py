@@ -43,7 +43,7 @@ def _traits(rows: DataFrame) -> DataFrame:
 def _named_traits(rows: DataFrame) -> DataFrame:
     """The traits of the rows that have a name, with that name's id and commonness."""
     named = with_group(materialize(_traits(rows), "traits").where(F.col("name") != ""), ["name"], "source_row")
-    described = named.withColumn("commonness", F.floor(F.log2("group_size"))).withColumnRenamed("group_first", "name_id")
+    described = named.withColumns({"name_id": F.col("group_first"), "commonness": F.floor(F.log2("group_size"))})
     return materialize(described, "named-traits")
 
 

@@ -40,7 +40,8 @@ def _solve(cells: dict[str, np.ndarray]) -> tuple[float, np.ndarray]:
     design = np.column_stack([cells["stay"], effects]) * weights[:, None]
     inner_equation = np.eye(1, design.shape[1]) * inner_spread
     inner_target = cells["products"].sum() / inner_spread if inner_spread else 0.0
-    solution = np.linalg.lstsq(np.vstack([design, inner_equation]), np.append(cells["amount"] * weights, inner_target))[0]
+    targets = np.append(cells["amount"] * weights, inner_target)
+    solution = np.linalg.lstsq(np.vstack([design, inner_equation]), targets)[0]
     return float(solution[0]), effects @ solution[1:]
 
 

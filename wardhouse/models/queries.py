@@ -12,7 +12,8 @@ from wardhouse.warehouse.star import Star
 def long_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged admission's chance of becoming a long stay, as learnt from the stored facts."""
     chance = LongStayModel.fit(Star.of_folder(spark, data_dir)).probability()
-    return staged_admissions(spark, data_dir).select("source_row", "admission_id", chance.alias("long_stay_probability"))
+    staged = staged_admissions(spark, data_dir)
+    return staged.select("source_row", "admission_id", chance.alias("long_stay_probability"))
 
 
 def expected_billing_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,9 @@ def exact_quantiles(rows: DataFrame, fractions: Mapping[str, Sequence[float]]) -
     buckets = _split(rows, [_Bucket(column) for column in fractions])
     last_rank = {bucket.column: bucket.ranks[-1] for bucket in buckets}
     positions = {column: [fraction * last for fraction in fractions[column]] for column, last in last_rank.items()}
-    wanted = {(column, side(at)) for column in positions for at in positions[column] for side in (math.floor, math.ceil)}
+    wanted = {
+        (column, rank) for column in positions for at in positions[column] for rank in (math.floor(at), math.ceil(at))
+    }
     values = _values_at(rows, buckets, wanted)
 
     def interpolate(column: str, at: float) -> float:

@@ -33,13 +33,16 @@ def clean(spark: SparkSession, source: str, outputs: OutputFolder, expected: Exp
     with scratch_scope(spark):
         records = numbered_records(read_extract(spark, source))
         rows = outputs.parquet(CLEAN_TABLE, clean_table(records))
-        checks, *_ = run_together(
+        checks, comparison, log, dictionary, _ = run_together(
             spark,
             [
                 lambda: validate_export(rows, outputs, expected),
                 lambda: outputs.csv("quality_before_after", reports.before_after(records, rows)),
-                lambda: outputs.csv("invalid_records", reports.flagged_records(rows)),
                 lambda: outputs.csv("transformation_log", reports.rule_log(rows)),
+                lambda: outputs.csv("added_columns", reports.added_columns(spark)),
+                lambda: outputs.csv("invalid_records", reports.flagged_records(rows)),
             ],
         )
+    sections = {checks.tally: checks.results, "Before and after": comparison, "Rules": log, "Added columns": dictionary}
+    outputs.markdown("report.md", f"Cleaning of {source}", sections)
     return Cleaned(rows.select(*EXPORT.names), checks)

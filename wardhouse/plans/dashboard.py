@@ -37,7 +37,8 @@ def card_points(star: Star) -> DataFrame:
             cards.age_by_admission_type(star), "age_group", "admission_count", "admission_type_name"
         ),
     }
-    headline = cards.kpis(star).unpivot([], None, "card", "value").withColumns({"label": F.lit(""), "series": F.lit("")})
+    unlabelled = {"label": F.lit(""), "series": F.lit("")}
+    headline = cards.kpis(star).unpivot([], None, "card", "value").withColumns(unlabelled)
     points = union_all([headline, *[rows.withColumn("card", F.lit(card)) for card, rows in charts.items()]])
     return points.select("card", "label", "series", "value")
 

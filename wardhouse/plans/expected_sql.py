@@ -15,7 +15,8 @@ PHASES_WHEN_CLEANING_FAILS = f"""
 WITH {CLEANED}
 SELECT 1 AS position, 'explore' AS phase, 'success' AS status, count(*) AS row_count, 0 AS failed_checks FROM raw
 UNION ALL
-SELECT 2, 'clean', 'error', (SELECT count(*) FROM banded), count(*)::INT FROM ({export_checks("banded")}) WHERE observed > 0
+SELECT 2, 'clean', 'error', (SELECT count(*) FROM banded), count(*)::INT
+FROM ({export_checks("banded")}) WHERE observed > 0
 UNION ALL
 SELECT 3, 'load', 'skipped', NULL, NULL
 """
@@ -69,7 +70,8 @@ _HEADLINE_CARDS = union_for_each(
 )
 _STAY_CARD = union_for_each(["avg_los", "median_los"], "SELECT 'stay_by_condition', condition_name, '@', @ FROM stays")
 _PIVOT_CARD = "\nUNION ALL\n".join(
-    f"SELECT 'abnormal_pivot', condition_name, '{insurer}', {insurer.replace(' ', '_')} AS rate FROM rates WHERE rate >= 0"
+    f"SELECT 'abnormal_pivot', condition_name, '{insurer}', {insurer.replace(' ', '_')} AS rate"
+    " FROM rates WHERE rate IS NOT NULL"
     for insurer in ("Aetna", "Blue Cross", "Cigna", "Medicare", "UnitedHealthcare")
 )
 

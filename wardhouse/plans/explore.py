@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardhouse.profiling import charts, columns, diagnosis
 from wardhouse.session import run_together
@@ -21,18 +22,19 @@ class Explored:
     issues_per_severity: dict[str, int]
 
 
-def _diagnose(rows: DataFrame, source: str, outputs: OutputFolder) -> Explored:
+def _publish_diagnosis(rows: DataFrame, source: str, outputs: OutputFolder) -> tuple[DataFrame, Explored]:
+    """Write the document, and those of its parts that are also wanted as flat files."""
     document = outputs.json("diagnosis", diagnosis.document(rows, source))
-    _, _, severities, overview = run_together(
+    overview, severities, *_ = run_together(
         rows.sparkSession,
         [
-            lambda: outputs.csv("duplicates_summary", document.select("duplicate_analysis.*")),
-            lambda: outputs.csv("quality_issues", diagnosis.issues(document)),
-            lambda: outputs.csv("issues_per_severity", diagnosis.issues_per_severity(document)).collect(),
             document.select("structural_overview.row_count").first,
+            lambda: outputs.csv("issues_per_severity", diagnosis.issues_per_severity(document)).collect(),
+            lambda: outputs.csv("quality_issues", diagnosis.issues(document)),
+            lambda: outputs.csv("duplicates_summary", document.select("duplicate_analysis.*")),
         ],
     )
-    return Explored(overview.row_count, diagnosis.issues(document), dict(severities))
+    return document, Explored(overview.row_count, diagnosis.issues(document), dict(severities))
 
 
 def explore(spark: SparkSession, source: str, outputs: OutputFolder) -> Explored:
@@ -42,10 +44,10 @@ def explore(spark: SparkSession, source: str, outputs: OutputFolder) -> Explored
     """
     with scratch_scope(spark):
         rows = read_extract(spark, source)
-        explored, *_ = run_together(
+        (document, explored), dictionary, numbers, *_ = run_together(
             spark,
             [
-                lambda: _diagnose(rows, source, outputs),
+                lambda: _publish_diagnosis(rows, source, outputs),
                 lambda: outputs.csv("data_dictionary", columns.dictionary(rows)),
                 lambda: outputs.csv("numeric_summary", columns.for_reading(columns.numeric_summary(rows))),
                 lambda: outputs.csv("category_summary", columns.frequencies(rows)),
@@ -56,5 +58,14 @@ def explore(spark: SparkSession, source: str, outputs: OutputFolder) -> Explored
                 lambda: outputs.csv("charts/monthly_admissions", charts.monthly_series(rows)),
             ],
         )
+    sections = {
+        "Issues": explored.issues,
+        "Duplicates": document.select("duplicate_analysis.*"),
+        "Columns": dictionary.select("column_name", "data_type", "role", "unique_values", "null_count"),
+        "Numbers": numbers,
+        "Dates": document.select("date_analysis.*"),
+        "Names": document.select(F.explode("text_quality").alias("field", "faults")).select("field", "faults.*"),
+    }
+    outputs.markdown("report.md", f"Exploration of {source}", sections)
     logger.info("explored %d rows of %s; issues: %s", explored.row_count, source, explored.issues_per_severity)
     return explored

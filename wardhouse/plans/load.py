@@ -56,8 +56,10 @@ def load(source: str, warehouse: Warehouse, outputs: OutputFolder, expected: Exp
             lambda: views.publish_all(star),
         ],
     )
-    summary = literal_frame(spark, [(*table, sizes[table.table_name]) for table in loads], _SUMMARY)
-    return Loaded(sizes[FACT_TABLE], outputs.csv("load_summary", summary), rejected, checks)
+    tallies = [(*table, sizes[table.table_name]) for table in loads]
+    summary = outputs.csv("load_summary", literal_frame(spark, tallies, _SUMMARY))
+    outputs.markdown("report.md", f"Load of {source}", {"Tables": summary, checks.tally: checks.results})
+    return Loaded(sizes[FACT_TABLE], summary, rejected, checks)
 
 
 def build(source: str, warehouse: Warehouse, outputs: OutputFolder, expected: Expectations = Expectations()) -> Loaded:

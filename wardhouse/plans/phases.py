@@ -37,7 +37,9 @@ class PhaseReport:
     statuses: DataFrame
 
 
-def _run_phase(phase: str, source: str, warehouse: Warehouse, outputs: OutputFolder, expected: Expectations) -> _Outcome:
+def _run_phase(
+    phase: str, source: str, warehouse: Warehouse, outputs: OutputFolder, expected: Expectations
+) -> _Outcome:
     own = outputs.subfolder(phase)
     if phase == "explore":
         return _Outcome.of(explore(outputs.spark, source, own).row_count)

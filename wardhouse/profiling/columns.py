@@ -60,7 +60,9 @@ def frequencies(rows: DataFrame, names: Sequence[str] = CATEGORY_FIELDS) -> Data
     )
 
 
-def most_frequent(rows: DataFrame, names: Sequence[str] = ("medical_condition", *NAME_FIELDS), k: int = 15) -> DataFrame:
+def most_frequent(
+    rows: DataFrame, names: Sequence[str] = ("medical_condition", *NAME_FIELDS), k: int = 15
+) -> DataFrame:
     """The ``k`` most frequent values of each column.
 
     Spark applies the limit on a ranking in every task before it shuffles, so a column's window receives
@@ -163,7 +165,8 @@ def _column_contents(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("nth", "text")))["text"], ", ").alias("samples"))
     )
     nulls = aggregate_rows(
-        rows, [record(pos=at, null_count=F.count_if(F.isnull(name)), rows=F.count("*")) for at, name in enumerate(names)]
+        rows,
+        [record(pos=at, null_count=F.count_if(F.isnull(name)), rows=F.count("*")) for at, name in enumerate(names)],
     )
     parts = union_all([sizes, samples, nulls])
     return parts.groupBy("pos").agg(*[F.max(figure).alias(figure) for figure in parts.drop("pos").columns])

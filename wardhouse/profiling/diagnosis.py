@@ -27,7 +27,8 @@ def _section(one_row: DataFrame) -> Column:
 
 def _issue(priority: int, severity: Column | str, issue: str, action: str, affected: Column | None = None) -> Column:
     """An issue. One that counts what it affects is null while that count is 0."""
-    found = record(priority=priority, severity=severity, issue=issue, affected=F.lit(affected).cast(LONG), action=action)
+    counted = F.lit(affected).cast(LONG)
+    found = record(priority=priority, severity=severity, issue=issue, affected=counted, action=action)
     return found if affected is None else F.when(affected > 0, found)
 
 

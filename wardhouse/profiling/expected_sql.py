@@ -106,7 +106,8 @@ PROFILE_TEXT_QUALITY = f"WITH {RAW} {union_for_each(NAME_FIELDS, _TEXT_FAULTS)}"
 _SIZES = "'@' AS column_name, count(DISTINCT @) AS unique_values, count(*) - count(@) AS null_count"
 _FIRST_FIVE = "SELECT @ AS value, min(source_row) AS seen FROM raw WHERE @ IS NOT NULL GROUP BY @ ORDER BY seen LIMIT 5"
 _TEXT_ENTRY = f"""
-SELECT {_SIZES}, 'string' AS data_type, (SELECT string_agg(value, ', ' ORDER BY seen) FROM ({_FIRST_FIVE})) AS sample_values,
+SELECT {_SIZES}, 'string' AS data_type,
+    (SELECT string_agg(value, ', ' ORDER BY seen) FROM ({_FIRST_FIVE})) AS sample_values,
     NULL::DOUBLE AS min_value, NULL::DOUBLE AS max_value
 FROM raw"""
 _DATE_ENTRY = f"SELECT {_SIZES}, 'date', min(@) || ' to ' || max(@), NULL, NULL FROM raw"
@@ -157,7 +158,8 @@ MONTHLY_SERIES_FILLED = f"""
 WITH {RAW},
 admitted AS (SELECT date_trunc('month', date_of_admission) AS month FROM raw),
 months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month_start FROM admitted)
-SELECT month_start, count(month) AS admissions FROM months LEFT JOIN admitted ON month = month_start GROUP BY month_start
+SELECT month_start, count(month) AS admissions
+FROM months LEFT JOIN admitted ON month = month_start GROUP BY month_start
 """
 
 ISSUES = f"""
@@ -166,7 +168,8 @@ figures AS (
     SELECT count(*) AS row_count, count(*) - count(DISTINCT ({ALL_FIELDS})) AS repeats,
         15 * count(*) - ({for_each(FIELDS, "count(@)", " + ")}) AS gaps,
         count(*) FILTER (name <> {title("name")}) AS miscased, count(*) FILTER (billing_amount < 0) AS refunds,
-        count(*) FILTER (hospital LIKE '%,%') AS commas, count(*) FILTER (discharge_date < date_of_admission) AS reversed
+        count(*) FILTER (hospital LIKE '%,%') AS commas,
+        count(*) FILTER (discharge_date < date_of_admission) AS reversed
     FROM raw
 ),
 issues AS (

@@ -47,9 +47,12 @@ CATEGORY_FIELDS = tuple(field for field in TEXT_FIELDS if field not in NAME_FIEL
 # Rows that agree on these four very likely describe the same visit.
 VISIT_FIELDS = ("name", "date_of_admission", "doctor", "hospital")
 
+# What the feed wraps around each admission.
+ENVELOPE = {"source_row": LONG, "batch_no": INT, "received_at": TIMESTAMP}
+
 _DELIVERED_TYPES = FIELD_TYPES | dict.fromkeys(DATE_FIELDS, TEXT)
 RAW = columns(source_row=LONG, **_DELIVERED_TYPES)
-FEED = columns(source_row=LONG, batch_no=INT, received_at=TIMESTAMP, **_DELIVERED_TYPES)
+FEED = columns(**ENVELOPE, **_DELIVERED_TYPES)
 LINES = columns(source_row=LONG, file_name=TEXT, line_no=LONG, line_text=TEXT)
 
 DERIVED_TYPES = {

@@ -16,6 +16,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a larger method, so beyond this size a stage is faster without fused code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording a call site for every column operation would triple the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _MAX_CONCURRENT_ACTIONS = 8

@@ -25,7 +25,7 @@ lines AS (
 fields AS (SELECT *, {", ".join(f"texts[{at}] AS {field}" for at, field in enumerate(FIELDS, 1))} FROM lines),
 typed AS (
     SELECT * REPLACE (
-        {for_each(["age", "room_number"], f"CASE WHEN regexp_full_match(@, '{_INTEGER}') THEN try_cast(@ AS INT) END AS @")},
+        {for_each(["age", "room_number"], f"if(regexp_full_match(@, '{_INTEGER}'), try_cast(@ AS INT), NULL) AS @")},
         {for_each(DATE_FIELDS, strict_date("@") + " AS @")},
         CASE WHEN regexp_full_match(billing_amount, '{_NUMBER}') AND isfinite(try_cast(billing_amount AS DOUBLE))
             THEN try_cast(billing_amount AS DOUBLE) END AS billing_amount)

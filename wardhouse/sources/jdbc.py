@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 from wardhouse import schema
 from wardhouse.sources import storage
 
-URL_SETTING = "spark.wardhouse.jdbc.url"
+# Settings below this prefix are connection properties, such as user and password.
+_SETTINGS = "spark.wardhouse.jdbc."
+URL_SETTING = f"{_SETTINGS}url"
 
 _SQL_TYPES = {
     schema.TEXT: "VARCHAR(4000)",
@@ -102,8 +104,10 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     Without one, a local session gets an embedded Derby database in scratch space, which is no server and opens
     no port. Only its own process can reach that, so a cluster has to name a real one.
     """
-    if url := spark.conf.get(URL_SETTING, None):
-        yield Database(spark, url)
+    settings = spark.conf.getAll.items()
+    given = {key.removeprefix(_SETTINGS): value for key, value in settings if key.startswith(_SETTINGS)}
+    if url := given.pop("url", None):
+        yield Database(spark, url, given)
         return
     if not storage.is_single_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")

@@ -1,9 +1,11 @@
 """The folder in which a job publishes its tables and reports."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.session import run_together
 from wardhouse.sources import storage
 
 # CSV as in RFC 4180: a quote is escaped by doubling it, and white space and line breaks are data.
@@ -22,6 +24,12 @@ CSV_DIALECT = {
 _CSV_ROWS_PER_FILE = 500_000
 
 
+def _markdown_table(summary: DataFrame) -> str:
+    lines = [summary.columns, ["---"] * len(summary.columns), *summary.collect()]
+    cells = [["" if value is None else str(value).replace("|", "\\|") for value in line] for line in lines]
+    return "\n".join(f"| {' | '.join(line)} |" for line in cells)
+
+
 class OutputFolder:
     """Named outputs that each run replaces.
 
@@ -56,6 +64,12 @@ class OutputFolder:
         writer = rows.write.option("ignoreNullFields", "false")
         return self.spark.read.schema(rows.schema).json(self._publish(name, writer.json))
 
+    def markdown(self, name: str, title: str, sections: Mapping[str, DataFrame]) -> None:
+        """A document for people, with one table per section. Pass only summaries of a fixed size."""
+        tables = run_together(self.spark, [partial(_markdown_table, rows) for rows in sections.values()])
+        parts = [f"# {title}", *(f"## {heading}\n\n{table}" for heading, table in zip(sections, tables))]
+        self._publish(name, lambda path: storage.write_text(self.spark, path, "\n\n".join(parts) + "\n"))
+
     def partitions(self, rows: DataFrame, column: str) -> DataFrame:
         """Treat this folder as a partitioned table and replace just the partitions that the rows fall in."""
         pending = self._pending()

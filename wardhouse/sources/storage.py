@@ -3,17 +3,19 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_HIDDEN = ("_", ".")
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders of the innermost scope")
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -41,7 +43,7 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     names = [status.getPath().getName() for status in file_system.listStatus(location)]
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
@@ -50,11 +52,19 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
     listing = file_system.listStatusIterator(location)
     while listing.hasNext():
         name = listing.next().getPath().getName().lower()
-        if not name.startswith(("_", ".")):
-            return "csv" in name.split(".")[1:]
+        formats = {"csv", "parquet"}.intersection(name.split(".")[1:])
+        if formats and not name.startswith(_HIDDEN):
+            return "parquet" not in formats
     return False
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder in one step. The target must not exist."""
     file_system, origin = _locate(spark, source)

@@ -11,13 +11,15 @@ from wardhouse.sources import storage
 
 COMMIT = "commit"
 
+_ROLL_UP = "rollup"
+
 
 class Table:
     """A Parquet table with one partition folder per append, named ``commit=<number>-<label>``.
 
     Rows are first written below ``_pending``, which readers skip, and then renamed into place. A writer
-    that stops at any point therefore leaves all of its rows or none. Any Parquet reader can read the
-    table; there may be one writer at a time.
+    that stops at any point therefore leaves all of its rows or none. A plain ``spark.read.parquet`` reads
+    the table; there may be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -47,8 +49,19 @@ class Table:
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """The most recently committed row of each key, for a table whose appends are upserts."""
+        recent = self.history().where(F.col(COMMIT) >= min(self._since_roll_up(), default=""))
         newest = F.max_by(F.struct(*self.schema.names), COMMIT)
-        return self.history().groupBy(*keys).agg(newest.alias("newest")).select("newest.*")
+        return recent.groupBy(*keys).agg(newest.alias("newest")).select("newest.*")
+
+    def roll_up(self, keys: Sequence[str], every: int = 200) -> None:
+        """Once so many upserts have piled up, commit their outcome, so that ``latest`` need look no further back."""
+        if len(self._since_roll_up()) >= every:
+            self.append(self.latest(keys), _ROLL_UP)
+
+    def _since_roll_up(self) -> list[str]:
+        commits = self.commits()
+        last = max((commit for commit in commits if commit.endswith(f"-{_ROLL_UP}")), default="")
+        return [commit for commit in commits if commit >= last]
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows without showing them to readers, and return where they wait for ``commit``."""

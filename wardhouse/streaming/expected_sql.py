@@ -35,7 +35,8 @@ FROM loadable
 
 STREAM_MONTHLY_KPIS = f"""
 WITH {_RECORDS}, {row_rules("records")}
-SELECT admission_month AS year_month, count(*) AS admission_count, count(*) FILTER (abnormal_test_flag) AS abnormal_count,
+SELECT admission_month AS year_month, count(*) AS admission_count,
+    count(*) FILTER (abnormal_test_flag) AS abnormal_count,
     sum(greatest(billing_amount, 0)::DECIMAL(38, 2))::DOUBLE AS total_billing,
     {half_away("sum(stay_duration_days)", "count(stay_duration_days)", 1)} AS avg_los
 FROM ruled WHERE admission_month IS NOT NULL GROUP BY ALL
@@ -47,7 +48,8 @@ SELECT received_at::DATE AS received_date, count(*) AS row_count,
     15 * count(*) - ({for_each(FIELDS, "count(@)", " + ")}) AS null_cells,
     count(*) - count(discharge_date - date_of_admission) AS bad_dates,
     count(*) FILTER (discharge_date < date_of_admission) AS reversed_stays,
-    count(*) FILTER (billing_amount < 0) AS negative_billing, count(*) FILTER (abs(billing_amount) < 100) AS low_billing,
+    count(*) FILTER (billing_amount < 0) AS negative_billing,
+    count(*) FILTER (abs(billing_amount) < 100) AS low_billing,
     max(received_at::DATE - discharge_date)::INT AS max_delay_days,
     CASE WHEN null_cells * 20 > row_count THEN 'HIGH' WHEN null_cells = 0 THEN 'OBSERVATION' ELSE 'MEDIUM' END
         AS null_severity
@@ -58,7 +60,8 @@ STREAM_NEAR_DUPLICATE_WATCH = f"""
 WITH {FEED}
 SELECT min(source_row) AS first_source_row, max(source_row) AS latest_source_row,
     count(DISTINCT ({ALL_FIELDS})) AS version_count, count(*) AS message_count,
-    first(billing_amount ORDER BY source_row) AS first_billing, last(billing_amount ORDER BY source_row) AS latest_billing,
+    first(billing_amount ORDER BY source_row) AS first_billing,
+    last(billing_amount ORDER BY source_row) AS latest_billing,
     last(test_results ORDER BY source_row) AS latest_test_results
 FROM feed WHERE {for_each(VISIT_FIELDS, "@ IS NOT NULL", " AND ")}
 GROUP BY {", ".join(VISIT_FIELDS)} HAVING version_count > 1

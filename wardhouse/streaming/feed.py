@@ -13,20 +13,27 @@ from wardhouse.schema import FEED, FIELDS
 from wardhouse.sources import storage
 from wardhouse.sources.inputs import parse_fields
 
+FILES_PER_INCREMENT = 1000
 
-def read_feed(spark: SparkSession, folder: str, files_per_increment: int = 1000) -> DataFrame:
+
+def read_feed(spark: SparkSession, folder: str, files_per_increment: int = FILES_PER_INCREMENT) -> DataFrame:
     """The parsed admissions of the Parquet files that arrive anywhere below a folder."""
     reader = spark.readStream.schema(FEED).options(maxFilesPerTrigger=files_per_increment, recursiveFileLookup=True)
     return parse_fields(reader.parquet(storage.require(spark, folder, "feed folder")))
 
 
-def replay(stored_feed: DataFrame, increments: int = 3) -> DataFrame:
-    """Stream a stored feed as it once arrived: each delivery in files of its own, in about so many increments."""
-    spark = stored_feed.sparkSession
-    folder = storage.scratch_folder(spark, "feed")
-    stored_feed.withColumn("delivery", F.col("batch_no")).write.partitionBy("delivery").parquet(folder)
-    files = len(spark.read.schema(FEED).parquet(folder).inputFiles())
-    return read_feed(spark, folder, max(math.ceil(files / increments), 1))
+def replay(spark: SparkSession, table: str, increments: int = 3) -> DataFrame:
+    """Stream a stored feed from its start, in about so many increments or, if it is large, in more.
+
+    A table with enough files is streamed where it lies. Otherwise each delivery is first copied to files of its own.
+    """
+    stored = spark.read.schema(FEED).parquet(storage.require(spark, table, "feed"))
+    if len(stored.inputFiles()) < increments:
+        table = storage.scratch_folder(spark, "feed")
+        stored.withColumn("delivery", F.col("batch_no")).write.partitionBy("delivery").parquet(table)
+        stored = spark.read.schema(FEED).parquet(table)
+    share = math.ceil(len(stored.inputFiles()) / increments)
+    return read_feed(spark, table, min(share, FILES_PER_INCREMENT) or 1)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -46,4 +53,5 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 def new_records(feed: DataFrame, *fields: str) -> DataFrame:
     """The named fields of each distinct record, when it first arrives under whatever ``source_row``."""
-    return first_arrivals(feed.select(content_key(FIELDS).alias("record_key"), *fields), "record_key").drop("record_key")
+    keyed = feed.select(content_key(FIELDS).alias("record_key"), *fields)
+    return first_arrivals(keyed, "record_key").drop("record_key")

@@ -8,7 +8,7 @@ from wardhouse.cleaning import rules
 from wardhouse.cleaning.thresholds import FrozenThresholds
 from wardhouse.functions.text import names_where
 from wardhouse.operators.ordering import number_by_place, with_places
-from wardhouse.schema import CLEAN_TYPES, DIMENSIONS, FACT_TABLE, FIELD_TYPES, FIELDS, INT, LONG, TEXT, TIMESTAMP, columns
+from wardhouse.schema import CLEAN_TYPES, DIMENSIONS, ENVELOPE, FACT_TABLE, FIELD_TYPES, FIELDS, LONG, TEXT, columns
 from wardhouse.session import run_together
 from wardhouse.sources.table import Table
 from wardhouse.streaming.feed import first_arrivals, new_records
@@ -17,10 +17,11 @@ from wardhouse.warehouse import constraints, facts
 from wardhouse.warehouse.load import Load
 from wardhouse.warehouse.star import Star, Warehouse
 
-_MESSAGE_TYPES = {"source_row": LONG, "batch_no": INT, "received_at": TIMESTAMP, **FIELD_TYPES}
+_MESSAGE_TYPES = ENVELOPE | FIELD_TYPES
 _ACCEPTED = columns(**_MESSAGE_TYPES, **{dimension.key: LONG for dimension in DIMENSIONS})
 _REJECTED = columns(**_MESSAGE_TYPES, unmapped_fields=TEXT, reject_reason=TEXT)
-_QUARANTINED = columns(**{name: kind for name, kind in CLEAN_TYPES.items() if name != "admission_id"}, reject_reason=TEXT)
+_UNNUMBERED_TYPES = {name: kind for name, kind in CLEAN_TYPES.items() if name != "admission_id"}
+_QUARANTINED = columns(**_UNNUMBERED_TYPES, reject_reason=TEXT)
 
 
 class Deduplicator(StreamJob):
@@ -93,5 +94,6 @@ class WarehouseLoader(StreamJob):
         numbered = number_by_place(self.landed(with_places(increment)), "admission_id", start=self._last_id + 1)
         export = numbered.withColumn("source_row", F.col("admission_id"))
         load = Load(self.warehouse, export, f"feed increment {label}", label)
-        run_together(self.spark, [load.run, lambda: self.quarantine.append_once(constraints.rejected_rows(export), label)])
+        rejects = constraints.rejected_rows(export)
+        run_together(self.spark, [load.run, lambda: self.quarantine.append_once(rejects, label)])
         self._last_id = load.highest_id or self._last_id

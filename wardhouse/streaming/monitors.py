@@ -29,6 +29,7 @@ class Monitor(StreamJob):
 
     def store(self, increment: DataFrame, label: str) -> None:
         self.table.append_once(increment, label)
+        self.table.roll_up(self.keys)
 
     def current(self) -> DataFrame:
         return self.table.latest(self.keys)
@@ -72,7 +73,8 @@ class QualityMonitor(Monitor):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         received, nulls = F.col("received_at").cast(DATE).alias("received_date"), admission.null_cells().alias("nulls")
-        messages = first_arrivals(feed.select("source_row", received, nulls, *DATE_FIELDS, "billing_amount"), "source_row")
+        marks = feed.select("source_row", received, nulls, *DATE_FIELDS, "billing_amount")
+        messages = first_arrivals(marks, "source_row")
         return messages.groupBy("received_date").agg(
             F.count("*").alias("row_count"),
             F.sum("nulls").alias("null_cells"),
@@ -106,7 +108,8 @@ class AmendmentWatch(Monitor):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         both = F.array(
-            record(is_version=True, mark=content_key(FIELDS)), record(is_version=False, mark=content_key(["source_row"]))
+            record(is_version=True, mark=content_key(FIELDS)),
+            record(is_version=False, mark=content_key(["source_row"])),
         )
         marks = feed.where(admission.has_values(VISIT_FIELDS)).select(
             *VISIT_FIELDS, "source_row", "billing_amount", "test_results", F.inline(both)

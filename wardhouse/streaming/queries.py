@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.analytics.totals import dollars, with_calendar
 from wardhouse.schema import CONDITION, FACT_TABLE, INSURER, VISIT_FIELDS
-from wardhouse.sources.inputs import FEED_TABLE, read_table
+from wardhouse.sources.inputs import FEED_TABLE, table_path
 from wardhouse.sources.storage import scratch_folder
 from wardhouse.sources.table import COMMIT
 from wardhouse.streaming.feed import replay
@@ -18,7 +18,7 @@ from wardhouse.warehouse.star import Star, scratch_copy
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, FEED_TABLE))
+    return replay(spark, table_path(data_dir, FEED_TABLE))
 
 
 def _final_figures(kind: type[Monitor], spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ def _offered_members(star: Star, export: DataFrame) -> DataFrame:
         .agg(F.max("member_id").alias("stored_id"), F.max("offered").alias("offered"))
     )
     dimension, is_new = Window.partitionBy("table_name"), F.isnull("stored_id")
-    next_id = F.zeroifnull(F.max("stored_id").over(dimension)) + F.count_if(is_new).over(dimension.orderBy("member_name"))
+    highest_id = F.zeroifnull(F.max("stored_id").over(dimension))
+    next_id = highest_id + F.count_if(is_new).over(dimension.orderBy("member_name"))
     return merged.withColumns({"member_id": F.coalesce("stored_id", next_id), "is_new": is_new}).where("offered")
 
 

@@ -26,7 +26,8 @@ _GROWN_DIMENSIONS = ",".join(
 grown_{dimension.table} AS (
     SELECT {dimension.key}, {dimension.label} AS {dimension.field}, false AS is_new FROM {dimension.table}
     UNION ALL
-    SELECT (SELECT coalesce(max({dimension.key}), 0) FROM {dimension.table}) + row_number() OVER (ORDER BY value), value, true
+    SELECT (SELECT coalesce(max({dimension.key}), 0) FROM {dimension.table}) + row_number() OVER (ORDER BY value),
+        value, true
     FROM (SELECT {dimension.field} AS value FROM staged EXCEPT SELECT {dimension.label} FROM {dimension.table})
     WHERE value IS NOT NULL
 )"""
@@ -61,7 +62,8 @@ span AS (
 {_GROWN_DIMENSIONS},
 new_facts AS (
     SELECT {", ".join(f"{_AS_FACT.get(name, name)} AS {name}" for name in FACT.names)}
-    FROM loadable AS staged {" ".join(f"JOIN grown_{dimension.table} USING ({dimension.field})" for dimension in DIMENSIONS)}
+    FROM loadable AS staged
+    {" ".join(f"JOIN grown_{dimension.table} USING ({dimension.field})" for dimension in DIMENSIONS)}
     WHERE admission_id NOT IN (SELECT admission_id FROM fact_admissions)
     QUALIFY source_row = min(source_row) OVER (PARTITION BY admission_id)
 ),
@@ -112,7 +114,8 @@ SELECT source_row, admission_id,
         WHEN (staged.age = fact.age AND staged.room_number = fact.room_number AND {_IN_CENTS} = fact.billing_amount
             AND staged.stay_duration_days = fact.stay_duration_days) IS NOT TRUE THEN 'amended'
         ELSE 'same' END AS outcome,
-    coalesce({_IN_CENTS}::DOUBLE, staged.billing_amount) AS staged_billing, fact.billing_amount::DOUBLE AS stored_billing
+    coalesce({_IN_CENTS}::DOUBLE, staged.billing_amount) AS staged_billing,
+    fact.billing_amount::DOUBLE AS stored_billing
 FROM staged JOIN fact_admissions AS fact USING (admission_id)
 """
 
@@ -132,7 +135,8 @@ checks (check_name, observed, passed) AS (
     UNION ALL SELECT 'V4_DATE_RANGE', max(admission_date) - min(admission_date) AS n, n >= 0 FROM wide
     UNION ALL SELECT 'V5_NO_DUP_PK', count(*) - count(DISTINCT admission_id) AS n, n = 0 FROM wide
     UNION ALL SELECT 'V6_VW_MONTHLY_ADMISSIONS', count(DISTINCT year_month) AS n, n > 0 FROM wide
-    UNION ALL SELECT 'V6_VW_TOP_HOSPITALS', count(DISTINCT hospital_name) AS n, n > 0 FROM named WHERE charge IS NOT NULL
+    UNION ALL SELECT 'V6_VW_TOP_HOSPITALS', count(DISTINCT hospital_name) AS n,
+        n > 0 FROM named WHERE charge IS NOT NULL
     UNION ALL SELECT 'V6_VW_AVG_LOS_BY_CONDITION', count(DISTINCT condition_name) AS n, n > 0 FROM named
     UNION ALL SELECT 'V6_VW_ABNORMAL_RATE', count(DISTINCT (condition_name, provider_name)) AS n, n > 0 FROM insured
     UNION ALL SELECT 'V6_VW_BILLING_DISTRIBUTION', count(DISTINCT (condition_name, provider_name, billing_range)) AS n,
@@ -164,7 +168,8 @@ FROM load_audit WHERE table_name = 'fact_admissions' GROUP BY source_file
 
 PARTITION_FACT_BY_MONTH = f"""
 WITH {WIDE}
-SELECT coalesce(year_month, 'unknown') AS year_month, count(*) AS admission_count, min(admission_id) AS min_admission_id,
+SELECT coalesce(year_month, 'unknown') AS year_month, count(*) AS admission_count,
+    min(admission_id) AS min_admission_id,
     max(admission_id) AS max_admission_id, count(DISTINCT hospital_name) AS hospital_count,
     sum(billing_amount)::DOUBLE AS total_billing
 FROM wide GROUP BY ALL
@@ -175,7 +180,8 @@ REFRESH_MONTHLY_SUMMARY = f"""
 SELECT printf('%04d-%02d', admission_date_id // 10000, admission_date_id // 100 % 100) AS year_month,
     count(*) AS admission_count, count(*) FILTER (is_new) AS added_count,
     count(*) FILTER (abnormal_test_flag) AS abnormal_count,
-    sum(if(is_billing_negative, 0, billing_amount))::DOUBLE AS total_billing, sum(stay_duration_days)::BIGINT AS stay_days
+    sum(if(is_billing_negative, 0, billing_amount))::DOUBLE AS total_billing,
+    sum(stay_duration_days)::BIGINT AS stay_days
 FROM grown_fact WHERE is_new OR admission_date_id IN (SELECT date_id FROM dim_date) GROUP BY ALL
 """
 

@@ -65,7 +65,8 @@ def new_admissions(export: DataFrame, stored_ids: DataFrame, *names: str) -> Dat
     """
     first = F.min_by(F.struct(*(names or export.drop("admission_id").columns)), "source_row")
     offered = export.where(is_loadable()).groupBy("admission_id").agg(first.alias("first"))
-    return offered.join(stored_ids.select("admission_id"), "admission_id", "left_anti").select("admission_id", "first.*")
+    unseen = offered.join(stored_ids.select("admission_id"), "admission_id", "left_anti")
+    return unseen.select("admission_id", "first.*")
 
 
 def reconcile(export: DataFrame, fact: DataFrame) -> DataFrame:

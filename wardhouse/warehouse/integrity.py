@@ -13,7 +13,17 @@ from wardhouse.analytics.views import PUBLISHED_VIEWS
 from wardhouse.checks import FAIL, PASS, Check, CheckReport, publish_checks
 from wardhouse.domain import Expectations
 from wardhouse.operators.summaries import surplus_rows, union_all
-from wardhouse.schema import CALENDAR_TABLE, CONDITION, DATE_KEYS, DIMENSIONS, DOUBLE, FACT_TABLE, STAR_SCHEMAS, TEXT, columns
+from wardhouse.schema import (
+    CALENDAR_TABLE,
+    CONDITION,
+    DATE_KEYS,
+    DIMENSIONS,
+    DOUBLE,
+    FACT_TABLE,
+    STAR_SCHEMAS,
+    TEXT,
+    columns,
+)
 from wardhouse.session import literal_frame, run_together
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.warehouse.star import Star

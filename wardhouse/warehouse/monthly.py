@@ -39,7 +39,8 @@ def store_by_month(star: Star, folder: OutputFolder, *only_months: str) -> DataF
     dated = star.fact.join(_months(star), "admission_date_id", "left").fillna({"year_month": UNKNOWN_MONTH})
     if only_months:
         dated = dated.where(F.col("year_month").isin(*only_months))
-    return folder.partitions(dated.select(*star.fact.columns, "year_month").hint("rebalance", "year_month"), "year_month")
+    gathered = dated.select(*star.fact.columns, "year_month").hint("rebalance", "year_month")
+    return folder.partitions(gathered, "year_month")
 
 
 def inventory(by_month: DataFrame) -> DataFrame:
