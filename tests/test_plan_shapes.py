@@ -2,12 +2,14 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from wardhouse.cleaning.records import clean_table, numbered_records
 from wardhouse.cli import ready_made_queries
-from wardhouse.sources.inputs import raw_admissions, staged_admissions
+from wardhouse.sources.inputs import on_all_cores, raw_admissions, staged_admissions
 from wardhouse.warehouse.load import Load
 from wardhouse.warehouse.star import scratch_copy
 
@@ -72,3 +74,10 @@ def test_a_load_looks_only_at_stored_ids_in_the_exports_range(spark, awkward_dir
     load = Load(scratch_copy(spark, awkward_dir), staged_admissions(spark, awkward_dir), "export")
     plan = plan_of(load.new_facts(), "formatted")
     assert re.search(r"GreaterThanOrEqual\(admission_id.*\nReadSchema: struct<admission_id:bigint>", plan)
+
+
+@pytest.mark.parametrize("row_groups", [1, 500])
+def test_a_table_is_shuffled_onto_the_cores_only_if_its_scan_cannot_use_them(spark, tmp_path, row_groups):
+    pq.write_table(pa.table({"source_row": range(1000)}), tmp_path / "a b.parquet", row_group_size=1000 // row_groups)
+    rows = on_all_cores(spark.read.parquet(str(tmp_path)), min_rows=1000)
+    assert ("Exchange" in plan_of(rows)) == (row_groups == 1 and spark.sparkContext.defaultParallelism >= 4)

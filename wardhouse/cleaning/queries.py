@@ -9,7 +9,14 @@ from wardhouse.cleaning.thresholds import FrozenThresholds, Thresholds
 from wardhouse.operators.ordering import number_rows
 from wardhouse.profiling.columns import unknown_values
 from wardhouse.schema import CATEGORY_FIELDS, DATE_FIELDS, TEXT_FIELDS
-from wardhouse.sources.inputs import STAGED_TABLE, feed_admissions, raw_admissions, staged_admissions, table_path
+from wardhouse.sources.inputs import (
+    STAGED_TABLE,
+    feed_admissions,
+    on_all_cores,
+    raw_admissions,
+    staged_admissions,
+    table_path,
+)
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.sources.storage import materialize, scratch_folder
 
@@ -18,6 +25,10 @@ def _raw(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     return raw_admissions(spark, data_dir).select("source_row", *fields)
 
 
+def _raw_text(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return on_all_cores(_raw(spark, data_dir, *fields))
+
+
 def _distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.distinct_records(raw_admissions(spark, data_dir))
 
@@ -34,19 +45,19 @@ def dedup_and_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_patient_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's patient name in title case, with prefix and suffix in columns of their own."""
-    cleaned = names.clean_patient(_raw(spark, data_dir, "name"))
+    cleaned = names.clean_patient(_raw_text(spark, data_dir, "name"))
     return rules.normalize_text(cleaned, ["name"]).select("source_row", "name", "name_prefix", "name_suffix")
 
 
 def clean_doctor_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's doctor in title case, without a courtesy title and with the credential set apart."""
-    cleaned = names.clean_doctor(_raw(spark, data_dir, "doctor"))
+    cleaned = names.clean_doctor(_raw_text(spark, data_dir, "doctor"))
     return rules.normalize_text(cleaned, ["doctor"]).select("source_row", "doctor", "doctor_title")
 
 
 def clean_hospital_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's hospital without stray commas or a dangling 'and', and whether that changed it."""
-    cleaned = names.clean_hospital(_raw(spark, data_dir, "hospital").withColumn("delivered", F.col("hospital")))
+    cleaned = names.clean_hospital(_raw_text(spark, data_dir, "hospital").withColumn("delivered", F.col("hospital")))
     changed = ~F.col("hospital").eqNullSafe(F.col("delivered"))
     return rules.normalize_text(cleaned, ["hospital"]).select("source_row", "hospital", changed.alias("changed"))
 
@@ -63,7 +74,7 @@ def parse_and_check_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's text fields without surplus white space, so that values which look alike are equal."""
-    return rules.normalize_text(_raw(spark, data_dir, *TEXT_FIELDS))
+    return rules.normalize_text(_raw_text(spark, data_dir, *TEXT_FIELDS))
 
 
 def derive_age_and_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

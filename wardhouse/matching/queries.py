@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.matching import admissions, hospitals, patients
-from wardhouse.sources.inputs import raw_admissions
+from wardhouse.sources.inputs import on_all_cores, raw_admissions
 
 
 def stable_admission_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A key for each admission that survives re-exports and parallel loads, which sequential ids don't."""
-    return admissions.stable_keys(raw_admissions(spark, data_dir))
+    return admissions.stable_keys(on_all_cores(raw_admissions(spark, data_dir)))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,4 +28,4 @@ def hospital_master_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_patient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A patient id for every row, learnt from noisy names, age, gender, blood type and hospital."""
-    return patients.identify(raw_admissions(spark, data_dir))
+    return patients.identify(on_all_cores(raw_admissions(spark, data_dir)))

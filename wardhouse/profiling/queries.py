@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.profiling import charts, columns, diagnosis, records, sketches
-from wardhouse.sources.inputs import RAW_TABLE, raw_admissions, table_path
+from wardhouse.sources.inputs import RAW_TABLE, on_all_cores, raw_admissions, table_path
 from wardhouse.sources.outputs import OutputFolder
 
 
@@ -42,7 +42,7 @@ def profile_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults of case, spacing and pattern in the names of patients, doctors and hospitals."""
-    return records.text_quality(raw_admissions(spark, data_dir))
+    return records.text_quality(on_all_cores(raw_admissions(spark, data_dir)))
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

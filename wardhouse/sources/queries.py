@@ -3,27 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.sources import csv_lines
-from wardhouse.sources.inputs import LINES_TABLE, read_export, read_table, staged_admissions
+from wardhouse.sources.inputs import LINES_TABLE, on_all_cores, read_export, read_table, staged_admissions
 from wardhouse.sources.outputs import OutputFolder
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, LINES_TABLE), min_rows=50_000)
+
+
 def ingest_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed admissions of the delivered CSV lines. Malformed lines are quarantined."""
-    return csv_lines.ingest(read_table(spark, data_dir, LINES_TABLE), OutputFolder.scratch(spark, "ingest")).rows
+    return csv_lines.ingest(_lines(spark, data_dir), OutputFolder.scratch(spark, "ingest")).rows
 
 
 def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every line of each delivered file, so that a sender of bad files can be found."""
-    return csv_lines.file_manifest(read_table(spark, data_dir, LINES_TABLE))
+    return csv_lines.file_manifest(_lines(spark, data_dir))
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column has in each delivered file, next to the type that it should have."""
-    return csv_lines.column_types(read_table(spark, data_dir, LINES_TABLE))
+    return csv_lines.column_types(_lines(spark, data_dir))
 
 
 def clean_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged export as the load job sees it after a hand-over in CSV files."""
     outputs = OutputFolder.scratch(spark, "export")
-    outputs.csv("admissions", staged_admissions(spark, data_dir))
+    outputs.csv("admissions", on_all_cores(staged_admissions(spark, data_dir)))
     return read_export(spark, outputs.path_of("admissions"))
