@@ -147,28 +147,30 @@ def _cell(rows: DataFrame, name: str) -> Column:
 def _column_contents(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column index ``pos``: its distinct values, extremes, first samples, nulls and rows.
 
-    The counts and the samples read the same shuffle of distinct values.
+    One scan and one shuffle of distinct values serve both the counts and the samples. Spark shares a shuffle only
+    between branches that use the same columns of it, which is why the samples also sort by ``rows``.
     """
     distinct = (
         rows.select("source_row", F.posexplode(F.array(*[_cell(rows, name) for name in names])))
-        .where(F.isnotnull("col.text") | F.isnotnull("col.number"))
         .groupBy("pos", "col.text", "col.number")
-        .agg(F.min("source_row").alias("first_row"))
+        .agg(F.count("*").alias("rows"), F.min("source_row").alias("first_row"))
     )
+    is_null = F.isnull("text") & F.isnull("number")
     sizes = distinct.groupBy("pos").agg(
-        F.count("first_row").alias("unique_values"), F.min("number").alias("low"), F.max("number").alias("high")
+        F.count(F.when(~is_null, F.col("first_row"))).alias("unique_values"),
+        F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
+        F.sum("rows").alias("rows"),
+        F.min("number").alias("low"),
+        F.max("number").alias("high"),
     )
     samples = (
-        distinct.withColumn("nth", F.row_number().over(Window.partitionBy("pos").orderBy("first_row")))
-        .where(F.col("nth") <= SAMPLE_VALUES)
+        distinct.withColumn("nth", F.row_number().over(Window.partitionBy("pos").orderBy(is_null, "first_row", "rows")))
+        .where((F.col("nth") <= SAMPLE_VALUES) & F.isnotnull("text"))
         .groupBy("pos")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("nth", "text")))["text"], ", ").alias("samples"))
     )
-    nulls = aggregate_rows(
-        rows,
-        [record(pos=at, null_count=F.count_if(F.isnull(name)), rows=F.count("*")) for at, name in enumerate(names)],
-    )
-    parts = union_all([sizes, samples, nulls])
+    every_column = rows.sparkSession.range(len(names), numPartitions=1).select(F.col("id").cast("int").alias("pos"))
+    parts = union_all([sizes, samples, every_column])
     return parts.groupBy("pos").agg(*[F.max(figure).alias(figure) for figure in parts.drop("pos").columns])
 
 
@@ -186,13 +188,13 @@ def dictionary(rows: DataFrame, names: Sequence[str] = FIELDS) -> DataFrame:
         .otherwise("High-cardinality attribute")
     )
     first_day, last_day = (F.date_from_unix_date(F.col(end).cast("int")).cast(TEXT) for end in ("low", "high"))
-    samples = F.when(is_date, F.concat(first_day, F.lit(" to "), last_day)).when(~is_number, F.col("samples"))
+    samples = F.when(is_date, F.concat(first_day, F.lit(" to "), last_day)).otherwise(F.col("samples"))
     return _column_contents(rows, names).sortWithinPartitions("pos").select(
         F.lit(list(names))[F.col("pos")].alias("column_name"),
         data_type.alias("data_type"),
         unique_values.alias("unique_values"),
         percent_half_even(unique_values, F.col("rows")).alias("unique_pct"),
-        "null_count",
+        F.zeroifnull("null_count").alias("null_count"),
         role.alias("role"),
         samples.alias("sample_values"),
         F.when(is_number, F.col("low")).alias("min_value"),

@@ -154,11 +154,13 @@ def column_types(lines: DataFrame) -> DataFrame:
         .select("file_name", F.posexplode(F.array(*[F.col("cells")[field] for field in FIELDS])))
         .withColumn("value", present(F.col("col")))
     )
+    # Digits, signs and the point all sort before the colon, which spares most text the three patterns.
     value = F.col("value")
+    figure = F.when(value < ":", value)
     fitting = cells.groupBy("file_name", "pos").agg(
-        F.count_if(value.rlike(_INTEGER)).alias("integer"),
-        F.count_if(value.rlike(_DECIMAL)).alias("float"),
-        F.count(parse_date(value)).alias("date"),
+        F.count_if(figure.rlike(_INTEGER)).alias("integer"),
+        F.count_if(figure.rlike(_DECIMAL)).alias("float"),
+        F.count(parse_date(figure)).alias("date"),
         F.count(value).alias("text"),
     )
     value_count = F.col("text")
