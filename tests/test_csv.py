@@ -64,6 +64,20 @@ def test_a_table_of_another_kind_is_refused(spark, awkward_dir, reader):
         reader(spark, f"{awkward_dir}/load_audit.parquet")
 
 
+def test_an_extract_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("\n".join([HEADER.replace("Doctor,Hospital", "Hospital,Doctor"), line()]))
+    with pytest.raises(ValueError, match="in this order"):
+        read_extract(spark, str(tmp_path))
+
+
+def test_a_header_is_found_however_the_files_are_split(spark, tmp_path):
+    for size in (3, 40, 41):
+        (tmp_path / f"{size}.csv").write_text("\n".join([HEADER, *[line()] * size]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    assert read_extract(session, str(tmp_path)).count() == 84
+
+
 def test_a_second_hand_over_changes_nothing(spark, awkward_dir, outputs):
     outputs.csv("first", staged_admissions(spark, awkward_dir))
     once = read_export(spark, outputs.path_of("first"))

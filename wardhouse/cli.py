@@ -1,6 +1,6 @@
 """The command line: ``python -m wardhouse <command>``, or ``spark-submit wardhouse/__main__.py <command>``.
 
-The exit code is 0 on success, and 1 if an input is missing or the data fails its checks.
+The exit code is 0 on success, and 1 if an input is missing or of the wrong kind, or if the data fails its checks.
 """
 
 import argparse
@@ -229,7 +229,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with storage.scratch_scope(spark):
             options.action(spark, options)
-    except (FileNotFoundError, ChecksFailed) as failure:
+    except (FileNotFoundError, inputs.WrongColumns, ChecksFailed) as failure:
         logger.error("%s", failure)
         return 1
     return 0

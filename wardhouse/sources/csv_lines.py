@@ -26,6 +26,19 @@ _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 _TYPE_NAMES = {INT: "integer", DOUBLE: "float", DATE: "date", TEXT: "text"}
 
+# This many blocks of 128 MB are 250 TB of text, and their offsets about 150 MB.
+_MAX_BROADCAST_BLOCKS = 2_000_000
+
+
+def _block_offsets(lines: DataFrame) -> DataFrame:
+    """Per ``block``, what turns a line's ``sequence`` into its number in its file and in all files."""
+    blocks = lines.groupBy("file", "start", "block").agg(F.count("*").alias("size"), F.max("sequence").alias("last"))
+    blocks = blocks.withColumn("in_file", F.sum("size").over(Window.partitionBy("file").orderBy("start")))
+    offsets = running_totals(blocks, ["file", "start"], {"in_all": F.col("size")}).select(
+        "block", *[(F.col(total) - F.col("last")).alias(total) for total in ("in_file", "in_all")]
+    )
+    return F.broadcast(offsets) if offsets.count() <= _MAX_BROADCAST_BLOCKS else offsets
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a UTF-8 file or folder, with ``line_no`` in their file and ``source_row`` over all files.
@@ -33,24 +46,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A task reads each block of a file in order, so only the sizes of the blocks are sorted, not the lines.
     """
     text = spark.read.text(storage.require(spark, path, "CSV input"))
-    lines = storage.materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("sequence"),
-            F.col("value").alias("line_text"),
-        ),
-        "lines",
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    placed = text.select(
+        file.alias("file"),
+        start.alias("start"),
+        F.struct(F.spark_partition_id(), F.xxhash64(file, start)).alias("block"),
+        F.monotonically_increasing_id().alias("sequence"),
+        F.col("value").alias("line_text"),
     )
-    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("size"), F.max("sequence").alias("last"))
-    blocks = blocks.withColumn("last_line_no", F.sum("size").over(Window.partitionBy("file").orderBy("block")))
-    blocks = running_totals(blocks, ["file", "block"], {"last_source_row": F.col("size")})
+    lines = storage.materialize(placed, "lines")
     encoded_name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
-    to_end = F.col("last") - F.col("sequence")
-    return lines.join(blocks.withColumn("file_name", F.url_decode(encoded_name)), ["file", "block"]).select(
-        (F.col("last_source_row") - to_end).alias("source_row"),
-        "file_name",
-        (F.col("last_line_no") - to_end).alias("line_no"),
+    return lines.join(_block_offsets(lines), "block").select(
+        (F.col("sequence") + F.col("in_all")).alias("source_row"),
+        F.url_decode(encoded_name).alias("file_name"),
+        (F.col("sequence") + F.col("in_file")).alias("line_no"),
         "line_text",
     )
 

@@ -32,6 +32,10 @@ TABLE_SCHEMAS = {
 _OPTIONAL_EXPORT_COLUMNS = ("source_row", "date_quality_flag")
 
 
+class WrongColumns(ValueError):
+    """An input doesn't have the columns that its job needs."""
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
@@ -80,24 +84,38 @@ def staged_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _require_columns(rows: DataFrame, needed: Iterable[str], path: str) -> None:
     missing = [name for name in needed if name not in rows.columns]
     if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        raise WrongColumns(f"{path} lacks the columns {', '.join(missing)}")
+
+
+def _first_line(spark: SparkSession, path: str) -> str:
+    line = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0).first()
+    return line["value"] if line else ""
+
+
+def _column_names(header: str) -> list[str]:
+    """In a header, ``Blood Type`` may stand for ``blood_type``."""
+    return [title.strip('\ufeff\r" ').lower().replace(" ", "_") for title in header.split(",")]
+
+
+def _read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Fields are taken by position, so a header with other columns or another order is refused."""
+    if _column_names(_first_line(spark, path)) != list(schema.FIELDS):
+        raise WrongColumns(f"the header of {path} must name {', '.join(schema.FIELDS)}, in this order")
+    return storage.materialize(csv_lines.typed_rows(csv_lines.read_lines(spark, path)), "extract")
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """A raw extract, from CSV files or a Parquet table, as ``source_row`` and the 15 typed fields."""
     storage.require(spark, path, "raw extract")
-    if storage.holds_csv(spark, path):
-        rows = storage.materialize(csv_lines.typed_rows(csv_lines.read_lines(spark, path)), "extract")
-    else:
-        rows = spark.read.parquet(path)
+    rows = _read_extract_csv(spark, path) if storage.holds_csv(spark, path) else spark.read.parquet(path)
     _require_columns(rows, schema.RAW.names, path)
     return parse_fields(rows).to(schema.columns(source_row=schema.LONG, **schema.FIELD_TYPES))
 
 
 def _read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Columns are found by their header, in which ``Blood Type`` may stand for ``blood_type``."""
-    header = spark.read.text(path, lineSep="\n").first()["value"]
-    names = [title.strip('\ufeff\r" ').lower().replace(" ", "_") for title in header.split(",")]
+    """Columns are found by their header."""
+    header = _first_line(spark, path)
+    names = _column_names(header)
     types = {name: schema.EXPORT[name].dataType if name in schema.EXPORT.names else schema.TEXT for name in names}
     dialect = CSV_DIALECT | {"lineSep": "\r\n" if header.endswith("\r") else "\n"}
     rows = spark.read.schema(schema.columns(**types)).options(**dialect).csv(path)

@@ -47,7 +47,7 @@ class OutputFolder:
         return cls(spark, storage.scratch_folder(spark, purpose))
 
     def path_of(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        return f"{self.path.rstrip('/')}/{name}"
 
     def subfolder(self, name: str) -> "OutputFolder":
         return OutputFolder(self.spark, self.path_of(name))
