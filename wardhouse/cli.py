@@ -56,7 +56,7 @@ _ARGUMENTS = {
     "--csv": {"action": "store_true", "help": "also write the clean table as CSV files"},
     "--phase": {"choices": phases.PHASES, "action": "append", "help": "run only this phase; may be repeated"},
     "--interval": {"help": "keep running and look for files this often, e.g. '1 minute'"},
-    "--database": {"default": "healthcare", "help": "the name under which the tables enter the catalog"},
+    "--database": {"default": "warehouse", "help": "the name under which the tables enter the catalog"},
     "--min-admissions": {
         "type": int,
         "default": Expectations.min_admissions,

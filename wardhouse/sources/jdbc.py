@@ -1,8 +1,10 @@
 """Insert-only copies of tables in a relational database, such as the one behind a BI tool."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -111,12 +113,12 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
         return
     if not storage.is_single_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
-    folder = storage.scratch_folder(spark, "database").removeprefix("file:")
-    storage.make_folder(spark, folder)
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    folder = urlparse(storage.scratch_folder(spark, "database"))
+    embedded = f"jdbc:derby:{'directory' if folder.scheme in ('', 'file') else 'memory'}:{folder.path}"
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
     try:
-        yield Database(spark, f"jdbc:derby:{folder}/warehouse;create=true")
+        yield Database(spark, f"{embedded};create=true")
     finally:
         # Derby reports a successful shutdown as an error.
         with suppress(Py4JJavaError):
-            spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:{folder}/warehouse;shutdown=true")
+            spark._jvm.java.sql.DriverManager.getConnection(f"{embedded};shutdown=true")

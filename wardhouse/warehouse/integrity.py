@@ -34,12 +34,6 @@ logger = logging.getLogger(__name__)
 FOREIGN_KEYS = dict.fromkeys(DATE_KEYS, CALENDAR_TABLE) | {dimension.key: dimension.table for dimension in DIMENSIONS}
 
 
-def row_counts(star: Star) -> dict[str, int]:
-    """The rows of each table of the star, from Parquet metadata."""
-    named = union_all(star.table(name).select(F.lit(name).alias("table")) for name in STAR_SCHEMAS)
-    return dict.fromkeys(STAR_SCHEMAS, 0) | dict(named.groupBy("table").count().collect())
-
-
 def _fact_figures(star: Star) -> Row:
     days = star.calendar.select(F.col("date_id").alias("admission_date_id"), "full_date")
     cells = totals(star, "admission_date_id", CONDITION.key)
@@ -69,7 +63,7 @@ def check_warehouse(star: Star, expected: Expectations = Expectations()) -> list
     sizes, figures, repeated_ids, *view_rows = run_together(
         star.fact.sparkSession,
         [
-            partial(row_counts, star),
+            lambda: star.row_counts,
             partial(_fact_figures, star),
             lambda: surplus_rows(star.fact, ["admission_id"]).first()[0],
             *[partial(_view_rows, star, name) for name in PUBLISHED_VIEWS],

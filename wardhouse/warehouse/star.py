@@ -5,11 +5,13 @@ while they are below its threshold; beyond it, adaptive execution shuffles and s
 """
 
 from collections.abc import Callable, Iterable
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardhouse.schema import CALENDAR_TABLE, FACT_TABLE, WAREHOUSE_SCHEMAS
+from wardhouse.operators.summaries import union_all
+from wardhouse.schema import CALENDAR_TABLE, FACT_TABLE, STAR_SCHEMAS, WAREHOUSE_SCHEMAS
 from wardhouse.session import run_together
 from wardhouse.sources.inputs import read_table
 from wardhouse.sources.storage import scratch_folder
@@ -34,6 +36,12 @@ class Star:
     def calendar(self) -> DataFrame:
         return self.table(CALENDAR_TABLE)
 
+    @cached_property
+    def row_counts(self) -> dict[str, int]:
+        """The rows of the fact and of each dimension, from Parquet metadata."""
+        named = union_all(self.table(name).select(F.lit(name).alias("table")) for name in STAR_SCHEMAS)
+        return dict.fromkeys(STAR_SCHEMAS, 0) | dict(named.groupBy("table").count().collect())
+
 
 class Warehouse:
     """A folder with the fact, its six dimensions and the audit trail, each an insert-only table."""
