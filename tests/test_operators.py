@@ -115,6 +115,18 @@ def test_components_of_a_long_chain_a_hub_and_a_sparse_graph_in_small_batches(sp
     assert groups_of(labels) == connected_sets(edges)
 
 
+def test_a_task_that_receives_its_edges_in_another_order_picks_the_same_roots(spark):
+    rng = random.Random(7)
+    edges = [(rng.randrange(600), rng.randrange(600)) for _ in range(300)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    first, second = (
+        as_tuples(connected_components(literal_frame(session, order, columns(a=LONG, b=LONG)), 100))
+        for order in (edges, edges[::-1][50:] + edges[::-1][:50])
+    )
+    assert first == second
+
+
 def test_deletion_links_equal_a_comparison_of_all_pairs(spread):
     rng = random.Random(6)
     long_text = "".join(rng.choices("ab", k=3000))
