@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from wardhouse.cleaning.records import clean_table, numbered_records
 from wardhouse.cli import ready_made_queries
 from wardhouse.sources.inputs import on_all_cores, raw_admissions, staged_admissions
+from wardhouse.warehouse.facts import contested_ids
 from wardhouse.warehouse.load import Load
 from wardhouse.warehouse.star import scratch_copy
 
@@ -70,9 +71,10 @@ def test_the_dictionary_shuffles_the_distinct_values_once(spark, awkward_dir):
     assert "ReusedExchange" in plan_of(dictionary)
 
 
-def test_a_load_looks_only_at_stored_ids_in_the_exports_range(spark, awkward_dir):
+def test_a_load_looks_only_at_stored_ids_in_its_range_and_shuffles_no_rows(spark, awkward_dir):
     load = Load(scratch_copy(spark, awkward_dir), staged_admissions(spark, awkward_dir), "export")
-    plan = plan_of(load.new_facts(), "formatted")
+    assert "hashpartitioning" not in plan_of(load.new_facts())
+    plan = plan_of(contested_ids(load.export, load.nearby_facts()), "formatted")
     assert re.search(r"GreaterThanOrEqual\(admission_id.*\nReadSchema: struct<admission_id:bigint>", plan)
 
 

@@ -13,6 +13,7 @@ from wardhouse.operators.ordering import number_rows
 from wardhouse.operators.summaries import count_copies
 from wardhouse.schema import CLEAN_TYPES, FIELDS, INT, LONG, columns
 from wardhouse.session import run_together
+from wardhouse.sources.storage import scratch_scope
 from wardhouse.sources.table import Table
 
 _FIRST_LOAD = "first-load"
@@ -38,10 +39,11 @@ class GrowingCleanTable:
         """Clean and store the first load, unless that has been done."""
         if self.is_started():
             return
-        records = numbered_records(extract)
-        self.thresholds.freeze(measures(records))
-        keyed = records.withColumns({"batch_no": F.lit(None).cast(INT), "record_key": content_key(FIELDS)})
-        self.table.append(clean_records(keyed, self.thresholds.read()), _FIRST_LOAD)
+        with scratch_scope(self.table.spark):
+            records = numbered_records(extract.withColumn("record_key", content_key(FIELDS)), "record_key")
+            self.thresholds.freeze(measures(records))
+            clean = clean_records(records, self.thresholds.read())
+            self.table.append(clean.withColumn("batch_no", F.lit(None).cast(INT)), _FIRST_LOAD)
 
     def append(self, deliveries: DataFrame) -> list[int]:
         """Add the records not stored yet, one commit per ``batch_no``, and return the batches that had any.

@@ -13,18 +13,19 @@ from wardhouse.schema import EXPORT, FIELDS, FLAG, INT, LONG, NAME_FIELDS
 TRACE_TYPES = {"copies": LONG, **{f"{field}_changed": FLAG for field in NAME_FIELDS}, "changed_cells": INT}
 
 
-def distinct_records(rows: DataFrame) -> DataFrame:
+def distinct_records(rows: DataFrame, *carried: str) -> DataFrame:
     """One row per combination of the 15 fields, with its lowest ``source_row`` and its number of ``copies``.
 
     ``dropDuplicates`` would keep an arbitrary copy. The aggregate keeps the first, and merges copies before
-    the shuffle, so even a record that makes up most of the extract is no hot key.
+    the shuffle, so even a record that makes up most of the extract is no hot key. ``carried`` names further
+    columns to keep, which must follow from the fields.
     """
-    return count_copies(rows, FIELDS, F.min("source_row").alias("source_row"))
+    return count_copies(rows, [*FIELDS, *carried], F.min("source_row").alias("source_row"))
 
 
-def numbered_records(rows: DataFrame) -> DataFrame:
+def numbered_records(rows: DataFrame, *carried: str) -> DataFrame:
     """The distinct records with an ``admission_id`` from 1 in source order, as a table that is cheap to rescan."""
-    return number_rows(distinct_records(rows), ["source_row"], "admission_id")
+    return number_rows(distinct_records(rows, *carried), ["source_row"], "admission_id")
 
 
 def measures(records: DataFrame) -> DataFrame:

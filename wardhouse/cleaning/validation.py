@@ -10,6 +10,7 @@ from wardhouse.cleaning import rules
 from wardhouse.functions import admission
 from wardhouse.functions.numbers import decimal_places, finite, round_cents
 from wardhouse.functions.text import has_outer_space, is_title_case
+from wardhouse.operators.groups import possible_duplicates
 from wardhouse.operators.ordering import count_sequence_breaks
 from wardhouse.operators.summaries import aggregate_pairs, record, surplus_rows, union_all
 from wardhouse.profiling.columns import unknown_values
@@ -74,8 +75,9 @@ def _padded_cells(rows: DataFrame) -> DataFrame:
 def check_export(export: DataFrame, expected: domain.Expectations = domain.Expectations()) -> list[Check]:
     """The 22 checks of an export whose rows are in ``source_row`` order."""
     rows = _conformed(export)
+    content = [name for name in CLEAN_TYPES if name != "admission_id"]
     single_figures = {
-        "V01_NO_EXACT_DUPES": surplus_rows(rows, rows.drop("source_row", "admission_id").columns),
+        "V01_NO_EXACT_DUPES": surplus_rows(possible_duplicates(rows, content, "source_row"), content),
         "V02_PK_UNIQUE": surplus_rows(rows, ["admission_id"]),
         "V03_PK_SEQUENTIAL": count_sequence_breaks(rows, "source_row", "admission_id"),
         "V10_NO_WHITESPACE": _padded_cells(rows),

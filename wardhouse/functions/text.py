@@ -27,7 +27,7 @@ def strip(text: Column) -> Column:
 
 def normalize_space(text: Column) -> Column:
     """Strip the text and turn each run of two or more white space characters into one space."""
-    return F.regexp_replace(strip(text), r"(?U)\s{2,}", " ")
+    return F.regexp_replace(strip(text), r"(?U)\s\s+", " ")
 
 
 def has_outer_space(text: Column) -> Column:

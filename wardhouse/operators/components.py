@@ -42,7 +42,7 @@ def _contraction(batch_edges: int, seed: int) -> Callable[[_Batches], _Batches]:
             ends = ends[:, ends[0] != ends[1]]
         return pa.record_batch({"node": nodes, "root": nodes[parent]})
 
-    def contract(batches: _Batches) -> _Batches:
+    def stars_per_batch(batches: _Batches) -> _Batches:
         held = []
         for batch in batches:
             held.append(batch)
@@ -52,7 +52,7 @@ def _contraction(batch_edges: int, seed: int) -> Callable[[_Batches], _Batches]:
         if held:
             yield stars(pa.Table.from_batches(held))
 
-    return contract
+    return stars_per_batch
 
 
 def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:

@@ -69,3 +69,11 @@ def links_by_equal_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> Da
     """Edges ``(a, b)`` that connect rows with equal keys: one from each row to its group's first, not all pairs."""
     members = repeated_rows(rows, keys, row_id).where(F.col(row_id) != F.col("group_first"))
     return members.select(F.col(row_id).alias("a"), F.col("group_first").alias("b"))
+
+
+def possible_duplicates(rows: DataFrame, names: Sequence[str], row_id: str) -> DataFrame:
+    """The rows whose hash over the named columns repeats: all duplicates, and hardly any other row.
+
+    Only hashes are shuffled to find them, which pays off for wide rows among which duplicates are rare.
+    """
+    return repeated_rows(rows.withColumn("_hash", F.xxhash64(*names)), ["_hash"], row_id).select(*rows.columns)

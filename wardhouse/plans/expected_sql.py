@@ -43,7 +43,8 @@ tallies (position, table_name, rows_attempted, rows_rejected, rows_inserted, row
     FROM span ANTI JOIN dim_date USING (date_id)
     UNION ALL {_DIMENSION_TALLIES}
     UNION ALL
-    SELECT 7, 'fact_admissions', (SELECT count(*) FROM loadable), (SELECT count(*) FROM judged WHERE len(breaches) > 0),
+    SELECT 7, 'fact_admissions', (SELECT count(*) FROM loadable),
+        (SELECT count(*) FROM checked WHERE len(breaches) > 0),
         count(*) FILTER (is_new), count(*)
     FROM grown_fact
 )"""

@@ -57,7 +57,7 @@ def reload_same_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run(run_no: int) -> DataFrame:
         growth = _load_staged(warehouse, data_dir).summary.select("table_name", "rows_inserted")
-        audited = trail.history().where(F.col(COMMIT) == trail.commits()[-1]).withColumn("run_no", F.lit(run_no))
+        audited = trail.history().where(F.col(COMMIT) == trail.last_commit()).withColumn("run_no", F.lit(run_no))
         return audited.join(growth, "table_name")
 
     return run(1).union(run(2)).select("run_no", "table_name", "load_id", "rows_loaded", "rows_inserted", "status")

@@ -50,7 +50,10 @@ def _by_frequency() -> Column:
 
 
 def frequencies(rows: DataFrame, names: Sequence[str] = CATEGORY_FIELDS) -> DataFrame:
-    """The whole frequency table of each category column. Shares are of all rows, null or not."""
+    """The whole frequency table of each category column. Shares are of all rows, null or not.
+
+    The windows see one row per distinct value. For columns with very many of those, use ``most_frequent``.
+    """
     all_rows = F.sum("value_count").over(Window.partitionBy("column_name"))
     return (
         value_counts(rows, names)

@@ -47,6 +47,13 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str:
+    """The last name, in sorted order, that a glob pattern matches; empty text if there is none."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else ""
+
+
 def holds_csv(spark: SparkSession, path: str) -> bool:
     """Whether the path is a CSV file or a folder of them, compressed or not."""
     file_system, location = _locate(spark, path)

@@ -11,9 +11,14 @@ from wardhouse.sources import storage
 
 COMMIT = "commit"
 
+_DIGITS = 9
 _ROLL_UP = "rollup"
 
 
+def _number(commit: str) -> int:
+    return int(commit[:_DIGITS] or 0)
+
+
 class Table:
     """A Parquet table with one partition folder per append, named ``commit=<number>-<label>``.
 
@@ -36,9 +41,13 @@ class Table:
         """The names of the commits, oldest first."""
         return [entry.removeprefix(f"{COMMIT}=") for entry in storage.entries(self.spark, self.path)]
 
+    def last_commit(self, label: str = "*") -> str:
+        """The name of the newest commit, or of the newest with a label; empty text if there is none."""
+        return storage.last_match(self.spark, f"{self.path}/{COMMIT}={'?' * _DIGITS}-{label}").partition("=")[2]
+
     def has(self, label: str) -> bool:
         """Whether a commit carries this label, which is how a restarted job knows what it has done."""
-        return any(commit.partition("-")[2] == label for commit in self.commits())
+        return bool(self.last_commit(label))
 
     def history(self) -> DataFrame:
         """The rows committed so far, each with the name of its commit. Later commits don't show up in it."""
@@ -49,20 +58,15 @@ class Table:
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """The most recently committed row of each key, for a table whose appends are upserts."""
-        recent = self.history().where(F.col(COMMIT) >= min(self._since_roll_up(), default=""))
+        recent = self.history().where(F.col(COMMIT) >= self.last_commit(_ROLL_UP))
         newest = F.max_by(F.struct(*self.schema.names), COMMIT)
         return recent.groupBy(*keys).agg(newest.alias("newest")).select("newest.*")
 
     def roll_up(self, keys: Sequence[str], every: int = 200) -> None:
         """Once so many upserts have piled up, commit their outcome, so that ``latest`` need look no further back."""
-        if len(self._since_roll_up()) >= every:
+        if _number(self.last_commit()) - _number(self.last_commit(_ROLL_UP)) >= every:
             self.append(self.latest(keys), _ROLL_UP)
 
-    def _since_roll_up(self) -> list[str]:
-        commits = self.commits()
-        last = max((commit for commit in commits if commit.endswith(f"-{_ROLL_UP}")), default="")
-        return [commit for commit in commits if commit >= last]
-
     def stage(self, rows: DataFrame) -> str:
         """Write rows without showing them to readers, and return where they wait for ``commit``."""
         pending = f"{self.path}/_pending/{storage.unique_name('rows')}"
@@ -70,8 +74,8 @@ class Table:
         return pending
 
     def commit(self, pending: str, label: str) -> None:
-        last = max((int(commit.partition("-")[0]) for commit in self.commits()), default=0)
-        storage.move(self.spark, pending, f"{self.path}/{COMMIT}={last + 1:09d}-{label}")
+        number = _number(self.last_commit()) + 1
+        storage.move(self.spark, pending, f"{self.path}/{COMMIT}={number:0{_DIGITS}d}-{label}")
 
     def append(self, rows: DataFrame, label: str) -> None:
         self.commit(self.stage(rows), label)

@@ -46,12 +46,12 @@ _AS_FACT = {
 
 # What loading a table named "staged" does to the stored warehouse.
 LOADED = f"""
-judged AS (
+checked AS (
     SELECT *, list_filter([{", ".join(f"if({rule}, '{name}', NULL)" for name, rule in _BREACHES.items())}],
         lambda breach: breach IS NOT NULL) AS breaches
     FROM staged
 ),
-loadable AS (SELECT * FROM judged WHERE len(breaches) = 0),
+loadable AS (SELECT * FROM checked WHERE len(breaches) = 0),
 span AS (
     SELECT strftime(day, '%Y%m%d')::BIGINT AS date_id, day::DATE AS day
     FROM (
@@ -98,7 +98,7 @@ FROM admissions_staged
 
 CONSTRAINT_VIOLATIONS = f"""
 {_AFTER_LOAD}
-SELECT source_row, unnest(breaches) AS constraint_name, admission_id FROM judged
+SELECT source_row, unnest(breaches) AS constraint_name, admission_id FROM checked
 UNION ALL
 SELECT source_row, 'pk_admission_id', admission_id FROM staged
 QUALIFY row_number() OVER (PARTITION BY admission_id ORDER BY source_row) > 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.admission import has_values, how_many
 from wardhouse.functions.dates import date_id
 from wardhouse.functions.numbers import holds
+from wardhouse.operators.groups import join_groups
 from wardhouse.schema import DATE_FIELDS, DATE_KEYS, DIMENSIONS, DOUBLE, FACT, FACT_NAMES, FLAG, MONEY
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.warehouse.constraints import is_loadable
@@ -58,15 +59,26 @@ def as_facts(rows: DataFrame, star: Star) -> DataFrame:
     return _in_fact_terms(with_category_keys(rows, star)).select(*FACT.names)
 
 
-def new_admissions(export: DataFrame, stored_ids: DataFrame, *names: str) -> DataFrame:
-    """For each ``admission_id`` not stored, the first loadable row: its named columns, or else all of them.
+def contested_ids(export: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """The loadable ids that are stored already or come several times, with the ``winner`` row of those not stored."""
+    offered = export.where(is_loadable()).groupBy("admission_id")
+    claims = offered.agg(F.min("source_row").alias("first_row"), F.count("*").alias("group_size"))
+    is_free = F.isnull("stored")
+    return (
+        claims.join(stored_ids.select("admission_id", F.lit(True).alias("stored")), "admission_id", "left")
+        .where(~is_free | (F.col("group_size") > 1))
+        .select("admission_id", "group_size", F.when(is_free, F.col("first_row")).alias("winner"))
+    )
+
+
+def new_admissions(export: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """For each ``admission_id`` that isn't stored, its first loadable row.
 
-    Repeats of an id are merged before the shuffle, and the anti-join reuses that shuffle.
+    Conflicts are settled on the ids alone. Usually there are few, and the rows themselves are then not shuffled.
     """
-    first = F.min_by(F.struct(*(names or export.drop("admission_id").columns)), "source_row")
-    offered = export.where(is_loadable()).groupBy("admission_id").agg(first.alias("first"))
-    unseen = offered.join(stored_ids.select("admission_id"), "admission_id", "left_anti")
-    return unseen.select("admission_id", "first.*")
+    contested = contested_ids(export, stored_ids)
+    marked = join_groups(export.where(is_loadable()), contested, ["admission_id"], "source_row", "left")
+    return marked.where(F.isnull("group_size") | (F.col("source_row") == F.col("winner"))).select(*export.columns)
 
 
 def reconcile(export: DataFrame, fact: DataFrame) -> DataFrame:

@@ -52,11 +52,13 @@ class Load:
         )
         return [calendar, *categories]
 
+    def nearby_facts(self) -> DataFrame:
+        """The stored facts in the export's id range. The range goes down to the scan, so others are hardly read."""
+        in_range = F.col("admission_id").between(self._extent.lowest_id, self._extent.highest_id)
+        return self.warehouse.table(FACT_TABLE).read().where(in_range)
+
     def new_facts(self) -> DataFrame:
-        """The facts to insert. The export's id range goes down to the scan, so older facts are hardly read."""
-        star = self.warehouse.snapshot()
-        nearby = star.fact.where(F.col("admission_id").between(self._extent.lowest_id, self._extent.highest_id))
-        return facts.as_facts(facts.new_admissions(self.export, nearby), star)
+        return facts.as_facts(facts.new_admissions(self.export, self.nearby_facts()), self.warehouse.snapshot())
 
     def insert_facts(self) -> TableLoad:
         table = self.warehouse.table(FACT_TABLE)

@@ -85,7 +85,7 @@ class MonthlySummary:
             self._months.append(_summarize(star.fact.join(_months(star), "admission_date_id"), added=False), "facts")
 
         counted = star.fact.select("admission_id").union(self._ledger.read().select("admission_id"))
-        new = new_admissions(export, counted, "date_of_admission", *_SUMMED)
+        new = new_admissions(export, counted)
         self._ledger.insert(new.withColumn("year_month", month_of(F.col("date_of_admission"))), "export")
         for commit in self._ledger.commits():
             if not self._months.has(commit):
