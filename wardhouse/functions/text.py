@@ -12,6 +12,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Words with a single white space character between them and none around them.
+_WELL_SPACED = r"(?U)\A\S++(?:\s\S++)*+\z"
+
 # Runs of letters, none of which starts in lower case or holds a second capital.
 _TITLE_CASED = r"\A(?:\P{L}*+[\p{Lu}\p{Lt}\p{Lo}\p{Lm}][\p{Ll}\p{Lo}\p{Lm}]*+(?!\p{L}))*+\P{L}*+\z"
 
@@ -27,7 +30,8 @@ def strip(text: Column) -> Column:
 
 def normalize_space(text: Column) -> Column:
     """Strip the text and turn each run of two or more white space characters into one space."""
-    return F.regexp_replace(strip(text), r"(?U)\s\s+", " ")
+    tidied = F.regexp_replace(F.btrim(text, F.lit(WHITE_SPACE)), r"(?U)\s\s+", " ")
+    return F.when(text.rlike(_WELL_SPACED), text).otherwise(tidied)
 
 
 def has_outer_space(text: Column) -> Column:
