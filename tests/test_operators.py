@@ -1,6 +1,7 @@
 """The distributed building blocks against brute force."""
 
 import random
+import threading
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -142,3 +143,25 @@ def test_deletion_links_equal_a_comparison_of_all_pairs(spread):
         and any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
     }
     assert set(as_tuples(links_by_one_deletion(rows, rows, "text", "id", ["block"]))) == expected
+
+
+@pytest.fixture
+def losing_shuffles(spark):
+    """Three times during the test Spark forgets all shuffle output, as it does when an executor is lost."""
+    env = spark._jsc.sc().env()
+    losses = [
+        threading.Timer(delay, env.mapOutputTracker().removeOutputsOnExecutor, [env.executorId()])
+        for delay in (0.3, 0.8, 1.6)
+    ]
+    for loss in losses:
+        loss.start()
+    yield
+    for loss in losses:
+        loss.join()
+
+
+def test_numbers_stay_dense_and_ordered_when_shuffle_output_is_lost(spread, losing_shuffles):
+    spread.conf.set("spark.sql.shuffle.partitions", 40)
+    keys = spread.range(200_000).select(F.floor(F.col("id") / 2).alias("key")).distinct()
+    numbered = number_rows(keys, ["key"], "n", start=0)
+    assert numbered.agg(F.count("*"), F.count_if(F.col("n") == F.col("key"))).first() == (100_000, 100_000)

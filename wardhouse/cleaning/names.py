@@ -45,13 +45,22 @@ def _restyled(rows: DataFrame, field: str, suspect: Column, bare: Column, **extr
     return stripped.withColumns({field: styled, f"{field}_changed": changed}).drop("_delivered")
 
 
+def _may_have_affix(name: Column) -> Column:
+    return _starts_like(name, *COURTESY_TITLES) | _ends_like(name, *GENERATIONS)
+
+
+def without_affixes(name: Column) -> Column:
+    """A patient's name without courtesy title and generational suffix, but otherwise as it is."""
+    return F.when(_may_have_affix(name), without(name, COURTESY_PREFIX, GENERATION_SUFFIX)).otherwise(name)
+
+
 def clean_patient(rows: DataFrame) -> DataFrame:
     """Restyle ``name``, moving a title to ``name_prefix`` and a suffix to ``name_suffix`` as they were spelled."""
     name = F.col("name")
     return _restyled(
         rows,
         "name",
-        suspect=_starts_like(name, *COURTESY_TITLES) | _ends_like(name, *GENERATIONS),
+        suspect=_may_have_affix(name),
         bare=without(name, COURTESY_PREFIX, GENERATION_SUFFIX),
         name_prefix=captured(name, COURTESY_PREFIX),
         name_suffix=captured(name, GENERATION_SUFFIX),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse import domain
-from wardhouse.cleaning.names import COURTESY_PREFIX, GENERATION_SUFFIX
-from wardhouse.functions.text import strip, without, words
+from wardhouse.cleaning.names import without_affixes
+from wardhouse.functions.text import strip
 from wardhouse.matching import evidence
 from wardhouse.matching.admissions import reentry_links
 from wardhouse.matching.hospitals import word_bag
@@ -26,17 +26,22 @@ _Sufficient = Mapping[int, list[evidence.Pattern]]
 
 
 def _traits(rows: DataFrame) -> DataFrame:
-    """What each row says about its patient, freed of styling. ``body`` is gender with blood type."""
-    gender, blood_type = F.upper(strip(F.col("gender"))), F.upper(strip(F.col("blood_type")))
+    """What each row says about its patient, freed of styling.
+
+    Only the letters of a name count, and ``body`` is gender with blood type.
+    """
+    stripped = rows.withColumns({field: strip(F.col(field)) for field in ("name", "gender", "blood_type", "hospital")})
+    gender, blood_type, hospital = F.upper("gender"), F.upper("blood_type"), F.col("hospital")
     sex = F.when(gender.isin("F", "FEMALE"), "F").when(gender.isin("M", "MALE"), "M")
+    letters = F.regexp_replace(F.lower(without_affixes(F.col("name"))), r"\P{L}", "")
     day = F.coalesce(*DATE_FIELDS)
-    return rows.select(
+    return stripped.select(
         "source_row",
         day.alias("day"),
-        F.array_join(words(without(strip(F.col("name")), COURTESY_PREFIX, GENERATION_SUFFIX)), " ").alias("name"),
+        letters.alias("name"),
         F.when(blood_type.isin(*domain.KNOWN_VALUES["blood_type"]), F.concat(sex, blood_type)).alias("body"),
         F.when(F.col("age").between(*domain.VALID_AGES), F.year(day) - F.col("age")).alias("birth_year"),
-        F.when(strip(F.col("hospital")) != "", F.xxhash64(word_bag(F.col("hospital")))).alias("hospital"),
+        F.when(hospital != "", F.xxhash64(word_bag(hospital))).alias("hospital"),
     )
 
 
