@@ -16,7 +16,7 @@ from wardhouse.schema import INT, LONG, TEXT, columns
 from wardhouse.session import literal_frame
 
 PLACEHOLDER = "Unknown Person"
-VISITS = columns(name_id=LONG, commonness=LONG, body=TEXT, birth_year=INT, hospital=LONG)
+VISITS = columns(name_id=LONG, commonness=LONG, day=INT, body=TEXT, birth_year=INT, hospital=LONG)
 Visit = namedtuple("Visit", VISITS.names)
 
 
@@ -37,11 +37,11 @@ def test_spellings_reach_their_master_through_chains(spark):
 
 
 def test_pattern_counts_equal_a_comparison_of_all_pairs(spark):
-    rng, years = random.Random(2), [None, *range(1980, 1986)]
+    rng, years, levels = random.Random(2), [None, *range(1980, 1986)], (1, 30)
     visits = [
-        Visit(name_id, 1 + name_id % 2, rng.choice(["FA+", "MO-", None]), rng.choice(years), rng.randrange(3))
+        Visit(name_id, levels[name_id % 2], day, rng.choice(["FA+", "MO-", None]), rng.choice(years), rng.randrange(3))
         for name_id in range(6)
-        for _ in range(25)
+        for day in range(25)
     ]
     expected = Counter()
     for a, b in combinations(visits, 2):
@@ -49,9 +49,9 @@ def test_pattern_counts_equal_a_comparison_of_all_pairs(spark):
         agrees = (a.body and a.body == b.body, about_as_old, a.hospital == b.hospital)
         pattern = tuple(trait for trait, same in zip(evidence.TRAITS, agrees) if same)
         expected[a.commonness, pattern] += a.name_id == b.name_id
-    rows = literal_frame(spark, visits, VISITS)
+    rows = literal_frame(spark, visits + visits[::7], VISITS)
     counts = evidence.pattern_counts(rows)
-    for level in (1, 2):
+    for level in levels:
         assert counts[level] == pytest.approx([expected[level, pattern] for pattern in evidence.PATTERNS])
 
 

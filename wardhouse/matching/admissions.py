@@ -14,7 +14,7 @@ from wardhouse.schema import FIELDS, VISIT_FIELDS
 from wardhouse.sources.storage import materialize
 
 # Where and when an admission took place. A re-entered record keeps these, whatever else slips.
-_SETTING = ("date_of_admission", "doctor", "hospital")
+SETTING = ("date_of_admission", "doctor", "hospital")
 
 
 def stable_keys(rows: DataFrame) -> DataFrame:
@@ -48,17 +48,17 @@ def suspicious_groups(rows: DataFrame) -> DataFrame:
     ).select("first_source_row", *VISIT_FIELDS, "row_count", "distinct_records", "differing_fields")
 
 
-def reentry_links(rows: DataFrame) -> DataFrame:
+def _reentry_links(rows: DataFrame) -> DataFrame:
     """Edges between the ``source_row`` values of rows in one setting that share the name, or room and amount."""
     by_name = record(by_name=True, name=F.col("name"), room_number=0, billing_amount=0.0)
     by_bill = record(by_name=False, name="", room_number=F.col("room_number"), billing_amount=F.col("billing_amount"))
-    marks = rows.select("source_row", *_SETTING, F.inline(F.array(by_name, by_bill))).dropna()
+    marks = rows.select("source_row", *SETTING, F.inline(F.array(by_name, by_bill))).dropna()
     return links_by_equal_keys(marks, marks.drop("source_row").columns, "source_row")
 
 
 def clusters(rows: DataFrame) -> DataFrame:
     """The rows that are linked to any other, each with the first row and the size of its whole chain."""
-    return repeated_rows(connected_components(reentry_links(rows)), ["component"], "node").select(
+    return repeated_rows(connected_components(_reentry_links(rows)), ["component"], "node").select(
         F.col("node").alias("source_row"),
         F.col("group_first").alias("cluster_id"),
         F.col("group_size").alias("cluster_size"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.admission import has_values
-from wardhouse.operators.summaries import record
+from wardhouse.operators.summaries import record, union_all
 from wardhouse.session import run_together
 
 TRAITS = ("body", "birth_year", "hospital")
@@ -24,6 +24,7 @@ TRAITS = ("body", "birth_year", "hospital")
 Pattern = tuple[str, ...]
 PATTERNS = [pattern for size in range(len(TRAITS) + 1) for pattern in combinations(TRAITS, size)]
 
+_HOT_COMMONNESS = 14
 _ITERATIONS = 200
 
 
@@ -69,10 +70,16 @@ def _by_commonness(pairs: DataFrame) -> dict[int, np.ndarray]:
 
 
 def pattern_counts(visits: DataFrame) -> dict[int, np.ndarray]:
-    """Per commonness, the same-name pairs that agree on each pattern's traits and on no other."""
-    shared = visits.where(F.col("commonness") > 0)
+    """Per commonness, the pairs of distinct same-name visits that agree on each pattern's traits and no other.
+
+    An ordinary name is sent to one task, which then counts all its patterns without another shuffle. A hot name
+    stays spread out, at the price of that shuffle.
+    """
+    is_hot = F.col("commonness") >= _HOT_COMMONNESS
+    ordinary = visits.where((F.col("commonness") > 0) & ~is_hot).repartition("name_id")
+    pairs = [_agreeing_pairs(part.distinct(), PATTERNS, "name_id") for part in (ordinary, visits.where(is_hot))]
+    at_least = _by_commonness(union_all(pairs))
     includes = np.array([[set(part) <= set(whole) for whole in PATTERNS] for part in PATTERNS], dtype=float)
-    at_least = _by_commonness(_agreeing_pairs(shared, PATTERNS, "name_id"))
     return {level: np.linalg.solve(includes, counts).clip(min=0) for level, counts in at_least.items()}
 
 
@@ -103,7 +110,8 @@ def _same_person_chances(counts: np.ndarray, by_chance: np.ndarray) -> np.ndarra
 def sufficient_patterns(visits: DataFrame, confidence: float) -> Mapping[int, list[Pattern]]:
     """Per commonness, the smallest patterns whose agreement makes one person at least ``confidence`` likely.
 
-    ``visits`` has ``name_id``, ``commonness`` and the traits. A name alone is never enough, however rare.
+    ``visits`` has ``name_id``, ``commonness`` and the traits; equal rows are one visit. A name alone is never
+    enough, however rare.
     """
     counts, by_chance = run_together(
         visits.sparkSession, [lambda: pattern_counts(visits), lambda: _chance_agreement(visits)]

@@ -2,21 +2,21 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse import domain
 from wardhouse.cleaning.names import without_affixes
+from wardhouse.functions.admission import has_values
 from wardhouse.functions.text import strip
 from wardhouse.matching import evidence
-from wardhouse.matching.admissions import reentry_links
+from wardhouse.matching.admissions import SETTING
 from wardhouse.matching.hospitals import word_bag
 from wardhouse.operators.components import with_component
 from wardhouse.operators.groups import links_by_equal_keys, with_group
 from wardhouse.operators.spelling import links_by_one_deletion
 from wardhouse.operators.summaries import union_all
 from wardhouse.schema import DATE_FIELDS, LONG
-from wardhouse.session import run_together
 from wardhouse.sources.storage import materialize
 
 # What must agree when two names aren't equal but one has lost a letter of the other.
@@ -25,6 +25,12 @@ _SLIP_TRAITS = ("body", "birth_year")
 _Sufficient = Mapping[int, list[evidence.Pattern]]
 
 
+def _entry_marks() -> Column:
+    """Hashes that two entries of one admission share: its setting with the name, and with room and amount."""
+    details = [("name",), ("room_number", "billing_amount")]
+    return F.array(*[F.when(has_values(SETTING + detail), F.xxhash64(*SETTING, *detail)) for detail in details])
+
+
 def _traits(rows: DataFrame) -> DataFrame:
     """What each row says about its patient, freed of styling.
 
@@ -42,12 +48,18 @@ def _traits(rows: DataFrame) -> DataFrame:
         F.when(blood_type.isin(*domain.KNOWN_VALUES["blood_type"]), F.concat(sex, blood_type)).alias("body"),
         F.when(F.col("age").between(*domain.VALID_AGES), F.year(day) - F.col("age")).alias("birth_year"),
         F.when(hospital != "", F.xxhash64(word_bag(hospital))).alias("hospital"),
+        _entry_marks().alias("entry_marks"),
     )
 
 
-def _named_traits(rows: DataFrame) -> DataFrame:
+def _same_admission_links(traits: DataFrame) -> DataFrame:
+    marks = traits.select("source_row", "day", F.explode("entry_marks").alias("mark")).dropna()
+    return links_by_equal_keys(marks, ["day", "mark"], "source_row")
+
+
+def _named(traits: DataFrame) -> DataFrame:
     """The traits of the rows that have a name, with that name's id and commonness."""
-    named = with_group(materialize(_traits(rows), "traits").where(F.col("name") != ""), ["name"], "source_row")
+    named = with_group(traits.drop("entry_marks").where(F.col("name") != ""), ["name"], "source_row")
     described = named.withColumns({"name_id": F.col("group_first"), "commonness": F.floor(F.log2("group_size"))})
     return materialize(described, "named-traits")
 
@@ -82,14 +94,13 @@ def identify(rows: DataFrame, confidence: float = 0.9) -> DataFrame:
     ``confidence`` likely, or if a name has lost a letter while gender, blood type and birth year agree.
     Links are followed through chains of any length. A row without any link is a patient of its own.
     """
-
-    def links_by_traits() -> DataFrame:
-        traits = _named_traits(rows)
-        visits = traits.select("name_id", "commonness", "day", *evidence.TRAITS).distinct()
-        sufficient = evidence.sufficient_patterns(visits, confidence)
-        return _same_name_links(traits, sufficient).union(_lost_letter_links(traits, sufficient))
-
-    links = union_all(run_together(rows.sparkSession, [links_by_traits, lambda: reentry_links(rows)]))
+    traits = materialize(_traits(rows), "traits")
+    named = _named(traits)
+    visits = named.select("name_id", "commonness", "day", *evidence.TRAITS)
+    sufficient = evidence.sufficient_patterns(visits, confidence)
+    links = union_all(
+        [_same_admission_links(traits), _same_name_links(named, sufficient), _lost_letter_links(named, sufficient)]
+    )
     people = with_component(rows.select("source_row"), "source_row", links)
     return with_group(people, ["component"], "source_row").select(
         "source_row", F.col("group_first").alias("patient_id"), F.col("group_size").alias("patient_rows")
