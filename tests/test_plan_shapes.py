@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the behaviour at scale depends."""
 
 import re
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame
 from wardhouse.cleaning.records import clean_table, numbered_records
 from wardhouse.cli import ready_made_queries
 from wardhouse.sources.inputs import on_all_cores, raw_admissions, staged_admissions
-from wardhouse.warehouse.facts import contested_ids
+from wardhouse.warehouse.facts import contested_ids, resolve_keys
 from wardhouse.warehouse.load import Load
-from wardhouse.warehouse.star import scratch_copy
+from wardhouse.warehouse.star import Star, scratch_copy
 
 QUERIES = ready_made_queries()
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == "wardhouse.analytics.queries"]
@@ -83,3 +84,12 @@ def test_a_table_is_shuffled_onto_the_cores_only_if_its_scan_cannot_use_them(spa
     pq.write_table(pa.table({"source_row": range(1000)}), tmp_path / "a b.parquet", row_group_size=1000 // row_groups)
     rows = on_all_cores(spark.read.parquet(str(tmp_path)), min_rows=1000)
     assert ("Exchange" in plan_of(rows)) == (row_groups == 1 and spark.sparkContext.defaultParallelism >= 4)
+
+
+@pytest.mark.parametrize(("limit", "shuffles"), [(2**20, False), (10, True)])
+def test_dimensions_are_broadcast_by_their_own_size_whatever_the_session_says(spark, awkward_dir, limit, shuffles):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with mock.patch("wardhouse.warehouse.star._MAX_BROADCAST_BYTES", limit):
+        resolved = resolve_keys(staged_admissions(session, awkward_dir), Star.of_folder(session, awkward_dir))
+    assert ("hashpartitioning" in plan_of(resolved)) == shuffles

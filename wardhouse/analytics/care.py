@@ -17,6 +17,7 @@ def top_doctors(star: Star, k: int = 10) -> DataFrame:
     """Each hospital's ``k`` busiest doctors.
 
     Spark cuts a ranking to ``k`` in every task before it shuffles, so a very large hospital is no hot key.
+    The only values gathered are distinct titles, which are spellings of a handful of credentials.
     """
     titles = F.nullif(F.array_sort(F.collect_set("doctor_title")), F.array())
     busiest_first = Window.partitionBy("hospital_name").orderBy(F.desc("admissions"), "doctor_name")

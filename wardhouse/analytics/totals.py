@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardhouse.functions.numbers import ratio_half_away
-from wardhouse.schema import CALENDAR, DIMENSIONS, DOUBLE
+from wardhouse.schema import CALENDAR, CALENDAR_TABLE, DIMENSIONS, DOUBLE
 from wardhouse.warehouse.star import Star
 
 # Each measure's aggregate over facts, and the function that merges its values. A charge is a fact that isn't
@@ -32,14 +32,14 @@ def charges(star: Star) -> DataFrame:
 
 def with_calendar(facts: DataFrame, star: Star, *attributes: str) -> DataFrame:
     """Add calendar attributes of the admission day. Facts whose day the calendar lacks drop out."""
-    days = star.calendar.select(F.col("date_id").alias("admission_date_id"), *attributes)
+    days = star.lookup(CALENDAR_TABLE).select(F.col("date_id").alias("admission_date_id"), *attributes)
     return facts.join(days, "admission_date_id")
 
 
 def with_dates(facts: DataFrame, star: Star, how: str = "inner") -> DataFrame:
     """Add ``admission_date`` and ``discharge_date`` from the calendar."""
     for name in ("admission_date", "discharge_date"):
-        days = star.calendar.select(F.col("date_id").alias(f"{name}_id"), F.col("full_date").alias(name))
+        days = star.lookup(CALENDAR_TABLE).select(F.col("date_id").alias(f"{name}_id"), F.col("full_date").alias(name))
         facts = facts.join(days, f"{name}_id", how)
     return facts
 
@@ -60,7 +60,7 @@ def totals(star: Star, *attributes: str, facts: DataFrame | None = None, **extra
         *[aggregate.alias(name) for name, aggregate in extra.items()],
     )
     for dimension in named.values():
-        grouped = grouped.join(star.table(dimension.table), dimension.key)
+        grouped = grouped.join(star.lookup(dimension.table), dimension.key)
     return grouped
 
 

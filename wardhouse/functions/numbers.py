@@ -6,9 +6,11 @@ neighbour. Warehouse figures are exact ratios and send halves away from zero, as
 
 import math
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 
 def finite(number: Column) -> Column:
@@ -21,6 +23,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def number_array(numbers: Iterable[int | Decimal], element_type: DataType) -> Column:
+    """A constant array of at least one number. It travels as one text, where ``lit`` makes a call per element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(ArrayType(element_type))
+
+
 def round_cents(amount: Column) -> Column:
     """A double rounded to two decimals, halves to even. ``round`` would work on its printed digits."""
     return F.rint(amount * 100) / 100

@@ -27,7 +27,7 @@ def _cases(star: Star) -> DataFrame:
     label = F.col("is_long_stay").cast(DOUBLE).alias("label")
     cases = star.fact.groupBy("age", CONDITION.key, ADMISSION_TYPE.key, label).agg(F.count("*").alias("facts"))
     for dimension in _DIMENSIONS:
-        names = star.table(dimension.table).withColumnRenamed(dimension.label, dimension.field)
+        names = star.lookup(dimension.table).withColumnRenamed(dimension.label, dimension.field)
         cases = cases.join(names, dimension.key, "left")
     return materialize(cases, "cases")
 

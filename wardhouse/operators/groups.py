@@ -4,20 +4,41 @@ A window would move a whole group into one task. So would a plain join to the ag
 execution can't split a join that reuses an aggregate's partitioning.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.functions.numbers import number_array
+from wardhouse.schema import INT, LONG
 from wardhouse.sources.storage import materialize
 
-HOT_GROUP_ROWS = 50_000
-_SALTS = 1024
+HOT_GROUP_ROWS = 2000
+_PIECES_PER_PARTITION = 8
 
 # Every group beyond the thousand largest holds less than a thousandth of the rows. It is joined unsalted.
 _SALTED_GROUPS = 1000
 
 
+def _pieces(groups: DataFrame, keys: Sequence[str], hot_rows: int) -> Column | None:
+    """Into how many pieces a row's group is cut, or ``None`` if no group is hot.
+
+    All pieces are about equally large, and there are a few per shuffle partition however large the groups are.
+    """
+    fingerprint = F.xxhash64(*keys)
+    largest = groups.where(F.col("group_size") > hot_rows).orderBy(F.desc("group_size")).limit(_SALTED_GROUPS)
+    sizes = dict(largest.select(fingerprint, "group_size").collect())
+    if not sizes:
+        return None
+    partitions = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = max(hot_rows, sum(sizes.values()) / (partitions * _PIECES_PER_PARTITION))
+    pieces = F.map_from_arrays(
+        number_array(sizes, LONG), number_array((math.ceil(size / piece_rows) for size in sizes.values()), INT)
+    )
+    return F.when(fingerprint.isin(*sizes), pieces[fingerprint]).otherwise(1)
+
+
 def join_groups(
     rows: DataFrame,
     groups: DataFrame,
@@ -32,13 +53,9 @@ def join_groups(
     repeated for each of these.
     """
     groups = materialize(groups, "groups")
-    fingerprint = F.xxhash64(*keys)
-    largest = groups.where(F.col("group_size") > hot_rows).orderBy(F.desc("group_size")).limit(_SALTED_GROUPS)
-    hot = [row[0] for row in largest.select(fingerprint).collect()]
-    if not hot:
+    salts = _pieces(groups, keys, hot_rows)
+    if salts is None:
         return rows.join(groups, list(keys), how)
-
-    salts = F.when(fingerprint.isin(hot), _SALTS).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardhouse.functions.numbers import number_array
 from wardhouse.sources.storage import materialize
 
 # monotonically_increasing_id holds the row's place in its partition in this many low bits.
@@ -35,8 +36,7 @@ def _earlier_slices(slices: DataFrame, amounts: Mapping[str, Column]) -> dict[st
     offsets = {}
     for name in amounts:
         totals = [by_slice[n][name] or 0 if n in by_slice else 0 for n in range(max(by_slice, default=0))]
-        listed = F.split(F.lit(",".join(map(str, accumulate(totals, initial=0)))), ",")
-        offsets[name] = listed.cast(f"array<{sums.schema[name].dataType.simpleString()}>")[F.col("_slice")]
+        offsets[name] = number_array(accumulate(totals, initial=0), sums.schema[name].dataType)[F.col("_slice")]
     return offsets
 
 

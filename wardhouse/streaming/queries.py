@@ -48,7 +48,7 @@ def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     star, fact = warehouse.snapshot(), warehouse.table(FACT_TABLE)
     added = with_calendar(fact.history().where(F.col(COMMIT) != fact.commits()[0]), star, "full_date")
     for dimension in (CONDITION, INSURER):
-        added = added.join(star.table(dimension.table), dimension.key)
+        added = added.join(star.lookup(dimension.table), dimension.key)
     return added.select(
         "admission_id",
         F.col("full_date").alias("admission_date"),

@@ -29,7 +29,7 @@ def with_category_keys(rows: DataFrame, star: Star) -> DataFrame:
     """Add the ids of the five category values. An id is null if its value is null or unknown."""
     keyed = rows
     for dimension in DIMENSIONS:
-        lookup = star.table(dimension.table).withColumnRenamed(dimension.label, dimension.field)
+        lookup = star.lookup(dimension.table).withColumnRenamed(dimension.label, dimension.field)
         keyed = keyed.join(lookup, dimension.field, "left")
     return keyed.select(*rows.columns, *[dimension.key for dimension in DIMENSIONS])
 
@@ -82,14 +82,19 @@ def new_admissions(export: DataFrame, stored_ids: DataFrame) -> DataFrame:
 
 
 def reconcile(export: DataFrame, fact: DataFrame) -> DataFrame:
-    """The rows that a load would skip because their id is stored, and how each compares with the stored fact."""
-    staged = _in_fact_terms(export.withColumn("staged_billing", F.round("billing_amount", 2))).alias("staged")
+    """The rows that a load would skip because their id is stored, and how each compares with the stored fact.
+
+    Each distinct id fetches its fact once, and a salted join hands that to however many rows claim the id.
+    """
+    claims = export.groupBy("admission_id").agg(F.count("*").alias("group_size"))
+    taken = claims.join(fact.select("admission_id", F.struct(*_IDENTITY, *_MEASURES).alias("stored")), "admission_id")
+    staged = _in_fact_terms(export.withColumn("staged_billing", F.round("billing_amount", 2)))
 
     def differs(names: Sequence[str]) -> Column:
-        return how_many(~F.col(f"staged.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in names) > 0
+        return how_many(~F.col(name).eqNullSafe(F.col("stored")[name]) for name in names) > 0
 
     outcome = F.when(differs(_IDENTITY), "other_admission").when(differs(_MEASURES), "amended").otherwise("same")
-    return staged.join(fact.alias("stored"), "admission_id").select(
+    return join_groups(staged, taken, ["admission_id"], "source_row").select(
         "source_row",
         "admission_id",
         outcome.alias("outcome"),

@@ -6,7 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from wardhouse.functions.dates import month_label, month_of
 from wardhouse.functions.numbers import holds
-from wardhouse.schema import DOUBLE, FLAG, INT, LONG, MONEY, TEXT, columns
+from wardhouse.schema import CALENDAR_TABLE, DOUBLE, FLAG, INT, LONG, MONEY, TEXT, columns
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.sources.table import COMMIT, Table
 from wardhouse.warehouse.facts import new_admissions
@@ -27,8 +27,8 @@ _SUMMARY = columns(
 
 
 def _months(star: Star) -> DataFrame:
-    year_month = month_label(F.col("year"), F.col("month"))
-    return star.calendar.select(F.col("date_id").alias("admission_date_id"), year_month.alias("year_month"))
+    year_month = month_label(F.col("year"), F.col("month")).alias("year_month")
+    return star.lookup(CALENDAR_TABLE).select(F.col("date_id").alias("admission_date_id"), year_month)
 
 
 def store_by_month(star: Star, folder: OutputFolder, *only_months: str) -> DataFrame:

@@ -1,8 +1,4 @@
-"""The star schema as DataFrames to query, and as tables in storage to load into.
-
-No join to a dimension carries a broadcast hint. Spark knows the size of these tables and broadcasts them
-while they are below its threshold; beyond it, adaptive execution shuffles and splits the hot keys.
-"""
+"""The star schema as DataFrames to query, and as tables in storage to load into."""
 
 from collections.abc import Callable, Iterable
 from functools import cache, cached_property, partial
@@ -17,6 +13,9 @@ from wardhouse.sources.inputs import read_table
 from wardhouse.sources.storage import scratch_folder
 from wardhouse.sources.table import Table
 
+# A dimension of this size on disk is some hundred times larger than a calendar of several decades.
+_MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 class Star:
     """One state of the star schema. Each table's files are listed once, so all queries see the same rows."""
@@ -36,6 +35,15 @@ class Star:
     def calendar(self) -> DataFrame:
         return self.table(CALENDAR_TABLE)
 
+    def lookup(self, name: str) -> DataFrame:
+        """A dimension to join to: broadcast if its files are small, and else left to a shuffle that splits hot keys.
+
+        Its few keys would make a very lopsided shuffle, so this doesn't hinge on the session's own threshold.
+        """
+        dimension = self.table(name)
+        on_disk = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return F.broadcast(dimension) if on_disk <= _MAX_BROADCAST_BYTES else dimension
+
     @cached_property
     def row_counts(self) -> dict[str, int]:
         """The rows of the fact and of each dimension, from Parquet metadata."""
