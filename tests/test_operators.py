@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import as_tuples, connected_sets, groups_of
 from wardhouse.operators.components import connected_components
-from wardhouse.operators.groups import join_groups, with_group
+from wardhouse.operators.groups import join_groups, rebalance_groups, with_group
 from wardhouse.operators.ordering import (
     count_sequence_breaks,
     number_by_place,
@@ -86,14 +86,35 @@ def test_quantiles_are_exact(spark, distribution):
     assert found["nothing"] == [None]
 
 
-def test_a_hot_group_is_spread_over_tasks_and_loses_no_row(spread):
-    rows = spread.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 2000))
-    groups = rows.groupBy("key").agg(F.count("*").alias("group_size"))
-    joined = join_groups(rows, groups, ["key"], "id", hot_rows=100).withColumn("task", F.spark_partition_id()).collect()
+@pytest.fixture
+def lopsided(spread):
+    """9,000 rows of which a third have the key -1."""
+    return spread.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 2000))
+
+
+def assert_whole_and_spread(rows) -> list:
+    collected = rows.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in collected) == list(range(9000))
+    assert max(Counter(row.task for row in collected).values()) < 9000 / 6
+    return collected
+
+
+def test_a_hot_group_is_spread_over_tasks_and_loses_no_row(lopsided):
+    groups = lopsided.groupBy("key").agg(F.count("*").alias("group_size"))
+    joined = assert_whole_and_spread(join_groups(lopsided, groups, ["key"], "id", hot_rows=100))
     sizes = Counter(row.key for row in joined)
-    assert sorted(row.id for row in joined) == list(range(9000))
     assert all(row.group_size == sizes[row.key] for row in joined)
-    assert max(Counter(row.task for row in joined).values()) < 9000 / 6
+
+
+def test_a_hot_group_is_spread_even_if_it_is_not_joined(lopsided):
+    groups = lopsided.groupBy("key").agg(F.count("*").alias("group_size"))
+    joined = join_groups(lopsided, groups, ["key"], "id", "left", only=F.col("key") >= 0, hot_rows=100)
+    assert all((row.group_size is None) == (row.key == -1) for row in assert_whole_and_spread(joined))
+
+
+def test_rebalancing_cuts_only_the_hot_group(lopsided):
+    placed = {(row.key, row.task) for row in assert_whole_and_spread(rebalance_groups(lopsided, "key", "id", 100))}
+    assert [key for key, tasks in Counter(key for key, _ in placed).items() if tasks > 1] == [-1]
 
 
 def test_lone_rows_and_null_keys_are_groups_of_one(spark):

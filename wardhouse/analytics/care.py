@@ -46,15 +46,15 @@ def readmissions(star: Star) -> DataFrame:
         F.max_by("discharge_date", "admission_id").alias("last_discharge"),
     )
     in_time = Window.partitionBy(*_CARE_RELATION).orderBy("admission_date")
-    returns = report(
+    history = report(
         days,
         *day,
         "group_size",
         previous_admission_id=F.lag("last_id").over(in_time),
         earlier_admissions=F.sum("group_size").over(in_time) - F.col("group_size"),
         days_since_discharge=F.datediff("admission_date", F.lag("last_discharge").over(in_time)),
-    ).where(F.col("earlier_admissions") > 0)
-    return join_groups(stays, returns, day, "admission_id").select(
+    )
+    return join_groups(stays, history, day, "admission_id", only=F.col("earlier_admissions") > 0).select(
         "admission_id", "admission_date", "previous_admission_id", "earlier_admissions", "days_since_discharge"
     )
 

@@ -39,21 +39,31 @@ def _pieces(groups: DataFrame, keys: Sequence[str], hot_rows: int) -> Column | N
     return F.when(fingerprint.isin(*sizes), pieces[fingerprint]).otherwise(1)
 
 
+def rebalance_groups(rows: DataFrame, key: str, row_id: str, hot_rows: int) -> DataFrame:
+    """Gather the rows of each key in one task, or in several if there are more than ``hot_rows`` of them."""
+    salts = _pieces(rows.groupBy(key).agg(F.count("*").alias("group_size")), [key], hot_rows)
+    salted = rows.withColumn("_salt", F.lit(0) if salts is None else F.pmod(F.hash(row_id), salts))
+    return salted.hint("rebalance", key, "_salt").drop("_salt")
+
+
 def join_groups(
     rows: DataFrame,
     groups: DataFrame,
     keys: Sequence[str],
     row_id: str,
     how: str = "inner",
+    only: Column | None = None,
     hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
-    """Inner or left join of ``rows`` to ``groups``, which has one row per key and a ``group_size``.
+    """Inner or left join of ``rows`` to ``groups``, which has a row per key with its ``group_size``.
 
     The rows of a hot group are spread over many tasks by their ``row_id``, and the group's own row is
-    repeated for each of these.
+    repeated for each of these. A hot key swamps its task even if it matches nothing, so don't filter large
+    groups out beforehand: say in ``only`` which ones to join.
     """
-    groups = materialize(groups, "groups")
-    salts = _pieces(groups, keys, hot_rows)
+    only = F.lit(True) if only is None else only
+    stored = materialize(groups.where(only | (F.col("group_size") > hot_rows)), "groups")
+    groups, salts = stored.where(only), _pieces(stored, keys, hot_rows)
     if salts is None:
         return rows.join(groups, list(keys), how)
     spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))

@@ -9,6 +9,7 @@ from wardhouse.functions.admission import has_values, how_many
 from wardhouse.functions.dates import date_id
 from wardhouse.functions.numbers import holds
 from wardhouse.operators.groups import join_groups
+from wardhouse.operators.summaries import union_all
 from wardhouse.schema import DATE_FIELDS, DATE_KEYS, DIMENSIONS, DOUBLE, FACT, FACT_NAMES, FLAG, MONEY
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.warehouse.constraints import is_loadable
@@ -94,7 +95,8 @@ def reconcile(export: DataFrame, fact: DataFrame) -> DataFrame:
         return how_many(~F.col(name).eqNullSafe(F.col("stored")[name]) for name in names) > 0
 
     outcome = F.when(differs(_IDENTITY), "other_admission").when(differs(_MEASURES), "amended").otherwise("same")
-    return join_groups(staged, taken, ["admission_id"], "source_row").select(
+    groups = union_all([taken, claims])
+    return join_groups(staged, groups, ["admission_id"], "source_row", only=F.isnotnull("stored")).select(
         "source_row",
         "admission_id",
         outcome.alias("outcome"),

@@ -6,6 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from wardhouse.functions.dates import month_label, month_of
 from wardhouse.functions.numbers import holds
+from wardhouse.operators.groups import rebalance_groups
 from wardhouse.schema import CALENDAR_TABLE, DOUBLE, FLAG, INT, LONG, MONEY, TEXT, columns
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.sources.table import COMMIT, Table
@@ -14,6 +15,9 @@ from wardhouse.warehouse.star import Star
 
 UNKNOWN_MONTH = "unknown"
 
+# A month with more facts than this may be written as several files.
+_FILE_ROWS = 50_000
+
 _SUMMED = {"billing_amount": MONEY, "stay_duration_days": INT, "abnormal_test_flag": FLAG, "is_billing_negative": FLAG}
 _LEDGER = columns(admission_id=LONG, year_month=TEXT, **_SUMMED)
 _SUMMARY = columns(
@@ -39,8 +43,8 @@ def store_by_month(star: Star, folder: OutputFolder, *only_months: str) -> DataF
     dated = star.fact.join(_months(star), "admission_date_id", "left").fillna({"year_month": UNKNOWN_MONTH})
     if only_months:
         dated = dated.where(F.col("year_month").isin(*only_months))
-    gathered = dated.select(*star.fact.columns, "year_month").hint("rebalance", "year_month")
-    return folder.partitions(gathered, "year_month")
+    gathered = rebalance_groups(dated, "year_month", "admission_id", _FILE_ROWS)
+    return folder.partitions(gathered.select(*star.fact.columns, "year_month"), "year_month")
 
 
 def inventory(by_month: DataFrame) -> DataFrame:
