@@ -144,6 +144,14 @@ def test_a_stream_without_an_interval_ends_when_it_has_caught_up(spark, tmp_path
     assert [row.source_row for row in spark.read.parquet(outputs.path_of("rejected")).collect()] == [2]
 
 
+def test_append_continues_the_extracts_ids_and_adds_nothing_twice(spark, tmp_path, home, outputs):
+    write_parquet(tmp_path / "feed/1.parquet", [message(1), message(2, **varied_admission(3))], FEED)
+    for _ in range(2):
+        assert wardhouse("append", home / "raw.csv", tmp_path / "feed", outputs.path) == 0
+    appended = spark.read.parquet(outputs.path_of("admissions")).where("batch_no IS NOT NULL")
+    assert [(row.source_row, row.admission_id) for row in appended.collect()] == [(1, ADMISSIONS + 1)]
+
+
 def test_a_ready_made_query_runs_by_name(spark, awkward_dir, outputs):
     assert wardhouse("query", "card_top_hospitals", awkward_dir, outputs.path) == 0
     assert spark.read.parquet(outputs.path_of("card_top_hospitals")).count() == 10

@@ -76,6 +76,13 @@ def test_a_load_that_dies_at_every_step_ends_like_an_undisturbed_one(spark, tmp_
     assert warehouse.table(AUDIT_TABLE).read().count() == 7
 
 
+def test_an_export_that_holds_its_rows_twice_cannot_break_the_primary_key(spark, tmp_path, export):
+    warehouse = Warehouse(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="repeat their admission_id"):
+        Load(warehouse, export.union(export), "export.csv").run()
+    assert not warehouse.table(FACT_TABLE).commits()
+
+
 def test_unresolved_rows_are_written_whole_and_counted(spark, star, export, outputs):
     resolved = facts.resolve_keys(export.union(frame(spark, [staged(5, 12, discharge_date=None)], EXPORT)), star)
     assert as_tuples(facts.publish_unresolved(resolved, outputs)) == [("Missing date", 1), ("Unmapped foreign key", 2)]

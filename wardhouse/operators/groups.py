@@ -17,7 +17,8 @@ from wardhouse.sources.storage import materialize
 HOT_GROUP_ROWS = 2000
 _PIECES_PER_PARTITION = 8
 
-# Every group beyond the thousand largest holds less than a thousandth of the rows. It is joined unsalted.
+# Every group beyond the thousand largest holds less than a thousandth of the rows. It is joined unsalted, and
+# since both sides are then plain shuffles, adaptive execution can still split it.
 _SALTED_GROUPS = 1000
 
 

@@ -87,9 +87,15 @@ class Table:
             self.commit(pending, label)
 
     def insert(self, rows: DataFrame, label: str) -> int:
-        """Append the rows and return how many were written. Without rows, nothing is committed."""
-        pending = self.stage(rows)
-        written = self.spark.read.schema(self.schema).parquet(pending).count()
+        """Append rows that are distinct in the table's first column, and return how many were written.
+
+        Nothing is committed if there are no rows, or if what was written turns out to repeat a key.
+        """
+        pending, key = self.stage(rows), self.schema.names[0]
+        staged = self.spark.read.schema(self.schema).parquet(pending)
+        written, keys = staged.agg(F.count("*"), F.count_distinct(key)).first()
+        if keys < written:
+            raise ValueError(f"{written - keys} rows for {self.path} repeat their {key}; is a file in the input twice?")
         if written:
             self.commit(pending, label)
         return written
