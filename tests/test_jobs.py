@@ -1,6 +1,7 @@
 """The whole jobs as a user starts them: from the command line, on files."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -103,9 +104,9 @@ def test_a_load_publishes_the_views(spark, home):
     assert all(spark.sql(f"SELECT * FROM {name}").head() for name in PUBLISHED_VIEWS)
 
 
-def test_sql_sees_the_tables_under_their_database_name(spark, home, outputs):
+def test_sql_sees_the_tables_of_a_warehouse_given_by_a_relative_path(spark, home, outputs):
     statement = "SELECT count(*) AS n FROM default.fact_admissions JOIN dim_date ON admission_date_id = date_id"
-    assert wardhouse("sql", home / "warehouse", statement, outputs.path, "--database", "default") == 0
+    assert wardhouse("sql", os.path.relpath(home / "warehouse"), statement, outputs.path, "--database", "default") == 0
     assert read_report(outputs, "result") == [{"n": str(ADMISSIONS)}]
 
 

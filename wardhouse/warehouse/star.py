@@ -10,7 +10,7 @@ from wardhouse.operators.summaries import union_all
 from wardhouse.schema import CALENDAR_TABLE, FACT_TABLE, STAR_SCHEMAS, WAREHOUSE_SCHEMAS
 from wardhouse.session import run_together
 from wardhouse.sources.inputs import read_table
-from wardhouse.sources.storage import scratch_folder
+from wardhouse.sources.storage import qualified, scratch_folder
 from wardhouse.sources.table import Table
 
 # A dimension of this size on disk is some hundred times larger than a calendar of several decades.
@@ -84,10 +84,11 @@ class Warehouse:
         """Make the tables known to the session's catalog, for SQL clients. Repeating this does no harm."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         for name, schema in WAREHOUSE_SCHEMAS.items():
-            qualified, path = f"{database}.{name}", self.table(name).create().path
-            if not self.spark.catalog.tableExists(qualified):
-                self.spark.catalog.createTable(qualified, path, "parquet", schema, recursiveFileLookup="true")
-            self.spark.catalog.refreshTable(qualified)
+            # The catalog would take a relative path to lie in the database's own folder.
+            table, path = f"{database}.{name}", qualified(self.spark, self.table(name).create().path)
+            if not self.spark.catalog.tableExists(table):
+                self.spark.catalog.createTable(table, path, "parquet", schema, recursiveFileLookup="true")
+            self.spark.catalog.refreshTable(table)
 
 
 def scratch_copy(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(WAREHOUSE_SCHEMAS)) -> Warehouse:
