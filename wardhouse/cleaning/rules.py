@@ -76,7 +76,10 @@ def describe_patient(rows: DataFrame) -> DataFrame:
 
 
 def apply_row_rules(rows: DataFrame) -> DataFrame:
-    """All of the above, in order. Only the id and the two quantile-based columns are then still missing."""
+    """All of the above, in order. Only the id and the two quantile-based columns are then still missing.
+
+    Write the result before filtering it on a cleaned name: Spark would repeat that name's rules inside the filter.
+    """
     return (
         rows.transform(names.clean_patient)
         .transform(names.clean_doctor)
