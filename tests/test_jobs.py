@@ -9,7 +9,7 @@ import pytest
 from tests.builders import HEADER, admission, message, varied_admission, write_parquet
 from tests.support import read_report
 from wardhouse.analytics.views import PUBLISHED_VIEWS
-from wardhouse.cli import main
+from wardhouse.cli import main, ready_made_queries
 from wardhouse.schema import FEED, FIELDS
 from wardhouse.sources.outputs import OutputFolder
 
@@ -158,3 +158,10 @@ def test_a_ready_made_query_runs_by_name(spark, awkward_dir, outputs):
     assert spark.read.parquet(outputs.path_of("card_top_hospitals")).count() == 10
     with pytest.raises(SystemExit, match="unknown query"):
         wardhouse("query", "nonsense", awkward_dir, outputs.path)
+
+
+def test_the_help_describes_every_ready_made_query(capsys):
+    with pytest.raises(SystemExit):
+        wardhouse("query", "--help")
+    shown = capsys.readouterr().out
+    assert all(f"  {name}: " in shown for name in ready_made_queries())

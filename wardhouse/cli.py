@@ -188,7 +188,7 @@ def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a data folder and write its result as Parquet."""
     known = ready_made_queries()
     if options.name not in known:
-        raise SystemExit(f"unknown query {options.name!r}; choose from: {', '.join(sorted(known))}")
+        raise SystemExit(f"unknown query {options.name!r}; 'query --help' lists them")
     _output(spark, options).parquet(options.name, known[options.name](spark, options.data_dir)).show()
 
 
@@ -218,6 +218,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
+    catalogue = [f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in ready_made_queries().items()]
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
+    commands.choices["query"].epilog = "\n".join(["queries:", *catalogue])
     return parser
 
 
