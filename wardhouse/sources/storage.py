@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from urllib.parse import unquote
@@ -80,11 +80,15 @@ def row_group_sizes(spark: SparkSession, uri: str) -> list[int]:
         return [group.getRowCount() for group in reader.getRowGroups()]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as file:
-        file.write(text.encode())
+        file.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -117,10 +121,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's place inside the cluster's shared checkpoint folder."""
+    return f"{_shared_folder(spark).rstrip('/')}/wardhouse-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path for this application inside the cluster's shared checkpoint folder."""
-    application = spark.sparkContext.applicationId
-    folder = f"{_shared_folder(spark).rstrip('/')}/wardhouse-{application}/{unique_name(purpose)}"
+    """An unused path in the application's folder."""
+    folder = f"{application_folder(spark)}/{unique_name(purpose)}"
     _made_in_scope.get([]).append(folder)
     return folder
 
@@ -151,3 +159,12 @@ def materialize(rows: DataFrame, purpose: str, session: SparkSession | None = No
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like ``materialize``, but the scratch tables that ``compute`` makes on its way are removed at once."""
+    folder = scratch_folder(spark, purpose)
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
