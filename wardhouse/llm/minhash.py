@@ -38,7 +38,9 @@ def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.select("key", "row.doc_id", readable("row.text").alias("text"))
     digest, size = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("size")
     sketched = texts.select("key", "doc_id", digest, size, sketch("text").alias("sketch"))
-    return sketched.select("key", "doc_id", "digest", "size", "sketch.*")
+    # A text without words is not even a copy of its like, so its key stands in for its digest.
+    identity = F.when(F.col("sketch.n_shingles") > 0, F.col("digest")).otherwise(F.unhex(F.hex("key")))
+    return sketched.select("key", "doc_id", identity.alias("digest"), "size", "sketch.*")
 
 
 def _table_keys(half_keys: Column) -> Column:
