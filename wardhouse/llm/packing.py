@@ -9,7 +9,7 @@ It is an online rule, so each partition is tokenised and packed as one stream, a
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -62,7 +62,11 @@ def best_level(open_at: np.ndarray, size: int) -> int:
 
 
 def pack_stream(pieces: Iterable[Piece], capacity: int, max_open: int) -> Iterator[Window]:
-    """The windows in the order in which they close. Beyond ``max_open`` open ones, the fullest is closed early."""
+    """The windows in the order in which they close. Beyond ``max_open`` open ones, the fullest is closed early.
+
+    When the stream ends, its gaps would wait in vain. The pieces of the open windows then go through the rule
+    once more, longest first, so that the short ones come last and fill up.
+    """
     open_at = np.zeros(capacity + 1, np.int32)
     windows: dict[int, list[Window]] = defaultdict(list)
 
@@ -70,19 +74,25 @@ def pack_stream(pieces: Iterable[Piece], capacity: int, max_open: int) -> Iterat
         open_at[level] -= 1
         return windows[level].pop()
 
-    for piece in pieces:
-        level = best_level(open_at, len(piece.ids))
-        window, filled = take(level) if level else [], level + len(piece.ids)
-        window.append(piece)
-        if filled == capacity:
-            yield window
-            continue
-        open_at[filled] += 1
-        windows[filled].append(window)
-        if not level and open_at.sum() > max_open:
-            yield take(np.flatnonzero(open_at)[-1])
-    for level in sorted(windows, reverse=True):
-        yield from windows[level]
+    def take_all() -> list[Window]:
+        return [take(level) for level in np.flatnonzero(open_at) for _ in range(open_at[level])]
+
+    def place(arriving: Iterable[Piece]) -> Iterator[Window]:
+        for piece in arriving:
+            level = best_level(open_at, len(piece.ids))
+            window, filled = take(level) if level else [], level + len(piece.ids)
+            window.append(piece)
+            if filled == capacity:
+                yield window
+                continue
+            open_at[filled] += 1
+            windows[filled].append(window)
+            if not level and open_at.sum() > max_open:
+                yield take(np.flatnonzero(open_at)[-1])
+
+    yield from place(pieces)
+    yield from place(sorted(chain.from_iterable(take_all()), key=lambda piece: -len(piece.ids)))
+    yield from take_all()
 
 
 def _pieces(batches: arrays.Batches, encode: Encode, capacity: int, end_id: int) -> Iterator[Piece]:
