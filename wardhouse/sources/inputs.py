@@ -45,19 +45,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(storage.require(spark, table_path(data_dir, name), "table"))
 
 
-def on_all_cores(rows: DataFrame, min_rows: int = 200_000) -> DataFrame:
-    """Spread a table over the cores before costly work on each row, but only if its scan can't do that.
-
-    A task reads whole row groups, and tools other than Spark often write one file with a million rows in each.
-    A table of several files or of many row groups, as any large one is, is returned as it is.
-    """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    sizes = storage.row_group_sizes(spark, files[0]) if len(files) == 1 else []
-    leaves_most_idle = sum(sizes) >= min_rows and 4 * len(sizes) <= cores
-    return rows.repartition(cores, "source_row") if leaves_most_idle else rows
-
-
 def _with_usable_amount(rows: DataFrame) -> DataFrame:
     """NaN and infinity become null. Adding zero turns -0.0 into 0.0, so that equal amounts print alike."""
     return rows.withColumn("billing_amount", finite(F.col("billing_amount")) + 0.0)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.sources import csv_lines
-from wardhouse.sources.inputs import LINES_TABLE, on_all_cores, read_export, read_table, staged_admissions
+from wardhouse.sources.inputs import LINES_TABLE, read_export, read_table, staged_admissions
 from wardhouse.sources.outputs import OutputFolder
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_table(spark, data_dir, LINES_TABLE), min_rows=50_000)
+    return read_table(spark, data_dir, LINES_TABLE)
 
 
 def ingest_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +29,5 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged export as the load job sees it after a hand-over in CSV files."""
     outputs = OutputFolder.scratch(spark, "export")
-    outputs.csv("admissions", on_all_cores(staged_admissions(spark, data_dir)))
+    outputs.csv("admissions", staged_admissions(spark, data_dir))
     return read_export(spark, outputs.path_of("admissions"))

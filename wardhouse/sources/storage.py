@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -72,14 +71,6 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def row_group_sizes(spark: SparkSession, uri: str) -> list[int]:
-    """The rows in each row group of a Parquet file, from its footer."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    file = parquet.util.HadoopInputFile.fromPath(_locate(spark, unquote(uri))[1], spark._jsc.hadoopConfiguration())
-    with closing(parquet.ParquetFileReader.open(file)) as reader:
-        return [group.getRowCount() for group in reader.getRowGroups()]
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file."""
     file_system, location = _locate(spark, path)
