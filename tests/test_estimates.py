@@ -13,7 +13,7 @@ from wardhouse.models import expected_billing
 from wardhouse.models.long_stay import LongStayModel
 from wardhouse.models.queries import long_stay_model
 from wardhouse.profiling import charts, queries, sketches
-from wardhouse.schema import CONDITION, DOUBLE, FIELDS, columns
+from wardhouse.schema import CONDITION, DOUBLE, FACT_TABLE, FIELDS, columns
 from wardhouse.session import literal_frame
 from wardhouse.sources.inputs import raw_admissions, staged_admissions
 from wardhouse.warehouse.star import Star
@@ -71,6 +71,15 @@ def test_estimated_thresholds_are_within_a_thousandth_of_the_ranks(spark, reques
         assert (values <= estimate).sum() >= (fraction - 0.001) * count - 1
 
 
+def assert_equals_least_squares(facts, **options) -> None:
+    fitted = expected_billing.with_expected_billing(facts, **options).toPandas()
+    effects = pd.get_dummies(fitted[list(expected_billing.FACTORS)].astype(str))
+    design = np.column_stack([np.ones(len(fitted)), fitted.stay_duration_days, effects]).astype(float)
+    amounts = fitted.billing_amount.astype(float)
+    assert len(fitted) == facts.count()
+    assert fitted.expected_billing.to_numpy() == pytest.approx(design @ np.linalg.lstsq(design, amounts)[0], rel=1e-8)
+
+
 @pytest.mark.parametrize(
     ("folder", "changes"),
     [
@@ -82,13 +91,20 @@ def test_estimated_thresholds_are_within_a_thousandth_of_the_ranks(spark, reques
 )
 def test_expected_billing_equals_least_squares_on_every_fact(spark, request, folder, changes):
     facts = charges(Star.of_folder(spark, request.getfixturevalue(folder)))
-    facts = facts.withColumns({name: F.expr(rule) for name, rule in changes.items()})
-    fitted = expected_billing.with_expected_billing(facts).toPandas()
-    effects = pd.get_dummies(fitted[list(expected_billing.FACTORS)].astype(str))
-    design = np.column_stack([np.ones(len(fitted)), fitted.stay_duration_days, effects]).astype(float)
-    amounts = fitted.billing_amount.astype(float)
-    assert len(fitted) == facts.count()
-    assert fitted.expected_billing.to_numpy() == pytest.approx(design @ np.linalg.lstsq(design, amounts)[0], rel=1e-8)
+    assert_equals_least_squares(facts.withColumns({name: F.expr(rule) for name, rule in changes.items()}))
+
+
+@pytest.mark.parametrize("max_dense", [1000, 0], ids=["in memory", "in tables"])
+def test_expected_billing_takes_any_number_of_combinations(spark, max_dense):
+    facts = spark.range(40_000, numPartitions=2).selectExpr(
+        "pmod(xxhash64(id, 1), 300) AS condition_id",
+        "pmod(xxhash64(id, 2), 3) AS admission_type_id",
+        "pmod(xxhash64(id, 3), 40) AS insurance_id",
+        "int(1 + pmod(xxhash64(id, 4), 9) + condition_id % 7) AS stay_duration_days",
+        "9000 + 800 * stay_duration_days + condition_id * insurance_id + pmod(xxhash64(id), 999) AS billing_amount",
+    )
+    assert facts.select(*expected_billing.FACTORS).distinct().count() > 20_000
+    assert_equals_least_squares(facts, max_dense=max_dense)
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -111,5 +127,21 @@ def test_long_stay_model_beats_the_rate_per_condition_on_held_out_admissions(spa
 def test_long_stay_chances_exist_for_missing_and_unseen_values(spark, awkward_dir):
     model = LongStayModel.fit(Star.of_folder(spark, awkward_dir))
     unknown = [admission(age=None, medical_condition=None), admission(age=2**31 - 1, medical_condition="Unheard Of")]
-    first, second = (row[0] for row in extract(spark, unknown).select(model.probability()).collect())
+    first, second = (row.long_stay_probability for row in model.score(extract(spark, unknown)).collect())
     assert 0 < first == second < 1
+
+
+def test_a_rare_condition_gets_an_effect_of_its_own(spark, awkward_dir):
+    stored = Star.of_folder(spark, awkward_dir)
+    common, rare = stored.table(CONDITION.table).dropna().take(2)
+    facts = spark.range(200_000).selectExpr(
+        "int(20 + id % 50) AS age",
+        f"if(id < 60, {rare.condition_id}, {common.condition_id}) AS condition_id",
+        "1 AS admission_type_id",
+        "id < 60 OR hash(id) % 4 = 0 AS is_long_stay",
+    )
+    model = LongStayModel.fit(Star(lambda name: facts if name == FACT_TABLE else stored.table(name)))
+    arrivals = extract(spark, [admission(medical_condition=member.condition_name) for member in (common, rare)])
+    usual, unusual = (row.long_stay_probability for row in model.score(arrivals).collect())
+    assert usual == pytest.approx(0.25, abs=0.01)
+    assert unusual > 0.9

@@ -1,58 +1,47 @@
 """What an admission should cost given its stay, condition, type and insurer, so that unusual bills stand out."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.schema import ADMISSION_TYPE, CONDITION, DOUBLE, INSURER, LONG, columns
-from wardhouse.session import literal_frame
+from wardhouse.models.equations import MAX_DENSE_UNKNOWNS, solve
+from wardhouse.operators.summaries import record
+from wardhouse.schema import ADMISSION_TYPE, CONDITION, DOUBLE, INSURER, LONG
+from wardhouse.warehouse.star import broadcast_if_small
 
 FACTORS = (CONDITION.key, ADMISSION_TYPE.key, INSURER.key)
 
-# Combinations of three small dimensions number in the hundreds. Far more than that means broken keys.
-MAX_CELLS = 20_000
+# An unknown is a term with one of its levels. The factors are the terms from 0, and the cost of a day is this one.
+_PER_DAY = -1
 
 
-def _cells(facts: DataFrame) -> dict[str, np.ndarray]:
-    """Per combination of the factors, all that least squares needs to know of its facts."""
-    stay, amount = F.col("stay_duration_days"), F.col("billing_amount").cast(DOUBLE)
+def _normal_equations(facts: DataFrame) -> DataFrame:
+    """The sums per level and per pair of levels. Facts are first added up per combination of the factors."""
+    stay, amount = F.col("stay_duration_days").cast(DOUBLE), F.col("billing_amount").cast(DOUBLE)
     cells = facts.groupBy(*FACTORS).agg(
-        F.count("*").alias("size"),
-        F.avg(stay).alias("stay"),
-        F.avg(amount).alias("amount"),
-        F.regr_sxx(amount, stay).alias("stay_squares"),
-        F.regr_sxy(amount, stay).alias("products"),
+        F.array(F.count("*").cast(DOUBLE), F.sum(stay), F.sum(stay * stay)).alias("stay_powers"),
+        F.array(F.sum(amount), F.sum(amount * stay)).alias("amounts"),
     )
-    table = cells.limit(MAX_CELLS + 1).toArrow()
-    if len(table) > MAX_CELLS:
-        raise ValueError(f"more than {MAX_CELLS} combinations of {', '.join(FACTORS)}; check the fact's keys")
-    return {name: table[name].to_numpy() for name in table.column_names}
-
-
-def _solve(cells: dict[str, np.ndarray]) -> tuple[float, np.ndarray]:
-    """The cost of a day and each cell's base cost.
-
-    The squared error splits into one weighted equation per cell, for its means, and a single equation for the
-    slope inside all cells. The effects of any one factor add up to the constant, and the solver doesn't mind.
-    """
-    effects = np.hstack([cells[factor][:, None] == np.unique(cells[factor]) for factor in FACTORS])
-    weights, inner_spread = np.sqrt(cells["size"]), np.sqrt(cells["stay_squares"].sum())
-    design = np.column_stack([cells["stay"], effects]) * weights[:, None]
-    inner_equation = np.eye(1, design.shape[1]) * inner_spread
-    inner_target = cells["products"].sum() / inner_spread if inner_spread else 0.0
-    targets = np.append(cells["amount"] * weights, inner_target)
-    solution = np.linalg.lstsq(np.vstack([design, inner_equation]), targets)[0]
-    return float(solution[0]), effects @ solution[1:]
-
-
-def with_expected_billing(facts: DataFrame) -> DataFrame:
+    # Each unknown with the power of the stay that multiplies it.
+    unknowns = [(record(term=term, level=F.col(factor).cast(LONG)), 0) for term, factor in enumerate(FACTORS)]
+    unknowns.append((record(term=_PER_DAY, level=F.lit(0).cast(LONG)), 1))
+    entries = [
+        record(row=row, column=column, value=F.col("stay_powers")[power + other], target=F.col("amounts")[power])
+        for row, power in unknowns
+        for column, other in unknowns
+    ]
+    summed = cells.select(F.inline(F.array(*entries))).groupBy("row", "column")
+    return summed.agg(F.sum("value").alias("value"), F.sum("target").alias("target"))
+
+
+def with_expected_billing(facts: DataFrame, max_dense: int = MAX_DENSE_UNKNOWNS) -> DataFrame:
     """Add each fact's fitted value in the least-squares fit of its amount to its stay and one effect per factor.
 
-    One scan reduces the facts to cells and one scan applies the fit; no fact is shuffled.
+    One scan sums up the normal equations and one scan applies the fit. A factor may have any number of levels.
     """
-    cells = _cells(facts)
-    per_day, bases = _solve(cells)
-    priced = zip(*[cells[factor].tolist() for factor in FACTORS], bases.tolist())
-    prices = literal_frame(facts.sparkSession, priced, columns(**dict.fromkeys(FACTORS, LONG), base=DOUBLE))
-    expected = F.col("base") + per_day * F.col("stay_duration_days")
-    return facts.join(F.broadcast(prices), list(FACTORS)).select(*facts.columns, expected.alias("expected_billing"))
+    solved = solve(_normal_equations(facts), max_dense).select("unknown.*", "solution")
+    per_day = solved.where(F.col("term") == _PER_DAY).agg(F.zeroifnull(F.sum("solution"))).first()[0]
+    priced, expected = facts, per_day * F.col("stay_duration_days")
+    for term, factor in enumerate(FACTORS):
+        effects = solved.where(F.col("term") == term).select("level", "solution").toDF(factor, f"{factor}_effect")
+        priced, expected = priced.join(broadcast_if_small(effects), factor), expected + F.col(f"{factor}_effect")
+    return priced.select(*facts.columns, expected.alias("expected_billing"))

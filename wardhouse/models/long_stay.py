@@ -1,11 +1,12 @@
 """The chance that an admission becomes a long stay, from what is known on arrival."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.domain import VALID_AGES
@@ -15,9 +16,6 @@ from wardhouse.warehouse.star import Star
 
 _DIMENSIONS = (CONDITION, ADMISSION_TYPE)
 
-# A category gets an effect of its own if it has this share of the facts, so a dimension has at most 1,000 effects.
-_MIN_CATEGORY_SHARE = 0.001
-
 # Age enters in units of this many years around the mean, so that its weights are of the size of the others.
 _AGE_UNIT = 25
 
@@ -32,31 +30,42 @@ def _cases(star: Star) -> DataFrame:
     return materialize(cases, "cases")
 
 
-def _frequent_categories(cases: DataFrame, facts: int) -> list[tuple[str, str]]:
-    values = cases.unpivot("facts", [dimension.field for dimension in _DIMENSIONS], "field", "value").dropna()
-    sizes = values.groupBy("field", "value").agg(F.sum("facts").alias("facts"))
-    return sorted(map(tuple, sizes.where(F.col("facts") >= facts * _MIN_CATEGORY_SHARE).drop("facts").collect()))
+def _with_age_terms(rows: DataFrame, mean_age: float) -> DataFrame:
+    """A missing or impossible age counts as the mean."""
+    age = F.when(F.col("age").between(*VALID_AGES), (F.col("age") - mean_age) / _AGE_UNIT).otherwise(0.0)
+    return rows.withColumns({"age_term": age, "age_square": age * age})
+
+
+def _regression(facts: int) -> Pipeline:
+    """The penalty is worth one fact. It draws a rare category towards the average, where an unseen one stays."""
+    fields = [dimension.field for dimension in _DIMENSIONS]
+    numbers, indicators = ([f"{field}_{form}" for field in fields] for form in ("number", "indicator"))
+    stages = [
+        StringIndexer(inputCols=fields, outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=numbers, outputCols=indicators, dropLast=False),
+        VectorAssembler(inputCols=["age_term", "age_square", *indicators], outputCol="features"),
+        LogisticRegression(weightCol="facts", regParam=1 / facts, standardization=False, tol=1e-9),
+    ]
+    return Pipeline(stages=stages)
 
 
 @dataclass(frozen=True)
 class LongStayModel:
-    """A logistic regression on age, condition and admission type. It is plain data and scores in plain SQL.
+    """A logistic regression on age, with an effect for every condition and every admission type.
 
-    If the facts show only one outcome, or there are none, it has no weights and everyone gets ``base_rate``.
+    If the facts show only one outcome, or there are none, there is no regression and everyone gets ``base_rate``.
     """
 
     base_rate: float
     mean_age: float = 0.0
-    categories: Sequence[tuple[str, str]] = ()
-    intercept: float = 0.0
-    weights: Sequence[float] = ()
+    regression: PipelineModel | None = None
 
     @classmethod
     def fit(cls, star: Star) -> "LongStayModel":
         """Fit to all facts in one scan.
 
         Facts that look alike are counted first. Iterating over those weighted cases gives the same model as
-        iterating over the facts. The penalty is worth one fact, and leaves an unseen category the average effect.
+        iterating over the facts.
         """
         with scratch_scope(star.fact.sparkSession):
             cases = _cases(star)
@@ -64,23 +73,11 @@ class LongStayModel:
             facts, base_rate, mean_age = cases.agg(F.sum("facts"), *means).first()
             if base_rate in (None, 0, 1):
                 return cls(base_rate or 0.0)
-            model = cls(base_rate, mean_age, _frequent_categories(cases, facts))
-            regression = GeneralizedLinearRegression(family="binomial", weightCol="facts", regParam=1 / facts)
-            fitted = regression.fit(cases.withColumn("features", array_to_vector(F.array(*model._features()))))
-        return replace(model, intercept=fitted.intercept, weights=fitted.coefficients.toArray().tolist())
-
-    def _age_terms(self) -> list[Column]:
-        """A missing or impossible age counts as the mean."""
-        age = F.when(F.col("age").between(*VALID_AGES), (F.col("age") - self.mean_age) / _AGE_UNIT).otherwise(0.0)
-        return [age, age * age]
-
-    def _features(self) -> list[Column]:
-        return [*self._age_terms(), *[F.col(field).eqNullSafe(value).cast(DOUBLE) for field, value in self.categories]]
-
-    def probability(self) -> Column:
-        """The chance for a row with ``age``, ``medical_condition`` and ``admission_type``; never null."""
-        if not self.weights:
-            return F.lit(self.base_rate)
-        terms = F.array(*[feature * weight for feature, weight in zip(self._features(), self.weights)])
-        log_odds = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
-        return 1 / (1 + F.exp(-log_odds))
+            return cls(base_rate, mean_age, _regression(facts).fit(_with_age_terms(cases, mean_age)))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``long_stay_probability``, by ``age``, ``medical_condition`` and ``admission_type``; it is never null."""
+        if self.regression is None:
+            return rows.withColumn("long_stay_probability", F.lit(self.base_rate))
+        scored = self.regression.transform(_with_age_terms(rows, self.mean_age))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("long_stay_probability"))

@@ -17,6 +17,15 @@ from wardhouse.sources.table import Table
 _MAX_BROADCAST_BYTES = 32 * 2**20
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A table to join to: broadcast if its files are small, and else left to a shuffle that splits hot keys.
+
+    A few keys would make a very lopsided shuffle, so this doesn't hinge on the session's own threshold.
+    """
+    on_disk = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(stored) if on_disk <= _MAX_BROADCAST_BYTES else stored
+
+
 class Star:
     """One state of the star schema. Each table's files are listed once, so all queries see the same rows."""
 
@@ -36,13 +45,8 @@ class Star:
         return self.table(CALENDAR_TABLE)
 
     def lookup(self, name: str) -> DataFrame:
-        """A dimension to join to: broadcast if its files are small, and else left to a shuffle that splits hot keys.
-
-        Its few keys would make a very lopsided shuffle, so this doesn't hinge on the session's own threshold.
-        """
-        dimension = self.table(name)
-        on_disk = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return F.broadcast(dimension) if on_disk <= _MAX_BROADCAST_BYTES else dimension
+        """A dimension to join to."""
+        return broadcast_if_small(self.table(name))
 
     @cached_property
     def row_counts(self) -> dict[str, int]:
