@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, namedtuple
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import pytest
 
@@ -62,12 +62,13 @@ def garbled(rng: random.Random, name: str) -> str:
     return rng.choice(["{}", "{}", "Mrs. {}", " {} jr"]).format("".join(rng.choice([c, c.upper()]) for c in name))
 
 
-def population(rng: random.Random, size: int) -> list[tuple[int, dict]]:
+def population(rng: random.Random, size: int, name_skew: float) -> list[tuple[int, dict]]:
     """Visits with the number of their person. Many people share a name, and one in ten has the placeholder."""
     names = [" ".join("".join(rng.choices("aeioudklmnrstv", k=6)) for _ in range(2)) for _ in range(size)]
+    popularity = list(accumulate(rank**-name_skew for rank in range(1, size + 1)))
     visits = []
     for person in range(size):
-        name = PLACEHOLDER if person % 10 == 0 else rng.choice(names)
+        name = PLACEHOLDER if person % 10 == 0 else rng.choices(names, cum_weights=popularity)[0]
         body = {field: rng.choice(KNOWN_VALUES[field]) for field in ("gender", "blood_type")}
         born, home = date(1935, 1, 1) + timedelta(days=rng.randrange(25_000)), rng.randrange(200)
         for _ in range(1 if name == PLACEHOLDER else rng.choice([1, 1, 2, 3, 5])):
@@ -89,13 +90,14 @@ def pairs_within(labels) -> int:
     return sum(math.comb(size, 2) for size in Counter(labels).values())
 
 
-def test_patients_are_found_with_high_precision_and_recall(spark):
-    people, visits = zip(*population(random.Random(3), 3000))
+@pytest.mark.parametrize(("name_skew", "recall"), [(0, 0.95), (1, 0.75)], ids=["even names", "heavy-tailed names"])
+def test_patients_are_found_with_high_precision_and_recall(spark, name_skew, recall):
+    people, visits = zip(*population(random.Random(3), 3000, name_skew))
     identified = as_tuples(patients.identify(extract(spark, visits)))
     found = [patient_id for _, patient_id, _ in identified]
     right = pairs_within(zip(people, found, strict=True))
     assert right / pairs_within(found) > 0.98
-    assert right / pairs_within(people) > 0.95
+    assert right / pairs_within(people) > recall
     for rows in groups_of(row[:2] for row in identified):
         assert {identified[row - 1][1:] for row in rows} == {(min(rows), len(rows))}
 
@@ -103,3 +105,19 @@ def test_patients_are_found_with_high_precision_and_recall(spark):
 def test_rows_without_a_name_are_linked_only_as_entries_of_one_admission(spark):
     rows = [admission(name=None), admission(name=" "), admission(name=None, billing_amount=5.0)]
     assert as_tuples(patients.identify(extract(spark, rows))) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]
+
+
+def test_namesakes_do_not_chain_and_a_misspelt_common_name_links_on_full_agreement(spark):
+    def visit(n: int, **changes) -> dict:
+        return admission(date_of_admission=str(date(2020, 3, 1) + timedelta(days=n % 28)), room_number=n) | changes
+
+    namesakes = [visit(n, name="Ida Marr", age=30 + n, hospital=f"Hall {n}") for n in range(15)]
+    amended = [visit(20, name="Uno Fell", age=age) for age in (25, 52)]
+    misspelt = [visit(n, name=name, hospital="Far Hall") for n, name in enumerate(["Jon Doe", "Jon De"], 30)]
+    elsewhere = [visit(40, name="Jn Doe", hospital="Near Hall")]
+    crowd = [visit(n, name="Jon Doe", age=n % 80, hospital=f"Hall {n}") for n in range(100, 400)]
+    others = [row for _, row in population(random.Random(4), 500, 0)]
+    rows = extract(spark, namesakes + amended + misspelt + elsewhere + crowd + others)
+    found = [patient_id for _, patient_id, _ in as_tuples(patients.identify(rows))]
+    assert max(Counter(found[:15]).values()) <= 2
+    assert found[15:20] == [16, 16, 18, 18, 20]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.admission import has_values
-from wardhouse.operators.summaries import record, union_all
+from wardhouse.operators.summaries import record
 from wardhouse.session import run_together
 
 TRAITS = ("body", "birth_year", "hospital")
@@ -24,7 +24,6 @@ TRAITS = ("body", "birth_year", "hospital")
 Pattern = tuple[str, ...]
 PATTERNS = [pattern for size in range(len(TRAITS) + 1) for pattern in combinations(TRAITS, size)]
 
-_HOT_COMMONNESS = 14
 _ITERATIONS = 200
 
 
@@ -40,8 +39,9 @@ def agreement_keys(pattern: Pattern) -> list[Column]:
 
 
 def _key(pattern: Pattern, birth: Column) -> Column:
-    fingerprint = F.xxhash64(F.lit(PATTERNS.index(pattern)), birth, *[name for name in pattern if name != "birth_year"])
-    return F.when(has_values(pattern), fingerprint) if pattern else fingerprint
+    shared = {name: F.when(F.lit(name in pattern), F.col(name)) for name in TRAITS} | {"birth_year": birth.cast("long")}
+    key = record(pattern=PATTERNS.index(pattern), **shared)
+    return F.when(has_values(pattern), key) if pattern else key
 
 
 def _agreeing_pairs(visits: DataFrame, patterns: list[Pattern], *within: str) -> DataFrame:
@@ -54,7 +54,7 @@ def _agreeing_pairs(visits: DataFrame, patterns: list[Pattern], *within: str) ->
     return (
         visits.select("commonness", *within, F.inline(keyed))
         .where(F.isnotnull("key"))
-        .groupBy("commonness", *within, "pattern", "key", "sign")
+        .groupBy("commonness", *within, "pattern", F.xxhash64("key"), "sign")
         .count()
         .groupBy("commonness", "pattern")
         .agg(F.sum(F.col("sign") * size * (size - 1) / 2))
@@ -70,15 +70,8 @@ def _by_commonness(pairs: DataFrame) -> dict[int, np.ndarray]:
 
 
 def pattern_counts(visits: DataFrame) -> dict[int, np.ndarray]:
-    """Per commonness, the pairs of distinct same-name visits that agree on each pattern's traits and no other.
-
-    An ordinary name is sent to one task, which then counts all its patterns without another shuffle. A hot name
-    stays spread out, at the price of that shuffle.
-    """
-    is_hot = F.col("commonness") >= _HOT_COMMONNESS
-    ordinary = visits.where((F.col("commonness") > 0) & ~is_hot).repartition("name_id")
-    pairs = [_agreeing_pairs(part.distinct(), PATTERNS, "name_id") for part in (ordinary, visits.where(is_hot))]
-    at_least = _by_commonness(union_all(pairs))
+    """Per commonness, the pairs of distinct same-name visits that agree on each pattern's traits and no other."""
+    at_least = _by_commonness(_agreeing_pairs(visits.where(F.col("commonness") > 0).distinct(), PATTERNS, "name_id"))
     includes = np.array([[set(part) <= set(whole) for whole in PATTERNS] for part in PATTERNS], dtype=float)
     return {level: np.linalg.solve(includes, counts).clip(min=0) for level, counts in at_least.items()}
 
@@ -111,7 +104,7 @@ def sufficient_patterns(visits: DataFrame, confidence: float) -> Mapping[int, li
     """Per commonness, the smallest patterns whose agreement makes one person at least ``confidence`` likely.
 
     ``visits`` has ``name_id``, ``commonness`` and the traits; equal rows are one visit. A name alone is never
-    enough, however rare.
+    enough, however rare. Names of a single row make no pairs, and are held to the standard of the next rarest.
     """
     counts, by_chance = run_together(
         visits.sparkSession, [lambda: pattern_counts(visits), lambda: _chance_agreement(visits)]
@@ -122,4 +115,4 @@ def sufficient_patterns(visits: DataFrame, confidence: float) -> Mapping[int, li
     for level, chances in zip(counts, _same_person_chances(np.array(list(counts.values())), by_chance)):
         enough = [pattern for pattern, chance in zip(PATTERNS, chances) if pattern and chance >= confidence]
         sufficient[level] = [pattern for pattern in enough if not any(set(other) < set(pattern) for other in enough)]
-    return sufficient
+    return {0: sufficient[min(sufficient)]} | sufficient

@@ -7,29 +7,17 @@ from pyspark.sql import functions as F
 
 from wardhouse import domain
 from wardhouse.cleaning.names import without_affixes
-from wardhouse.functions.admission import has_values
 from wardhouse.functions.text import strip
 from wardhouse.matching import evidence
-from wardhouse.matching.admissions import SETTING
+from wardhouse.matching.admissions import reentry_links
 from wardhouse.matching.hospitals import word_bag
 from wardhouse.operators.components import with_component
-from wardhouse.operators.groups import links_by_equal_keys, with_group
+from wardhouse.operators.groups import join_groups, links_by_equal_keys, with_group
 from wardhouse.operators.spelling import links_by_one_deletion
-from wardhouse.operators.summaries import union_all
-from wardhouse.schema import DATE_FIELDS, LONG
+from wardhouse.operators.summaries import record
+from wardhouse.schema import DATE_FIELDS
 from wardhouse.sources.storage import materialize
 
-# What must agree when two names aren't equal but one has lost a letter of the other.
-_SLIP_TRAITS = ("body", "birth_year")
-
-_Sufficient = Mapping[int, list[evidence.Pattern]]
-
-
-def _entry_marks() -> Column:
-    """Hashes that two entries of one admission share: its setting with the name, and with room and amount."""
-    details = [("name",), ("room_number", "billing_amount")]
-    return F.array(*[F.when(has_values(SETTING + detail), F.xxhash64(*SETTING, *detail)) for detail in details])
-
 
 def _traits(rows: DataFrame) -> DataFrame:
     """What each row says about its patient, freed of styling.
@@ -47,61 +35,97 @@ def _traits(rows: DataFrame) -> DataFrame:
         letters.alias("name"),
         F.when(blood_type.isin(*domain.KNOWN_VALUES["blood_type"]), F.concat(sex, blood_type)).alias("body"),
         F.when(F.col("age").between(*domain.VALID_AGES), F.year(day) - F.col("age")).alias("birth_year"),
-        F.when(hospital != "", F.xxhash64(word_bag(hospital))).alias("hospital"),
-        _entry_marks().alias("entry_marks"),
+        F.when(hospital != "", word_bag(hospital)).alias("hospital"),
     )
 
 
-def _same_admission_links(traits: DataFrame) -> DataFrame:
-    marks = traits.select("source_row", "day", F.explode("entry_marks").alias("mark")).dropna()
-    return links_by_equal_keys(marks, ["day", "mark"], "source_row")
+def _entries(rows: DataFrame) -> DataFrame:
+    """The traits with each row's ``admission``. Entries of one admission all get its most frequent birth year."""
+    linked = with_component(_traits(rows), "source_row", reentry_links(rows))
+    entries = materialize(linked.withColumnRenamed("component", "admission"), "traits")
+    admissions = entries.groupBy("admission").agg(
+        F.mode("birth_year", deterministic=True).alias("agreed_year"), F.count("*").alias("group_size")
+    )
+    agreed = join_groups(entries, admissions, ["admission"], "source_row", "left", only=F.col("group_size") > 1)
+    settled = agreed.withColumn("birth_year", F.coalesce("agreed_year", "birth_year"))
+    return materialize(settled.select(*entries.columns), "entries")
 
 
-def _named(traits: DataFrame) -> DataFrame:
-    """The traits of the rows that have a name, with that name's id and commonness."""
-    named = with_group(traits.drop("entry_marks").where(F.col("name") != ""), ["name"], "source_row")
+def _named(entries: DataFrame) -> DataFrame:
+    """The entries that have a name, with that name's id and commonness."""
+    named = with_group(entries.where(F.col("name") != ""), ["name"], "source_row")
     described = named.withColumns({"name_id": F.col("group_first"), "commonness": F.floor(F.log2("group_size"))})
-    return materialize(described, "named-traits")
+    return materialize(described, "named-entries")
+
+
+def _with_aliases(named: DataFrame) -> DataFrame:
+    """The entries, and each once more under every commoner name that is one lost letter away from its own."""
+    names = named.where(F.col("source_row") == F.col("name_id"))
+    slips = links_by_one_deletion(names, names, "name", "name_id")
+    for end in ("a", "b"):
+        standing = F.struct("group_size", "name_id", "commonness").alias(f"{end}_name")
+        slips = slips.join(names.select(F.col("name_id").alias(end), standing), end)
+    rarer, commoner = F.least("a_name", "b_name"), F.greatest("a_name", "b_name")
+    aliases = materialize(slips.select(rarer["name_id"].alias("name_id"), commoner.alias("meant")), "aliases")
+    meant = {name: F.col("meant")[name] for name in ("name_id", "commonness")}
+    return named.unionByName(named.join(aliases, "name_id").withColumns(meant).drop("meant"))
+
+
+def _same_name_links(named: DataFrame, sufficient: Mapping[int, list[evidence.Pattern]]) -> DataFrame:
+    keys = [
+        F.when(F.col("commonness").isin([level for level in sufficient if pattern in sufficient[level]]), key)
+        for pattern in evidence.PATTERNS
+        for key in evidence.agreement_keys(pattern)
+    ]
+    keyed = named.select("source_row", "name_id", F.explode(F.array(*keys)).alias("key")).where(F.isnotnull("key"))
+    return links_by_equal_keys(keyed, ["name_id", "key"], "source_row")
 
 
-def _same_name_links(traits: DataFrame, sufficient: _Sufficient) -> DataFrame:
-    keys = [F.lit(None).cast(LONG)]
-    for pattern in evidence.PATTERNS:
-        if levels := [level for level, patterns in sufficient.items() if pattern in patterns]:
-            keys += [F.when(F.col("commonness").isin(levels), key) for key in evidence.agreement_keys(pattern)]
-    keyed = traits.select("source_row", "name_id", F.explode(F.array(*keys)).alias("key")).where(F.isnotnull("key"))
-    return links_by_equal_keys(keyed, ["name_id", "key"], "source_row")
+def _cohorts(years: Column) -> Column:
+    """For birth years, most frequent first, a map to the year that stands for each.
 
+    One person shows at most two neighbouring years, so a year joins a more frequent neighbour that is still alone.
+    """
 
-def _lost_letter_links(traits: DataFrame, sufficient: _Sufficient) -> DataFrame:
-    """Names so common that these traits wouldn't link them even when spelled alike take no part."""
-    too_common = [
-        level
-        for level, patterns in sufficient.items()
-        if not any(set(pattern) <= set(_SLIP_TRAITS) for pattern in patterns)
-    ]
-    telling = traits.where(~F.col("commonness").isin(too_common)).dropna(subset=list(_SLIP_TRAITS))
-    people = telling.groupBy("name", *_SLIP_TRAITS).agg(F.min("source_row").alias("source_row"))
-    year = F.col("birth_year")
-    about_as_old = people.withColumn("birth_year", F.explode(F.array(year - 1, year, year + 1)))
-    return links_by_one_deletion(people, about_as_old, "name", "source_row", _SLIP_TRAITS)
+    def place(placed: Column, year: Column) -> Column:
+        def is_free(other: Column) -> Column:
+            mates = F.filter(placed, lambda mate: mate["cohort"] == other["cohort"])
+            return (F.abs(other["year"] - year) == 1) & (F.size(mates) == 1)
+
+        partner = F.get(F.filter(placed, is_free), 0)
+        return F.array_append(placed, record(year=year, cohort=F.coalesce(partner["year"], year)))
+
+    return F.map_from_entries(F.aggregate(years, F.array().cast("array<struct<year: int, cohort: int>>"), place))
+
+
+def _with_cohort(linked: DataFrame) -> DataFrame:
+    """Cut each ``component`` into parts whose birth years can be one person's. Rows without one join the largest."""
+    years = linked.groupBy("component", "birth_year").count()
+    ranked = F.when(F.isnotnull("birth_year"), record(rarity=-F.col("count"), year=F.col("birth_year")))
+    components = years.groupBy("component").agg(
+        F.sum("count").alias("group_size"), F.sort_array(F.collect_list(ranked))["year"].alias("years")
+    )
+    described = components.withColumn("cohorts", _cohorts(F.col("years")))
+    placed = join_groups(linked, described, ["component"], "source_row", "left", only=F.size("years") > 1)
+    return placed.withColumn("cohort", F.zeroifnull(F.col("cohorts")[F.coalesce("birth_year", F.get("years", 0))]))
 
 
 def identify(rows: DataFrame, confidence: float = 0.9) -> DataFrame:
     """Each row's ``patient_id``, which is the first ``source_row`` of that person, and the person's number of rows.
 
-    Rows are one person if they are entries of the same admission, if they share a name and enough else to be
-    ``confidence`` likely, or if a name has lost a letter while gender, blood type and birth year agree.
-    Links are followed through chains of any length. A row without any link is a patient of its own.
+    Rows are linked if they are entries of the same admission, or if they share a name, but for a lost letter,
+    and enough else to be one person with the given ``confidence``. Links are followed through chains, and a chain
+    that runs through more birth years than one person can show is cut. An admission's entries always stay
+    together, and a row without any link is a patient of its own.
     """
-    traits = materialize(_traits(rows), "traits")
-    named = _named(traits)
+    entries = _entries(rows)
+    named = _named(entries)
     visits = named.select("name_id", "commonness", "day", *evidence.TRAITS)
     sufficient = evidence.sufficient_patterns(visits, confidence)
-    links = union_all(
-        [_same_admission_links(traits), _same_name_links(named, sufficient), _lost_letter_links(named, sufficient)]
-    )
-    people = with_component(rows.select("source_row"), "source_row", links)
-    return with_group(people, ["component"], "source_row").select(
+    reentries = entries.where(F.col("source_row") != F.col("admission")).select("source_row", "admission")
+    links = _same_name_links(_with_aliases(named), sufficient).union(reentries)
+    linked = materialize(with_component(entries.select("source_row", "birth_year"), "source_row", links), "linked")
+    people = _with_cohort(linked).select("source_row", "component", "cohort")
+    return with_group(people, ["component", "cohort"], "source_row").select(
         "source_row", F.col("group_first").alias("patient_id"), F.col("group_size").alias("patient_rows")
     )

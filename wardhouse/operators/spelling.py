@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,10 +14,16 @@ def links_by_one_deletion(
     Each side should hold a text once per value of ``within``. Every deletion is tried, but only its hash is
     shuffled, so the traffic grows with a text's length and not with its square. Matches are then verified.
     """
+
+    def ends_run(place: Column) -> Column:
+        """Whichever of several equal neighbours is deleted, the result is the same."""
+        return ~F.get("characters", place - 1).eqNullSafe(F.get("characters", place))
+
     shortened = F.overlay(text, F.lit(""), "cut", 1)
     cuts = (
         longer.where(F.col(text) != "")
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(text))))
+        .withColumn("characters", F.split(text, ""))
+        .withColumn("cut", F.explode(F.filter(F.sequence(F.lit(1), F.size("characters")), ends_run)))
         .select(F.col(row_id).alias("a"), "cut", F.xxhash64(*within, shortened).alias("hash"))
     )
     wholes = shorter.select(
