@@ -24,6 +24,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data folder sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_tuples
+from tests.support import Stop, as_tuples
 from wardhouse.schema import LONG, columns
 from wardhouse.session import literal_frame, run_together
 from wardhouse.sources import storage
@@ -68,6 +68,23 @@ def test_an_output_survives_a_failed_replacement_and_is_kept_after_a_good_one(sp
     assert as_tuples(spark.read.parquet(outputs.path_of("_replaced/*/pairs"))) == [(1, 10)]
 
 
+def test_an_output_is_put_back_after_a_death_between_the_two_renames(spark, outputs, dying_rows):
+    outputs.parquet("tables/pairs", literal_frame(spark, [(1, 10)], PAIRS))
+    move = storage.move
+
+    def dying_move(session, source: str, target: str) -> None:
+        if "_pending" in source:
+            raise Stop
+        move(session, source, target)
+
+    with mock.patch.object(storage, "move", dying_move), pytest.raises(Stop):
+        outputs.parquet("tables/pairs", literal_frame(spark, [(2, 20)], PAIRS))
+    assert not Path(outputs.path_of("tables/pairs")).exists()
+    with pytest.raises(Exception, match="task lost"):
+        outputs.parquet("tables/pairs", dying_rows)
+    assert as_tuples(spark.read.parquet(outputs.path_of("tables/pairs"))) == [(1, 10)]
+
+
 def test_a_scope_removes_only_the_scratch_that_was_made_inside(spark):
     def folder_of(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file:")).parent

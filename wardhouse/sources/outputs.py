@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,8 @@ CSV_DIALECT = {
 # A CSV file whose values may span lines can't be split between tasks, so no file may grow large.
 _CSV_ROWS_PER_FILE = 500_000
 
+_ASIDE = "_aside"
+
 
 def _markdown_table(summary: DataFrame) -> str:
     lines = [summary.columns, ["---"] * len(summary.columns), *summary.collect()]
@@ -34,8 +37,9 @@ class OutputFolder:
     """Named outputs that each run replaces.
 
     An output is written aside and swapped in when it is complete, so a failed run leaves the previous one
-    readable. Nothing is deleted: the replaced version moves to ``_replaced``. The writing methods return
-    a reader of what they wrote.
+    readable. The swap takes two renames. If a run dies between them, the next one starts by putting the
+    previous version back. Nothing is deleted: the replaced version moves to ``_replaced``. The writing methods
+    return a reader of what they wrote.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -72,16 +76,32 @@ class OutputFolder:
 
     def partitions(self, rows: DataFrame, column: str) -> DataFrame:
         """Treat this folder as a partitioned table and replace just the partitions that the rows fall in."""
+        self.recover()
         pending = self._pending()
         rows.write.partitionBy(column).parquet(pending)
         for partition in storage.entries(self.spark, pending):
             self._swap_in(f"{pending}/{partition}", partition)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def recover(self) -> None:
+        """Put back all outputs that a run which died had set aside and not yet replaced."""
+        for entry in storage.entries(self.spark, self.path_of(_ASIDE)):
+            self._settle(unquote(entry))
+
     def _pending(self) -> str:
         return self.path_of(f"_pending/{storage.unique_name('output')}")
 
+    def _aside(self, name: str) -> str:
+        return self.path_of(f"{_ASIDE}/{quote(name, safe='')}")
+
+    def _settle(self, name: str) -> None:
+        """Archive a version that was set aside if it has a successor, and put it back if it has none."""
+        if storage.exists(self.spark, self._aside(name)):
+            target, archive = self.path_of(name), self.path_of(f"_replaced/{storage.unique_name('output')}/{name}")
+            storage.move(self.spark, self._aside(name), archive if storage.exists(self.spark, target) else target)
+
     def _publish(self, name: str, write: Callable[[str], None]) -> str:
+        self._settle(name)
         pending = self._pending()
         write(pending)
         return self._swap_in(pending, name)
@@ -89,6 +109,7 @@ class OutputFolder:
     def _swap_in(self, pending: str, name: str) -> str:
         target = self.path_of(name)
         if storage.exists(self.spark, target):
-            storage.move(self.spark, target, self.path_of(f"_replaced/{storage.unique_name('output')}/{name}"))
+            storage.move(self.spark, target, self._aside(name))
         storage.move(self.spark, pending, target)
+        self._settle(name)
         return target
