@@ -1,12 +1,12 @@
 """The distributed building blocks against brute force."""
 
 import random
-import threading
 from collections import Counter
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, connected_sets, groups_of
@@ -166,23 +166,22 @@ def test_deletion_links_equal_a_comparison_of_all_pairs(spread):
     assert set(as_tuples(links_by_one_deletion(rows, rows, "text", "id", ["block"]))) == expected
 
 
-@pytest.fixture
-def losing_shuffles(spark):
-    """Three times during the test Spark forgets all shuffle output, as it does when an executor is lost."""
-    env = spark._jsc.sc().env()
-    losses = [
-        threading.Timer(delay, env.mapOutputTracker().removeOutputsOnExecutor, [env.executorId()])
-        for delay in (0.3, 0.8, 1.6)
-    ]
-    for loss in losses:
-        loss.start()
-    yield
-    for loss in losses:
-        loss.join()
-
-
-def test_numbers_stay_dense_and_ordered_when_shuffle_output_is_lost(spread, losing_shuffles):
+def test_numbers_stay_dense_and_ordered_when_shuffle_output_is_lost(spread):
+    env = spread._jsc.sc().env()
+    tracker = env.mapOutputTracker()
+
+    def lose_executor() -> None:
+        """Spark forgets all shuffle output, as it does when an executor is lost."""
+        tracker.removeOutputsOnExecutor(env.executorId())
+
     spread.conf.set("spark.sql.shuffle.partitions", 40)
-    keys = spread.range(200_000).select(F.floor(F.col("id") / 2).alias("key")).distinct()
+    shuffled = spread.range(200_000).select(F.floor(F.col("id") / 2).alias("key")).distinct()._jdf
+    # Built on the executed plan, these keys depend on a shuffle that has already run.
+    keys = DataFrame(spread._jsparkSession.createDataFrame(shuffled.rdd(), shuffled.schema()), spread)
+    shuffle_id = spread._jsc.sc().newShuffleId() - 1
+    assert tracker.getNumAvailableOutputs(shuffle_id) > 0
+    lose_executor()
+    assert tracker.getNumAvailableOutputs(shuffle_id) == 0
     numbered = number_rows(keys, ["key"], "n", start=0)
+    lose_executor()
     assert numbered.agg(F.count("*"), F.count_if(F.col("n") == F.col("key"))).first() == (100_000, 100_000)
