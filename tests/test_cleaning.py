@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import admission, extract, frame, message, staged
 from tests.support import as_tuples, read_report, stop_at_commit
 from wardhouse.checks import ChecksFailed
+from wardhouse.cleaning import rules
 from wardhouse.cleaning.deliveries import GrowingCleanTable
 from wardhouse.cleaning.validation import check_export, validate_export
 from wardhouse.domain import Expectations
@@ -15,6 +16,17 @@ from wardhouse.sources.inputs import parse_fields
 SMALL = Expectations(min_admissions=2)
 
 
+def test_a_suffix_is_found_before_one_final_line_feed(spark):
+    ends = ("\n", "\n\n", "\r")
+    rows = [admission(name=f"Ada Jr{end}", doctor=f"Bo MD{end}", hospital=f"X, and{end}") for end in ends]
+    cleaned = rules.apply_row_rules(extract(spark, rows))
+    assert as_tuples(cleaned, "source_row", "name", "name_suffix", "doctor_title", "hospital") == [
+        (1, "Ada", "Jr", "MD", "X"),
+        (2, "Ada Jr", None, None, "X, And"),
+        (3, "Ada Jr", None, None, "X, And"),
+    ]
+
+
 def test_a_wrong_schema_fails_its_own_checks_and_no_other(spark):
     export = frame(spark, [staged(1, 7), staged(2, 8, age=41)], EXPORT)
     altered = export.drop("is_long_stay", "admission_year").withColumn("age", F.col("age").cast("string"))

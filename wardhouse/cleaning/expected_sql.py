@@ -19,8 +19,8 @@ from wardhouse.functions.expected_sql import (
 from wardhouse.schema import CLEAN_TYPES, FIELDS, NAME_FIELDS, TEXT, TEXT_FIELDS
 
 _PREFIX = rf"'(?i)^(Mr\.?|Mrs\.?|Ms\.?|Dr\.?|Miss){SPACE}+'"
-_SUFFIX = rf"'(?i){SPACE}+(Jr\.?|Sr\.?|II|III|IV)$'"
-_CREDENTIAL = rf"'(?i){SPACE}+(MD|DVM|PhD|Jr\.?|Sr\.?)$'"
+_SUFFIX = rf"'(?i){SPACE}+(Jr\.?|Sr\.?|II|III|IV)\n?$'"
+_CREDENTIAL = rf"'(?i){SPACE}+(MD|DVM|PhD|Jr\.?|Sr\.?)\n?$'"
 
 _DERIVED = {
     "is_billing_negative": "coalesce(billing_amount < 0, false)",
@@ -46,7 +46,7 @@ bare AS (
         name.regexp_replace({_PREFIX}, '').regexp_replace({_SUFFIX}, '') AS name,
         doctor.regexp_replace({_PREFIX}, '').regexp_replace({_CREDENTIAL}, '') AS doctor,
         hospital.regexp_replace(',{SPACE}*$', '').regexp_replace('(?i)^and{SPACE}+', '')
-            .regexp_replace('(?i){SPACE}+and$', '').regexp_replace(',{SPACE}*,', ',', 'g')
+            .regexp_replace('(?i){SPACE}+and\\n?$', '').regexp_replace(',{SPACE}*,', ',', 'g')
             .regexp_replace(',{SPACE}*$', '') AS hospital),
         nullif(regexp_extract(name, {_PREFIX}, 1), '') AS name_prefix,
         nullif(regexp_extract(name, {_SUFFIX}, 1), '') AS name_suffix,

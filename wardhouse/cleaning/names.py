@@ -17,13 +17,16 @@ COURTESY_TITLES = ("Mr", "Mr.", "Mrs", "Mrs.", "Ms", "Ms.", "Dr", "Dr.", "Miss")
 GENERATIONS = ("Jr", "Jr.", "Sr", "Sr.", "II", "III", "IV")
 CREDENTIALS = ("MD", "DVM", "PhD", "Jr", "Jr.", "Sr", "Sr.")
 
+# A name also ends before a final line feed.
+_END = r"(?=\n?\z)"
+
 COURTESY_PREFIX = rf"(?iU)\A({any_of(COURTESY_TITLES)})\s+"
-GENERATION_SUFFIX = rf"(?iU)\s({any_of(GENERATIONS)})\z"
-CREDENTIAL_SUFFIX = rf"(?iU)\s({any_of(CREDENTIALS)})\z"
+GENERATION_SUFFIX = rf"(?iU)\s({any_of(GENERATIONS)}){_END}"
+CREDENTIAL_SUFFIX = rf"(?iU)\s({any_of(CREDENTIALS)}){_END}"
 
 # Debris in hospital names.
 TRAILING_COMMA = r"(?U),\s*\z"
-DANGLING_AND = r"(?iU)\Aand\s+|\sand\z"
+DANGLING_AND = rf"(?iU)\Aand\s+|\sand{_END}"
 DOUBLED_COMMA = r"(?U),\s*,"
 
 
@@ -32,7 +35,8 @@ def _starts_like(text: Column, *words: str) -> Column:
 
 
 def _ends_like(text: Column, *words: str) -> Column:
-    return F.lower(F.substring(text, -2, 2)).isin(sorted({word[-2:].lower() for word in words}))
+    endings = {(word + line_feed)[-2:].lower() for word in words for line_feed in ("", "\n")}
+    return F.lower(F.substring(text, -2, 2)).isin(sorted(endings))
 
 
 def _restyled(rows: DataFrame, field: str, suspect: Column, bare: Column, **extracted: Column) -> DataFrame:
