@@ -1,11 +1,13 @@
 """Streaming jobs lose and repeat nothing when they die, restart and receive late files."""
 
+import re
 from datetime import date
 
 import pytest
 
 from tests.builders import frame, message, staged, write_parquet
 from tests.support import as_tuples, stop_at_commit
+from wardhouse.cli import main
 from wardhouse.schema import AUDIT_TABLE, EXPORT, FACT_TABLE, FEED
 from wardhouse.sources.inputs import FEED_TABLE, table_path
 from wardhouse.streaming.feed import read_feed, replay
@@ -104,6 +106,38 @@ def test_each_admission_reaches_the_warehouse_once(spark, tmp_path, run_with_sto
     assert as_tuples(star.table(AUDIT_TABLE), "load_id") == [(load_id,) for load_id in range(1, 4 * 7 + 1)]
 
 
+def test_a_stream_leaves_the_feed_alone_until_the_warehouse_has_facts(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).create()
+    write_parquet(tmp_path / "feed/1.parquet", [message(1)], FEED)
+    command = ["stream", str(tmp_path / "feed"), warehouse.path, str(tmp_path / "job")]
+    assert main(command) == 1
+    assert not (tmp_path / "job/checkpoint").exists()
+    Load(warehouse, frame(spark, [staged(1, 700)], EXPORT), "first load").run()
+    assert main(command) == 0
+    assert as_tuples(warehouse.snapshot().fact, "admission_id") == [(700,), (701,)]
+
+
+def test_an_absurd_amount_is_summed_too(spark, tmp_path):
+    amounts = [message(1, billing_amount=1e40), message(2, billing_amount=9e35), message(3, **LONG_AGO)]
+    write_parquet(tmp_path / "feed/1.parquet", amounts, FEED)
+    job = MonthlyKpis(spark, str(tmp_path / "job"))
+    job.catch_up(read_feed(spark, str(tmp_path / "feed")))
+    assert as_tuples(job.current(), "year_month", "total_billing") == [("2019-01", 20000.0), ("2020-03", 1e40 + 9e35)]
+
+
+def test_a_job_is_tied_to_no_partitioning_and_stays_in_the_jvm(spark, tmp_path):
+    for index, partitions in enumerate([1, 13]):
+        session, rows = spark.newSession(), [*DELIVERIES[index], message(40, date_of_admission=None)]
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        write_parquet(tmp_path / f"feed/{index}.parquet", rows, FEED)
+        job = Deduplicator(session, str(tmp_path / "job"))
+        query = job.start(read_feed(session, str(tmp_path / "feed")))
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+        assert not re.search("Python|Arrow", query._jsq.explainInternal(False))
+    assert job.records.read().count() == 4
+
+
 def test_a_replay_comes_in_several_increments_and_leaves_the_session_as_it_was(spark, tmp_path, awkward_dir):
     job, settings = Deduplicator(spark, str(tmp_path)), spark.conf.getAll
     job.catch_up(replay(spark, table_path(awkward_dir, FEED_TABLE)))

@@ -1,7 +1,5 @@
 """A clean table that grows by later deliveries."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -12,7 +10,6 @@ from wardhouse.functions.keys import content_key
 from wardhouse.operators.ordering import number_rows
 from wardhouse.operators.summaries import count_copies
 from wardhouse.schema import CLEAN_TYPES, FIELDS, INT, LONG, columns
-from wardhouse.session import run_together
 from wardhouse.sources.storage import scratch_scope
 from wardhouse.sources.table import Table
 
@@ -41,15 +38,14 @@ class GrowingCleanTable:
             return
         with scratch_scope(self.table.spark):
             records = numbered_records(extract.withColumn("record_key", content_key(FIELDS)), "record_key")
-            self.thresholds.freeze(measures(records))
-            clean = clean_records(records, self.thresholds.read())
+            clean = clean_records(records, self.thresholds.freeze(measures(records)))
             self.table.append(clean.withColumn("batch_no", F.lit(None).cast(INT)), _FIRST_LOAD)
 
     def append(self, deliveries: DataFrame) -> list[int]:
         """Add the records not stored yet, one commit per ``batch_no``, and return the batches that had any.
 
-        All batches share one comparison with the stored keys and one sort. They are committed in ascending
-        order, so after a stop the committed ones have nothing new and the next one gets the ids it had before.
+        All batches share one comparison with the stored keys, one sort and one write. They are committed in
+        ascending order, so after a stop the committed ones have nothing new and the next gets the ids it had before.
         """
         stored = self.table.read()
         arrivals = count_copies(deliveries, FIELDS, F.min(F.struct("batch_no", "source_row")).alias("first"))
@@ -58,9 +54,8 @@ class GrowingCleanTable:
 
         last_id = stored.agg(F.max("admission_id")).first()[0] or 0
         numbered = number_rows(unseen, ["batch_no", "source_row"], "admission_id", start=last_id + 1)
-        batches = sorted(row["batch_no"] for row in numbered.select("batch_no").distinct().collect())
-        clean = clean_records(numbered, self.thresholds.read())
-        staging = [partial(self.table.stage, clean.where(F.col("batch_no") == batch)) for batch in batches]
-        for batch, pending in zip(batches, run_together(self.table.spark, staging)):
+        clean = clean_records(numbered, self.thresholds.freeze(measures(numbered)))
+        batches = self.table.stage_parts(clean, "batch_no")
+        for batch, pending in batches.items():
             self.table.commit(pending, f"batch-{batch}")
-        return batches
+        return list(batches)

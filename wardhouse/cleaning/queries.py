@@ -89,8 +89,8 @@ def flag_long_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_threshold_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's admissions, banded with the thresholds that were stored for the raw extract."""
     frozen = FrozenThresholds(spark, scratch_folder(spark, "thresholds"))
-    frozen.freeze(_distinct_measures(spark, data_dir))
-    return frozen.read().apply(records.measures(feed_admissions(spark, data_dir)).distinct())
+    thresholds = frozen.freeze(_distinct_measures(spark, data_dir))
+    return thresholds.apply(records.measures(feed_admissions(spark, data_dir)).distinct())
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,10 @@ from wardhouse.sources.table import Table
 _STAY_QUANTILE = {"stay_duration_days": [domain.LONG_STAY_QUANTILE]}
 
 
+class NoThresholds(ValueError):
+    """There are no amounts or no stays to measure thresholds on."""
+
+
 class Thresholds(NamedTuple):
     """The quartiles of non-negative billing and the 75th percentile of stays; ``None`` without values."""
 
@@ -37,6 +41,10 @@ class Thresholds(NamedTuple):
         """Only the long-stay threshold, which takes a single scan."""
         return cls(stay_p75=exact_quantiles(rows, _STAY_QUANTILE)["stay_duration_days"][0])
 
+    @property
+    def is_complete(self) -> bool:
+        return None not in self
+
     def billing_range(self) -> Column:
         """An amount's band. An amount on a quartile belongs to the band below."""
         if self.billing_q1 is None:
@@ -60,14 +68,14 @@ class FrozenThresholds:
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, columns(**dict.fromkeys(Thresholds._fields, DOUBLE)))
 
-    def exist(self) -> bool:
-        return bool(self._table.commits())
-
-    def freeze(self, rows: DataFrame) -> None:
-        """Measure the rows and store the result, unless thresholds are stored already."""
-        if not self.exist():
-            measured = literal_frame(self._table.spark, [Thresholds.measure(rows)], self._table.schema)
-            self._table.append(measured, "first-load")
-
     def read(self) -> Thresholds:
-        return Thresholds(*self._table.read().first())
+        """The stored thresholds; all ``None`` until some have been frozen."""
+        return Thresholds(*self._table.read().first()) if self._table.commits() else Thresholds()
+
+    def freeze(self, rows: DataFrame) -> Thresholds:
+        """The stored thresholds, or else those of the rows, which are stored unless one of them is missing."""
+        if (stored := self.read()).is_complete:
+            return stored
+        if (measured := Thresholds.measure(rows)).is_complete:
+            self._table.append(literal_frame(self._table.spark, [measured], self._table.schema), "first-load")
+        return measured

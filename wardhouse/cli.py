@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.analytics import views
 from wardhouse.checks import ChecksFailed
 from wardhouse.cleaning.deliveries import GrowingCleanTable
+from wardhouse.cleaning.thresholds import NoThresholds
 from wardhouse.domain import Expectations
 from wardhouse.plans import clean, dashboard, explore, load, phases
 from wardhouse.schema import FEED
@@ -232,7 +233,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with storage.scratch_scope(spark):
             options.action(spark, options)
-    except (FileNotFoundError, inputs.WrongColumns, ChecksFailed) as failure:
+    except (FileNotFoundError, inputs.WrongColumns, NoThresholds, ChecksFailed) as failure:
         logger.error("%s", failure)
         return 1
     return 0

@@ -29,6 +29,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return combined
 
 
+def within_range_of(rows: DataFrame, name: str) -> Column:
+    """A filter on a column of that name which a scan can apply to whole files, and which all of the rows pass."""
+    ends = [end(name).cast("string") for end in (F.min, F.max)]
+    *bounds, has_null = rows.agg(*ends, F.count(name) < F.count("*")).first()
+    in_range = F.col(name).between(*[F.lit(bound).cast(rows.schema[name].dataType) for bound in bounds])
+    return in_range | F.isnull(name) if has_null else in_range
+
+
 def value_counts(rows: DataFrame, names: Sequence[str], position: str = "source_row") -> DataFrame:
     """``value_count`` and ``first_position`` per ``column_name`` and ``value``, null included.
 

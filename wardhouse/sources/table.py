@@ -13,24 +13,33 @@ COMMIT = "commit"
 
 _DIGITS = 9
 _ROLL_UP = "rollup"
+_PART = "staged_part"
 
 
 def _number(commit: str) -> int:
     return int(commit[:_DIGITS] or 0)
 
 
+def newest(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most recently committed row of each key, among rows that carry their commit."""
+    row = F.max_by(F.struct(*history.drop(COMMIT).columns), COMMIT)
+    return history.groupBy(*keys).agg(row.alias("newest")).select("newest.*")
+
+
 class Table:
     """A Parquet table with one partition folder per append, named ``commit=<number>-<label>``.
 
     Rows are first written below ``_pending``, which readers skip, and then renamed into place. A writer
     that stops at any point therefore leaves all of its rows or none. A plain ``spark.read.parquet`` reads
-    the table; there may be one writer at a time.
+    the table; there may be one writer at a time. Each file is sorted by ``sort_by``, so that a filter on those
+    columns skips most of its row groups and pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.sort_by = sort_by
 
     def create(self) -> "Table":
         """Make the table exist, empty, unless it does already."""
@@ -56,22 +65,33 @@ class Table:
     def read(self) -> DataFrame:
         return self.history().drop(COMMIT)
 
+    def without(self, label: str) -> DataFrame:
+        """The history but for a label's commit, which is what a step that is repeated has seen the first time."""
+        return self.history().where(F.col(COMMIT) != self.last_commit(label))
+
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """The most recently committed row of each key, for a table whose appends are upserts."""
-        recent = self.history().where(F.col(COMMIT) >= self.last_commit(_ROLL_UP))
-        newest = F.max_by(F.struct(*self.schema.names), COMMIT)
-        return recent.groupBy(*keys).agg(newest.alias("newest")).select("newest.*")
+        return newest(self.history().where(F.col(COMMIT) >= self.last_commit(_ROLL_UP)), keys)
 
     def roll_up(self, keys: Sequence[str], every: int = 200) -> None:
         """Once so many upserts have piled up, commit their outcome, so that ``latest`` need look no further back."""
         if _number(self.last_commit()) - _number(self.last_commit(_ROLL_UP)) >= every:
             self.append(self.latest(keys), _ROLL_UP)
 
+    def _write_pending(self, rows: DataFrame, *partition_by: str) -> str:
+        pending, order = f"{self.path}/_pending/{storage.unique_name('rows')}", [*partition_by, *self.sort_by]
+        (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*partition_by).parquet(pending)
+        return pending
+
     def stage(self, rows: DataFrame) -> str:
         """Write rows without showing them to readers, and return where they wait for ``commit``."""
-        pending = f"{self.path}/_pending/{storage.unique_name('rows')}"
-        rows.to(self.schema).write.parquet(pending)
-        return pending
+        return self._write_pending(rows.to(self.schema))
+
+    def stage_parts(self, rows: DataFrame, column: str) -> dict[int, str]:
+        """Stage the rows of each value of a whole-number column apart, in a single pass. Lowest values come first."""
+        pending = self._write_pending(rows.to(self.schema).withColumn(_PART, F.col(column)), _PART)
+        values = sorted(int(entry.removeprefix(f"{_PART}=")) for entry in storage.entries(self.spark, pending))
+        return {value: f"{pending}/{_PART}={value}" for value in values}
 
     def commit(self, pending: str, label: str) -> None:
         number = _number(self.last_commit()) + 1
@@ -81,10 +101,9 @@ class Table:
         self.commit(self.stage(rows), label)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
-        """Append unless a commit has this label. The rows are computed either way, as a stream's state needs."""
-        pending = self.stage(rows)
+        """Append unless a commit has this label."""
         if not self.has(label):
-            self.commit(pending, label)
+            self.append(rows, label)
 
     def insert(self, rows: DataFrame, label: str) -> int:
         """Append rows that are distinct in the table's first column, and return how many were written.

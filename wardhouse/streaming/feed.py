@@ -1,15 +1,12 @@
-"""The feed as a stream, and the removal of what it repeats."""
+"""The feed as a stream, and the marks by which repeats are recognised."""
 
 import math
-from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.keys import content_key
-from wardhouse.schema import FEED, FIELDS
+from wardhouse.schema import DATE, FEED, FIELDS
 from wardhouse.sources import storage
 from wardhouse.sources.inputs import parse_fields
 
@@ -36,22 +33,11 @@ def replay(spark: SparkSession, table: str, increments: int = 3) -> DataFrame:
     return read_feed(spark, table, min(share, FILES_PER_INCREMENT) or 1)
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """One row per key, for a stream in which rows with equal keys are interchangeable.
-
-    There is no watermark, because a copy may come any time later; the state holds only the keys. On a stream,
-    Spark shuffles every copy to the task that owns its key. Copies are therefore first dropped within each
-    Arrow batch, which thins out a flood of one record by the size of those batches.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+def marked_records(feed: DataFrame) -> DataFrame:
+    """The 15 fields of each row, marked so that a record counts once under whatever ``source_row``."""
+    return feed.select(content_key(FIELDS).alias("mark"), F.col("date_of_admission").alias("mark_day"), *FIELDS)
 
 
-def new_records(feed: DataFrame, *fields: str) -> DataFrame:
-    """The named fields of each distinct record, when it first arrives under whatever ``source_row``."""
-    keyed = feed.select(content_key(FIELDS).alias("record_key"), *fields)
-    return first_arrivals(keyed, "record_key").drop("record_key")
+def marked_messages(feed: DataFrame) -> DataFrame:
+    """The rows, marked so that a ``source_row`` counts once."""
+    return feed.withColumns({"mark": content_key(["source_row"]), "mark_day": F.col("received_at").cast(DATE)})

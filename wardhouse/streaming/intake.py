@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.cleaning import rules
-from wardhouse.cleaning.thresholds import FrozenThresholds
+from wardhouse.cleaning.thresholds import FrozenThresholds, NoThresholds
 from wardhouse.functions.text import names_where
 from wardhouse.operators.ordering import number_by_place, with_places
 from wardhouse.schema import CLEAN_TYPES, DIMENSIONS, ENVELOPE, FACT_TABLE, FIELD_TYPES, FIELDS, LONG, TEXT, columns
 from wardhouse.session import run_together
+from wardhouse.sources.storage import materialize
 from wardhouse.sources.table import Table
-from wardhouse.streaming.feed import first_arrivals, new_records
+from wardhouse.streaming.feed import marked_messages, marked_records
 from wardhouse.streaming.job import StreamJob
 from wardhouse.warehouse import constraints, facts
 from wardhouse.warehouse.load import Load
@@ -32,10 +33,10 @@ class Deduplicator(StreamJob):
         self.records = Table(spark, f"{path}/records", columns(**FIELD_TYPES)).create()
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return new_records(feed, *FIELDS)
+        return marked_records(feed)
 
-    def store(self, increment: DataFrame, label: str) -> None:
-        self.records.append_once(increment, label)
+    def store(self, arrivals: DataFrame, label: str) -> None:
+        self.records.append_once(arrivals, label)
 
 
 class DimensionGate(StreamJob):
@@ -51,12 +52,12 @@ class DimensionGate(StreamJob):
         self.rejected = Table(spark, f"{path}/rejected", _REJECTED).create()
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        tidy = rules.normalize_text(first_arrivals(feed, "source_row"), [dimension.field for dimension in DIMENSIONS])
-        unmapped = names_where({dimension.field: F.isnull(dimension.key) for dimension in DIMENSIONS})
-        return facts.with_category_keys(tidy, self.star).withColumn("unmapped_fields", unmapped)
+        return rules.normalize_text(marked_messages(feed), [dimension.field for dimension in DIMENSIONS])
 
-    def store(self, increment: DataFrame, label: str) -> None:
-        messages, is_mapped = self.landed(increment), F.col("unmapped_fields") == ""
+    def store(self, arrivals: DataFrame, label: str) -> None:
+        unmapped = names_where({dimension.field: F.isnull(dimension.key) for dimension in DIMENSIONS})
+        messages = facts.with_category_keys(arrivals, self.star).withColumn("unmapped_fields", unmapped)
+        is_mapped = F.col("unmapped_fields") == ""
         rejects = messages.where(~is_mapped).withColumn("reject_reason", F.lit(facts.UNMAPPED_KEY))
         run_together(
             self.spark,
@@ -70,8 +71,8 @@ class DimensionGate(StreamJob):
 class WarehouseLoader(StreamJob):
     """Cleans each distinct record and loads it into a warehouse, or into ``quarantine`` if it breaks a constraint.
 
-    Bands use thresholds that are frozen from the stored facts when the job first starts, so the warehouse needs a
-    first load before that. Ids count on from the highest stored one, so nothing else may load while the job runs.
+    Bands use thresholds that are frozen from the stored facts when the job first starts, so it refuses to start
+    before a first load. Ids count on from the highest stored one, so nothing else may load while the job runs.
     """
 
     def __init__(self, spark: SparkSession, path: str, warehouse: Warehouse):
@@ -83,15 +84,17 @@ class WarehouseLoader(StreamJob):
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         stored = self.warehouse.table(FACT_TABLE).read()
-        self.thresholds.freeze(stored)
+        if not self.thresholds.freeze(stored).is_complete:
+            raise NoThresholds(f"{self.warehouse.path} has no facts to take thresholds from; load an export first")
         self._last_id = stored.agg(F.max("admission_id")).first()[0] or 0
         return super().start(feed, interval)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return self.thresholds.read().apply(rules.apply_row_rules(new_records(feed, *FIELDS)))
+        return self.thresholds.read().apply(rules.apply_row_rules(marked_records(feed)))
 
-    def store(self, increment: DataFrame, label: str) -> None:
-        numbered = number_by_place(self.landed(with_places(increment)), "admission_id", start=self._last_id + 1)
+    def store(self, arrivals: DataFrame, label: str) -> None:
+        placed = materialize(with_places(arrivals), "placed")
+        numbered = number_by_place(placed, "admission_id", start=self._last_id + 1)
         export = numbered.withColumn("source_row", F.col("admission_id"))
         load = Load(self.warehouse, export, f"feed increment {label}", label)
         rejects = constraints.rejected_rows(export)

@@ -1,77 +1,66 @@
-"""What all streaming jobs share: a folder, a checkpoint in it, and increments that are stored exactly once."""
+"""What all streaming jobs share: a folder, a checkpoint in it, and rows that are stored exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType
 
+from wardhouse.operators.summaries import within_range_of
+from wardhouse.schema import DATE, columns
+from wardhouse.session import run_together
 from wardhouse.sources.storage import materialize, scratch_scope
+from wardhouse.sources.table import Table
 
-# The keys seen so far grow with the feed, so they belong on disk and not in the executors' heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts. Those that the user has made take precedence.
-
-    Its state is never repartitioned, so it gets a partition per core in place of Spark's flat 200.
-    """
-    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+_SEEN = columns(mark=BinaryType(), mark_day=DATE)
 
 
 class StreamJob(ABC):
-    """A streaming query that keeps its checkpoint and its tables below ``path``.
+    """A streaming query that keeps its checkpoint and its tables below ``path``, and drops what is sent again.
+
+    A copy may come any time later, so no watermark could bound a state store, whose partitioning would moreover be
+    fixed for good. The marks seen so far are a table instead. An increment's copies are merged before any shuffle,
+    so a flood of one record is no hot key, and only the marks of the increment's own span of days are read.
 
     After a stop, Spark repeats the increment that was under way. It comes with the same label as before, and
     tables commit a label only once, so no row is lost or repeated.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._seen = Table(spark, f"{path}/seen", _SEEN, sort_by=["mark_day"]).create()
 
     @abstractmethod
     def transform(self, feed: DataFrame) -> DataFrame:
-        """The stream to store, given the stream of parsed admissions."""
+        """The stream to store, given that of parsed admissions. Rows with the same ``mark`` must be interchangeable.
+
+        Each also has a ``mark_day``, or null, that is the same for all rows of its mark.
+        """
 
     @abstractmethod
-    def store(self, increment: DataFrame, label: str) -> None:
-        """Commit one increment of the transformed stream under its label."""
+    def store(self, arrivals: DataFrame, label: str) -> None:
+        """Commit, under an increment's label, one row of each mark that no earlier increment had."""
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new files at every ``interval``, or without one work through those that are there and end."""
-        writer = self.transform(feed).writeStream.outputMode(self.output_mode).foreachBatch(self._store_increment)
+        writer = self.transform(feed).writeStream.foreachBatch(self._store_increment)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _stream_settings(feed.sparkSession):
-            return writer.start(checkpointLocation=f"{self.path}/checkpoint")
+        return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 
     def catch_up(self, feed: DataFrame) -> None:
         self.start(feed).awaitTermination()
 
-    def landed(self, increment: DataFrame) -> DataFrame:
-        """An increment that may be read many times, outside the stream's session, which has no adaptive execution."""
-        return materialize(increment, "increment", self.spark)
+    def _first_arrivals(self, increment: DataFrame, label: str) -> DataFrame:
+        """With the semi join first, the stored marks need no shuffle as long as the increment is small."""
+        distinct = materialize(increment.dropDuplicates(["mark"]), "increment", self.spark)
+        earlier = self._seen.without(label).where(within_range_of(distinct, "mark_day"))
+        repeats = earlier.join(distinct, "mark", "left_semi")
+        return materialize(distinct.join(repeats, "mark", "left_anti"), "arrivals")
 
     def _store_increment(self, increment: DataFrame, batch_id: int) -> None:
         # A new checkpoint numbers its batches from 0 again, but it also has a new query id.
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        label = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         with scratch_scope(self.spark):
-            self.store(increment, f"{query_id}-{batch_id}")
+            new = self._first_arrivals(increment, label)
+            run_together(self.spark, [lambda: self._seen.append_once(new, label), lambda: self.store(new, label)])

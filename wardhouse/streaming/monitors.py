@@ -1,126 +1,178 @@
 """Jobs that keep figures about the feed current. No row is ever too late to correct an old figure."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType
 
 from wardhouse.cleaning import rules
 from wardhouse.functions import admission
 from wardhouse.functions.dates import month_of
 from wardhouse.functions.keys import content_key
-from wardhouse.functions.numbers import ratio_half_away
-from wardhouse.operators.summaries import record
+from wardhouse.functions.numbers import holds, ratio_half_away
+from wardhouse.operators.summaries import record, within_range_of
 from wardhouse.schema import DATE, DATE_FIELDS, DOUBLE, FIELD_TYPES, FIELDS, INT, LONG, TEXT, VISIT_FIELDS, columns
-from wardhouse.sources.table import Table
-from wardhouse.streaming.feed import first_arrivals, new_records
+from wardhouse.session import run_together
+from wardhouse.sources.storage import materialize
+from wardhouse.sources.table import Table, newest
+from wardhouse.streaming.feed import marked_messages, marked_records
 from wardhouse.streaming.job import StreamJob
 
+_COUNT = (F.sum, LONG)
+
 
 class Monitor(StreamJob):
-    """A streaming aggregate in a stored table. Each increment upserts only the groups that it changed."""
+    """An aggregate of the feed in a stored table. Each increment upserts only the groups that it changed.
 
-    output_mode = "update"
-    schema: StructType
-    keys: tuple[str, ...]
+    ``transform`` gives each row its ``keys``, the first of which is a period, and its share of the ``measures``.
+    Each measure has a type and a function that merges any number of shares.
+    """
+
+    keys: Mapping[str, DataType]
+    measures: Mapping[str, tuple[Callable[[str], Column], DataType]]
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = Table(spark, f"{path}/figures", self.schema).create()
-
-    def store(self, increment: DataFrame, label: str) -> None:
-        self.table.append_once(increment, label)
-        self.table.roll_up(self.keys)
+        schema = columns(**self.keys, **{name: kind for name, (_, kind) in self.measures.items()})
+        self._totals = Table(spark, f"{path}/totals", schema, sort_by=schema.names[:1]).create()
+        self.table = Table(spark, f"{path}/figures", self.figures(self._totals.read()).schema.toNullable()).create()
+
+    @abstractmethod
+    def figures(self, totals: DataFrame) -> DataFrame:
+        """What readers see of the groups' merged measures."""
+
+    def store(self, arrivals: DataFrame, label: str) -> None:
+        keys, shares = list(self.keys), arrivals.to(self._totals.schema)
+        earlier = self._totals.without(label).where(within_range_of(shares, keys[0]))
+        touched = newest(earlier.join(shares.select(*keys).distinct(), keys, "left_semi"), keys)
+        merged = [merge(name).alias(name) for name, (merge, _) in self.measures.items()]
+        totals = materialize(touched.unionByName(shares).groupBy(*keys).agg(*merged), "totals")
+        run_together(
+            self.spark,
+            [
+                lambda: self._totals.append_once(totals, label),
+                lambda: self.table.append_once(self.figures(totals), label),
+            ],
+        )
+        self.table.roll_up(keys)
 
     def current(self) -> DataFrame:
-        return self.table.latest(self.keys)
+        return self.table.latest(list(self.keys))
+
+
+def _one_if(condition: Column) -> Column:
+    return holds(condition).cast(LONG)
+
+
+def _shares(marked: DataFrame, **shares: Column) -> DataFrame:
+    return marked.select("mark", "mark_day", *[share.alias(name) for name, share in shares.items()])
 
 
 class MonthlyKpis(Monitor):
-    """The dashboard's figures per month of admission, counting each distinct record once."""
+    """The dashboard's figures per month of admission, counting each distinct record once.
+
+    A decimal sum, unlike one of doubles, doesn't depend on the order of arrival. Only absurd amounts that
+    could overflow it are summed as doubles.
+    """
 
-    schema = columns(year_month=TEXT, admission_count=LONG, abnormal_count=LONG, total_billing=DOUBLE, avg_los=DOUBLE)
-    keys = ("year_month",)
+    keys = {"year_month": TEXT}
+    measures = {
+        **dict.fromkeys(["admission_count", "abnormal_count", "stays", "stay_days"], _COUNT),
+        "charged": (F.sum, DecimalType(38, 2)),
+        "absurdly_charged": (F.sum, DOUBLE),
+    }
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        records = new_records(feed.dropna(subset="date_of_admission"), *DATE_FIELDS, "billing_amount", "test_results")
-        clean = rules.round_billing(rules.normalize_text(records, ["test_results"]))
-        # A decimal sum, unlike one of doubles, doesn't depend on the order of arrival.
-        charge = F.when(~admission.is_negative_billing(), F.col("billing_amount").cast("decimal(38,2)"))
-        stay = admission.stay_days()
-        return clean.groupBy(month_of(F.col("date_of_admission")).alias("year_month")).agg(
-            F.count("*").alias("admission_count"),
-            F.count_if(admission.is_abnormal()).alias("abnormal_count"),
-            F.zeroifnull(F.sum(charge)).cast(DOUBLE).alias("total_billing"),
-            ratio_half_away(F.sum(stay), F.count(stay), 1).alias("avg_los"),
+        records = marked_records(feed.dropna(subset="date_of_admission"))
+        charge = F.when(~admission.is_negative_billing(), F.col("billing_amount"))
+        exact = charge.try_cast(DecimalType(24, 2))
+        return _shares(
+            rules.round_billing(rules.normalize_text(records, ["test_results"])),
+            year_month=month_of(F.col("date_of_admission")),
+            admission_count=F.lit(1),
+            abnormal_count=_one_if(admission.is_abnormal()),
+            stays=_one_if(admission.stay_days().isNotNull()),
+            stay_days=admission.stay_days(),
+            charged=exact,
+            absurdly_charged=F.when(exact.isNull(), charge),
+        )
+
+    def figures(self, totals: DataFrame) -> DataFrame:
+        return totals.select(
+            "year_month",
+            "admission_count",
+            "abnormal_count",
+            (F.zeroifnull(F.col("charged").cast(DOUBLE)) + F.zeroifnull("absurdly_charged")).alias("total_billing"),
+            ratio_half_away(F.col("stay_days"), F.col("stays"), 1).alias("avg_los"),
         )
 
 
 class QualityMonitor(Monitor):
     """The faults of the messages received each day, with the alarm for missing values."""
 
-    schema = columns(
-        received_date=DATE,
-        row_count=LONG,
-        null_cells=LONG,
-        bad_dates=LONG,
-        reversed_stays=LONG,
-        negative_billing=LONG,
-        low_billing=LONG,
-        max_delay_days=INT,
-        null_severity=TEXT,
-    )
-    keys = ("received_date",)
+    keys = {"received_date": DATE}
+    measures = {
+        **dict.fromkeys(["row_count", "null_cells", "bad_dates", "reversed_stays"], _COUNT),
+        **dict.fromkeys(["negative_billing", "low_billing"], _COUNT),
+        "max_delay_days": (F.max, INT),
+    }
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        received, nulls = F.col("received_at").cast(DATE).alias("received_date"), admission.null_cells().alias("nulls")
-        marks = feed.select("source_row", received, nulls, *DATE_FIELDS, "billing_amount")
-        messages = first_arrivals(marks, "source_row")
-        return messages.groupBy("received_date").agg(
-            F.count("*").alias("row_count"),
-            F.sum("nulls").alias("null_cells"),
-            F.count_if(~admission.has_values(DATE_FIELDS)).alias("bad_dates"),
-            F.count_if(admission.is_reversed_stay()).alias("reversed_stays"),
-            F.count_if(admission.is_negative_billing()).alias("negative_billing"),
-            F.count_if(admission.is_low_billing()).alias("low_billing"),
-            F.max(F.datediff("received_date", "discharge_date")).alias("max_delay_days"),
-            admission.null_severity(F.sum("nulls"), F.count("*")).alias("null_severity"),
+        received = F.col("received_at").cast(DATE)
+        return _shares(
+            marked_messages(feed),
+            received_date=received,
+            row_count=F.lit(1),
+            null_cells=admission.null_cells(),
+            bad_dates=_one_if(~admission.has_values(DATE_FIELDS)),
+            reversed_stays=_one_if(admission.is_reversed_stay()),
+            negative_billing=_one_if(admission.is_negative_billing()),
+            low_billing=_one_if(admission.is_low_billing()),
+            max_delay_days=F.datediff(received, "discharge_date"),
         )
 
+    def figures(self, totals: DataFrame) -> DataFrame:
+        return totals.withColumn("null_severity", admission.null_severity(F.col("null_cells"), F.col("row_count")))
+
 
 class AmendmentWatch(Monitor):
     """The visits that arrived in more than one version, with their first and their latest.
 
     Every row leaves two marks, one for its message and one for its record. With repeated marks dropped, counting
-    them gives both distinct counts, so a visit's state is a few values however many rows it has.
+    them gives both distinct counts, so a visit's totals are a few values however many rows it has.
     """
 
-    schema = columns(
-        **{field: FIELD_TYPES[field] for field in VISIT_FIELDS},
-        first_source_row=LONG,
-        latest_source_row=LONG,
-        version_count=LONG,
-        message_count=LONG,
-        first_billing=DOUBLE,
-        latest_billing=DOUBLE,
-        latest_test_results=TEXT,
-    )
-    keys = VISIT_FIELDS
+    _VERSION = columns(source_row=LONG, billing_amount=DOUBLE, test_results=TEXT)
+
+    keys = {"date_of_admission": DATE} | {field: FIELD_TYPES[field] for field in VISIT_FIELDS}
+    measures = {
+        **dict.fromkeys(["version_count", "message_count"], _COUNT),
+        "first": (F.min, _VERSION),
+        "latest": (F.max, _VERSION),
+    }
 
     def transform(self, feed: DataFrame) -> DataFrame:
         both = F.array(
-            record(is_version=True, mark=content_key(FIELDS)),
-            record(is_version=False, mark=content_key(["source_row"])),
+            record(version_count=1, message_count=0, mark=content_key(FIELDS)),
+            record(version_count=0, message_count=1, mark=content_key(["source_row"])),
         )
-        marks = feed.where(admission.has_values(VISIT_FIELDS)).select(
-            *VISIT_FIELDS, "source_row", "billing_amount", "test_results", F.inline(both)
+        return feed.where(admission.has_values(VISIT_FIELDS)).select(
+            *VISIT_FIELDS,
+            *[F.struct(*self._VERSION.names).alias(end) for end in ("first", "latest")],
+            F.col("date_of_admission").alias("mark_day"),
+            F.inline(both),
+        )
+
+    def figures(self, totals: DataFrame) -> DataFrame:
+        return totals.where(F.col("version_count") > 1).select(
+            *VISIT_FIELDS,
+            F.col("first.source_row").alias("first_source_row"),
+            F.col("latest.source_row").alias("latest_source_row"),
+            "version_count",
+            "message_count",
+            F.col("first.billing_amount").alias("first_billing"),
+            F.col("latest.billing_amount").alias("latest_billing"),
+            F.col("latest.test_results").alias("latest_test_results"),
         )
-        visits = first_arrivals(marks, "mark").groupBy(*VISIT_FIELDS)
-        return visits.agg(
-            F.min("source_row").alias("first_source_row"),
-            F.max("source_row").alias("latest_source_row"),
-            F.count_if("is_version").alias("version_count"),
-            F.count_if(~F.col("is_version")).alias("message_count"),
-            F.min_by("billing_amount", "source_row").alias("first_billing"),
-            F.max_by("billing_amount", "source_row").alias("latest_billing"),
-            F.max_by("test_results", "source_row").alias("latest_test_results"),
-        ).where(F.col("version_count") > 1)

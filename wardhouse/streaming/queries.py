@@ -3,10 +3,13 @@
 The folder's feed is replayed in several increments, and the result is read from the job's tables afterwards.
 """
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.analytics.totals import dollars, with_calendar
+from wardhouse.cleaning.thresholds import NoThresholds
 from wardhouse.schema import CONDITION, FACT_TABLE, INSURER, VISIT_FIELDS
 from wardhouse.sources.inputs import FEED_TABLE, table_path
 from wardhouse.sources.storage import scratch_folder
@@ -42,9 +45,13 @@ def stream_reject_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that the feed adds to a copy of the stored warehouse, read through its extended dimensions."""
+    """The facts that the feed adds to a copy of the stored warehouse, read through its extended dimensions.
+
+    A warehouse without facts has no thresholds to band them with, so it gets none.
+    """
     warehouse = scratch_copy(spark, data_dir)
-    WarehouseLoader(spark, scratch_folder(spark, "loader"), warehouse).catch_up(_feed(spark, data_dir))
+    with suppress(NoThresholds):
+        WarehouseLoader(spark, scratch_folder(spark, "loader"), warehouse).catch_up(_feed(spark, data_dir))
     star, fact = warehouse.snapshot(), warehouse.table(FACT_TABLE)
     added = with_calendar(fact.history().where(F.col(COMMIT) != fact.commits()[0]), star, "full_date")
     for dimension in (CONDITION, INSURER):
