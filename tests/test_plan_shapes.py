@@ -6,11 +6,14 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame
 
+from wardhouse.analytics.totals import with_summaries
 from wardhouse.cleaning.records import clean_table, numbered_records
 from wardhouse.cli import ready_made_queries
+from wardhouse.plans import dashboard
 from wardhouse.sources.inputs import raw_admissions, staged_admissions
 from wardhouse.warehouse.facts import contested_ids, resolve_keys
 from wardhouse.warehouse.load import Load
+from wardhouse.warehouse.monthly import MonthlySummary
 from wardhouse.warehouse.star import Star, scratch_copy
 
 QUERIES = ready_made_queries()
@@ -77,6 +80,17 @@ def test_a_load_looks_only_at_stored_ids_in_its_range_and_shuffles_no_rows(spark
     assert re.search(r"GreaterThanOrEqual\(admission_id.*\nReadSchema: struct<admission_id:bigint>", plan)
 
 
+def test_the_monthly_summary_looks_only_at_stored_ids_in_the_exports_range(spark, awkward_dir, tmp_path):
+    star, export = Star.of_folder(spark, awkward_dir), staged_admissions(spark, awkward_dir)
+    plan = plan_of(MonthlySummary(spark, str(tmp_path)).counted_ids(star, export), "formatted")
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(admission_id.*LessThanOrEqual", plan)) == 2
+
+
+def test_only_the_top_hospitals_need_more_than_the_dashboards_summaries(spark, awkward_dir):
+    star = with_summaries(Star.of_folder(spark, awkward_dir), *dashboard.GROUPINGS)
+    assert plan_of(dashboard.card_points(star), "formatted").count("fact_admissions.parquet") == 1
+
+
 @pytest.mark.parametrize(("limit", "shuffles"), [(2**20, False), (10, True)])
 def test_dimensions_are_broadcast_by_their_own_size_whatever_the_session_says(spark, awkward_dir, limit, shuffles):
     session = spark.newSession()

@@ -1,27 +1,32 @@
 """The measures that all views, cards and analyses are made of, and the ratios between them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardhouse.functions.numbers import ratio_half_away
 from wardhouse.schema import CALENDAR, CALENDAR_TABLE, DIMENSIONS, DOUBLE
+from wardhouse.sources.storage import materialize
 from wardhouse.warehouse.star import Star
 
-# Each measure's aggregate over facts, and the function that merges its values. A charge is a fact that isn't
+_COUNTED = "coalesce(sum({}), 0)"
+
+# Each measure's aggregate over facts, and the one that merges its values. A charge is a fact that isn't
 # flagged as negative billing, and only charges are revenue. Money stays an exact decimal until it is shown.
 _MEASURES = {
-    "admissions": ("count(*)", "sum"),
-    "abnormal": ("count_if(abnormal_test_flag)", "sum"),
-    "pediatric": ("count_if(is_pediatric)", "sum"),
-    "long_stays": ("count_if(is_long_stay)", "sum"),
-    "low_bills": ("count_if(is_billing_low)", "sum"),
-    "negative_outcomes": ("count_if(negative_outcome_flag)", "sum"),
-    "stay_days": ("sum(stay_duration_days)", "sum"),
-    "charges": ("count_if(NOT is_billing_negative)", "sum"),
-    "revenue": ("sum(billing_amount) FILTER (WHERE NOT is_billing_negative)", "sum"),
-    "billed": ("sum(billing_amount)", "sum"),
-    "lowest_bill": ("min(billing_amount)", "min"),
-    "highest_bill": ("max(billing_amount)", "max"),
+    "admissions": ("count(*)", _COUNTED),
+    "abnormal": ("count_if(abnormal_test_flag)", _COUNTED),
+    "pediatric": ("count_if(is_pediatric)", _COUNTED),
+    "long_stays": ("count_if(is_long_stay)", _COUNTED),
+    "low_bills": ("count_if(is_billing_low)", _COUNTED),
+    "negative_outcomes": ("count_if(negative_outcome_flag)", _COUNTED),
+    "stay_days": ("sum(stay_duration_days)", "sum({})"),
+    "charges": ("count_if(NOT is_billing_negative)", _COUNTED),
+    "revenue": ("sum(billing_amount) FILTER (WHERE NOT is_billing_negative)", "sum({})"),
+    "billed": ("sum(billing_amount)", "sum({})"),
+    "lowest_bill": ("min(billing_amount)", "min({})"),
+    "highest_bill": ("max(billing_amount)", "max({})"),
 }
 
 
@@ -44,21 +49,47 @@ def with_dates(facts: DataFrame, star: Star, how: str = "inner") -> DataFrame:
     return facts
 
 
-def totals(star: Star, *attributes: str, facts: DataFrame | None = None, **extra: Column) -> DataFrame:
-    """All measures, and any ``extra`` aggregates, per combination of attributes.
+def _measured(groups: GroupedData, **extra: Column) -> DataFrame:
+    return groups.agg(
+        *[F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in _MEASURES.items()],
+        *[aggregate.alias(name) for name, aggregate in extra.items()],
+    )
+
+
+def with_summaries(star: Star, *groupings: Sequence[str]) -> Star:
+    """The same star with the measures stored for some groupings of fact columns, all from one scan.
+
+    ``totals`` then reads the first summary that has the columns it needs, and the fact only if there is none.
+    """
+    names = list(dict.fromkeys(name for grouping in groupings for name in grouping))
+    stored = materialize(_measured(star.fact.groupingSets(groupings, *names), left_out=F.grouping_id()), "summaries")
+
+    def summary(grouping: Sequence[str]) -> DataFrame:
+        left_out = int("".join("0" if name in grouping else "1" for name in names), 2)
+        return stored.where(F.col("left_out") == left_out).select(*grouping, *_MEASURES)
+
+    return Star(star.table, list(map(summary, groupings)))
+
+
+def totals(star: Star, *attributes: str, only_charges: bool = False, **extra: Column) -> DataFrame:
+    """All measures, and any ``extra`` aggregates of facts, per combination of attributes.
 
     An attribute is a column of the fact, of the admission day's calendar row or of a category dimension; facts
     that lack a needed dimension row drop out. Categories are grouped by id and named afterwards, so the shuffle
     carries numbers. Spark prunes the measures that the caller doesn't use, and with them their columns.
     """
-    facts = star.fact if facts is None else facts
     named = {dimension.label: dimension for dimension in DIMENSIONS if dimension.label in attributes}
-    if periods := [attribute for attribute in attributes if attribute in CALENDAR.names]:
-        facts = with_calendar(facts, star, *periods)
-    grouped = facts.groupBy(*[named[name].key if name in named else name for name in attributes]).agg(
-        *[F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in _MEASURES.items()],
-        *[aggregate.alias(name) for name, aggregate in extra.items()],
-    )
+    keys = [named[name].key if name in named else name for name in attributes]
+    periods = [key for key in keys if key in CALENDAR.names]
+    needed = {"admission_date_id" if key in periods else key for key in keys}
+    if only_charges:
+        needed.add("is_billing_negative")
+    summaries = [summary for summary in star.summaries if needed <= set(summary.columns) and not extra]
+
+    rows = summaries[0] if summaries else star.fact
+    rows = rows.where(~F.col("is_billing_negative")) if only_charges else rows
+    groups = (with_calendar(rows, star, *periods) if periods else rows).groupBy(*keys)
+    grouped = merge_totals(groups) if summaries else _measured(groups, **extra)
     for dimension in named.values():
         grouped = grouped.join(star.lookup(dimension.table), dimension.key)
     return grouped
@@ -67,7 +98,7 @@ def totals(star: Star, *attributes: str, facts: DataFrame | None = None, **extra
 def merge_totals(groups: GroupedData, **extra: Column) -> DataFrame:
     """The measures of coarser groups of ``totals``."""
     return groups.agg(
-        *[F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _MEASURES.items()],
+        *[F.expr(merge.format(name)).alias(name) for name, (_, merge) in _MEASURES.items()],
         *[aggregate.alias(name) for name, aggregate in extra.items()],
     )
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.analytics.totals import (
-    charges,
     dollars,
     mean_bill,
     mean_charge,
@@ -39,7 +38,7 @@ def monthly_admissions(star: Star) -> DataFrame:
 
 def hospitals(star: Star) -> DataFrame:
     """Volume, revenue, stay and breadth of conditions of every hospital. Unsorted, since it grows with the data."""
-    by_condition = totals(star, "hospital_name", "condition_name", facts=charges(star))
+    by_condition = totals(star, "hospital_name", "condition_name", only_charges=True)
     return report(
         merge_totals(by_condition.groupBy("hospital_name"), conditions=F.count("*")),
         "hospital_name",
@@ -90,7 +89,7 @@ def billing_distribution(star: Star) -> DataFrame:
     """Revenue per insurer, condition and billing band."""
     cell = ("provider_name", "condition_name", "billing_range")
     return report(
-        totals(star, *cell, facts=charges(star)),
+        totals(star, *cell, only_charges=True),
         *cell,
         admission_count="admissions",
         total_billing=dollars("revenue"),
@@ -144,7 +143,7 @@ def age_distribution(star: Star) -> DataFrame:
 
 def hospital_ranking(star: Star) -> DataFrame:
     """All hospitals ranked by revenue, with the share of it that each one and those above it take."""
-    by_hospital = totals(star, "hospital_name", facts=charges(star))
+    by_hospital = totals(star, "hospital_name", only_charges=True)
     ranked = running_totals(
         by_hospital.select("hospital_name", "admissions", "billed", "stay_days"),
         [F.desc("billed"), "hospital_name"],

@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.analytics import cards
+from wardhouse.analytics.totals import with_summaries
 from wardhouse.operators.summaries import union_all
-from wardhouse.schema import DOUBLE
+from wardhouse.schema import ADMISSION_TYPE, CONDITION, DOUBLE, INSURER
 from wardhouse.sources.outputs import OutputFolder
+from wardhouse.sources.storage import scratch_scope
 from wardhouse.warehouse.star import Star
 
+# These serve every card but the top hospitals, which scan the fact a second time.
+GROUPINGS = (
+    (ADMISSION_TYPE.key, "age_group"),
+    (CONDITION.key, "stay_duration_days"),
+    (CONDITION.key, INSURER.key, "is_billing_negative"),
+    ("admission_date_id",),
+)
+
 
 def _line(rows: DataFrame, label: str, value: str, series: str | None = None) -> DataFrame:
     """Points from a data set with one value per row."""
@@ -44,5 +54,6 @@ def card_points(star: Star) -> DataFrame:
 
 
 def refresh(star: Star, outputs: OutputFolder) -> DataFrame:
-    """Publish ``cards``, with a folder per card. All ten replace the previous refresh in one step."""
-    return outputs.parquet("cards", card_points(star), partition_by=["card"])
+    """Publish ``cards``, with a folder per card. All ten replace the previous refresh together."""
+    with scratch_scope(outputs.spark):
+        return outputs.parquet("cards", card_points(with_summaries(star, *GROUPINGS)), partition_by=["card"])

@@ -48,13 +48,18 @@ def load(source: str, warehouse: Warehouse, outputs: OutputFolder, expected: Exp
             ],
         )
     star = warehouse.snapshot()
-    checks, _ = run_together(
-        spark, [lambda: integrity.validate_warehouse(star, outputs, expected), lambda: views.publish_all(star)]
+    checks, sizes, _ = run_together(
+        spark,
+        [
+            lambda: integrity.validate_warehouse(star, outputs, expected),
+            star.row_counts,
+            lambda: views.publish_all(star),
+        ],
     )
-    tallies = [(*table, star.row_counts[table.table_name]) for table in loads]
+    tallies = [(*table, sizes[table.table_name]) for table in loads]
     summary = outputs.csv("load_summary", literal_frame(spark, tallies, _SUMMARY))
     outputs.markdown("report.md", f"Load of {source}", {"Tables": summary, checks.tally: checks.results})
-    return Loaded(star.row_counts[FACT_TABLE], summary, rejected, checks)
+    return Loaded(sizes[FACT_TABLE], summary, rejected, checks)
 
 
 def build(source: str, warehouse: Warehouse, outputs: OutputFolder, expected: Expectations = Expectations()) -> Loaded:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardhouse.analytics.totals import mean_charge, totals
+from wardhouse.analytics.totals import mean_charge, totals, with_summaries
 from wardhouse.analytics.views import PUBLISHED_VIEWS
 from wardhouse.checks import FAIL, PASS, Check, CheckReport, publish_checks
 from wardhouse.domain import Expectations
@@ -20,12 +20,14 @@ from wardhouse.schema import (
     DIMENSIONS,
     DOUBLE,
     FACT_TABLE,
+    INSURER,
     STAR_SCHEMAS,
     TEXT,
     columns,
 )
 from wardhouse.session import literal_frame, run_together
 from wardhouse.sources.outputs import OutputFolder
+from wardhouse.sources.storage import scratch_scope
 from wardhouse.warehouse.star import Star
 
 logger = logging.getLogger(__name__)
@@ -33,21 +35,26 @@ logger = logging.getLogger(__name__)
 # Each key of the fact with the table that it points to. A table's primary key is its first column.
 FOREIGN_KEYS = dict.fromkeys(DATE_KEYS, CALENDAR_TABLE) | {dimension.key: dimension.table for dimension in DIMENSIONS}
 
+# These serve every check but those of the ids and of the hospitals' view, which scan the fact once each.
+_GROUPINGS = (
+    (CONDITION.key, "stay_duration_days"),
+    (CONDITION.key, INSURER.key, "billing_range", "is_billing_negative"),
+    ("admission_date_id",),
+)
 
-def _fact_figures(star: Star) -> Row:
-    days = star.calendar.select(F.col("date_id").alias("admission_date_id"), "full_date")
-    cells = totals(star, "admission_date_id", CONDITION.key)
-    whole = (
-        cells.join(days, "admission_date_id", "left")
-        .join(star.table(CONDITION.table), CONDITION.key, "left")
-        .agg(
-            F.zeroifnull(F.sum(F.when(F.isnull(CONDITION.label), F.col("admissions")))).alias("orphans"),
-            F.datediff(F.max("full_date"), F.min("full_date")).alias("day_span"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("charges").alias("charges"),
-        )
-    )
-    return whole.select("orphans", "day_span", mean_charge(2).alias("mean_billing")).first()
+
+def _figures(star: Star) -> dict[str, float | None]:
+    """The rows of each table, the facts with a known condition, the span of admission days and the mean charge."""
+    whole, days = totals(star), totals(star, "full_date")
+    figures = {
+        **{table: star.table(table).agg(F.count("*")) for table in STAR_SCHEMAS},
+        FACT_TABLE: whole.select("admissions"),
+        "with_condition": totals(star, CONDITION.label).agg(F.zeroifnull(F.sum("admissions"))),
+        "day_span": days.agg(F.datediff(F.max("full_date"), F.min("full_date"))),
+        "mean_billing": whole.select(mean_charge(2)),
+    }
+    named = (figure.select(F.lit(name), "*").toDF("name", "value") for name, figure in figures.items())
+    return dict(union_all(named).collect())
 
 
 def _view_rows(star: Star, name: str) -> int | None:
@@ -60,24 +67,25 @@ def _view_rows(star: Star, name: str) -> int | None:
 
 def check_warehouse(star: Star, expected: Expectations = Expectations()) -> list[Check]:
     """The 16 checks after a load. A figure that can't be had is null and fails its check."""
-    sizes, figures, repeated_ids, *view_rows = run_together(
-        star.fact.sparkSession,
-        [
-            lambda: star.row_counts,
-            partial(_fact_figures, star),
-            lambda: surplus_rows(star.fact, ["admission_id"]).first()[0],
-            *[partial(_view_rows, star, name) for name in PUBLISHED_VIEWS],
-        ],
-    )
-    mean_billing = figures.mean_billing
+    with scratch_scope(star.fact.sparkSession):
+        star = with_summaries(star, *_GROUPINGS)
+        figures, repeated_ids, *view_rows = run_together(
+            star.fact.sparkSession,
+            [
+                partial(_figures, star),
+                lambda: surplus_rows(star.fact, ["admission_id"]).first()[0],
+                *[partial(_view_rows, star, name) for name in PUBLISHED_VIEWS],
+            ],
+        )
+    orphaned, mean_billing = figures[FACT_TABLE] - figures["with_condition"], figures["mean_billing"]
     return [
-        Check("V1_FACT_COUNT", sizes[FACT_TABLE], sizes[FACT_TABLE] >= expected.min_admissions),
+        Check("V1_FACT_COUNT", figures[FACT_TABLE], figures[FACT_TABLE] >= expected.min_admissions),
         *[
-            Check(f"V2_{table.upper()}", sizes[table], sizes[table] >= minimum)
+            Check(f"V2_{table.upper()}", figures[table], figures[table] >= minimum)
             for table, minimum in expected.min_dimension_rows.items()
         ],
-        Check("V3_FK_INTEGRITY", figures.orphans, figures.orphans == 0),
-        Check("V4_DATE_RANGE", figures.day_span, figures.day_span is not None),
+        Check("V3_FK_INTEGRITY", orphaned, orphaned == 0),
+        Check("V4_DATE_RANGE", figures["day_span"], figures["day_span"] is not None),
         Check("V5_NO_DUP_PK", repeated_ids, repeated_ids == 0),
         *[Check(f"V6_{name.upper()}", rows, bool(rows)) for name, rows in zip(PUBLISHED_VIEWS, view_rows)],
         Check("V7_BILLING_SANITY", mean_billing, mean_billing is not None and mean_billing > expected.min_mean_billing),

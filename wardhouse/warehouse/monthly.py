@@ -7,6 +7,7 @@ from pyspark.sql.types import DecimalType
 from wardhouse.functions.dates import month_label, month_of
 from wardhouse.functions.numbers import holds
 from wardhouse.operators.groups import rebalance_groups
+from wardhouse.operators.summaries import within_range_of
 from wardhouse.schema import CALENDAR_TABLE, DOUBLE, FLAG, INT, LONG, MONEY, TEXT, columns
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.sources.table import COMMIT, Table
@@ -83,13 +84,17 @@ class MonthlySummary:
     def read(self) -> DataFrame:
         return self._months.latest(["year_month"])
 
+    def counted_ids(self, star: Star, export: DataFrame) -> DataFrame:
+        """The ids in the export's range that count already. The range goes down to the scans."""
+        counted = star.fact.select("admission_id").union(self._ledger.read().select("admission_id"))
+        return counted.where(within_range_of(export, "admission_id"))
+
     def refresh(self, star: Star, export: DataFrame) -> None:
         """Add an export that is about to be loaded into the star. The first refresh also sums the star's facts."""
         if not self._months.commits():
             self._months.append(_summarize(star.fact.join(_months(star), "admission_date_id"), added=False), "facts")
 
-        counted = star.fact.select("admission_id").union(self._ledger.read().select("admission_id"))
-        new = new_admissions(export, counted)
+        new = new_admissions(export, self.counted_ids(star, export))
         self._ledger.insert(new.withColumn("year_month", month_of(F.col("date_of_admission"))), "export")
         for commit in self._ledger.commits():
             if not self._months.has(commit):

@@ -1,7 +1,7 @@
 """The star schema as DataFrames to query, and as tables in storage to load into."""
 
-from collections.abc import Callable, Iterable
-from functools import cache, cached_property, partial
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +27,14 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 class Star:
-    """One state of the star schema. Each table's files are listed once, so all queries see the same rows."""
+    """One state of the star schema. Each table's files are listed once, so all queries see the same rows.
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    ``summaries`` are stored totals of this state's facts, which spare some queries a scan.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], summaries: Sequence[DataFrame] = ()):
         self.table = cache(read)
+        self.summaries = summaries
 
     @classmethod
     def of_folder(cls, spark: SparkSession, data_dir: str) -> "Star":
@@ -48,7 +52,6 @@ class Star:
         """A dimension to join to."""
         return broadcast_if_small(self.table(name))
 
-    @cached_property
     def row_counts(self) -> dict[str, int]:
         """The rows of the fact and of each dimension, from Parquet metadata."""
         named = union_all(self.table(name).select(F.lit(name).alias("table")) for name in STAR_SCHEMAS)
