@@ -1,5 +1,6 @@
 """Loads that stop and repeat, and the copies and summaries that follow the warehouse."""
 
+from dataclasses import replace
 from datetime import date
 from unittest import mock
 
@@ -7,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, staged
-from tests.support import as_tuples, assert_same_rows, read_report, stop_at_commit
+from tests.support import Stop, as_tuples, assert_same_rows, read_report, stop_at_commit
 from wardhouse.analytics import views
 from wardhouse.schema import AUDIT_TABLE, CONDITION, EXPORT, FACT_TABLE, STAR_SCHEMAS
 from wardhouse.sources.inputs import staged_admissions
-from wardhouse.sources.jdbc import configured_database
+from wardhouse.sources.jdbc import Database, configured_database
 from wardhouse.warehouse import constraints, facts, integrity, monthly
 from wardhouse.warehouse.load import Load
 from wardhouse.warehouse.mirror import mirror
@@ -142,3 +143,33 @@ def test_the_database_receives_every_row_once_and_keeps_those_it_has(star, datab
     expected = earlier.union(star.fact.where("admission_id > 100"))
     assert_same_rows(database.read(FACT_TABLE, "admission_id"), expected)
     assert as_tuples(database.read(AUDIT_TABLE, "load_id")) == as_tuples(star.table(AUDIT_TABLE))
+
+
+def test_a_stopped_insert_keeps_its_committed_ranges_and_resumes_without_duplicates(star, database):
+    database, send = replace(database, connections=2, rows_per_commit=100), Database._send_missing
+
+    def dying_send(self, table: str, *arguments) -> None:
+        if self.row_count(table):
+            raise Stop
+        send(self, table, *arguments)
+
+    with mock.patch.object(Database, "_send_missing", dying_send), pytest.raises(Stop):
+        database.insert_new(FACT_TABLE, star.fact)
+    assert database.row_count(FACT_TABLE) == 200
+    assert database.insert_new(FACT_TABLE, star.fact) == 399
+    assert_same_rows(database.read(FACT_TABLE, "admission_id"), star.fact)
+
+
+def test_rows_that_are_sent_again_after_their_commit_are_skipped_by_the_next_attempt(spark, database):
+    database.insert_new("numbers", spark.range(5))
+    stale_then_fresh = [spark.range(0), database.read("numbers", "id", (0, 9))]
+    with mock.patch.object(Database, "read", side_effect=stale_then_fresh):
+        assert replace(database, connections=1).insert_new("numbers", spark.range(10)) == 5
+    assert database.row_count("numbers") == 10
+
+
+@pytest.mark.parametrize("name", ["NULL", "'same'"])
+def test_the_database_enforces_required_and_unique_columns(spark, database, name):
+    rows = spark.range(2).selectExpr("id", f"string({name}) AS name")
+    with pytest.raises(Exception, match="NULL value|duplicate key"):
+        replace(database, connections=1, attempts=1).insert_new("names", rows, required=["name"], unique=["name"])

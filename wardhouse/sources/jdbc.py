@@ -1,18 +1,24 @@
 """Insert-only copies of tables in a relational database, such as the one behind a BI tool."""
 
+import logging
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardhouse import schema
+from wardhouse.operators.ordering import number_rows
 from wardhouse.sources import storage
 
+logger = logging.getLogger(__name__)
+
 # Settings below this prefix are connection properties, such as user and password.
 _SETTINGS = "spark.wardhouse.jdbc."
 URL_SETTING = f"{_SETTINGS}url"
@@ -30,13 +36,18 @@ _SQL_TYPES = {
 
 @dataclass(frozen=True)
 class Database:
-    """A database that the executors reach over JDBC, with at most ``connections`` of them at a time."""
+    """A database that the executors reach over JDBC, with at most ``connections`` of them at a time.
+
+    A transaction inserts about ``rows_per_commit`` rows with neighbouring keys.
+    """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_size: int = 2000
+    rows_per_commit: int = 250_000
+    attempts: int = 3
 
     @contextmanager
     def _connection(self) -> Iterator:
@@ -55,48 +66,70 @@ class Database:
             result.next()
             return [result.getLong(at + 1) for at in range(result.getMetaData().getColumnCount())]
 
-    def _create(self, table: str, columns: StructType) -> None:
+    def _create(self, table: str, columns: StructType, required: Collection[str], unique: Collection[str]) -> None:
         with self._connection() as connection:
             catalog = connection.getMetaData()
             stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
             if catalog.getTables(None, connection.getSchema(), stored_name, None).next():
                 return
-        declared = ", ".join(f'"{column.name}" {_SQL_TYPES[column.dataType]}' for column in columns)
-        self._execute(f'CREATE TABLE {table} ({declared}, PRIMARY KEY ("{columns.names[0]}"))')
+        names = columns.names
+        declared = [
+            *(f'"{name}" {_SQL_TYPES[columns[name].dataType]}' + " NOT NULL" * (name in required) for name in names),
+            f'PRIMARY KEY ("{names[0]}")',
+            *(f'UNIQUE ("{name}")' for name in unique),
+        ]
+        self._execute(f"CREATE TABLE {table} ({', '.join(declared)})")
 
     def row_count(self, table: str) -> int:
         return self._numbers(f"SELECT COUNT(*) FROM {table}")[0]
 
-    def read(self, table: str, key: str) -> DataFrame:
-        """A table, read in parallel over ranges of its numeric key."""
-        low, high = self._numbers(f'SELECT MIN("{key}"), MAX("{key}") FROM {table}')
+    def read(self, table: str, key: str, key_range: tuple[int, int] | None = None) -> DataFrame:
+        """A table, or its part within a range of its numeric key, read in parallel."""
+        low, high = key_range or self._numbers(f'SELECT MIN("{key}"), MAX("{key}") FROM {table}')
         ranges = min(self.connections, max(high - low, 1))
-        return self.spark.read.jdbc(self.url, table, key, low, high, ranges, properties=dict(self.properties))
+        rows = self.spark.read.jdbc(self.url, table, key, low, high, ranges, properties=dict(self.properties))
+        return rows.where(F.col(key).between(low, high))
 
-    def insert_new(self, table: str, rows: DataFrame) -> int:
+    def _send_missing(self, table: str, rows: DataFrame, key_range: tuple[int, int]) -> None:
+        """The missing rows are written aside first, so that no task reads the table while others insert."""
+        key = rows.columns[0]
+        with storage.scratch_scope(self.spark):
+            stored_keys = self.read(table, key, key_range).select(key)
+            missing = storage.materialize(rows.join(stored_keys, key, "left_anti"), "missing")
+            transactions = missing.repartitionByRange(self.connections, key).dropDuplicates([key])
+            writer = transactions.write.option("batchsize", self.batch_size)
+            writer.jdbc(self.url, table, "append", dict(self.properties))
+
+    def _insert_range(self, table: str, rows: DataFrame) -> int:
+        """A task that is run again after its commit trips over the primary key; the next attempt skips its rows."""
+        key = rows.columns[0]
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        counting = f'SELECT COUNT(*) FROM {table} WHERE "{key}" BETWEEN {low} AND {high}'
+        (before,) = self._numbers(counting)
+        for attempts_left in reversed(range(self.attempts)):
+            try:
+                self._send_missing(table, rows, (low, high))
+                break
+            except (Py4JJavaError, PySparkException):
+                if not attempts_left:
+                    raise
+                logger.warning("inserting the keys %d to %d into %s failed; trying what is left", low, high, table)
+        return self._numbers(counting)[0] - before
+
+    def insert_new(
+        self, table: str, rows: DataFrame, required: Collection[str] = (), unique: Collection[str] = ()
+    ) -> int:
         """Create the table if need be, insert the rows whose key it lacks, and return their number.
 
-        The first column is the key. Spark finds the new rows and sends them in batches to a staging table, and
-        one statement moves them over. So the insert is all or nothing, and a task that is retried after its
-        batches went through adds no duplicates.
+        The first column is the key. The rows go in range by range, and only that range's stored keys are read.
+        Each connection commits its share of a range by itself, so a load that stopped is simply run again.
         """
-        key = rows.columns[0]
-        self._create(table, rows.schema)
-        new = rows.join(self.read(table, key).select(key), key, "left_anti")
-        staging = storage.unique_name("staging").replace("-", "_")
-        names = ", ".join(f'"{name}"' for name in rows.columns)
-        values = ", ".join(f'CAST(s."{column.name}" AS {_SQL_TYPES[column.dataType]})' for column in rows.schema)
-
-        def send(part: DataFrame, mode: str) -> None:
-            writer = part.write.options(batchsize=self.batch_size, numPartitions=self.connections)
-            writer.jdbc(self.url, staging, mode, dict(self.properties))
-
-        send(rows.limit(0), "errorifexists")
-        try:
-            send(new, "append")
-            return self._execute(f"INSERT INTO {table} ({names}) SELECT DISTINCT {values} FROM {staging} s")
-        finally:
-            self._execute(f"DROP TABLE {staging}")
+        self._create(table, rows.schema, required, unique)
+        with storage.scratch_scope(self.spark):
+            numbered = number_rows(rows, rows.columns[:1], "_number", start=0)
+            size = self.connections * self.rows_per_commit
+            ranges = (F.col("_number").between(start, start + size - 1) for start in range(0, numbered.count(), size))
+            return sum(self._insert_range(table, numbered.where(in_range).drop("_number")) for in_range in ranges)
 
 
 @contextmanager
