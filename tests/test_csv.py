@@ -8,14 +8,19 @@ import pytest
 from tests.builders import HEADER, admission, staged
 from tests.support import as_tuples, assert_same_rows, read_report
 from wardhouse.schema import CLEAN
-from wardhouse.sources import csv_lines
-from wardhouse.sources.inputs import LINES_TABLE, read_export, read_extract, read_table, staged_admissions
+from wardhouse.sources import csv_lines, inputs
+from wardhouse.sources.inputs import LINES_TABLE, read_export, read_table, staged_admissions
+from wardhouse.sources.outputs import OutputFolder
 
 
 def line(**changes) -> str:
     return ",".join(map(str, admission(**changes).values()))
 
 
+def read_extract(spark, path: str):
+    return inputs.read_extract(path, OutputFolder.scratch(spark, "extract")).rows
+
+
 def test_lines_keep_their_file_and_order_when_files_are_split(spark, tmp_path):
     files = {
         "a b+c.csv": [HEADER, *(line(age=n) for n in range(300)), "", line()],
@@ -64,12 +69,23 @@ def test_a_table_of_another_kind_is_refused(spark, awkward_dir, reader):
         reader(spark, f"{awkward_dir}/load_audit.parquet")
 
 
-def test_an_extract_with_its_columns_in_another_order_is_refused(spark, tmp_path):
-    (tmp_path / "raw.csv").write_text("\n".join([HEADER.replace("Doctor,Hospital", "Hospital,Doctor"), line()]))
-    with pytest.raises(ValueError, match="in this order"):
+@pytest.mark.parametrize("odd_file", ["a.csv", "z.csv"])
+def test_an_extract_with_one_file_in_another_column_order_is_refused(spark, tmp_path, odd_file):
+    (tmp_path / "m.csv").write_text("\n".join([HEADER, line()]))
+    (tmp_path / odd_file).write_text("\n".join([HEADER.replace("Doctor,Hospital", "Hospital,Doctor"), line()]))
+    with pytest.raises(ValueError, match=f"{odd_file} .* in this order"):
         read_extract(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("odd_file", ["a.csv", "z.csv"])
+def test_an_export_with_one_file_in_another_column_order_is_refused(spark, tmp_path, odd_file):
+    swapped = [{"age": "room_number", "room_number": "age"}.get(name, name) for name in CLEAN.names]
+    for file, names in {"m.csv": CLEAN.names, odd_file: swapped}.items():
+        (tmp_path / file).write_text(",".join(names) + "\n" + ",".join(str(staged(0, 1).get(n, "")) for n in names))
+    with pytest.raises(ValueError, match=f"{odd_file} .*differ in their headers"):
+        read_export(spark, str(tmp_path))
+
+
 def test_a_header_is_found_however_the_files_are_split(spark, tmp_path):
     for size in (3, 40, 41):
         (tmp_path / f"{size}.csv").write_text("\n".join([HEADER, *[line()] * size]))

@@ -128,6 +128,31 @@ def test_a_failed_cleaning_keeps_its_outputs_and_loads_nothing(tmp_path, outputs
     assert not (tmp_path / "warehouse").exists()
 
 
+@pytest.mark.parametrize(
+    ("command", "folder"),
+    [
+        ("explore raw.csv out", "out"),
+        ("clean raw.csv out", "out"),
+        ("run raw.csv warehouse out --phase=clean", "out/clean"),
+        ("build raw.csv warehouse out", "out"),
+        ("append raw.csv feed out", "out"),
+    ],
+)
+def test_every_job_accounts_for_every_delivered_line(spark, tmp_path, caplog, command, folder):
+    # The unquoted comma and the unclosed quote are made up to break their lines.
+    rows = [admission(), admission(hospital="Tarn, Vesk"), {}, admission(name='"Ada'), admission(age=41)]
+    write_extract(tmp_path / "raw.csv", rows)
+    write_parquet(tmp_path / "feed/1.parquet", [], FEED)
+    name, *arguments = command.split()
+    wardhouse(name, *[argument if argument.startswith("-") else tmp_path / argument for argument in arguments])
+
+    written = OutputFolder(spark, str(tmp_path / folder))
+    assert read_report(written, "line_counts") == [{"lines": "6", "rows": "2", "quarantined": "2", "skipped": "2"}]
+    assert sorted(row.line_no for row in spark.read.parquet(written.path_of("quarantine")).collect()) == [3, 5]
+    assert "2 malformed lines" in caplog.text
+    assert name == "append" or "| 6 | 2 | 2 | 2 |" in Path(written.path_of("report.md")).read_text()
+
+
 def test_a_missing_extract_is_recorded_and_reported(tmp_path, outputs):
     assert wardhouse("run", tmp_path / "nowhere.csv", tmp_path / "warehouse", outputs.path) == 1
     assert [status for _, status, _, _ in statuses(outputs)] == ["error", "skipped", "skipped"]

@@ -91,7 +91,7 @@ def _existing_warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Turn delivered CSV files into a typed table, a quarantine and reports on each file."""
-    lines, output = csv_lines.read_lines(spark, options.extract), _output(spark, options)
+    lines, output = inputs.delivered_lines(spark, options.extract), _output(spark, options)
     csv_lines.ingest(lines, output)
     output.csv("file_manifest", csv_lines.file_manifest(lines))
     output.csv("column_types", csv_lines.column_types(lines))
@@ -140,7 +140,7 @@ def _append(spark: SparkSession, options: Options) -> None:
     """Add the feed's deliveries to a clean table that starts with a raw extract."""
     table = GrowingCleanTable(spark, options.output)
     if not table.is_started():
-        table.start_with(inputs.read_extract(spark, options.extract))
+        table.start_with(inputs.read_extract(options.extract, _output(spark, options)).rows)
     reader = spark.read.schema(FEED).option("recursiveFileLookup", True)
     batches = table.append(inputs.parse_fields(reader.parquet(storage.require(spark, options.feed, "feed folder"))))
     logger.info("batches with new records: %s", batches or "none")

@@ -11,7 +11,7 @@ from wardhouse.cleaning.validation import validate_export
 from wardhouse.domain import Expectations
 from wardhouse.schema import EXPORT
 from wardhouse.session import run_together
-from wardhouse.sources.inputs import read_extract
+from wardhouse.sources.inputs import LineCounts, read_extract
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.sources.storage import scratch_scope
 
@@ -22,6 +22,7 @@ CLEAN_TABLE = "admissions"
 class Cleaned:
     rows: DataFrame
     checks: CheckReport
+    line_counts: LineCounts | None
 
 
 def clean(spark: SparkSession, source: str, outputs: OutputFolder, expected: Expectations = Expectations()) -> Cleaned:
@@ -31,7 +32,8 @@ def clean(spark: SparkSession, source: str, outputs: OutputFolder, expected: Exp
     The text rules are the costly part and run once, as the table is written; all reports read that table.
     """
     with scratch_scope(spark):
-        records = numbered_records(read_extract(spark, source))
+        extract = read_extract(source, outputs)
+        records = numbered_records(extract.rows)
         rows = outputs.parquet(CLEAN_TABLE, clean_table(records))
         checks, comparison, log, dictionary, _ = run_together(
             spark,
@@ -44,5 +46,5 @@ def clean(spark: SparkSession, source: str, outputs: OutputFolder, expected: Exp
             ],
         )
     sections = {checks.tally: checks.results, "Before and after": comparison, "Rules": log, "Added columns": dictionary}
-    outputs.markdown("report.md", f"Cleaning of {source}", sections)
-    return Cleaned(rows.select(*EXPORT.names), checks)
+    outputs.markdown("report.md", f"Cleaning of {source}", extract.report_sections | sections)
+    return Cleaned(rows.select(*EXPORT.names), checks, extract.line_counts)

@@ -1,14 +1,14 @@
 """The exploration job: profile a raw extract and say what is wrong with it."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.profiling import charts, columns, diagnosis
 from wardhouse.session import run_together
-from wardhouse.sources.inputs import read_extract
+from wardhouse.sources.inputs import LineCounts, read_extract
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.sources.storage import scratch_scope
 
@@ -20,6 +20,7 @@ class Explored:
     row_count: int
     issues: DataFrame
     issues_per_severity: dict[str, int]
+    line_counts: LineCounts | None = None
 
 
 def _publish_diagnosis(rows: DataFrame, source: str, outputs: OutputFolder) -> tuple[DataFrame, Explored]:
@@ -43,7 +44,8 @@ def explore(spark: SparkSession, source: str, outputs: OutputFolder) -> Explored
     Each report reads only the columns that it describes, and all of them run side by side.
     """
     with scratch_scope(spark):
-        rows = read_extract(spark, source)
+        extract = read_extract(source, outputs)
+        rows = extract.rows
         (document, explored), dictionary, numbers, *_ = run_together(
             spark,
             [
@@ -59,6 +61,7 @@ def explore(spark: SparkSession, source: str, outputs: OutputFolder) -> Explored
             ],
         )
     sections = {
+        **extract.report_sections,
         "Issues": explored.issues,
         "Duplicates": document.select("duplicate_analysis.*"),
         "Columns": dictionary.select("column_name", "data_type", "role", "unique_values", "null_count"),
@@ -68,4 +71,4 @@ def explore(spark: SparkSession, source: str, outputs: OutputFolder) -> Explored
     }
     outputs.markdown("report.md", f"Exploration of {source}", sections)
     logger.info("explored %d rows of %s; issues: %s", explored.row_count, source, explored.issues_per_severity)
-    return explored
+    return replace(explored, line_counts=extract.line_counts)

@@ -11,7 +11,7 @@ from wardhouse.domain import Expectations
 from wardhouse.plans.clean import CLEAN_TABLE
 from wardhouse.schema import FACT_TABLE, LONG, TEXT, columns
 from wardhouse.session import literal_frame, run_together
-from wardhouse.sources.inputs import read_export, read_extract
+from wardhouse.sources.inputs import Extract, LineCounts, read_export, read_extract
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.sources.storage import scratch_scope
 from wardhouse.warehouse import constraints, integrity
@@ -29,13 +29,21 @@ class Loaded:
     summary: DataFrame
     rejected: DataFrame
     checks: CheckReport
+    line_counts: LineCounts | None
 
 
-def load(source: str, warehouse: Warehouse, outputs: OutputFolder, expected: Expectations = Expectations()) -> Loaded:
+def load(
+    source: str,
+    warehouse: Warehouse,
+    outputs: OutputFolder,
+    expected: Expectations = Expectations(),
+    origin: Extract | None = None,
+) -> Loaded:
     """Load the clean export at ``source``, publish the views, and write the rejects, the checks and a summary.
 
     Rows that break a constraint are set aside and the load goes on. Loading an export again, or after a stop,
-    inserts only what is still missing. ``checks.require_pass()`` turns a failed check into an error.
+    inserts only what is still missing. ``checks.require_pass()`` turns a failed check into an error. If the
+    extract that the export was made from is given, the report accounts for its lines too.
     """
     spark = warehouse.spark
     with scratch_scope(spark):
@@ -58,12 +66,14 @@ def load(source: str, warehouse: Warehouse, outputs: OutputFolder, expected: Exp
     )
     tallies = [(*table, sizes[table.table_name]) for table in loads]
     summary = outputs.csv("load_summary", literal_frame(spark, tallies, _SUMMARY))
-    outputs.markdown("report.md", f"Load of {source}", {"Tables": summary, checks.tally: checks.results})
-    return Loaded(sizes[FACT_TABLE], summary, rejected, checks)
+    sections = (origin.report_sections if origin else {}) | {"Tables": summary, checks.tally: checks.results}
+    outputs.markdown("report.md", f"Load of {source}", sections)
+    return Loaded(sizes[FACT_TABLE], summary, rejected, checks, origin.line_counts if origin else None)
 
 
 def build(source: str, warehouse: Warehouse, outputs: OutputFolder, expected: Expectations = Expectations()) -> Loaded:
     """Clean the raw extract at ``source`` and load it in one go, quarantining bad rows instead of stopping at them."""
     with scratch_scope(warehouse.spark):
-        outputs.parquet(CLEAN_TABLE, clean_table(numbered_records(read_extract(warehouse.spark, source))))
-    return load(outputs.path_of(CLEAN_TABLE), warehouse, outputs, expected)
+        extract = read_extract(source, outputs)
+        outputs.parquet(CLEAN_TABLE, clean_table(numbered_records(extract.rows)))
+    return load(outputs.path_of(CLEAN_TABLE), warehouse, outputs, expected, extract)

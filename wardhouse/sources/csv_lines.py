@@ -69,8 +69,13 @@ def present(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_VALUE_TOKENS), text)
 
 
+def skip_reason() -> Column:
+    """Why a line can't be an admission whatever it holds: ``header`` or ``empty``. Null for all others."""
+    return F.when(F.col("line_no") == 1, "header").when(F.col("line_text") == "", "empty")
+
+
 def _is_skipped() -> Column:
-    return (F.col("line_no") == 1) | (F.col("line_text") == "")
+    return skip_reason().isNotNull()
 
 
 def _has_at_most(fields: int) -> Column:

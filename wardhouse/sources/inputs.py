@@ -3,17 +3,22 @@
 A data folder holds each table as ``<name>.parquet``.
 """
 
+import logging
 from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse import schema
 from wardhouse.functions.dates import parse_date
 from wardhouse.functions.numbers import finite
 from wardhouse.operators.ordering import number_rows
+from wardhouse.session import literal_frame, run_together
 from wardhouse.sources import csv_lines, storage
-from wardhouse.sources.outputs import CSV_DIALECT
+from wardhouse.sources.outputs import CSV_DIALECT, OutputFolder
+
+logger = logging.getLogger(__name__)
 
 RAW_TABLE = "admissions_raw"
 FEED_TABLE = "admission_feed"
@@ -74,37 +79,91 @@ def _require_columns(rows: DataFrame, needed: Iterable[str], path: str) -> None:
         raise WrongColumns(f"{path} lacks the columns {', '.join(missing)}")
 
 
-def _first_line(spark: SparkSession, path: str) -> str:
-    line = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0).first()
-    return line["value"] if line else ""
+def _column_names(header: Column) -> Column:
+    """In a header, ``Blood Type`` may stand for ``blood_type``."""
+
+    def name(title: Column) -> Column:
+        return F.replace(F.lower(F.btrim(title, F.lit('\ufeff\r" '))), F.lit(" "), F.lit("_"))
 
+    return F.transform(F.split(header, ","), name)
 
-def _column_names(header: str) -> list[str]:
-    """In a header, ``Blood Type`` may stand for ``blood_type``."""
-    return [title.strip('\ufeff\r" ').lower().replace(" ", "_") for title in header.split(",")]
 
+def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of an extract's CSV files. Fields are taken by position, so a file with another header is refused."""
+    lines = csv_lines.read_lines(spark, path)
+    odd = lines.where((F.col("line_no") == 1) & (_column_names(F.col("line_text")) != F.lit(list(schema.FIELDS))))
+    if file_name := odd.agg(F.min("file_name")).first()[0]:
+        raise WrongColumns(f"the header of {file_name} in {path} must name {', '.join(schema.FIELDS)}, in this order")
+    return lines
+
+
+class LineCounts(NamedTuple):
+    """What became of the lines of an extract's CSV files. Headers and empty lines are skipped."""
+
+    lines: int
+    rows: int
+    quarantined: int
+    skipped: int
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        return literal_frame(spark, [self], schema.columns(**dict.fromkeys(self._fields, schema.LONG)))
 
-def _read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Fields are taken by position, so a header with other columns or another order is refused."""
-    if _column_names(_first_line(spark, path)) != list(schema.FIELDS):
-        raise WrongColumns(f"the header of {path} must name {', '.join(schema.FIELDS)}, in this order")
-    return storage.materialize(csv_lines.typed_rows(csv_lines.read_lines(spark, path)), "extract")
 
+class Extract(NamedTuple):
+    """``source_row`` and the 15 typed fields of a raw extract. One from a Parquet table has no ``line_counts``."""
 
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """A raw extract, from CSV files or a Parquet table, as ``source_row`` and the 15 typed fields."""
-    storage.require(spark, path, "raw extract")
-    rows = _read_extract_csv(spark, path) if storage.holds_csv(spark, path) else spark.read.parquet(path)
+    rows: DataFrame
+    line_counts: LineCounts | None
+
+    @property
+    def report_sections(self) -> dict[str, DataFrame]:
+        return {"Delivered lines": self.line_counts.frame(self.rows.sparkSession)} if self.line_counts else {}
+
+
+def _read_extract_csv(path: str, outputs: OutputFolder) -> tuple[DataFrame, LineCounts]:
+    spark, lines = outputs.spark, delivered_lines(outputs.spark, path)
+    rows, quarantine = run_together(
+        spark,
+        [
+            lambda: storage.materialize(csv_lines.typed_rows(lines), "extract"),
+            lambda: outputs.parquet("quarantine", csv_lines.malformed_lines(lines)),
+        ],
+    )
+    total, skipped = lines.agg(F.count("*"), F.count(csv_lines.skip_reason())).first()
+    counts = LineCounts(total, rows.count(), quarantine.count(), skipped)
+    outputs.csv("line_counts", counts.frame(spark))
+    if counts.quarantined:
+        logger.warning("%d malformed lines of %s are in %s", counts.quarantined, path, outputs.path_of("quarantine"))
+    return rows, counts
+
+
+def read_extract(path: str, outputs: OutputFolder) -> Extract:
+    """A raw extract, from a Parquet table or CSV files. For these, ``quarantine`` and ``line_counts`` are published."""
+    if storage.holds_csv(outputs.spark, storage.require(outputs.spark, path, "raw extract")):
+        rows, counts = _read_extract_csv(path, outputs)
+    else:
+        rows, counts = outputs.spark.read.parquet(path), None
     _require_columns(rows, schema.RAW.names, path)
-    return parse_fields(rows).to(schema.columns(source_row=schema.LONG, **schema.FIELD_TYPES))
+    return Extract(parse_fields(rows).to(schema.columns(source_row=schema.LONG, **schema.FIELD_TYPES)), counts)
+
+
+def _common_header(spark: SparkSession, path: str) -> tuple[list[str], bool]:
+    """The column names that all files have, and whether all their lines end in a carriage return."""
+    file, line = F.col("_metadata.file_path"), F.col("header")
+    starts = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    placed = starts.select(file.alias("file"), "value", F.monotonically_increasing_id().alias("place"))
+    headers = placed.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    layouts = headers.groupBy(_column_names(line), line.endswith("\r")).agg(F.min("file").alias("file")).take(2)
+    if len(layouts) > 1:
+        raise WrongColumns(f"{layouts[0].file} and {layouts[1].file} differ in their headers or their line ends")
+    return layouts[0][:2] if layouts else ([], False)
 
 
 def _read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Columns are found by their header."""
-    header = _first_line(spark, path)
-    names = _column_names(header)
+    names, has_carriage_returns = _common_header(spark, path)
     types = {name: schema.EXPORT[name].dataType if name in schema.EXPORT.names else schema.TEXT for name in names}
-    dialect = CSV_DIALECT | {"lineSep": "\r\n" if header.endswith("\r") else "\n"}
+    dialect = CSV_DIALECT | {"lineSep": "\r\n" if has_carriage_returns else "\n"}
     rows = spark.read.schema(schema.columns(**types)).options(**dialect).csv(path)
     return rows.withColumns({name: csv_lines.present(F.col(name)) for name in names if types[name] == schema.TEXT})
 
