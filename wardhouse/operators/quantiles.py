@@ -44,13 +44,13 @@ class _Bucket(NamedTuple):
         return F.when(value.between(self.low, self.high), F.struct(value.alias("value"), F.floor(part).alias("part")))
 
 
-def _split(rows: DataFrame, buckets: Sequence[_Bucket]) -> list[_Bucket]:
+def _split(rows: DataFrame, weight: Column, buckets: Sequence[_Bucket]) -> list[_Bucket]:
     """The non-empty parts of all the buckets, in ascending order within each, from one scan."""
     counted = (
-        rows.select(F.posexplode(F.array(*[bucket.placement() for bucket in buckets])))
+        rows.select(F.posexplode(F.array(*[bucket.placement() for bucket in buckets])), weight.alias("weight"))
         .where(F.isnotnull("col"))
         .groupBy("pos", "col.part")
-        .agg(F.min("col.value"), F.max("col.value"), F.count("*"))
+        .agg(F.min("col.value"), F.max("col.value"), F.sum("weight"))
     )
     next_rank = [bucket.ranks.start for bucket in buckets]
     parts = []
@@ -60,7 +60,9 @@ def _split(rows: DataFrame, buckets: Sequence[_Bucket]) -> list[_Bucket]:
     return parts
 
 
-def _values_at(rows: DataFrame, buckets: list[_Bucket], wanted: set[tuple[str, int]]) -> dict[tuple[str, int], float]:
+def _values_at(
+    rows: DataFrame, weight: Column, buckets: list[_Bucket], wanted: set[tuple[str, int]]
+) -> dict[tuple[str, int], float]:
     """The value at each wanted column and rank, given buckets that cover them all."""
     found, unresolved = {}, set()
     for column, rank in wanted:
@@ -71,23 +73,26 @@ def _values_at(rows: DataFrame, buckets: list[_Bucket], wanted: set[tuple[str, i
         else:
             found[column, rank] = value
     if unresolved:
-        found |= _values_at(rows, _split(rows, list(unresolved)), wanted - found.keys())
+        found |= _values_at(rows, weight, _split(rows, weight, list(unresolved)), wanted - found.keys())
     return found
 
 
-def exact_quantiles(rows: DataFrame, fractions: Mapping[str, Sequence[float]]) -> dict[str, list[float | None]]:
+def exact_quantiles(
+    rows: DataFrame, fractions: Mapping[str, Sequence[float]], weight: Column | int = 1
+) -> dict[str, list[float | None]]:
     """For each column, the value at position ``fraction * (n - 1)`` of its n values, interpolated linearly.
 
     Nulls are ignored, and a column without values gives ``None``. Values must be finite. The rows are
-    scanned more than once, so pass a table, not a costly plan.
+    scanned more than once, so pass a table, not a costly plan. A row counts ``weight`` times.
     """
-    buckets = _split(rows, [_Bucket(column) for column in fractions])
+    weight = F.lit(weight)
+    buckets = _split(rows, weight, [_Bucket(column) for column in fractions])
     last_rank = {bucket.column: bucket.ranks[-1] for bucket in buckets}
     positions = {column: [fraction * last for fraction in fractions[column]] for column, last in last_rank.items()}
     wanted = {
         (column, rank) for column in positions for at in positions[column] for rank in (math.floor(at), math.ceil(at))
     }
-    values = _values_at(rows, buckets, wanted)
+    values = _values_at(rows, weight, buckets, wanted)
 
     def interpolate(column: str, at: float) -> float:
         below, above = values[column, math.floor(at)], values[column, math.ceil(at)]

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.profiling import charts, columns, diagnosis
-from wardhouse.session import run_together
+from wardhouse.profiling.census import Census
+from wardhouse.schema import CATEGORY_FIELDS, NUMERIC_FIELDS
+from wardhouse.session import literal_frame, run_together
 from wardhouse.sources.inputs import LineCounts, read_extract
 from wardhouse.sources.outputs import OutputFolder
-from wardhouse.sources.storage import scratch_scope
+from wardhouse.sources.storage import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -38,26 +40,55 @@ def _publish_diagnosis(rows: DataFrame, source: str, outputs: OutputFolder) -> t
     return document, Explored(overview.row_count, diagnosis.issues(document), dict(severities))
 
 
+def _publish_numbers(census: Census, outputs: OutputFolder) -> DataFrame:
+    spark, weight = outputs.spark, F.col("value_count")
+    figures = columns.numeric_summary(census.values(*NUMERIC_FIELDS), weight=weight)
+    summary = {row.column_name: row for row in figures.collect()}
+    rounded = columns.for_reading(literal_frame(spark, summary.values(), figures.schema))
+    billing = {"rows": census.values("billing_amount"), "weight": weight, "summary": summary["billing_amount"]}
+    numbers, *_ = run_together(
+        spark,
+        [
+            lambda: outputs.csv("numeric_summary", rounded),
+            lambda: outputs.csv("charts/billing_histogram", charts.histogram(**billing)),
+            lambda: outputs.csv("charts/billing_density", charts.density(**billing)),
+        ],
+    )
+    return numbers
+
+
+def _publish_dictionary(census: Census, outputs: OutputFolder) -> DataFrame:
+    described = materialize(census.dictionary(), "dictionary")
+    outputs.csv("charts/nulls", outputs.csv("nulls_summary", columns.null_shares(described)))
+    return outputs.csv("data_dictionary", described.drop("rows"))
+
+
+def _publish_columns(rows: DataFrame, outputs: OutputFolder) -> list[DataFrame]:
+    """Write all profiles of single columns, and return the dictionary and the numeric summary."""
+    census = Census.of(rows).stored()
+    months = charts.monthly_series(census.values("date_of_admission"), weight=F.col("value_count"))
+    reports = [
+        lambda: _publish_dictionary(census, outputs),
+        lambda: _publish_numbers(census, outputs),
+        lambda: outputs.csv("category_summary", columns.frequencies(census.counts(*CATEGORY_FIELDS))),
+        lambda: outputs.csv("charts/top_conditions", columns.most_frequent(census.counts("medical_condition"))),
+        lambda: outputs.csv("charts/monthly_admissions", months),
+    ]
+    return run_together(outputs.spark, reports)[:2]
+
+
 def explore(spark: SparkSession, source: str, outputs: OutputFolder) -> Explored:
     """Publish the summaries, the data dictionary, the diagnosis and the chart data of the extract at ``source``.
 
-    Each report reads only the columns that it describes, and all of them run side by side.
+    The extract is scanned four times: for a census of its values, its duplicates, its dates and its names.
     """
     with scratch_scope(spark):
         extract = read_extract(source, outputs)
-        rows = extract.rows
-        (document, explored), dictionary, numbers, *_ = run_together(
+        (document, explored), (dictionary, numbers) = run_together(
             spark,
             [
-                lambda: _publish_diagnosis(rows, source, outputs),
-                lambda: outputs.csv("data_dictionary", columns.dictionary(rows)),
-                lambda: outputs.csv("numeric_summary", columns.for_reading(columns.numeric_summary(rows))),
-                lambda: outputs.csv("category_summary", columns.frequencies(rows)),
-                lambda: outputs.csv("charts/nulls", outputs.csv("nulls_summary", columns.null_counts(rows))),
-                lambda: outputs.csv("charts/top_conditions", columns.most_frequent(rows, ["medical_condition"])),
-                lambda: outputs.csv("charts/billing_histogram", charts.histogram(rows)),
-                lambda: outputs.csv("charts/billing_density", charts.density(rows)),
-                lambda: outputs.csv("charts/monthly_admissions", charts.monthly_series(rows)),
+                lambda: _publish_diagnosis(extract.rows, source, outputs),
+                lambda: _publish_columns(extract.rows, outputs),
             ],
         )
     sections = {

@@ -1,13 +1,16 @@
-"""The data behind the exploration charts."""
+"""The data behind the exploration charts.
+
+A row counts ``weight`` times. Given its column's row of the numeric ``summary``, a chart takes a single scan.
+"""
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wardhouse.operators.quantiles import exact_quantiles
+from wardhouse.profiling.columns import numeric_summary
 from wardhouse.schema import DOUBLE, INT, LONG, columns
-from wardhouse.session import literal_frame, run_together
+from wardhouse.session import literal_frame
 
 _HISTOGRAM = columns(bin=INT, lower_edge=DOUBLE, upper_edge=DOUBLE, value_count=LONG, mean=DOUBLE, median=DOUBLE)
 _DENSITY = columns(point=INT, amount=DOUBLE, density=DOUBLE)
@@ -25,19 +28,18 @@ def _sum_per_slot(parts: DataFrame, slots: int) -> DataFrame:
     return parts.union(zeros).groupBy(slot).agg(F.sum(amount).alias(amount)).sortWithinPartitions(slot)
 
 
-def histogram(rows: DataFrame, name: str = "billing_amount", bins: int = 50) -> DataFrame:
+def _values(rows: DataFrame, name: str, weight: Column | int) -> DataFrame:
+    return rows.select(F.col(name).cast(DOUBLE).alias("value"), F.lit(weight).alias("weight")).dropna()
+
+
+def histogram(
+    rows: DataFrame, name: str = "billing_amount", bins: int = 50, weight: Column | int = 1, summary: Row | None = None
+) -> DataFrame:
     """Equal-width bins over a column's range, empty ones too, with its mean and exact median."""
-    spark = rows.sparkSession
-    values = rows.select(F.col(name).cast(DOUBLE).alias("value")).where(F.isnotnull("value"))
-    (low, median, high), mean = run_together(
-        spark,
-        [
-            lambda: exact_quantiles(values, {"value": (0, 0.5, 1)})["value"],
-            lambda: values.agg(F.avg("value")).first()[0],
-        ],
-    )
+    values, summary = _values(rows, name, weight), summary or numeric_summary(rows, [name], weight).first()
+    low, high, mean, median = summary.min_value, summary.max_value, summary.mean, summary.median
     if mean is None:
-        return literal_frame(spark, [], _HISTOGRAM)
+        return literal_frame(rows.sparkSession, [], _HISTOGRAM)
     if low == high:
         low, high = low - 0.5, high + 0.5
     width = (high - low) / bins
@@ -49,7 +51,7 @@ def histogram(rows: DataFrame, name: str = "billing_amount", bins: int = 50) ->
     value = F.col("value")
     guess = F.floor((value - low) / width).cast(INT)
     exact = F.when(value < edge(guess), guess - 1).when(value >= edge(guess + 1), guess + 1).otherwise(guess)
-    counts = values.groupBy(F.least(exact, F.lit(bins - 1)).alias("bin")).agg(F.count("*").alias("value_count"))
+    counts = values.groupBy(F.least(exact, F.lit(bins - 1)).alias("bin")).agg(F.sum("weight").alias("value_count"))
     return _sum_per_slot(counts, bins).select(
         "bin",
         edge(F.col("bin")).alias("lower_edge"),
@@ -60,20 +62,27 @@ def histogram(rows: DataFrame, name: str = "billing_amount", bins: int = 50) ->
     )
 
 
-def density(rows: DataFrame, name: str = "billing_amount", points: int = 200) -> DataFrame:
+def density(
+    rows: DataFrame,
+    name: str = "billing_amount",
+    points: int = 200,
+    weight: Column | int = 1,
+    summary: Row | None = None,
+) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth, at evenly spaced points over a column's range.
 
     Values are first merged into cells of 1/64 bandwidth, each standing at its values' mean, and a cell
     reaches only the points near it. That keeps the error far below 1% of the curve's peak.
     """
-    values = rows.select(F.col(name).cast(DOUBLE).alias("value")).where(F.isnotnull("value"))
-    count, low, high, deviation = values.agg(F.count("*"), F.min("value"), F.max("value"), F.stddev("value")).first()
+    values, summary = _values(rows, name, weight), summary or numeric_summary(rows, [name], weight).first()
+    count, low, high, deviation = summary.value_count, summary.min_value, summary.max_value, summary.std
     if low == high:
         return literal_frame(rows.sparkSession, [], _DENSITY)
     bandwidth, step = deviation * count**-0.2, (high - low) / (points - 1)
 
     cell = F.floor((F.col("value") - low) / bandwidth * _CELLS_PER_BANDWIDTH)
-    cells = values.groupBy(cell).agg(F.avg(F.col("value") - low).alias("offset"), F.count("*").alias("size"))
+    offset = F.sum((F.col("value") - low) * F.col("weight")) / F.sum("weight")
+    cells = values.groupBy(cell).agg(offset.alias("offset"), F.sum("weight").alias("size"))
     first = F.greatest(F.floor((F.col("offset") - _KERNEL_REACH * bandwidth) / step), F.lit(0))
     last = F.least(F.ceil((F.col("offset") + _KERNEL_REACH * bandwidth) / step), F.lit(points - 1))
     distance = (F.col("point") * step - F.col("offset")) / bandwidth
@@ -87,17 +96,17 @@ def density(rows: DataFrame, name: str = "billing_amount", points: int = 200) ->
     )
 
 
-def monthly_series(rows: DataFrame, name: str = "date_of_admission") -> DataFrame:
+def monthly_series(rows: DataFrame, name: str = "date_of_admission", weight: Column | int = 1) -> DataFrame:
     """Admissions per month from the first month to the last, with zeros for the empty ones.
 
     The unpartitioned window sees one row per month. Each month emits itself and the gap that follows it.
     """
-    counts = rows.groupBy(F.trunc(name, "month").alias("month")).agg(F.count(name).alias("count"))
+    counts = rows.groupBy(F.trunc(name, "month").alias("month")).agg(F.sum(F.lit(weight)).alias("count"))
     following = F.lead("month").over(Window.orderBy("month"))
     gap_end = F.coalesce(F.add_months(following, -1), F.col("month"))
     admissions = F.when(F.col("month_start") == F.col("month"), F.col("count")).otherwise(0)
     return (
-        counts.where(F.col("count") > 0)
+        counts.where(F.isnotnull("month"))
         .withColumn("gap_end", gap_end)
         .withColumn("month_start", F.explode(F.sequence("month", "gap_end", F.expr("INTERVAL 1 MONTH"))))
         .select("month_start", admissions.alias("admissions"))

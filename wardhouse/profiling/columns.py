@@ -1,24 +1,20 @@
 """Profiles of single columns: nulls, frequencies, cardinality and spread.
 
-Every function takes parsed admissions with their ``source_row`` and counts all rows, repeats included.
+All rows count, repeats included. ``rows`` are parsed admissions with their ``source_row``, and ``counts`` is what
+``value_counts`` makes of them. A function that takes a ``weight`` works on counted values just as well.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from wardhouse import domain
 from wardhouse.functions.admission import is_known
 from wardhouse.functions.numbers import percent_half_even, round_cents
 from wardhouse.operators.quantiles import exact_quantiles
-from wardhouse.operators.summaries import aggregate_rows, record, union_all, value_counts
-from wardhouse.schema import CATEGORY_FIELDS, DATE, DOUBLE, FIELDS, NAME_FIELDS, NUMERIC_FIELDS, TEXT
-
-# A column with more distinct values than this doesn't make a useful dimension.
-MAX_DIMENSION_VALUES = 20
-SAMPLE_VALUES = 5
+from wardhouse.operators.summaries import aggregate_rows, record, value_counts
+from wardhouse.schema import CATEGORY_FIELDS, DOUBLE, FIELDS, NUMERIC_FIELDS
 
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
 FENCE_IQRS = 1.5
@@ -37,11 +33,14 @@ def structure(rows: DataFrame, names: Sequence[str] = FIELDS) -> DataFrame:
 def null_counts(rows: DataFrame, names: Sequence[str] = FIELDS) -> DataFrame:
     """The nulls in each column, most first."""
     missing = {name: F.count_if(F.isnull(name)) for name in names}
-    counted = [
-        record(column_name=name, null_count=nulls, null_pct=percent_half_even(nulls, F.count("*")))
-        for name, nulls in missing.items()
-    ]
-    return aggregate_rows(rows, counted).orderBy(F.desc("null_count"), "column_name")
+    counted = [record(column_name=name, null_count=nulls, rows=F.count("*")) for name, nulls in missing.items()]
+    return null_shares(aggregate_rows(rows, counted))
+
+
+def null_shares(sizes: DataFrame) -> DataFrame:
+    """The same from each column's ``null_count`` and ``rows``."""
+    share = percent_half_even(F.col("null_count"), F.col("rows")).alias("null_pct")
+    return sizes.select("column_name", "null_count", share).orderBy(F.desc("null_count"), "column_name")
 
 
 def _by_frequency() -> Column:
@@ -49,30 +48,27 @@ def _by_frequency() -> Column:
     return F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("value_count"), "first_position"))
 
 
-def frequencies(rows: DataFrame, names: Sequence[str] = CATEGORY_FIELDS) -> DataFrame:
+def frequencies(counts: DataFrame) -> DataFrame:
     """The whole frequency table of each category column. Shares are of all rows, null or not.
 
     The windows see one row per distinct value. For columns with very many of those, use ``most_frequent``.
     """
     all_rows = F.sum("value_count").over(Window.partitionBy("column_name"))
     return (
-        value_counts(rows, names)
-        .withColumn("pct", percent_half_even(F.col("value_count"), all_rows))
+        counts.withColumn("pct", percent_half_even(F.col("value_count"), all_rows))
         .where(F.isnotnull("value"))
         .select("column_name", "value", "value_count", "pct", _by_frequency().alias("position"))
     )
 
 
-def most_frequent(
-    rows: DataFrame, names: Sequence[str] = ("medical_condition", *NAME_FIELDS), k: int = 15
-) -> DataFrame:
+def most_frequent(counts: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` most frequent values of each column.
 
     Spark applies the limit on a ranking in every task before it shuffles, so a column's window receives
     at most ``k`` rows per task, however many distinct values there are.
     """
-    counts = value_counts(rows, names).where(F.isnotnull("value"))
-    ranked = counts.select("column_name", _by_frequency().alias("position"), "value", "value_count")
+    present = counts.where(F.isnotnull("value"))
+    ranked = present.select("column_name", _by_frequency().alias("position"), "value", "value_count")
     return ranked.where(F.col("position") <= k)
 
 
@@ -102,16 +98,21 @@ def uniformity(rows: DataFrame) -> DataFrame:
     )
 
 
-def _spread(name: str, quartiles: Sequence[float | None]) -> Column:
+def _spread(name: str, quartiles: Sequence[float | None], weight: Column) -> Column:
+    """The variance is summed around the median, which is close enough to the mean for no digits to cancel."""
     value = F.col(name).cast(DOUBLE)
     q1, median, q3 = (F.lit(quartile).cast(DOUBLE) for quartile in quartiles)
     lower, upper = q1 - FENCE_IQRS * (q3 - q1), q3 + FENCE_IQRS * (q3 - q1)
-    outliers = F.count_if(~value.between(lower, upper))
+    count, outliers, negatives = (
+        F.zeroifnull(F.sum(F.when(condition, weight)))
+        for condition in (value.isNotNull(), ~value.between(lower, upper), value < 0)
+    )
+    gaps, squares = F.sum((value - median) * weight), F.sum((value - median) ** 2 * weight)
     return record(
         column_name=name,
-        value_count=F.count(value),
-        mean=F.avg(value),
-        std=F.stddev_samp(value),
+        value_count=count,
+        mean=F.sum(value * weight) / count,
+        std=F.sqrt(F.try_divide(squares - gaps * (gaps / count), count - 1)),
         min_value=F.min(value),
         q1=q1,
         median=median,
@@ -121,85 +122,17 @@ def _spread(name: str, quartiles: Sequence[float | None]) -> Column:
         lower_fence=lower,
         upper_fence=upper,
         outlier_count=outliers,
-        outlier_pct=F.try_divide(outliers * 100.0, F.count(value)),
-        negative_values=F.count_if(value < 0),
+        outlier_pct=F.try_divide(outliers * 100.0, count),
+        negative_values=negatives,
     )
 
 
-def numeric_summary(rows: DataFrame, names: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
+def numeric_summary(rows: DataFrame, names: Sequence[str] = NUMERIC_FIELDS, weight: Column | int = 1) -> DataFrame:
     """Moments, exact quartiles, outliers and negatives of each numeric column, unrounded."""
-    quartiles = exact_quantiles(rows, dict.fromkeys(names, domain.QUARTILES))
-    return aggregate_rows(rows, [_spread(name, quartiles[name]) for name in names])
+    quartiles = exact_quantiles(rows, dict.fromkeys(names, domain.QUARTILES), weight)
+    return aggregate_rows(rows, [_spread(name, quartiles[name], F.lit(weight)) for name in names])
 
 
 def for_reading(summary: DataFrame) -> DataFrame:
     """A summary with its figures rounded to two decimals."""
     return summary.withColumns({name: round_cents(F.col(name)) for name, kind in summary.dtypes if kind == "double"})
-
-
-def _cell(rows: DataFrame, name: str) -> Column:
-    """A cell of any type as text or as a number, so that all columns can be counted in one aggregation."""
-    data_type, no_text, no_number = rows.schema[name].dataType, F.lit(None).cast(TEXT), F.lit(None).cast(DOUBLE)
-    if data_type == DATE:
-        return record(text=no_text, number=F.unix_date(name).cast(DOUBLE))
-    if isinstance(data_type, NumericType):
-        return record(text=no_text, number=F.col(name).cast(DOUBLE))
-    return record(text=F.col(name).cast(TEXT), number=no_number)
-
-
-def _column_contents(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per column index ``pos``: its distinct values, extremes, first samples, nulls and rows.
-
-    One scan and one shuffle of distinct values serve both the counts and the samples. Spark shares a shuffle only
-    between branches that use the same columns of it, which is why the samples also sort by ``rows``.
-    """
-    distinct = (
-        rows.select("source_row", F.posexplode(F.array(*[_cell(rows, name) for name in names])))
-        .groupBy("pos", "col.text", "col.number")
-        .agg(F.count("*").alias("rows"), F.min("source_row").alias("first_row"))
-    )
-    is_null = F.isnull("text") & F.isnull("number")
-    sizes = distinct.groupBy("pos").agg(
-        F.count(F.when(~is_null, F.col("first_row"))).alias("unique_values"),
-        F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
-        F.sum("rows").alias("rows"),
-        F.min("number").alias("low"),
-        F.max("number").alias("high"),
-    )
-    samples = (
-        distinct.withColumn("nth", F.row_number().over(Window.partitionBy("pos").orderBy(is_null, "first_row", "rows")))
-        .where((F.col("nth") <= SAMPLE_VALUES) & F.isnotnull("text"))
-        .groupBy("pos")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("nth", "text")))["text"], ", ").alias("samples"))
-    )
-    every_column = rows.sparkSession.range(len(names), numPartitions=1).select(F.col("id").cast("int").alias("pos"))
-    parts = union_all([sizes, samples, every_column])
-    return parts.groupBy("pos").agg(*[F.max(figure).alias(figure) for figure in parts.drop("pos").columns])
-
-
-def dictionary(rows: DataFrame, names: Sequence[str] = FIELDS) -> DataFrame:
-    """Type, exact cardinality, nulls, analytical role and examples of each column."""
-    types = dict(rows.dtypes)
-    data_type = F.lit([types[name] for name in names])[F.col("pos")]
-    is_date = data_type == "date"
-    is_number = F.lit([isinstance(rows.schema[name].dataType, NumericType) for name in names])[F.col("pos")]
-    unique_values = F.zeroifnull("unique_values")
-    role = (
-        F.when(is_date, "Temporal dimension")
-        .when(unique_values <= MAX_DIMENSION_VALUES, "Dimension")
-        .when(is_number, "Metric")
-        .otherwise("High-cardinality attribute")
-    )
-    first_day, last_day = (F.date_from_unix_date(F.col(end).cast("int")).cast(TEXT) for end in ("low", "high"))
-    samples = F.when(is_date, F.concat(first_day, F.lit(" to "), last_day)).otherwise(F.col("samples"))
-    return _column_contents(rows, names).sortWithinPartitions("pos").select(
-        F.lit(list(names))[F.col("pos")].alias("column_name"),
-        data_type.alias("data_type"),
-        unique_values.alias("unique_values"),
-        percent_half_even(unique_values, F.col("rows")).alias("unique_pct"),
-        F.zeroifnull("null_count").alias("null_count"),
-        role.alias("role"),
-        samples.alias("sample_values"),
-        F.when(is_number, F.col("low")).alias("min_value"),
-        F.when(is_number, F.col("high")).alias("max_value"),
-    )

@@ -6,19 +6,22 @@ from pyspark.sql import functions as F
 from wardhouse.functions.admission import is_negative_billing, null_cells, null_severity
 from wardhouse.operators.summaries import aggregate_pairs, record
 from wardhouse.profiling import records
-from wardhouse.schema import FIELDS, LONG
+from wardhouse.schema import FIELDS, LONG, NAME_FIELDS
 
 SEVERITIES = ("HIGH", "MEDIUM", "LOW", "OBSERVATION")
 
 
-def _overview(rows: DataFrame) -> DataFrame:
-    return rows.agg(
-        F.count("*").alias("row_count"),
-        F.lit(len(FIELDS)).alias("column_count"),
-        record(**dict(rows.select(*FIELDS).dtypes)).alias("column_types"),
-        F.zeroifnull(F.sum(null_cells())).alias("null_cells"),
-        F.count_if(is_negative_billing()).alias("negative_amounts"),
+def _row_figures(rows: DataFrame) -> DataFrame:
+    """The two sections that are plain aggregates, and share a scan."""
+    overview = record(
+        row_count=F.count("*"),
+        column_count=len(FIELDS),
+        column_types=record(**dict(rows.select(*FIELDS).dtypes)),
+        null_cells=F.zeroifnull(F.sum(null_cells())),
+        negative_amounts=F.count_if(is_negative_billing()),
     )
+    faults = F.array(*[records.text_faults(field).dropFields("column_name") for field in NAME_FIELDS])
+    return rows.agg(overview.alias("overview"), F.map_from_arrays(F.lit(list(NAME_FIELDS)), faults).alias("faults"))
 
 
 def _section(one_row: DataFrame) -> Column:
@@ -64,15 +67,18 @@ def _quality_issues() -> Column:
 
 def document(rows: DataFrame, source_name: str) -> DataFrame:
     """The diagnosis as a single nested row. Its sections are subqueries, which Spark runs side by side."""
-    faults = records.text_quality(rows)
-    by_field = F.struct("column_name", F.struct(*faults.drop("column_name").columns))
-    sections = rows.sparkSession.range(1, numPartitions=1).select(
-        F.localtimestamp().alias("generated_at"),
-        F.lit(source_name).alias("source_file"),
-        _section(_overview(rows)).alias("structural_overview"),
+    parts = rows.sparkSession.range(1, numPartitions=1).select(
+        _section(_row_figures(rows)).alias("figures"),
         _section(records.duplicates(rows)).alias("duplicate_analysis"),
         _section(records.dates(rows)).alias("date_analysis"),
-        faults.agg(F.map_from_entries(F.collect_list(by_field))).scalar().alias("text_quality"),
+    )
+    sections = parts.select(
+        F.localtimestamp().alias("generated_at"),
+        F.lit(source_name).alias("source_file"),
+        F.col("figures.overview").alias("structural_overview"),
+        "duplicate_analysis",
+        "date_analysis",
+        F.col("figures.faults").alias("text_quality"),
     )
     return sections.withColumn("quality_issues", _quality_issues())
 

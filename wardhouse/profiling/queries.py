@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.operators.summaries import value_counts
 from wardhouse.profiling import charts, columns, diagnosis, records, sketches
+from wardhouse.profiling.census import Census
+from wardhouse.schema import CATEGORY_FIELDS, NAME_FIELDS
 from wardhouse.sources.inputs import RAW_TABLE, raw_admissions, table_path
 from wardhouse.sources.outputs import OutputFolder
 
@@ -32,7 +35,7 @@ def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency table of each of the seven category fields."""
-    return columns.frequencies(raw_admissions(spark, data_dir))
+    return columns.frequencies(value_counts(raw_admissions(spark, data_dir), CATEGORY_FIELDS))
 
 
 def profile_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +50,12 @@ def profile_text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, exact cardinality, nulls, role and examples of each field."""
-    return columns.dictionary(raw_admissions(spark, data_dir))
+    return Census.of(raw_admissions(spark, data_dir)).dictionary().drop("rows")
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most frequent conditions, patient names, doctors and hospitals."""
-    return columns.most_frequent(raw_admissions(spark, data_dir))
+    return columns.most_frequent(value_counts(raw_admissions(spark, data_dir), ["medical_condition", *NAME_FIELDS]))
 
 
 def category_uniformity(spark: SparkSession, data_dir: str) -> DataFrame:

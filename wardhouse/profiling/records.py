@@ -57,7 +57,8 @@ def dates(rows: DataFrame) -> DataFrame:
     )
 
 
-def _text_faults(field: str) -> Column:
+def text_faults(field: str) -> Column:
+    """A name field's row of ``text_quality``, as an aggregate."""
     value = F.col(field)
     not_title_case = F.count_if(~text.is_title_case(value))
 
@@ -82,4 +83,4 @@ def _text_faults(field: str) -> Column:
 
 def text_quality(rows: DataFrame) -> DataFrame:
     """Faults of case, spacing and pattern per name field. A count that doesn't apply to a field is null."""
-    return aggregate_rows(rows, map(_text_faults, NAME_FIELDS))
+    return aggregate_rows(rows, map(text_faults, NAME_FIELDS))
