@@ -8,7 +8,7 @@ from tests.support import as_tuples, read_report, stop_at_commit
 from wardhouse.checks import ChecksFailed
 from wardhouse.cleaning import rules
 from wardhouse.cleaning.deliveries import GrowingCleanTable
-from wardhouse.cleaning.validation import check_export, validate_export
+from wardhouse.cleaning.validation import inspect_export, validate_export
 from wardhouse.domain import Expectations
 from wardhouse.schema import EXPORT, FEED
 from wardhouse.sources.inputs import parse_fields
@@ -30,7 +30,7 @@ def test_a_suffix_is_found_before_one_final_line_feed(spark):
 def test_a_wrong_schema_fails_its_own_checks_and_no_other(spark):
     export = frame(spark, [staged(1, 7), staged(2, 8, age=41)], EXPORT)
     altered = export.drop("is_long_stay", "admission_year").withColumn("age", F.col("age").cast("string"))
-    failed = {check.name: check.observed for check in check_export(altered, SMALL) if not check.passed}
+    failed = {check.name: check.observed for check in inspect_export(altered, SMALL).checks if not check.passed}
     assert failed == {"V14_DERIVED_COLS_PRESENT": 2, "V16_DTYPES": 1}
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wardhouse.cleaning import imputation, names, records, reports, rules, validation
 from wardhouse.cleaning.deliveries import GrowingCleanTable
 from wardhouse.cleaning.thresholds import FrozenThresholds, Thresholds
+from wardhouse.operators.groups import possible_duplicates
 from wardhouse.operators.ordering import number_rows
 from wardhouse.profiling.columns import unknown_values
-from wardhouse.schema import CATEGORY_FIELDS, DATE_FIELDS, TEXT_FIELDS
+from wardhouse.schema import CATEGORY_FIELDS, DATE_FIELDS, FIELDS, TEXT_FIELDS
 from wardhouse.sources.inputs import STAGED_TABLE, feed_admissions, raw_admissions, staged_admissions, table_path
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.sources.storage import materialize, scratch_folder
@@ -106,13 +107,16 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def transformation_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning rule and derived column affects, without writing the clean table."""
     traces = materialize(rules.apply_row_rules(_distinct(spark, data_dir)).drop(*TEXT_FIELDS), "traces")
-    return reports.rule_log(traces.withColumn("is_long_stay", Thresholds.measure_stays(traces).is_long_stay()))
+    log = reports.rule_log(traces.withColumn("is_long_stay", Thresholds.measure_stays(traces).is_long_stay()))
+    return log.drop("criteria", "residual_risk")
 
 
 def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine quality measures of the extract before and after cleaning."""
     distinct = materialize(_distinct(spark, data_dir), "records")
-    return reports.before_after(distinct, rules.apply_row_rules(distinct))
+    clean = materialize(rules.apply_row_rules(distinct).select("source_row", *FIELDS), "clean")
+    suspects = possible_duplicates(clean, FIELDS, "source_row")
+    return reports.before_after(distinct, clean.agg(reports.clean_quality()), suspects)
 
 
 def invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from wardhouse.functions import admission
 from wardhouse.functions.numbers import decimal_places
 from wardhouse.functions.text import is_title_case, names_where
 from wardhouse.operators.ordering import number_rows
-from wardhouse.operators.summaries import aggregate_rows, count_copies, record
+from wardhouse.operators.summaries import record, surplus_rows
 from wardhouse.schema import CLEAN, EXPORT, FIELDS, INT, LONG, TEXT, TEXT_FIELDS, columns
 from wardhouse.session import literal_frame
 
+_DUPLICATES = "Exact duplicates"
 _EMBEDDED_CREDENTIAL = r"(?iU)\s(MD|DVM|PhD)\s*\z"
 
 
@@ -54,20 +55,43 @@ _EVENTS = (
     _Event("D10_NEG_OUTCOME", "negative_outcome_flag", "count_if(negative_outcome_flag)", "Abnormal and refunded"),
 )
 
-
-def rule_log(traced: DataFrame) -> DataFrame:
-    """The rows that each rule affected, from one scan of clean rows that still have their trace columns."""
-    entries = [
-        record(
+# Per step: why it does what it does, and what can still be wrong afterwards.
+_REASONING = {
+    "R1": ("Rows equal in all 15 fields were sent twice", "A copy with one changed detail stays"),
+    "R2": ("No field identifies an admission", "A new extract gives the same admission another id"),
+    "R3": ("Case and titles don't tell people apart", "A name such as McNeil loses its inner capital"),
+    "R4": ("One doctor should have one spelling", "Credentials that aren't on the list stay in the name"),
+    "R5": ("Debris would split a hospital's figures", "Misspelt or reordered names still count apart"),
+    "R6": ("Money is kept in cents", "Totals may be off by half a cent per row"),
+    "R7": ("These may be refunds, so they are kept", "A mistyped sign looks the same"),
+    "R8": ("Hardly any stay costs so little", "The limit is a convention"),
+    "R9": ("Only real days written yyyy-MM-dd are trusted", "A wrong date that is plausible passes"),
+    "R10": ("Values that look alike should be equal", "A single tab or no-break space between words stays"),
+}
+_DERIVATION = ("Computed once, so that all reports agree", "It goes stale if its fields are edited by hand")
+
+
+def log_entries() -> Column:
+    """The log as an array, and as an aggregate over clean rows that still have their trace columns."""
+
+    def entry(position: int, event: _Event) -> Column:
+        criteria, residual_risk = _REASONING.get(event.rule.partition("_")[0], _DERIVATION)
+        return record(
             position=position,
             rule=event.rule,
             column_name=event.column_name,
             rows_affected=F.zeroifnull(F.expr(event.counter)),
             detail=event.detail,
+            criteria=criteria,
+            residual_risk=residual_risk,
         )
-        for position, event in enumerate(_EVENTS, start=1)
-    ]
-    return aggregate_rows(traced, entries)
+
+    return F.array(*[entry(position, event) for position, event in enumerate(_EVENTS, start=1)])
+
+
+def rule_log(traced: DataFrame) -> DataFrame:
+    """The rows that each rule affected, from one scan."""
+    return traced.agg(log_entries().alias("log")).select(F.inline("log"))
 
 
 def added_columns(spark: SparkSession) -> DataFrame:
@@ -80,19 +104,19 @@ def added_columns(spark: SparkSession) -> DataFrame:
     return literal_frame(spark, described, columns(column_name=TEXT, data_type=TEXT, rule=TEXT, meaning=TEXT))
 
 
-def _quality(records: DataFrame, column_count: int) -> Column:
-    """The quality measures of distinct records with their ``copies``, as an array in a subquery.
+def _quality(copies: Column, column_count: int) -> Column:
+    """The quality measures of rows that stand for so many ``copies`` each, as an array of aggregates.
 
     ``trend`` scales the difference between two measurements: null where a difference says nothing, and 0
     for the amounts that cleaning flags but deliberately keeps.
     """
 
     def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")))
+        return F.sum(F.when(condition, copies))
 
     measures = [
-        ("Total rows", F.sum("copies"), 1),
-        ("Exact duplicates", F.sum(F.col("copies") - 1), None),
+        ("Total rows", F.sum(copies), 1),
+        (_DUPLICATES, F.sum(copies - 1), None),
         ("Total columns", F.lit(column_count), 1),
         ("Names not Title Case", rows_where(~is_title_case(F.col("name"))), 1),
         ("Hospitals ending with comma", rows_where(F.col("hospital").endswith(",")), 1),
@@ -105,28 +129,42 @@ def _quality(records: DataFrame, column_count: int) -> Column:
         record(metric=metric, value=F.zeroifnull(value).cast(LONG), trend=F.lit(trend).cast(INT))
         for metric, value, trend in measures
     ]
-    return records.agg(F.array(*measured)).scalar()
+    return F.array(*measured)
 
 
-def before_after(records: DataFrame, clean: DataFrame) -> DataFrame:
-    """Nine quality measures of the distinct raw records and of their cleaned form."""
-    regrouped = count_copies(clean, FIELDS)
+def clean_quality() -> Column:
+    """The aggregate over clean rows that ``before_after`` compares with the raw records."""
+    return _quality(F.lit(1), len(CLEAN))
+
+
+def before_after(records: DataFrame, quality: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Nine quality measures of the distinct raw records and of their cleaned form.
+
+    ``quality`` is the one cell of ``clean_quality``. ``suspects`` are clean rows that include all duplicates.
+    """
     both = records.sparkSession.range(1, numPartitions=1).select(
-        _quality(records, len(FIELDS)).alias("before"), _quality(regrouped, len(CLEAN)).alias("after")
+        records.agg(_quality(F.col("copies"), len(FIELDS))).scalar().alias("before"),
+        quality.scalar().alias("after"),
+        surplus_rows(suspects, FIELDS).scalar().alias("duplicates"),
     )
-    return both.select(F.inline(F.arrays_zip("before", "after"))).select(
+    after = F.when(F.col("after.metric") == _DUPLICATES, F.col("duplicates")).otherwise(F.col("after.value"))
+    return both.select("duplicates", F.inline(F.arrays_zip("before", "after"))).select(
         "before.metric",
         F.col("before.value").alias("before_value"),
-        F.col("after.value").alias("after_value"),
-        ((F.col("after.value") - F.col("before.value")) * F.col("before.trend")).alias("delta"),
+        after.alias("after_value"),
+        ((after - F.col("before.value")) * F.col("before.trend")).alias("delta"),
     )
 
 
+def is_flagged() -> Column:
+    return F.col("is_billing_negative") | F.col("is_billing_low") | F.isnotnull("date_quality_flag")
+
+
 def flagged_records(clean: DataFrame) -> DataFrame:
     """The clean rows that carry a quality flag, with all of their reasons in ``flag_reason``."""
     negative, low, incoherent = F.col("is_billing_negative"), F.col("is_billing_low"), F.isnotnull("date_quality_flag")
     reasons = names_where({"negative_billing;": negative, "low_billing;": low, "date_incoherence;": incoherent}, "")
-    return clean.where(negative | low | incoherent).select(*EXPORT.names, reasons.alias("flag_reason"))
+    return clean.where(is_flagged()).select(*EXPORT.names, reasons.alias("flag_reason"))
 
 
 def flagged_in_extract(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checks that decide whether a clean export is ready to be loaded. Each counts offenders and passes at 0."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -12,10 +14,12 @@ from wardhouse.functions.numbers import decimal_places, finite, round_cents
 from wardhouse.functions.text import has_outer_space, is_title_case
 from wardhouse.operators.groups import possible_duplicates
 from wardhouse.operators.ordering import count_sequence_breaks
-from wardhouse.operators.summaries import aggregate_pairs, record, surplus_rows, union_all
+from wardhouse.operators.summaries import record, surplus_rows
 from wardhouse.profiling.columns import unknown_values
-from wardhouse.schema import CATEGORY_FIELDS, CLEAN_TYPES, DATE_FIELDS, DERIVED_TYPES, LONG, TEXT
+from wardhouse.schema import CATEGORY_FIELDS, CLEAN_TYPES, DATE_FIELDS, DERIVED_TYPES, FIELDS, LONG, TEXT
+from wardhouse.session import run_together
 from wardhouse.sources.outputs import OutputFolder
+from wardhouse.sources.storage import materialize, scratch_scope
 
 # An admission that lacks one of these can't be analysed.
 CRITICAL_COLUMNS = ("admission_id", "name", "age", "gender", *DATE_FIELDS, "billing_amount", "stay_duration_days")
@@ -47,19 +51,20 @@ def _conformed(export: DataFrame) -> DataFrame:
         for name, kind in CLEAN_TYPES.items()
         if found.get(name) != kind
     }
-    repaired = export.withColumns(repairs).select("source_row", *CLEAN_TYPES)
+    repaired = export.withColumns(repairs)
     return repaired.withColumn("billing_amount", finite(F.col("billing_amount")))
 
 
 def _row_offenders(expected: domain.Expectations) -> dict[str, Column]:
     """The checks that are plain aggregates, and share one scan."""
-    amount = F.col("billing_amount")
+    amount, texts = F.col("billing_amount"), [name for name, kind in CLEAN_TYPES.items() if kind == TEXT]
     return {
         "V04_DATES_COMPLETE": F.sum(admission.null_cells(DATE_FIELDS)),
         "V05_DATE_COHERENCE": F.count_if(admission.is_reversed_stay()),
         "V06_LOS_POSITIVE": F.count_if(F.col("stay_duration_days") < domain.MIN_STAY_DAYS),
         "V07_AGE_RANGE": F.count_if(~F.col("age").between(*domain.VALID_AGES)),
         "V09_BILLING_PRECISION": F.count_if((round_cents(amount) != amount) & (decimal_places(amount) > 2)),
+        "V10_NO_WHITESPACE": sum(F.count_if(has_outer_space(F.col(name))) for name in texts),
         "V11_ROW_COUNT": F.greatest(expected.min_admissions - F.count("*"), F.lit(0)),
         "V12_NAME_TITLE_CASE": F.count_if(~is_title_case(F.col("name"))),
         "V13_HOSPITAL_NO_COMMA": F.count_if(F.col("hospital").endswith(",")),
@@ -67,36 +72,68 @@ def _row_offenders(expected: domain.Expectations) -> dict[str, Column]:
     }
 
 
-def _padded_cells(rows: DataFrame) -> DataFrame:
-    texts = F.array(*[name for name, kind in CLEAN_TYPES.items() if kind == TEXT])
-    return rows.select(F.explode(texts).alias("text")).agg(F.count_if(has_outer_space(F.col("text"))))
+def _key_offenders(rows: DataFrame) -> dict[str, int]:
+    """Ids that rise by 1 from row to row can't repeat, so repeats are only searched for if the sequence is broken."""
+    breaks, nulls = count_sequence_breaks(rows, "source_row", "admission_id").first()
+    repeats = surplus_rows(rows, ["admission_id"]).first()[0] if breaks or nulls else 0
+    return {"V02_PK_UNIQUE": repeats, "V03_PK_SEQUENTIAL": breaks}
 
 
-def check_export(export: DataFrame, expected: domain.Expectations = domain.Expectations()) -> list[Check]:
-    """The 22 checks of an export whose rows are in ``source_row`` order."""
-    rows = _conformed(export)
+def _suspect_offenders(suspects: DataFrame) -> dict[str, int]:
     content = [name for name in CLEAN_TYPES if name != "admission_id"]
-    single_figures = {
-        "V01_NO_EXACT_DUPES": surplus_rows(possible_duplicates(rows, content, "source_row"), content),
-        "V02_PK_UNIQUE": surplus_rows(rows, ["admission_id"]),
-        "V03_PK_SEQUENTIAL": count_sequence_breaks(rows, "source_row", "admission_id"),
-        "V10_NO_WHITESPACE": _padded_cells(rows),
-    }
-    findings = [
-        aggregate_pairs(rows, _row_offenders(expected), "check_name", "observed"),
-        unknown_values(rows).groupBy(F.concat(F.lit(_DOMAIN_CHECK), "column_name")).count(),
-        *[figure.select(F.lit(name), "*") for name, figure in single_figures.items()],
-    ]
-    offenders = {_DOMAIN_CHECK + field: 0 for field in CATEGORY_FIELDS} | _schema_offenders(export)
-    offenders.update(union_all(finding.toDF("check_name", "observed") for finding in findings).collect())
-    return [Check(name, count or 0, not count) for name, count in sorted(offenders.items())]
+    unknown = unknown_values(suspects).groupBy(F.concat(F.lit(_DOMAIN_CHECK), "column_name")).count()
+    repeated = surplus_rows(suspects, content).select(F.lit("V01_NO_EXACT_DUPES"), "surplus")
+    return {_DOMAIN_CHECK + field: 0 for field in CATEGORY_FIELDS} | dict(unknown.union(repeated).collect())
+
+
+class Inspection(NamedTuple):
+    """The 22 checks of an export, and what their scans found on the way.
+
+    ``figures`` is a single row of aggregates. ``suspects`` has all rows that share their 15 fields with another.
+    """
+
+    checks: list[Check]
+    figures: DataFrame
+    suspects: DataFrame
+
+    def publish(self, outputs: OutputFolder) -> CheckReport:
+        return publish_checks(outputs, "validation", self.checks, LONG)
+
+
+def inspect_export(
+    export: DataFrame,
+    expected: domain.Expectations = domain.Expectations(),
+    also_suspect: Column | bool = False,
+    **also_measure: Column,
+) -> Inspection:
+    """Check an export whose rows are in ``source_row`` order, in four scans if its ids are sound.
+
+    A caller with reports to write can have more rows picked and more aggregates computed by the same scans.
+    """
+    rows, offenders = _conformed(export), _row_offenders(expected)
+
+    def measure() -> tuple[DataFrame, dict[str, int]]:
+        aggregates = [aggregate.alias(name) for name, aggregate in (offenders | also_measure).items()]
+        figures = materialize(rows.agg(*aggregates), "figures")
+        return figures, figures.select(*offenders).first().asDict()
+
+    def pick_suspects() -> tuple[DataFrame, dict[str, int]]:
+        has_unknown = admission.how_many(~admission.is_known(field) for field in CATEGORY_FIELDS) > 0
+        suspects = materialize(possible_duplicates(rows, FIELDS, "source_row", has_unknown | also_suspect), "suspects")
+        return suspects, _suspect_offenders(suspects)
+
+    steps = [measure, pick_suspects, lambda: _key_offenders(rows)]
+    (figures, by_row), (suspects, by_suspect), by_key = run_together(export.sparkSession, steps)
+    found = by_row | by_suspect | by_key | _schema_offenders(export)
+    return Inspection([Check(name, count or 0, not count) for name, count in sorted(found.items())], figures, suspects)
 
 
 def validate_export(
     export: DataFrame, outputs: OutputFolder, expected: domain.Expectations = domain.Expectations()
 ) -> CheckReport:
     """Run the checks, publish their results and report which failed."""
-    return publish_checks(outputs, "validation", check_export(export, expected), LONG)
+    with scratch_scope(outputs.spark):
+        return inspect_export(export, expected).publish(outputs)
 
 
 def stale_derived_values(export: DataFrame) -> DataFrame:

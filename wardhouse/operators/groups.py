@@ -99,9 +99,11 @@ def links_by_equal_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> Da
     return members.select(F.col(row_id).alias("a"), F.col("group_first").alias("b"))
 
 
-def possible_duplicates(rows: DataFrame, names: Sequence[str], row_id: str) -> DataFrame:
-    """The rows whose hash over the named columns repeats: all duplicates, and hardly any other row.
+def possible_duplicates(rows: DataFrame, names: Sequence[str], row_id: str, also: Column | bool = False) -> DataFrame:
+    """The rows whose hash over the named columns repeats, which are all duplicates and hardly any other row.
 
-    Only hashes are shuffled to find them, which pays off for wide rows among which duplicates are rare.
+    Only hashes are shuffled to find them, which pays off for wide rows among which duplicates are rare. The same
+    scan picks up the rows for which ``also`` holds.
     """
-    return repeated_rows(rows.withColumn("_hash", F.xxhash64(*names)), ["_hash"], row_id).select(*rows.columns)
+    hashed = with_group(rows.withColumn("_hash", F.xxhash64(*names)), ["_hash"], row_id)
+    return hashed.where((F.col("group_size") > 1) | also).select(*rows.columns)

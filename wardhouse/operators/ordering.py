@@ -63,6 +63,8 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapp
 def count_sequence_breaks(rows: DataFrame, position: str, value: str) -> DataFrame:
     """One row with ``breaks``: the neighbours by ``position`` whose ``value`` doesn't rise by exactly 1.
 
+    A null value breaks nothing, and is counted in ``nulls``.
+
     Positions are distinct 64-bit numbers, so those that differ only in their lowest 16 bits form a block of
     at most 65,536. Each block is folded into one run with its end values and inner breaks, and the runs
     are folded in the same way until one is left.
@@ -72,6 +74,7 @@ def count_sequence_breaks(rows: DataFrame, position: str, value: str) -> DataFra
         F.col(value).alias("head"),
         F.col(value).alias("tail"),
         F.lit(0).alias("breaks"),
+        F.isnull(value).cast("int").alias("nulls"),
     )
     in_block = Window.partitionBy("block").orderBy("place")
     previous = F.lag("tail").over(in_block)
@@ -85,7 +88,8 @@ def count_sequence_breaks(rows: DataFrame, position: str, value: str) -> DataFra
                 F.min_by("head", "place").alias("head"),
                 F.max_by("tail", "place").alias("tail"),
                 (F.sum("breaks") + F.count_if("broken")).alias("breaks"),
+                F.sum("nulls").alias("nulls"),
             )
             .withColumnRenamed("block", "place")
         )
-    return runs.agg(F.zeroifnull(F.sum("breaks")).alias("breaks"))
+    return runs.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("breaks", "nulls")])

@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardhouse.checks import CheckReport
 from wardhouse.cleaning import reports
 from wardhouse.cleaning.records import clean_table, numbered_records
-from wardhouse.cleaning.validation import validate_export
+from wardhouse.cleaning.validation import inspect_export
 from wardhouse.domain import Expectations
 from wardhouse.schema import EXPORT
 from wardhouse.session import run_together
@@ -29,20 +30,25 @@ def clean(spark: SparkSession, source: str, outputs: OutputFolder, expected: Exp
     """Publish the clean table of the extract at ``source``, with its log, comparison, flagged rows and checks.
 
     Everything is written whether or not the checks pass; ``checks.require_pass()`` turns a failure into an error.
-    The text rules are the costly part and run once, as the table is written; all reports read that table.
+    The text rules are the costly part and run once, as the table is written. The reports on that table ride on the
+    scans of its checks.
     """
     with scratch_scope(spark):
         extract = read_extract(source, outputs)
         records = numbered_records(extract.rows)
         rows = outputs.parquet(CLEAN_TABLE, clean_table(records))
+        found = inspect_export(
+            rows, expected, reports.is_flagged(), log=reports.log_entries(), quality=reports.clean_quality()
+        )
+        compared = reports.before_after(records, found.figures.select("quality"), found.suspects)
         checks, comparison, log, dictionary, _ = run_together(
             spark,
             [
-                lambda: validate_export(rows, outputs, expected),
-                lambda: outputs.csv("quality_before_after", reports.before_after(records, rows)),
-                lambda: outputs.csv("transformation_log", reports.rule_log(rows)),
+                lambda: found.publish(outputs),
+                lambda: outputs.csv("quality_before_after", compared),
+                lambda: outputs.csv("transformation_log", found.figures.select(F.inline("log"))),
                 lambda: outputs.csv("added_columns", reports.added_columns(spark)),
-                lambda: outputs.csv("invalid_records", reports.flagged_records(rows)),
+                lambda: outputs.csv("invalid_records", reports.flagged_records(found.suspects)),
             ],
         )
     sections = {checks.tally: checks.results, "Before and after": comparison, "Rules": log, "Added columns": dictionary}
