@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import HEADER, admission, message, varied_admission, write_parquet
-from tests.support import read_report
+from tests.support import as_tuples, read_report
 from wardhouse.analytics.views import PUBLISHED_VIEWS
 from wardhouse.cli import main, ready_made_queries
 from wardhouse.schema import FEED, FIELDS
@@ -153,6 +153,24 @@ def test_every_job_accounts_for_every_delivered_line(spark, tmp_path, caplog, co
     assert name == "append" or "| 6 | 2 | 2 | 2 |" in Path(written.path_of("report.md")).read_text()
 
 
+def test_every_line_is_traced_to_its_end_and_only_into_a_new_warehouse(spark, tmp_path, outputs):
+    rows = [admission(age=200), {}, admission(name="mr. bo"), admission(hospital="A, B"), admission(name="mr. bo")]
+    arguments = ("trace", write_extract(tmp_path / "raw.csv", rows), tmp_path / "warehouse", outputs.path)
+    assert wardhouse(*arguments) == 0
+    traced = spark.read.parquet(outputs.path_of("trace"))
+    assert as_tuples(traced, "line_no", "outcome", "admission_id", "patient_name", "reason") == [
+        (1, "header", None, None, None),
+        (2, "rejected", 1, None, "not_null_age_group,chk_age"),
+        (3, "empty", None, None, None),
+        (4, "loaded", 2, "Bo", None),
+        (5, "malformed", None, None, "too many fields"),
+        (6, "duplicate", 2, None, None),
+    ]
+    assert [row["line_count"] for row in read_report(outputs, "lines_per_outcome")] == ["1"] * 6
+    assert all(row["criteria"] and row["residual_risk"] for row in read_report(outputs, "clean/transformation_log"))
+    assert wardhouse(*arguments) == 1
+
+
 def test_a_missing_extract_is_recorded_and_reported(tmp_path, outputs):
     assert wardhouse("run", tmp_path / "nowhere.csv", tmp_path / "warehouse", outputs.path) == 1
     assert [status for _, status, _, _ in statuses(outputs)] == ["error", "skipped", "skipped"]

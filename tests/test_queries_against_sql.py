@@ -17,6 +17,7 @@ PARTLY_STATED = {
     "run_all_phases": ("PHASES_WHEN_CLEANING_FAILS", []),
     "transformation_log": ("ROWS_AFFECTED_PER_RULE", ["column_name", "detail"]),
     "stream_load_warehouse": ("STREAMED_FACTS_WITHOUT_IDS", ["admission_id"]),
+    "trace_delivered_lines": ("OUTCOME_OF_EACH_LINE", ["reason"]),
     "stable_admission_keys": ("COPIES_OF_EACH_ROW", ["admission_key"]),
 }
 

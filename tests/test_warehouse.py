@@ -97,6 +97,32 @@ def test_an_unreadable_view_fails_only_its_own_check(star, outputs):
     assert len(read_report(outputs, "post_load_checks")) == 16
 
 
+def test_another_session_sees_the_views_and_every_later_load(spark, star, export, tmp_path):
+    warehouse, reader = Warehouse(spark, str(tmp_path / "ward's house")), spark.newSession()
+    warehouse.register("served")
+    assert reader.table("served.vw_top_hospitals").count() == reader.table("served.fact_admissions").count() == 0
+
+    later = export.withColumn("admission_id", F.col("admission_id") + 10_000)
+    Load(Warehouse(spark.newSession(), warehouse.path).copy_from(star), later, "export.csv").run()
+    assert reader.table("served.fact_admissions").count() == star.fact.count() + 2
+    for name, view in views.PUBLISHED_VIEWS.items():
+        assert_same_rows(reader.table(f"served.{name}"), view(warehouse.snapshot()))
+    busiest = reader.sql("SELECT * FROM served.vw_top_hospitals LIMIT 5").collect()
+    assert busiest == views.hospitals(warehouse.snapshot()).orderBy(F.desc("admission_count"), "hospital_name").take(5)
+    with pytest.raises(ValueError, match="ward's house"):
+        Warehouse(spark, str(tmp_path / "other")).register("served")
+
+
+def test_a_date_filter_skips_most_of_the_stored_fact(spark, star, tmp_path):
+    many = star.fact.limit(1).withColumn("admission_id", F.explode(F.sequence(F.lit(0), F.lit(199_999))))
+    table = Warehouse(spark, str(tmp_path)).table(FACT_TABLE)
+    table.append(many.withColumn("admission_date_id", 20200101 + F.col("admission_id") % 20), "mixed")
+    one_day = table.read().where("admission_date_id = 20200107").select("admission_id")
+    assert len(one_day.collect()) == 10_000
+    scan = one_day._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_a_dimension_that_was_copied_in_twice_breaks_its_key_and_its_unique_name(star):
     conditions = star.table(CONDITION.table)
     doubled = Star(lambda name: conditions.union(conditions) if name == CONDITION.table else star.table(name))

@@ -37,7 +37,7 @@ def monthly_admissions(star: Star) -> DataFrame:
 
 
 def hospitals(star: Star) -> DataFrame:
-    """Volume, revenue, stay and breadth of conditions of every hospital. Unsorted, since it grows with the data."""
+    """Volume, revenue, stay and breadth of conditions of every hospital, busiest first."""
     by_condition = totals(star, "hospital_name", "condition_name", only_charges=True)
     return report(
         merge_totals(by_condition.groupBy("hospital_name"), conditions=F.count("*")),
@@ -48,7 +48,7 @@ def hospitals(star: Star) -> DataFrame:
         avg_los=mean_stay(1),
         abnormal_count="abnormal",
         conditions_treated="conditions",
-    )
+    ).orderBy(F.desc("admission_count"), "hospital_name")
 
 
 def stay_by_condition(star: Star) -> DataFrame:

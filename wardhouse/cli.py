@@ -11,12 +11,11 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.analytics import views
 from wardhouse.checks import ChecksFailed
 from wardhouse.cleaning.deliveries import GrowingCleanTable
 from wardhouse.cleaning.thresholds import NoThresholds
 from wardhouse.domain import Expectations
-from wardhouse.plans import clean, dashboard, explore, load, phases
+from wardhouse.plans import clean, dashboard, explore, load, phases, trace
 from wardhouse.schema import FEED
 from wardhouse.session import build_session
 from wardhouse.sources import csv_lines, inputs, storage
@@ -24,6 +23,7 @@ from wardhouse.sources.jdbc import URL_SETTING, configured_database
 from wardhouse.sources.outputs import OutputFolder
 from wardhouse.streaming import intake, monitors
 from wardhouse.streaming.feed import read_feed
+from wardhouse.warehouse.catalog import DatabaseTaken
 from wardhouse.warehouse.mirror import mirror
 from wardhouse.warehouse.star import Warehouse
 
@@ -36,6 +36,8 @@ _QUERY_PACKAGES = (
     "plans", "sources", "profiling", "cleaning", "warehouse", "analytics", "streaming", "matching", "models",
 )
 
+_REFUSALS = (FileNotFoundError, inputs.WrongColumns, NoThresholds, DatabaseTaken, trace.WarehouseNotEmpty, ChecksFailed)
+
 _FEED_WATCHERS = {
     "records": intake.Deduplicator,
     "monthly-kpis": monitors.MonthlyKpis,
@@ -136,6 +138,13 @@ def _run(spark: SparkSession, options: Options) -> None:
         raise ChecksFailed("a phase failed its checks")
 
 
+def _trace(spark: SparkSession, options: Options) -> None:
+    """Take delivered CSV files into a new warehouse and record what became of every line."""
+    lines, warehouse = inputs.delivered_lines(spark, options.extract), Warehouse(spark, options.warehouse)
+    traced = trace.trace(lines, warehouse, _output(spark, options), _expected(options))
+    logger.info("lines per outcome: %s", traced.lines_per_outcome)
+
+
 def _append(spark: SparkSession, options: Options) -> None:
     """Add the feed's deliveries to a clean table that starts with a raw extract."""
     table = GrowingCleanTable(spark, options.output)
@@ -151,12 +160,15 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
     dashboard.refresh(_existing_warehouse(spark, options).snapshot(), _output(spark, options))
 
 
+def _register(spark: SparkSession, options: Options) -> None:
+    """Put the warehouse's tables and views in the catalog, where later loads keep them up to date."""
+    _existing_warehouse(spark, options).register(options.database)
+
+
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a statement against the warehouse and write its result as CSV."""
-    warehouse = _existing_warehouse(spark, options)
-    warehouse.register(options.database)
+    _register(spark, options)
     spark.catalog.setCurrentDatabase(options.database)
-    views.publish_all(warehouse.snapshot())
     _output(spark, options).csv("result", spark.sql(options.statement)).show(truncate=False)
 
 
@@ -200,8 +212,10 @@ _COMMANDS = {
     "load": (_load, "export warehouse output --min-admissions"),
     "run": (_run, "extract warehouse output --phase --min-admissions"),
     "build": (_build, "extract warehouse output --min-admissions"),
+    "trace": (_trace, "extract warehouse output --min-admissions"),
     "append": (_append, "extract feed output"),
     "dashboard": (_dashboard, "warehouse output"),
+    "register": (_register, "warehouse --database"),
     "sql": (_sql, "warehouse statement output --database"),
     "mirror": (_mirror, "warehouse url"),
     "stream": (_stream, "feed warehouse output --interval"),
@@ -233,7 +247,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with storage.scratch_scope(spark):
             options.action(spark, options)
-    except (FileNotFoundError, inputs.WrongColumns, NoThresholds, ChecksFailed) as failure:
+    except _REFUSALS as failure:
         logger.error("%s", failure)
         return 1
     return 0

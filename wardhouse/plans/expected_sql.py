@@ -2,10 +2,11 @@
 
 from wardhouse.analytics import expected_sql as cards
 from wardhouse.cleaning.expected_sql import CLEANED, export_checks
-from wardhouse.functions.expected_sql import STAGED, for_each, union_for_each
+from wardhouse.functions.expected_sql import ALL_FIELDS, RAW, STAGED, for_each, union_for_each
 from wardhouse.profiling.expected_sql import ISSUES
 from wardhouse.schema import CLEAN, DIMENSIONS, EXPORT, STAR_SCHEMAS
-from wardhouse.warehouse.expected_sql import LOADED
+from wardhouse.sources.expected_sql import INGEST_CSV_EXTRACTS
+from wardhouse.warehouse.expected_sql import EXTEND_DATE_DIMENSION, LOADED
 
 QUALITY_ISSUES = f"WITH {ISSUES} SELECT * FROM issues"
 
@@ -85,3 +86,46 @@ UNION ALL SELECT 'billing_by_insurer', provider_name, condition_name, avg_billin
 UNION ALL SELECT 'age_by_admission_type', age_group, admission_type_name, admission_count
     FROM ({cards.CARD_AGE_BY_ADMISSION_TYPE})
 """
+
+_VIEW_READINGS = f"""
+SELECT 'vw_monthly_admissions' AS view_name, concat_ws('|', year, quarter, month, month_name) AS label,
+    admission_count, avg_billing AS value FROM ({cards.VIEW_MONTHLY_ADMISSIONS})
+UNION ALL SELECT 'vw_top_hospitals', hospital_name, admission_count, total_billing FROM ({cards.VIEW_TOP_HOSPITALS})
+UNION ALL SELECT 'vw_avg_los_by_condition', condition_name, admission_count, avg_los
+    FROM ({cards.VIEW_STAY_BY_CONDITION})
+UNION ALL SELECT 'vw_abnormal_rate', concat_ws('|', condition_name, provider_name), total_admissions, abnormal_pct
+    FROM ({cards.VIEW_ABNORMAL_RATE})
+UNION ALL SELECT 'vw_billing_distribution', concat_ws('|', provider_name, condition_name, billing_range),
+    admission_count, total_billing FROM ({cards.VIEW_BILLING_DISTRIBUTION})
+"""
+_GROWN_DIMENSIONS = ", ".join(
+    f"{dimension.table} AS (SELECT {dimension.key}, {dimension.field} {dimension.label} FROM grown_{dimension.table})"
+    for dimension in DIMENSIONS
+)
+
+SERVE_WAREHOUSE_VIEWS = f"""
+WITH {STAGED}, {LOADED}, grown_calendar AS ({EXTEND_DATE_DIMENSION})
+SELECT 'before' AS stage, * FROM ({_VIEW_READINGS})
+UNION ALL
+SELECT 'after', * FROM (
+    WITH fact_admissions AS (FROM grown_fact), dim_date AS (FROM grown_calendar), {_GROWN_DIMENSIONS} {_VIEW_READINGS}
+)
+"""
+
+OUTCOME_OF_EACH_LINE = f"""
+WITH {CLEANED.replace(RAW, f"raw AS ({INGEST_CSV_EXTRACTS})")},
+staged AS (SELECT {", ".join(EXPORT.names)} FROM banded),
+{for_each(STAR_SCHEMAS, "@ AS (SELECT * FROM @ LIMIT 0)")},
+{LOADED},
+origins AS (SELECT source_row, min(source_row) OVER (PARTITION BY {ALL_FIELDS}) AS first_copy FROM raw),
+traced AS (
+    SELECT line.source_row, file_name, line_no, admission_id,
+        CASE WHEN line_no = 1 THEN 'header' WHEN line_text = '' THEN 'empty' WHEN first_copy IS NULL THEN 'malformed'
+            WHEN first_copy < line.source_row THEN 'duplicate' WHEN len(breaches) > 0 THEN 'rejected' ELSE 'loaded'
+        END AS outcome
+    FROM extract_lines AS line LEFT JOIN origins USING (source_row) LEFT JOIN checked ON checked.source_row = first_copy
+)
+SELECT source_row, file_name, line_no, outcome, traced.admission_id, patient_name, hospital_name,
+    billing_amount::DOUBLE AS billing_amount
+FROM traced LEFT JOIN new_facts ON outcome = 'loaded' AND traced.admission_id = new_facts.admission_id
+"""

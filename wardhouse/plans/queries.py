@@ -4,19 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.analytics.totals import dollars, report, totals
+from wardhouse.operators.summaries import union_all
 from wardhouse.plans import dashboard
 from wardhouse.plans.clean import clean
 from wardhouse.plans.explore import explore
 from wardhouse.plans.load import Loaded, build, load
 from wardhouse.plans.phases import run_phases
+from wardhouse.plans.trace import trace
 from wardhouse.schema import AUDIT_TABLE, FACT_TABLE
-from wardhouse.sources.inputs import RAW_TABLE, STAGED_TABLE, staged_admissions, table_path
+from wardhouse.sources.inputs import LINES_TABLE, RAW_TABLE, STAGED_TABLE, read_table, staged_admissions, table_path
 from wardhouse.sources.outputs import OutputFolder
-from wardhouse.sources.storage import scratch_folder
+from wardhouse.sources.storage import materialize, scratch_folder, unique_name
 from wardhouse.sources.table import COMMIT
 from wardhouse.warehouse.load import Load
 from wardhouse.warehouse.star import Star, Warehouse, scratch_copy
 
+# For each view, the columns that identify a row, and its main figure.
+_VIEW_READINGS = {
+    "vw_monthly_admissions": (("year", "quarter", "month", "month_name"), "avg_billing"),
+    "vw_top_hospitals": (("hospital_name",), "total_billing"),
+    "vw_avg_los_by_condition": (("condition_name",), "avg_los"),
+    "vw_abnormal_rate": (("condition_name", "provider_name"), "abnormal_pct"),
+    "vw_billing_distribution": (("provider_name", "condition_name", "billing_range"), "total_billing"),
+}
+
 
 def _load_staged(warehouse: Warehouse, data_dir: str) -> Loaded:
     return load(table_path(data_dir, STAGED_TABLE), warehouse, OutputFolder.scratch(warehouse.spark, "load"))
@@ -84,3 +95,34 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all ten cards of the stored warehouse and return their numbers."""
     return dashboard.refresh(Star.of_folder(spark, data_dir), OutputFolder.scratch(spark, "dashboard"))
+
+
+def serve_warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session reads from the catalog's five views, before and after the staged export is loaded."""
+    warehouse, database = scratch_copy(spark, data_dir), unique_name("warehouse").replace("-", "_")
+    warehouse.register(database)
+    reader = spark.newSession()
+
+    def read_views(stage: str) -> DataFrame:
+        readings = [
+            report(
+                reader.table(f"{database}.{name}").withColumnRenamed("total_admissions", "admission_count"),
+                stage=F.lit(stage),
+                view_name=F.lit(name),
+                label=F.concat_ws("|", *key),
+                admission_count="admission_count",
+                value=figure,
+            )
+            for name, (key, figure) in _VIEW_READINGS.items()
+        ]
+        return materialize(union_all(readings), stage, spark)
+
+    before = read_views("before")
+    _load_staged(warehouse, data_dir)
+    return before.union(read_views("after"))
+
+
+def trace_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the delivered CSV lines into a new warehouse and return what became of each, down to its fact."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return trace(read_table(spark, data_dir, LINES_TABLE), warehouse, OutputFolder.scratch(spark, "trace")).lines

@@ -19,6 +19,8 @@ from wardhouse.session import run_together
 from wardhouse.sources import storage
 from wardhouse.sources.outputs import OutputFolder
 
+TYPED_TABLE = "admissions"
+
 # A field that starts with a quote must end with one and double those inside. In any other, a quote is plain text.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _INTEGER = r"\A-?\d+\z"
@@ -111,9 +113,9 @@ def _with_fields(split: DataFrame) -> DataFrame:
 
 
 def typed_rows(lines: DataFrame) -> DataFrame:
-    """The admissions among the lines, with their ``source_row`` and ``file_name``."""
+    """The admissions among the lines, with their ``source_row``, ``file_name`` and ``line_no``."""
     split = lines.where(_is_row()).withColumn("cells", _cells())
-    return _with_fields(split).select("source_row", "file_name", *FIELDS)
+    return _with_fields(split).select("source_row", "file_name", "line_no", *FIELDS)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ def ingest(lines: DataFrame, outputs: OutputFolder) -> Ingested:
     rows, quarantine = run_together(
         lines.sparkSession,
         [
-            lambda: outputs.parquet("admissions", typed_rows(lines)),
+            lambda: outputs.parquet(TYPED_TABLE, typed_rows(lines)),
             lambda: outputs.parquet("quarantine", malformed_lines(lines)),
         ],
     )

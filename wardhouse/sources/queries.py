@@ -13,7 +13,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed admissions of the delivered CSV lines. Malformed lines are quarantined."""
-    return csv_lines.ingest(_lines(spark, data_dir), OutputFolder.scratch(spark, "ingest")).rows
+    return csv_lines.ingest(_lines(spark, data_dir), OutputFolder.scratch(spark, "ingest")).rows.drop("line_no")
 
 
 def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

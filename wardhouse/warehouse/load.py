@@ -69,4 +69,5 @@ class Load:
         with scratch_scope(self.warehouse.spark):
             loads = [*self.extend_dimensions(), self.insert_facts()]
             audit.record_load(self.warehouse, loads, self.source_name, self.label)
+        self.warehouse.announce()
         return loads

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from wardhouse.operators.summaries import union_all
 from wardhouse.schema import CALENDAR_TABLE, FACT_TABLE, STAR_SCHEMAS, WAREHOUSE_SCHEMAS
 from wardhouse.session import run_together
+from wardhouse.sources import storage
 from wardhouse.sources.inputs import read_table
-from wardhouse.sources.storage import qualified, scratch_folder
 from wardhouse.sources.table import Table
+from wardhouse.warehouse import catalog
 
 # A dimension of this size on disk is some hundred times larger than a calendar of several decades.
 _MAX_BROADCAST_BYTES = 32 * 2**20
 
+_DATABASES = "_databases"
+
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """A table to join to: broadcast if its files are small, and else left to a shuffle that splits hot keys.
@@ -66,7 +69,9 @@ class Warehouse:
         self.path = path
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", WAREHOUSE_SCHEMAS[name])
+        """The fact's files are sorted by day of admission, so that date filters skip other periods."""
+        order = ["admission_date_id", "admission_id"] if name == FACT_TABLE else []
+        return Table(self.spark, f"{self.path}/{name}", WAREHOUSE_SCHEMAS[name], order)
 
     def create(self) -> "Warehouse":
         """Create the tables that are missing."""
@@ -88,16 +93,18 @@ class Warehouse:
         return Star({name: self.table(name).read() for name in reversed(WAREHOUSE_SCHEMAS)}.__getitem__)
 
     def register(self, database: str) -> None:
-        """Make the tables known to the session's catalog, for SQL clients. Repeating this does no harm."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        for name, schema in WAREHOUSE_SCHEMAS.items():
-            # The catalog would take a relative path to lie in the database's own folder.
-            table, path = f"{database}.{name}", qualified(self.spark, self.table(name).create().path)
-            if not self.spark.catalog.tableExists(table):
-                self.spark.catalog.createTable(table, path, "parquet", schema, recursiveFileLookup="true")
-            self.spark.catalog.refreshTable(table)
+        """Put the tables and the five views in the catalog, for any session to query, and keep them up to date."""
+        catalog.register(self.spark, database, {name: self.table(name) for name in WAREHOUSE_SCHEMAS})
+        storage.make_folder(self.spark, f"{self.path}/{_DATABASES}/{database}")
+
+    def announce(self) -> None:
+        """Show the latest commits in each of the catalog's databases that this warehouse was registered as."""
+        for database in storage.entries(self.spark, f"{self.path}/{_DATABASES}"):
+            if self.spark.catalog.databaseExists(database):
+                self.register(database)
 
 
 def scratch_copy(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(WAREHOUSE_SCHEMAS)) -> Warehouse:
     """A warehouse in scratch space that starts with the named tables of the data folder."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse")).copy_from(Star.of_folder(spark, data_dir), names)
+    warehouse = Warehouse(spark, storage.scratch_folder(spark, "warehouse"))
+    return warehouse.copy_from(Star.of_folder(spark, data_dir), names)
