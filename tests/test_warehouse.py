@@ -194,8 +194,8 @@ def test_rows_that_are_sent_again_after_their_commit_are_skipped_by_the_next_att
     assert database.row_count("numbers") == 10
 
 
-@pytest.mark.parametrize("name", ["NULL", "'same'"])
-def test_the_database_enforces_required_and_unique_columns(spark, database, name):
-    rows = spark.range(2).selectExpr("id", f"string({name}) AS name")
+@pytest.mark.parametrize("code", ["NULL", "7"])
+def test_the_database_enforces_required_and_unique_columns(spark, database, code):
+    rows = spark.range(2).selectExpr("id", f"int({code}) AS code")
     with pytest.raises(Exception, match="NULL value|duplicate key"):
-        replace(database, connections=1, attempts=1).insert_new("names", rows, required=["name"], unique=["name"])
+        replace(database, connections=1, attempts=1).insert_new("codes", rows, required=["code"], unique=["code"])

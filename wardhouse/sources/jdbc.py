@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from wardhouse import schema
 from wardhouse.operators.ordering import number_rows
@@ -66,16 +66,21 @@ class Database:
             result.next()
             return [result.getLong(at + 1) for at in range(result.getMetaData().getColumnCount())]
 
+    def _declaration(self, data_type: DataType, is_required: bool) -> str:
+        """Spark hands Derby a null text as a CLOB, which no VARCHAR column there accepts."""
+        if is_required:
+            return f"{_SQL_TYPES[data_type]} NOT NULL"
+        return "CLOB" if data_type == schema.TEXT and self.url.startswith("jdbc:derby:") else _SQL_TYPES[data_type]
+
     def _create(self, table: str, columns: StructType, required: Collection[str], unique: Collection[str]) -> None:
         with self._connection() as connection:
             catalog = connection.getMetaData()
             stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
             if catalog.getTables(None, connection.getSchema(), stored_name, None).next():
                 return
-        names = columns.names
         declared = [
-            *(f'"{name}" {_SQL_TYPES[columns[name].dataType]}' + " NOT NULL" * (name in required) for name in names),
-            f'PRIMARY KEY ("{names[0]}")',
+            *(f'"{column.name}" {self._declaration(column.dataType, column.name in required)}' for column in columns),
+            f'PRIMARY KEY ("{columns.names[0]}")',
             *(f'UNIQUE ("{name}")' for name in unique),
         ]
         self._execute(f"CREATE TABLE {table} ({', '.join(declared)})")
