@@ -115,8 +115,8 @@ def test_namesakes_do_not_chain_and_a_misspelt_common_name_links_on_full_agreeme
     amended = [visit(20, name="Uno Fell", age=age) for age in (25, 52)]
     misspelt = [visit(n, name=name, hospital="Far Hall") for n, name in enumerate(["Jon Doe", "Jon De"], 30)]
     elsewhere = [visit(40, name="Jn Doe", hospital="Near Hall")]
-    crowd = [visit(n, name="Jon Doe", age=n % 80, hospital=f"Hall {n}") for n in range(100, 400)]
     others = [row for _, row in population(random.Random(4), 500, 0)]
+    crowd = [row | {"name": "Jon Doe"} for _, row in population(random.Random(5), 300, 0)]
     rows = extract(spark, namesakes + amended + misspelt + elsewhere + crowd + others)
     found = [patient_id for _, patient_id, _ in as_tuples(patients.identify(rows))]
     assert max(Counter(found[:15]).values()) <= 2

@@ -110,7 +110,7 @@ def _with_cohort(linked: DataFrame) -> DataFrame:
     return placed.withColumn("cohort", F.zeroifnull(F.col("cohorts")[F.coalesce("birth_year", F.get("years", 0))]))
 
 
-def identify(rows: DataFrame, confidence: float = 0.9) -> DataFrame:
+def identify(rows: DataFrame, confidence: float = 0.95) -> DataFrame:
     """Each row's ``patient_id``, which is the first ``source_row`` of that person, and the person's number of rows.
 
     Rows are linked if they are entries of the same admission, or if they share a name, but for a lost letter,
