@@ -2,16 +2,23 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given, whatever those are called. An empty table stays empty.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm import recipes
 from wardhouse.llm.line_chunks import remove_repeated_chunks
 from wardhouse.llm.minhash import drop_near_duplicates
+from wardhouse.llm.packing import assemble_sequences
 from wardhouse.llm.rows import unwrapped
-from wardhouse.sources.storage import materialize, materialize_outcome
+from wardhouse.session import build_session
+from wardhouse.sources.outputs import OutputFolder
+from wardhouse.sources.storage import materialize, materialize_outcome, scratch_scope
 
 MIN_LANGUAGE_CONFIDENCE = 0.5
 
@@ -80,3 +87,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last(spark, docs, sf_dir)
 
     return materialize_outcome(spark, through_all_stages, "sequences")
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Publish ``sequences``, padded with the end token, and ``pieces``, which leads from them back to the documents."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the two tables")
+    options, spark = parser.parse_args(arguments), build_session()
+    with scratch_scope(spark):
+        pieces, outputs = run(spark, options.data_dir), OutputFolder(spark, options.output)
+        outputs.parquet("pieces", pieces.drop("token_ids"))
+        outputs.parquet("sequences", assemble_sequences(pieces, recipes.SEQUENCE_TOKENS, recipes.END_ID))
+
+
+if __name__ == "__main__":
+    main()

@@ -3,7 +3,7 @@
 import hashlib
 import random
 import sys
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +90,7 @@ def test_ids_offsets_and_decoding_equal_tiktoken(spark, tokenizer, library):
     for row in results:
         expected = library.encode_ordinary(row.text or "")
         assert ids_of(row.token_ids) == expected
-        assert ids_of(row.token_offsets) == np.cumsum([0, *map(len, library.decode_tokens_bytes(expected))])[:-1].tolist()
+        assert ids_of(row.token_offsets) == [0, *accumulate(map(len, library.decode_tokens_bytes(expected)))][:-1]
         assert row.decoded == (row.text or "").encode()
 
 

@@ -36,9 +36,9 @@ def test_the_kernel_counts_the_substrings_that_both_texts_have():
 
 def test_new_sentences_are_recognised_also_in_a_rare_language(spark, model):
     rng, langs = random.Random(2), list(SYLLABLES) * 40
-    predicted = as_tuples(model.predict(documents(spark, [sentence(rng, lang) for lang in langs])), "doc_id", "lang_pred")
+    predicted = model.predict(documents(spark, [sentence(rng, lang) for lang in langs]))
     assert model.languages == ("east", "north", "south")
-    assert predicted == list(enumerate(langs))
+    assert as_tuples(predicted, "doc_id", "lang_pred") == list(enumerate(langs))
 
 
 def test_the_end_of_a_very_long_text_counts(spark, model):

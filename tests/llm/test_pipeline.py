@@ -11,7 +11,7 @@ from tests.support import as_tuples
 from wardhouse.llm.recipes import read_corpus_table
 from wardhouse.sources.storage import materialize
 
-CLEAN = range(200)
+# The documents before these are clean.
 TOXIC = range(200, 260)
 WITHOUT_LETTERS, NULL_TEXT, COPY, QUOTING, ORIGINAL, NEAR_COPY = range(260, 266)
 
@@ -40,7 +40,7 @@ def stage_results(spark, docs, folder: str) -> list:
     return results
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, tmp_path):
     corpus = read_corpus_table(spark, folder, "documents")
     results = stage_results(spark, corpus, folder)
     kept = [{row.doc_id for row in result.collect()} for result in [corpus, *results]]
@@ -50,8 +50,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
 
     (changed,) = set(results[-2].collect()) - set(corpus.collect())
     assert (changed.doc_id, changed.n_chars) == (QUOTING, len(changed.text))
-    pieces = ("doc_id", "start", "ids_crc32")
-    assert set(as_tuples(corpus_pipeline.run(spark, folder), *pieces)) == set(as_tuples(results[-1], *pieces))
+
+    corpus_pipeline.main([folder, str(tmp_path)])
+    pieces, sequences = (spark.read.parquet(str(tmp_path / name)) for name in ("pieces", "sequences"))
+    assert set(as_tuples(pieces, "doc_id", "ids_crc32")) == set(as_tuples(results[-1], "doc_id", "ids_crc32"))
+    assert {row.sequence_id: len(row.token_ids) for row in sequences.collect()} == {
+        piece.sequence_id: 4 * 4096 for piece in pieces.collect()
+    }
 
 
 def test_odd_rows_and_clashing_columns_pass_through(spark, folder):

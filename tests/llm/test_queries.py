@@ -19,7 +19,8 @@ from wardhouse.llm.recipes import read_corpus_table
 def odd_dir(tmp_path_factory) -> str:
     rng, folder = random.Random(1), tmp_path_factory.mktemp("odd-corpus")
     texts = ODD_TEXTS * 2 + [" ".join(lines(rng, 3)) for _ in range(20)]
-    write_parquet(folder / "documents.parquet", [{"doc_id": n, "text": text} for n, text in enumerate(texts)], DOCUMENTS)
+    rows = [{"doc_id": n, "text": text} for n, text in enumerate(texts)]
+    write_parquet(folder / "documents.parquet", rows, DOCUMENTS)
     vectors = [None, [0.0] * 3, [1.0, None, 1.0], [math.nan] * 3, [math.inf] * 3]
     vectors += [[float(rng.randint(-1, 2)) for _ in range(3)] for _ in range(100)]
     rows = [{"vec_id": 50 * n, "embedding": vector, "label": n % 3 or None} for n, vector in enumerate(vectors * 2)]

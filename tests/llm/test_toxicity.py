@@ -1,5 +1,6 @@
 """Document labels teach the model to find sentences. The insults are invented words."""
 
+import math
 import random
 
 import pytest
@@ -45,13 +46,11 @@ def test_held_out_documents_are_judged_and_their_sentences_located(spark, model)
 
 
 def test_sentences_combine_by_noisy_or(spark, model):
-    (row,) = model.score(documents(spark, ["Ñá gnaxx! Ri sto? 3.5 ven\nhul。dag"]), sentence_threshold=0).collect()
+    text = "Ñá gnaxx! Ri sto? 3.5 ven\nhul。dag"
+    (row,) = model.score(documents(spark, [text]), sentence_threshold=0).collect()
     spans = row.offending_sentences
-    assert [row.text[span.start : span.end] for span in spans] == ["Ñá gnaxx!", "Ri sto?", "3.5 ven\n", "hul。", "dag"]
-    innocent = 1.0
-    for span in spans:
-        innocent *= 1 - span.score
-    assert 1 - row.toxicity == pytest.approx(innocent)
+    assert [text[span.start : span.end] for span in spans] == ["Ñá gnaxx!", "Ri sto?", "3.5 ven\n", "hul。", "dag"]
+    assert 1 - row.toxicity == pytest.approx(math.prod(1 - span.score for span in spans))
 
 
 def test_length_neither_condemns_a_text_nor_hides_an_unseen_inflection(spark, model):

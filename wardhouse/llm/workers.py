@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from importlib.util import find_spec
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
 
 _shipping = threading.Lock()
+_supplied: set[str] = set()
 
 
 def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
@@ -35,15 +37,23 @@ def _archive() -> bytes:
     return content.getvalue()
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Ship the package to the executors, and bound Arrow batches by bytes unless the session already does.
+def _ship_package(spark: SparkSession) -> None:
+    """Unless the workers have it. The archive stays in the shared folder, for executors that start later."""
+
+    def if_installed(batches: Iterator) -> Iterator:
+        return (batch for batch in batches if find_spec(_PACKAGE))
+
+    if spark.range(1, numPartitions=1).mapInArrow(if_installed, "id long").count() == 0:
+        path = storage.qualified(spark, f"{storage.application_folder(spark)}/{_ARCHIVE}")
+        storage.write_bytes(spark, path, _archive())
+        spark.sparkContext.addPyFile(path)
 
-    The archive stays in the shared folder, where an executor that replaces a lost one finds it.
-    """
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make sure that executors have this package, and bound Arrow batches by bytes unless the session already does."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     with _shipping:
-        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-            path = storage.qualified(spark, f"{storage.application_folder(spark)}/{_ARCHIVE}")
-            storage.write_bytes(spark, path, _archive())
-            spark.sparkContext.addPyFile(path)
+        if spark.sparkContext.applicationId not in _supplied:
+            _ship_package(spark)
+            _supplied.add(spark.sparkContext.applicationId)
