@@ -8,7 +8,7 @@ from wardhouse.cleaning import rules
 from wardhouse.cleaning.thresholds import FrozenThresholds, NoThresholds
 from wardhouse.functions.text import names_where
 from wardhouse.operators.ordering import number_by_place, with_places
-from wardhouse.schema import CLEAN_TYPES, DIMENSIONS, ENVELOPE, FACT_TABLE, FIELD_TYPES, FIELDS, LONG, TEXT, columns
+from wardhouse.schema import CLEAN_TYPES, DIMENSIONS, ENVELOPE, FACT_TABLE, FIELD_TYPES, LONG, TEXT, columns
 from wardhouse.session import run_together
 from wardhouse.sources.storage import materialize
 from wardhouse.sources.table import Table
