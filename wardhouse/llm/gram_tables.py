@@ -5,6 +5,7 @@ that one block of documents has in one shard of the key range, sorted and compre
 row per shard. A block mentions each key once and fingerprints are uniform, so no n-gram makes a shard hot.
 """
 
+import struct
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
@@ -15,14 +16,16 @@ from pyspark.sql import functions as F
 
 PARTS = "block long, shard long, keys binary, values binary"
 
+_HEAD = struct.Struct("<II")
+
 
 def compress(numbers: np.ndarray) -> bytes:
     """Bytes of equal significance are put side by side, where the leading zeros of small numbers vanish."""
     return zstandard.compress(numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
-def expand(cell: pa.BinaryScalar, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(cell.as_buffer()), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+def expand(cell: pa.BinaryScalar | memoryview, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.stack(list(planes), axis=1).view(dtype).ravel()
 
 
@@ -34,9 +37,23 @@ def expand_keys(cell: pa.BinaryScalar) -> np.ndarray:
     return np.cumsum(expand(cell, np.uint64))
 
 
-def expand_values(cells: Iterable[pa.BinaryScalar], width: int) -> np.ndarray:
+def compress_values(*rows: np.ndarray) -> bytes:
+    """Many values are 0, so a bit for each says whether it is there."""
+    values = np.array(rows, np.float64).ravel()
+    present = zstandard.compress(np.packbits(values != 0).tobytes(), 1)
+    return _HEAD.pack(len(values), len(present)) + present + compress(values[values != 0])
+
+
+def expand_values(cells: Iterable[pa.BinaryScalar], width: int = 1) -> np.ndarray:
     """The cells' values as one matrix with ``width`` rows and a column for each key."""
-    return np.hstack([expand(cell, np.float64).reshape(width, -1) for cell in cells])
+
+    def matrix(cell: memoryview) -> np.ndarray:
+        size, split = _HEAD.unpack_from(cell)
+        body, values = cell[_HEAD.size :], np.zeros(size)
+        values[np.unpackbits(expand(body[:split], np.uint8), count=size).view(bool)] = expand(body[split:], np.float64)
+        return values.reshape(width, -1)
+
+    return np.hstack([matrix(memoryview(cell)) for cell in cells])
 
 
 def parts(block: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
@@ -48,9 +65,7 @@ def parts(block: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.
         "block": pa.array([block] * len(spans), pa.int64()),
         "shard": pa.array(list(spans), pa.int64()),
         "keys": pa.array([compress_keys(keys[span]) for span in spans.values()], pa.binary()),
-        "values": pa.array(
-            [compress(np.array([value[span] for value in values], np.float64)) for span in spans.values()], pa.binary()
-        ),
+        "values": pa.array([compress_values(*(row[span] for row in values)) for span in spans.values()], pa.binary()),
     }
     return pa.record_batch(columns)
 
@@ -62,7 +77,8 @@ def summed(rows: DataFrame, width: int, finish: Callable[..., np.ndarray]) -> Da
         shard = shard.sort_by("block")
         keys, entry = np.unique(np.concatenate(list(map(expand_keys, shard["keys"]))), return_inverse=True)
         values = finish(*[np.bincount(entry, amounts) for amounts in expand_values(shard["values"], width)])
-        return pa.table({"shard": shard["shard"][:1], "keys": [compress_keys(keys)], "values": [compress(values)]})
+        row = {"shard": shard["shard"][:1], "keys": [compress_keys(keys)], "values": [compress_values(values)]}
+        return pa.table(row)
 
     return rows.groupBy("shard").applyInArrow(add_up, "shard long, keys binary, values binary")
 
@@ -73,7 +89,7 @@ def looked_up(requests: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         contents = [
-            (table.as_py(), expand_keys(keys), expand(values, np.float64))
+            (table.as_py(), expand_keys(keys), *expand_values([values]))
             for table, keys, values in zip(stored["table"], stored["keys"], stored["values"])
         ]
         answers = []
@@ -82,7 +98,7 @@ def looked_up(requests: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
             for table, keys, values in contents:
                 entry = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 found[table] = np.where(keys[entry] == wanted, values[entry], 0)
-            answers.append(compress(found))
+            answers.append(compress_values(*found))
         return asked.select(["block", "shard"]).append_column("values", pa.array(answers, pa.binary()))
 
     stored, *others = [table.withColumn("table", F.lit(number)) for number, table in enumerate(tables)]

@@ -15,6 +15,8 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from wardhouse.llm import arrays, gram_tables
 from wardhouse.llm.rows import readable
 from wardhouse.llm.workers import prepare_workers
+from wardhouse.operators.summaries import union_all
 from wardhouse.sources.storage import materialize, materialize_outcome, scratch_folder, scratch_scope
 
 BLOCK_TOKENS = 1_500_000
@@ -34,9 +37,13 @@ MAX_DISCOUNTED = 5
 # otherwise free no mass, and give an unseen word the probability 0.
 RESERVE = 0.1
 
+# The requests are the largest shuffle. Blocks ask in waves, so that only one wave's requests are on disk at a time.
+_WAVES = 2
+
 _END = np.uint64(0)
 _ORDER_MASK = np.uint64(7)
 _CHUNK_BYTES = 2**20
+_PORTION_TOKENS = 2**16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -79,6 +86,23 @@ class Smoothing:
         return (counts - self.taken_from(order, counts)) / (history_counts + RESERVE)
 
 
+def _ends(offsets: np.ndarray, order: int) -> np.ndarray | slice:
+    """The tokens at which an n-gram of this order ends: histories don't reach beyond the previous end token."""
+    return slice(None) if order <= 2 else arrays.places(offsets) >= order - 2
+
+
+class _Texts(NamedTuple):
+    """A few documents of a block. ``entries[n - 1]`` has, for each token, the place of its n-gram among the keys."""
+
+    offsets: np.ndarray
+    entries: np.ndarray
+
+    def grams(self, order: int) -> tuple[np.ndarray | slice, np.ndarray, np.ndarray]:
+        """Where n-grams end, their entries, and those of their histories."""
+        ends = _ends(self.offsets, order)
+        return ends, self.entries[order - 1, ends], np.roll(self.entries[order - 2], 1)[ends]
+
+
 class _Block:
     """Some tokenised documents, from their row in a table of blocks."""
 
@@ -89,17 +113,13 @@ class _Block:
         self._vocabulary = gram_tables.expand_keys(row["vocabulary"][0])
         self._words = gram_tables.expand(row["words"][0], np.uint32)
 
-    def ends_of(self, order: int) -> np.ndarray | slice:
-        """The tokens at which an n-gram of this order ends: histories don't reach beyond the previous end token."""
-        return slice(None) if order <= 2 else arrays.places(self.offsets) >= order - 2
-
     def _keys(self) -> Iterator[np.ndarray]:
         """The keys of the distinct words, then for each higher order the keys of its n-grams in the text."""
         yield self._vocabulary & ~_ORDER_MASK | np.uint64(1)
         grams = words = self._vocabulary[self._words]
         for order in range(2, self.order + 1):
             grams = arrays.chained(np.roll(grams, 1), words)
-            yield grams[self.ends_of(order)] & ~_ORDER_MASK | np.uint64(order)
+            yield grams[_ends(self.offsets, order)] & ~_ORDER_MASK | np.uint64(order)
 
     def distinct_keys(self) -> np.ndarray:
         return arrays.distinct(np.concatenate(list(self._keys())))
@@ -108,16 +128,28 @@ class _Block:
         words, *longer = self._keys()
         return np.unique(np.concatenate([words[self._words], *longer]), return_counts=True)
 
-    def entries(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys, and by order and token the place among them of the n-gram that ends there."""
-        keys, entry = np.unique(np.concatenate(list(self._keys())), return_inverse=True)
-        entries = np.zeros((self.order + 1, len(self._words)), np.int32)
-        entries[1], used = entry[self._words], len(self._vocabulary)
+    def _numbered_keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``np.unique`` with its inverse, in half the memory."""
+        keys = np.concatenate(list(self._keys()))
+        order = keys.argsort().astype(np.int32)
+        keys = keys[order]
+        is_new = np.append(True, keys[1:] != keys[:-1])
+        entry = np.empty_like(order)
+        entry[order] = is_new.cumsum(dtype=np.int32) - 1
+        return keys[is_new], entry
+
+    def texts(self) -> tuple[np.ndarray, list[_Texts]]:
+        """The distinct keys, and the documents in portions that are small enough to compute on."""
+        keys, entry = self._numbered_keys()
+        entries = np.zeros((self.order, len(self._words)), np.int32)
+        entries[0], used = entry[self._words], len(self._vocabulary)
         for order in range(2, self.order + 1):
-            ends = self.ends_of(order)
+            ends = _ends(self.offsets, order)
             size = len(self._words[ends])
-            entries[order, ends], used = entry[used : used + size], used + size
-        return keys, entries
+            entries[order - 1, ends], used = entry[used : used + size], used + size
+        cuts = self.offsets.searchsorted([*range(0, len(self._words), _PORTION_TOKENS), len(self._words)])
+        portions = (self.offsets[first : last + 1] for first, last in pairwise(arrays.distinct(cuts)))
+        return keys, [_Texts(offsets - offsets[0], entries[:, offsets[0] : offsets[-1]]) for offsets in portions]
 
 
 def _block_row(held: Sequence[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -185,8 +217,12 @@ def _consult(
         values = gram_tables.expand_values(answers.sort_by("shard")["values"], width)
         return pa.table(conclude(_Block(row, order), *values))
 
-    requests = _parts(blocks, order, shards, lambda block: [block.distinct_keys()])
-    answers = materialize(gram_tables.looked_up(requests, tables), "answers")
+    def answers_for(wave: int) -> DataFrame:
+        asking = blocks.where(F.pmod(F.hash("block"), F.lit(_WAVES)) == wave)
+        requests = _parts(asking, order, shards, lambda block: [block.distinct_keys()])
+        return materialize(gram_tables.looked_up(requests, tables), "answers")
+
+    answers = union_all(map(answers_for, range(_WAVES)))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
@@ -197,7 +233,7 @@ def _smoothing(counts: DataFrame, order: int, tokens: int) -> Smoothing:
         for batch in batches:
             for keys, values in zip(batch["keys"], batch["values"]):
                 orders = (gram_tables.expand_keys(keys) & _ORDER_MASK).astype(int)
-                capped = np.minimum(gram_tables.expand(values, np.float64), shape[1] - 1).astype(int)
+                capped = np.minimum(gram_tables.expand_values([values])[0], shape[1] - 1).astype(int)
                 grams = np.bincount(orders * shape[1] + capped)
                 yield pa.record_batch({"cell": np.arange(len(grams)), "grams": grams})
 
@@ -212,45 +248,37 @@ def _history_sums(block: _Block, counts: np.ndarray, smoothing: Smoothing) -> tu
 
     Each of an n-gram's ``c`` occurrences in the corpus brings ``1 / c`` of the n-gram's term to these sums.
     """
-    keys, entries = block.entries()
+    keys, portions = block.texts()
     freed, covered = np.zeros((2, len(keys)))
-    lower = smoothing.chance(1, counts[entries[1]], smoothing.tokens)
-    for order in range(2, block.order + 1):
-        ends = block.ends_of(order)
-        history = np.roll(entries[order - 1], 1)[ends]
-        seen, total = counts[entries[order, ends]], counts[history]
-        spare = (smoothing.taken_from(order, seen) / seen + RESERVE / total) / (total + RESERVE)
-        freed += np.bincount(history, spare, len(keys))
-        covered += np.bincount(history, lower[ends] / seen, len(keys))
-        lower[ends] = smoothing.chance(order, seen, total)
+    for texts in portions:
+        lower = smoothing.chance(1, counts[texts.entries[0]], smoothing.tokens)
+        for order in range(2, block.order + 1):
+            ends, gram, history = texts.grams(order)
+            seen, total = counts[gram], counts[history]
+            np.add.at(freed, history, (smoothing.taken_from(order, seen) / seen + RESERVE / total) / (total + RESERVE))
+            np.add.at(covered, history, lower[ends] / seen)
+            lower[ends] = smoothing.chance(order, seen, total)
     is_history = freed > 0
     return keys[is_history], freed[is_history], covered[is_history]
 
 
 def _scores(block: _Block, counts: np.ndarray, backoffs: np.ndarray, smoothing: Smoothing) -> pa.RecordBatch:
-    entries = block.entries()[1]
-    word_counts = counts[entries[1]]
-
-    def log_chances(order: int) -> np.ndarray:
+    def log_chances(texts: _Texts, order: int) -> np.ndarray:
         if order == 1:
-            unseen = smoothing.unseen_mass / smoothing.unseen_words
-            return np.log10(np.where(word_counts > 0, smoothing.chance(1, word_counts, smoothing.tokens), unseen))
-        logs, ends = log_chances(order - 1), block.ends_of(order)
-        history, seen = np.roll(entries[order - 1], 1)[ends], counts[entries[order, ends]]
-        backed_off = backoffs[history] + logs[ends]
+            seen, unseen = counts[texts.entries[0]], smoothing.unseen_mass / smoothing.unseen_words
+            return np.log10(np.where(seen > 0, smoothing.chance(1, seen, smoothing.tokens), unseen))
+        logs, (ends, gram, history) = log_chances(texts, order - 1), texts.grams(order)
+        seen, backed_off = counts[gram], backoffs[history] + logs[ends]
         logs[ends] = np.log10(smoothing.chance(order, seen, counts[history]), out=backed_off, where=seen > 0)
         return logs
 
-    score = arrays.sums(log_chances(block.order), block.offsets)
-    add_one = np.log10((word_counts + 1) / (smoothing.tokens + smoothing.vocabulary + 1))
-    columns = {
-        "doc_id": block.doc_ids,
-        "n_tokens": np.diff(block.offsets),
-        "n_known": arrays.sums(word_counts > 0, block.offsets),
-        "base_score": arrays.sums(add_one, block.offsets),
-        "score": score,
-    }
-    return pa.record_batch(columns)
+    def figures(texts: _Texts) -> list[np.ndarray]:
+        seen = counts[texts.entries[0]]
+        add_one = np.log10((seen + 1) / (smoothing.tokens + smoothing.vocabulary + 1))
+        return [arrays.sums(values, texts.offsets) for values in (seen > 0, add_one, log_chances(texts, block.order))]
+
+    columns = [block.doc_ids, np.diff(block.offsets), *map(np.concatenate, zip(*map(figures, block.texts()[1])))]
+    return pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
 @contextmanager
