@@ -77,16 +77,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages. Each result is written as Parquet and read by the next."""
+    """Take the folder's ``documents`` through all stages.
 
-    def through_all_stages() -> DataFrame:
-        docs = recipes.read_corpus_table(spark, sf_dir, "documents")
-        *earlier, (_, last) = STAGES
-        for name, stage in earlier:
-            docs = materialize(stage(spark, docs, sf_dir), name)
-        return last(spark, docs, sf_dir)
+    Each result is written as Parquet, read by the next stage, and removed once that one has written its own.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return recipes.read_corpus_table(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        return materialize_outcome(spark, lambda: stage(spark, after(stages - 1), sf_dir), name)
 
-    return materialize_outcome(spark, through_all_stages, "sequences")
+    return after(len(STAGES))
 
 
 def main(arguments: list[str] | None = None) -> None:
