@@ -53,7 +53,7 @@ def spectrum(texts: pa.Array) -> Spectrum:
     letters = np.insert(np.where(is_letter, points, np.uint32(ord(" "))), np.repeat(offsets, margin), ord(" "))
     lengths = np.diff(offsets) + margin
 
-    grams = np.empty((_LONGEST_GRAM, len(letters) - margin), np.intp)
+    grams = np.empty((_LONGEST_GRAM, len(letters) - margin), np.int32)
     rolling = np.zeros(grams.shape[1], np.uint32)
     for extra, hashed in enumerate(grams):
         rolling ^= rolling >> np.uint32(15)
@@ -67,7 +67,9 @@ def spectrum(texts: pa.Array) -> Spectrum:
     column = np.empty(len(occurs), np.int32)
     column[occurring] = np.arange(len(occurring))
     present = np.zeros((len(texts), len(occurring)), bool)
-    present.ravel()[column.take(grams) + np.repeat(np.arange(len(texts)) * len(occurring), lengths)] = True
+    row_starts = np.repeat(np.arange(len(texts)) * len(occurring), lengths)
+    for hashed in grams:
+        present.ravel()[row_starts + column.take(hashed)] = True
     presence = present.astype(np.float32)
     presence /= np.sqrt(presence.sum(axis=1, keepdims=True))
     return Spectrum(presence, occurring, arrays.sums(is_letter, offsets) > 0)
