@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, plain_words, rows_frame, with_clashes
 from tests.support import as_tuples
-from wardhouse.llm.katz import MAX_DISCOUNTED, RESERVE, fit_katz_model
+from wardhouse.llm.katz import MAX_DISCOUNTED, RESERVE, KatzModel, fit_katz_model
 
 END = " "
 
@@ -77,9 +77,10 @@ def test_every_distribution_of_the_textbook_model_sums_to_one():
         assert known + 50 * model.chance(history, "unseen") == pytest.approx(1)
 
 
-def test_repeated_rows_and_null_ids_count_and_are_scored(spark):
+def test_repeated_rows_and_null_ids_count_and_are_scored_by_a_stored_model(spark, tmp_path):
     corpus = with_clashes(rows_frame(spark, [(1, "a b"), (1, "a b"), (None, None)]), "score", "block")
-    model = fit_katz_model(corpus)
+    fit_katz_model(corpus, path=str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
     assert (model.smoothing.tokens, model.smoothing.vocabulary) == (7, 3)
     assert in_any_order(row[:3] for row in model.score(corpus).collect()) == [(1, 3, 3), (1, 3, 3), (None, 1, 1)]
 

@@ -14,7 +14,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PARTS = "block long, shard long, keys binary, values binary"
+TABLE = "shard long, keys binary, values binary"
+PARTS = f"block long, {TABLE}"
 
 _HEAD = struct.Struct("<II")
 
@@ -80,7 +81,7 @@ def summed(rows: DataFrame, width: int, finish: Callable[..., np.ndarray]) -> Da
         row = {"shard": shard["shard"][:1], "keys": [compress_keys(keys)], "values": [compress_values(values)]}
         return pa.table(row)
 
-    return rows.groupBy("shard").applyInArrow(add_up, "shard long, keys binary, values binary")
+    return rows.groupBy("shard").applyInArrow(add_up, TABLE)
 
 
 def looked_up(requests: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:

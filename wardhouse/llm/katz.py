@@ -23,11 +23,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardhouse.llm import arrays, gram_tables
 from wardhouse.llm.rows import readable
 from wardhouse.llm.workers import prepare_workers
 from wardhouse.operators.summaries import union_all
+from wardhouse.schema import DOUBLE, INT, LONG, columns
+from wardhouse.session import literal_frame
 from wardhouse.sources.storage import materialize, materialize_outcome, scratch_folder, scratch_scope
 
 BLOCK_TOKENS = 1_500_000
@@ -40,6 +43,8 @@ RESERVE = 0.1
 # The requests are the largest shuffle. Blocks ask in waves, so that only one wave's requests are on disk at a time.
 _WAVES = 2
 
+_SUMMARY = columns(order=INT, shards=LONG, tokens=LONG, grams_with_count=ArrayType(ArrayType(DOUBLE)))
+
 _END = np.uint64(0)
 _ORDER_MASK = np.uint64(7)
 _CHUNK_BYTES = 2**20
@@ -156,14 +161,14 @@ def _block_row(held: Sequence[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.Re
     doc_ids, lengths, tokens = zip(*held)
     words, vocabulary = pd.factorize(np.concatenate(tokens), sort=True)
     bounds = [0, sum(map(len, doc_ids))]
-    columns = {
+    fields = {
         "doc_ids": pa.ListArray.from_arrays(bounds, pa.concat_arrays(doc_ids)),
         "lengths": pa.ListArray.from_arrays(bounds, np.concatenate(lengths)),
         "tokens": [len(words)],
         "vocabulary": [gram_tables.compress_keys(vocabulary)],
         "words": [gram_tables.compress(words.astype(np.uint32))],
     }
-    return pa.record_batch(columns)
+    return pa.record_batch(fields)
 
 
 def _blocks(documents: DataFrame, block_tokens: int) -> DataFrame:
@@ -226,7 +231,8 @@ def _consult(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
-def _smoothing(counts: DataFrame, order: int, tokens: int) -> Smoothing:
+def _grams_with_count(counts: DataFrame, order: int) -> np.ndarray:
+    """How many n-grams of each order have each low count. The last column is for all higher counts."""
     shape = (order + 1, MAX_DISCOUNTED + 3)
 
     def count_counts(batches: arrays.Batches) -> arrays.Batches:
@@ -240,7 +246,7 @@ def _smoothing(counts: DataFrame, order: int, tokens: int) -> Smoothing:
     grams_with_count = np.zeros(shape)
     for cell, grams in counts.mapInArrow(count_counts, "cell long, grams long").groupBy("cell").sum("grams").collect():
         grams_with_count.flat[cell] = grams
-    return Smoothing.estimate(tokens, grams_with_count)
+    return grams_with_count
 
 
 def _history_sums(block: _Block, counts: np.ndarray, smoothing: Smoothing) -> tuple[np.ndarray, ...]:
@@ -277,8 +283,8 @@ def _scores(block: _Block, counts: np.ndarray, backoffs: np.ndarray, smoothing:
         add_one = np.log10((seen + 1) / (smoothing.tokens + smoothing.vocabulary + 1))
         return [arrays.sums(values, texts.offsets) for values in (seen > 0, add_one, log_chances(texts, block.order))]
 
-    columns = [block.doc_ids, np.diff(block.offsets), *map(np.concatenate, zip(*map(figures, block.texts()[1])))]
-    return pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+    fields = [block.doc_ids, np.diff(block.offsets), *map(np.concatenate, zip(*map(figures, block.texts()[1])))]
+    return pa.record_batch(fields, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
 @contextmanager
@@ -302,6 +308,14 @@ class KatzModel:
     counts: DataFrame
     backoffs: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KatzModel":
+        """The model that ``fit_katz_model`` stored in a folder."""
+        summary = spark.read.schema(_SUMMARY).parquet(f"{path}/summary").first()
+        smoothing = Smoothing.estimate(summary.tokens, np.array(summary.grams_with_count))
+        tables = (spark.read.schema(gram_tables.TABLE).parquet(f"{path}/{name}") for name in ("counts", "backoffs"))
+        return cls(summary.order, summary.shards, smoothing, *tables)
+
     def score(self, documents: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
         """For each row its ``doc_id`` and ``score``, the log10 probability of its whole ``text``.
 
@@ -325,32 +339,34 @@ class KatzModel:
             return materialize_outcome(documents.sparkSession, scored, "scores")
 
 
-def _stored(table: DataFrame, path: str) -> DataFrame:
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
-def fit_katz_model(documents: DataFrame, order: int = 2, block_tokens: int = BLOCK_TOKENS) -> KatzModel:
+def fit_katz_model(
+    documents: DataFrame, order: int = 2, path: str | None = None, block_tokens: int = BLOCK_TOKENS
+) -> KatzModel:
     """Count all n-grams of up to ``order`` tokens in the ``text`` of all rows, repeated ones included.
 
-    Blocks and shards hold about ``block_tokens`` tokens or keys, which bounds a task's memory. Each further order
-    takes about three times the corpus's size on disk.
+    The model is stored in the new folder ``path``, or else in scratch space. Blocks and shards hold about
+    ``block_tokens`` tokens or keys, which bounds a task's memory. Disk and time grow with the order.
     """
     if not 1 <= order <= _ORDER_MASK:
         raise ValueError(f"the order must be from 1 to {_ORDER_MASK}")
     spark = documents.sparkSession
-    folder = scratch_folder(spark, "katz-model")
+    folder = path or scratch_folder(spark, "katz-model")
     with _prompt_shuffle_cleanup(spark), scratch_scope(spark):
         blocks = _blocks(documents, block_tokens)
         tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
         shards = tokens * order // block_tokens + 1
         counted = gram_tables.summed(_parts(blocks, order, shards, _Block.counted_keys), 1, lambda total: total)
-        counts = _stored(counted, f"{folder}/counts")
-        smoothing = _smoothing(counts, order, tokens)
+        counted.write.parquet(f"{folder}/counts")
+        counts = spark.read.schema(gram_tables.TABLE).parquet(f"{folder}/counts")
+        grams_with_count = _grams_with_count(counts, order)
+        smoothing = Smoothing.estimate(tokens, grams_with_count)
 
         def history_parts(block: _Block, seen: np.ndarray) -> pa.RecordBatch:
             return gram_tables.parts(block.number, shards, *_history_sums(block, seen, smoothing))
 
         histories = _consult(blocks, order, shards, [counts], history_parts, gram_tables.PARTS)
         backoffs = gram_tables.summed(histories, 2, lambda freed, covered: np.log10(freed / (1 - covered)))
-        return KatzModel(order, shards, smoothing, counts, _stored(backoffs, f"{folder}/backoffs"))
+        backoffs.write.parquet(f"{folder}/backoffs")
+    summary = literal_frame(spark, [(order, shards, tokens, grams_with_count.tolist())], _SUMMARY)
+    summary.write.parquet(f"{folder}/summary")
+    return KatzModel.load(spark, folder)
