@@ -18,7 +18,7 @@ from wardhouse.llm.packing import assemble_sequences
 from wardhouse.llm.rows import unwrapped
 from wardhouse.session import build_session
 from wardhouse.sources.outputs import OutputFolder
-from wardhouse.sources.storage import materialize, materialize_outcome, scratch_scope
+from wardhouse.sources.storage import materialize_outcome, scratch_scope
 
 MIN_LANGUAGE_CONFIDENCE = 0.5
 
