@@ -74,8 +74,8 @@ class FrozenThresholds:
 
     def freeze(self, rows: DataFrame) -> Thresholds:
         """The stored thresholds, or else those of the rows, which are stored unless one of them is missing."""
-        if (stored := self.read()).is_complete:
-            return stored
-        if (measured := Thresholds.measure(rows)).is_complete:
+        if not self._table.commits():
+            if not (measured := Thresholds.measure(rows)).is_complete:
+                return measured
             self._table.append(literal_frame(self._table.spark, [measured], self._table.schema), "first-load")
-        return measured
+        return self.read()

@@ -37,7 +37,7 @@ VIEWS = {
     "vw_top_hospitals": f"""
         SELECT hospital_name, count(*) AS admission_count, double({_BILLED}) AS total_billing,
             {_rounded(_BILLED, 2)} AS avg_billing, {_rounded(_DAYS, 1)} AS avg_los, {_ABNORMAL} AS abnormal_count,
-            count(DISTINCT condition_id) AS conditions_treated
+            count(DISTINCT condition_name) AS conditions_treated
         FROM {_WITH_CONDITION} WHERE NOT is_billing_negative
         GROUP BY hospital_name ORDER BY admission_count DESC, hospital_name""",
     "vw_avg_los_by_condition": f"""
@@ -63,19 +63,22 @@ class DatabaseTaken(ValueError):
     """A database of the catalog holds the tables of another warehouse."""
 
 
-def register(spark: SparkSession, database: str, tables: Mapping[str, Table]) -> None:
-    """Create the database and the tables that the catalog lacks, show all their commits, and replace the views."""
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def register(spark: SparkSession, database: str, folder: str, tables: Mapping[str, Table]) -> None:
+    """Create what the catalog lacks, with the database in ``folder``, show all commits, and replace the views."""
     if not database.isidentifier():
         raise ValueError(f"{database!r} can't be the name of a database")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(qualified(spark, folder))}")
     for name, table in tables.items():
         # The catalog would take a relative path to lie in the database's own folder.
         entry, path = f"{database}.{name}", qualified(spark, table.create().path)
         if not spark.catalog.tableExists(entry):
-            location = "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
             spark.sql(
                 f"CREATE TABLE {entry} ({table.schema.toDDL()}, `{COMMIT}` STRING) USING parquet"
-                f" PARTITIONED BY (`{COMMIT}`) LOCATION {location} COMMENT {location}"
+                f" PARTITIONED BY (`{COMMIT}`) LOCATION {_literal(path)} COMMENT {_literal(path)}"
             )
         elif (other := spark.catalog.getTable(entry).description) != path:
             raise DatabaseTaken(f"{entry} is {other or 'some other table'}, not {path}")

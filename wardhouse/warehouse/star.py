@@ -94,8 +94,9 @@ class Warehouse:
 
     def register(self, database: str) -> None:
         """Put the tables and the five views in the catalog, for any session to query, and keep them up to date."""
-        catalog.register(self.spark, database, {name: self.table(name) for name in WAREHOUSE_SCHEMAS})
-        storage.make_folder(self.spark, f"{self.path}/{_DATABASES}/{database}")
+        folder = f"{self.path}/{_DATABASES}/{database}"
+        catalog.register(self.spark, database, folder, {name: self.table(name) for name in WAREHOUSE_SCHEMAS})
+        storage.make_folder(self.spark, folder)
 
     def announce(self) -> None:
         """Show the latest commits in each of the catalog's databases that this warehouse was registered as."""
