@@ -117,14 +117,14 @@ class _Vocabulary:
         content, offsets = arrays.bytes_of(pa.concat_arrays(encoded).take(np.argsort(np.concatenate(kinds))))
         return content.view(TOKEN_ID), offsets // TOKEN_ID.itemsize
 
-    def encode(self, texts: pa.Array) -> pa.StructArray:
+    def encode(self, texts: pa.Array) -> list[pa.BinaryArray]:
+        """The ids of each text, and the bytes before each of its tokens."""
         slices, slice_offsets = pretokenize(texts)
         ids, id_offsets = self._cache(slices)
         offsets = id_offsets[slice_offsets]
         starts = arrays.offsets_of(np.diff(arrays.bytes_of(self.tokens)[1]).take(ids))
         starts = starts[:-1] - np.repeat(starts[offsets[:-1]], np.diff(offsets))
-        fields = [arrays.binaries(numbers, offsets).cast(pa.binary()) for numbers in (ids, starts.astype(TOKEN_ID))]
-        return pa.StructArray.from_arrays(fields, ["token_ids", "token_offsets"])
+        return [arrays.binaries(numbers, offsets).cast(pa.binary()) for numbers in (ids, starts.astype(TOKEN_ID))]
 
     def decode(self, token_ids: pa.Array) -> pa.BinaryArray:
         ids, offsets = arrays.bytes_of(token_ids)
@@ -146,20 +146,27 @@ class ByteBpe:
         prepare_workers(spark)
         self._vocabulary = spark.sparkContext.broadcast(_Vocabulary(ranks))
 
-    def encode(self, documents: DataFrame) -> DataFrame:
+    def encode(self, documents: DataFrame, and_decode: bool = False) -> DataFrame:
         """Add the ``token_ids`` of each whole ``text``, and ``token_offsets``: the byte at which each token starts.
 
         Both hold 32-bit numbers and replace columns of their names. A null or empty text has no tokens. Rows
         are encoded one by one, whatever their other columns hold and however often they repeat.
+
+        ``and_decode`` also applies ``decode`` to the ids, in the same Python worker instead of a second one.
         """
-        vocabulary = self._vocabulary
+        vocabulary, names = self._vocabulary, ["token_ids", "token_offsets"] + (["decoded"] if and_decode else [])
+
+        def fields_of(texts: pa.Array) -> pa.StructArray:
+            ids, offsets = vocabulary.value.encode(texts)
+            decoded = [vocabulary.value.decode(ids)] if and_decode else []
+            return pa.StructArray.from_arrays([ids, offsets, *decoded], names)
 
-        @F.arrow_udf("token_ids binary, token_offsets binary")
+        @F.arrow_udf(", ".join(f"{name} binary" for name in names))
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield pa.concat_arrays([vocabulary.value.encode(chunk) for chunk in arrays.chunks(texts, _CHUNK_BYTES)])
+                yield pa.concat_arrays(list(map(fields_of, arrays.chunks(texts, _CHUNK_BYTES))))
 
-        return with_fields(documents, encoded(readable("text")), ["token_ids", "token_offsets"])
+        return with_fields(documents, encoded(readable("text")), names)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes that ``token_ids`` stand for. Null ids are none, and an unknown id is an error.

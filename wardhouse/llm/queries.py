@@ -61,7 +61,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of the bytes that they decode to."""
     tokenizer = ByteBpe(spark, read_ranks(recipes.tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)))
-    return tokenizer.decode(tokenizer.encode(read_corpus_table(spark, data_dir, "documents"))).select(
+    return tokenizer.encode(read_corpus_table(spark, data_dir, "documents"), and_decode=True).select(
         "doc_id",
         (F.length("token_ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
