@@ -58,14 +58,15 @@ def zipf_texts(rng: random.Random, count: int, longest: int = 60) -> list[str]:
     return [" ".join(word() for _ in range(rng.randrange(longest))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_scores_equal_the_textbook_model_over_many_blocks_and_shards(spark, order):
+@pytest.mark.parametrize(("order", "max_fan", "levels"), [(1, 99, 1), (2, 99, 1), (3, 3, 3), (4, 8, 2)])
+def test_scores_equal_the_textbook_model_over_many_blocks_relays_and_shards(spark, order, max_fan, levels):
     rng = random.Random(order)
     training = [*zipf_texts(rng, 300), *ODD_TEXTS[:7], *["always follows"] * 9]
     scored = [*zipf_texts(rng, 60), *training[:20], *ODD_TEXTS, "always differs", " ".join(zipf_texts(rng, 200))]
-    model = fit_katz_model(documents(spark, training), order, block_tokens=2000)
+    model = fit_katz_model(documents(spark, training), order, block_tokens=2000, max_fan=max_fan)
     textbook = TextbookKatz(training, order, model.smoothing.unseen_words)
     scores = as_tuples(model.score(documents(spark, scored), block_tokens=1000), "doc_id", "score")
+    assert model.layout.levels == levels
     assert model.smoothing.freed[1:, 1].all()
     assert [score for _, score in scores] == pytest.approx(list(map(textbook.score, scored)), rel=1e-9)
 

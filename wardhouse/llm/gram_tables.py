@@ -3,20 +3,31 @@
 A row per n-gram would make shuffles several times larger than the corpus. So a Spark row holds all the keys
 that one block of documents has in one shard of the key range, sorted and compressed, and a stored table has a
 row per shard. A block mentions each key once and fingerprints are uniform, so no n-gram makes a shard hot.
+
+With thousands of shards such a row would be down to a few keys. A block therefore cuts its keys into a bounded
+number of coarse ranges, and relays merge the parts of many blocks and cut them finer.
 """
 
+import math
 import struct
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from wardhouse.llm import arrays
+from wardhouse.operators.summaries import union_all
+from wardhouse.sources.storage import materialize
+
 TABLE = "shard long, keys binary, values binary"
 PARTS = f"block long, {TABLE}"
 
+_ANSWERS = "block long, shard long, values binary"
 _HEAD = struct.Struct("<II")
 
 
@@ -57,53 +68,101 @@ def expand_values(cells: Iterable[pa.BinaryScalar], width: int = 1) -> np.ndarra
     return np.hstack([matrix(memoryview(cell)) for cell in cells])
 
 
-def parts(block: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-    """A block's sorted, distinct keys and any values for them, as one row for each shard that has some."""
-    bounds = np.searchsorted(keys, np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards))
-    spans = {shard: slice(*span) for shard, span in enumerate(zip(bounds, [*bounds[1:], len(keys)]))}
-    spans = {shard: span for shard, span in spans.items() if span.stop > span.start}
-    columns = {
-        "block": pa.array([block] * len(spans), pa.int64()),
-        "shard": pa.array(list(spans), pa.int64()),
-        "keys": pa.array([compress_keys(keys[span]) for span in spans.values()], pa.binary()),
-        "values": pa.array([compress_values(*(row[span] for row in values)) for span in spans.values()], pa.binary()),
-    }
-    return pa.record_batch(columns)
-
-
-def summed(rows: DataFrame, width: int, finish: Callable[..., np.ndarray]) -> DataFrame:
-    """The table ``(shard, keys, values)`` of what ``finish`` makes of each key's sums over all parts."""
-
-    def add_up(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("block")
-        keys, entry = np.unique(np.concatenate(list(map(expand_keys, shard["keys"]))), return_inverse=True)
-        values = finish(*[np.bincount(entry, amounts) for amounts in expand_values(shard["values"], width)])
-        row = {"shard": shard["shard"][:1], "keys": [compress_keys(keys)], "values": [compress_values(values)]}
-        return pa.table(row)
-
-    return rows.groupBy("shard").applyInArrow(add_up, TABLE)
-
-
-def looked_up(requests: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
-    """``(block, shard, values)`` for parts with keys: each table's value for each key, or 0 where it has none."""
-    width = len(tables)
-
-    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        contents = [
-            (table.as_py(), expand_keys(keys), *expand_values([values]))
-            for table, keys, values in zip(stored["table"], stored["keys"], stored["values"])
-        ]
-        answers = []
-        for wanted in map(expand_keys, asked["keys"]):
-            found = np.zeros((width, len(wanted)))
-            for table, keys, values in contents:
-                entry = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                found[table] = np.where(keys[entry] == wanted, values[entry], 0)
-            answers.append(compress_values(*found))
-        return asked.select(["block", "shard"]).append_column("values", pa.array(answers, pa.binary()))
-
-    stored, *others = [table.withColumn("table", F.lit(number)) for number, table in enumerate(tables)]
-    for other in others:
-        stored = stored.unionByName(other)
-    by_shard = requests.groupBy("shard").cogroup(stored.groupBy("shard"))
-    return by_shard.applyInArrow(answer, "block long, shard long, values binary")
+def _all_keys(parts: pa.Table) -> np.ndarray:
+    return np.concatenate(list(map(expand_keys, parts["keys"])))
+
+
+def _sums(parts: pa.Table, width: int) -> tuple[np.ndarray, ...]:
+    """The distinct keys and their sums, added up in an order that doesn't depend on the shuffle."""
+    parts = parts.sort_by("block")
+    keys, entry = np.unique(_all_keys(parts), return_inverse=True)
+    return keys, *[np.bincount(entry, amounts) for amounts in expand_values(parts["values"], width)]
+
+
+def _answers(asked: pa.Table, width: int, contents: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> pa.Table:
+    """Answer parts from the number, the sorted keys and the values of each table that has any in their range."""
+    answers, contents = [], list(contents)
+    for wanted in map(expand_keys, asked["keys"]):
+        found = np.zeros((width, len(wanted)))
+        for table, keys, values in contents:
+            entry = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            found[table] = np.where(keys[entry] == wanted, values[entry], 0)
+        answers.append(compress_values(*found))
+    return asked.select(["block", "shard"]).append_column("values", pa.array(answers, pa.binary()))
+
+
+def in_key_order(answers: pa.Table, width: int) -> np.ndarray:
+    """One block's answers, with a row for each table and a column for each key that it asked about."""
+    return expand_values(answers.sort_by("shard")["values"], width)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The key range is cut ``fan`` ways on each of so many ``levels``. The ranges of the last level are the shards."""
+
+    fan: int
+    levels: int
+
+    @classmethod
+    def with_shards(cls, shards: int, max_fan: int) -> "Layout":
+        levels = next(levels for levels in count(1) if max(max_fan, 2) ** levels >= shards)
+        return cls(math.ceil(shards ** (1 / levels)), levels)
+
+    def parts(self, block: int, keys: np.ndarray, *values: np.ndarray, level: int = 1) -> pa.RecordBatch:
+        """A block's sorted, distinct keys and any values for them, as one row for each range that has some."""
+        size = (2**64 // self.fan**self.levels + 1) * self.fan ** (self.levels - level)
+        ranges = range(int(keys[0]) // size, int(keys[-1]) // size + 1) if len(keys) else range(0)
+        starts = np.searchsorted(keys, np.array([number * size for number in ranges], np.uint64))
+        spans = {number: slice(a, b) for number, (a, b) in zip(ranges, pairwise([*starts, len(keys)])) if a < b}
+        cells = [compress_values(*(row[span] for row in values)) if values else None for span in spans.values()]
+        columns = {
+            "block": pa.array([block] * len(spans), pa.int64()),
+            "shard": pa.array(list(spans), pa.int64()),
+            "keys": pa.array([compress_keys(keys[span]) for span in spans.values()], pa.binary()),
+            "values": pa.array(cells, pa.binary()),
+        }
+        return pa.record_batch(columns)
+
+    def _relays(self, parts: DataFrame, blocks: int, level: int) -> GroupedData:
+        """A relay takes about one block's worth of a range's parts, and is a block to the next level."""
+        per_range = blocks // self.fan**level + 1
+        relay = F.col("shard") * per_range + F.pmod(F.xxhash64("block"), F.lit(per_range))
+        return parts.withColumn("relay", relay).groupBy("relay")
+
+    def summed(self, parts: DataFrame, blocks: int, width: int, finish: Callable, level: int = 1) -> DataFrame:
+        """The table of what ``finish`` makes of each key's ``width`` sums over the parts of so many blocks."""
+
+        def pass_on(relayed: pa.Table) -> pa.Table:
+            return pa.table(self.parts(relayed["relay"][0].as_py(), *_sums(relayed, width), level=level + 1))
+
+        def store(shard: pa.Table) -> pa.Table:
+            keys, *sums = _sums(shard, width)
+            cells = {"keys": [compress_keys(keys)], "values": [compress_values(finish(*sums))]}
+            return pa.table({"shard": shard["shard"][:1], **cells})
+
+        if level == self.levels:
+            return parts.groupBy("shard").applyInArrow(store, TABLE)
+        finer = self._relays(parts, blocks, level).applyInArrow(pass_on, PARTS)
+        return self.summed(finer, blocks, width, finish, level + 1)
+
+    def looked_up(self, requests: DataFrame, blocks: int, tables: Sequence[DataFrame], level: int = 1) -> DataFrame:
+        """For each part of so many blocks, each table's value for each of its keys, or 0 where there is none."""
+        width = len(tables)
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            return pa.table(self.parts(asked["relay"][0].as_py(), arrays.distinct(_all_keys(asked)), level=level + 1))
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            keys = arrays.distinct(_all_keys(asked))
+            return _answers(asked, width, [(n, keys, values) for n, values in enumerate(in_key_order(answers, width))])
+
+        def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+            values = (expand_values([cell])[0] for cell in stored["values"])
+            return _answers(asked, width, zip(stored["table"].to_pylist(), map(expand_keys, stored["keys"]), values))
+
+        if level == self.levels:
+            shards = union_all(table.withColumn("table", F.lit(number)) for number, table in enumerate(tables))
+            return requests.groupBy("shard").cogroup(shards.groupBy("shard")).applyInArrow(answer, _ANSWERS)
+        relays = self._relays(requests, blocks, level)
+        answers = self.looked_up(relays.applyInArrow(pass_on, PARTS), blocks, tables, level + 1)
+        return relays.cogroup(materialize(answers, "answers").groupBy("block")).applyInArrow(pass_back, _ANSWERS)

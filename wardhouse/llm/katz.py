@@ -15,6 +15,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wardhouse.llm import arrays, gram_tables
+from wardhouse.llm.gram_tables import Layout
 from wardhouse.llm.rows import readable
 from wardhouse.llm.workers import prepare_workers
 from wardhouse.operators.summaries import union_all
@@ -43,7 +45,7 @@ RESERVE = 0.1
 # The requests are the largest shuffle. Blocks ask in waves, so that only one wave's requests are on disk at a time.
 _WAVES = 2
 
-_SUMMARY = columns(order=INT, shards=LONG, tokens=LONG, grams_with_count=ArrayType(ArrayType(DOUBLE)))
+_SUMMARY = columns(order=INT, fan=INT, levels=INT, tokens=LONG, grams_with_count=ArrayType(ArrayType(DOUBLE)))
 
 _END = np.uint64(0)
 _ORDER_MASK = np.uint64(7)
@@ -197,12 +199,12 @@ def _blocks(documents: DataFrame, block_tokens: int) -> DataFrame:
     return materialize(blocks, "token-blocks")
 
 
-def _parts(blocks: DataFrame, order: int, shards: int, content: Callable[[_Block], Sequence[np.ndarray]]) -> DataFrame:
+def _parts(blocks: DataFrame, order: int, layout: Layout, content: Callable[[_Block], Sequence]) -> DataFrame:
     def split(batches: arrays.Batches) -> arrays.Batches:
         for batch in batches:
             for row in range(len(batch)):
                 block = _Block(batch.slice(row, 1), order)
-                yield gram_tables.parts(block.number, shards, *content(block))
+                yield layout.parts(block.number, *content(block))
 
     return blocks.mapInArrow(split, gram_tables.PARTS)
 
@@ -210,24 +212,24 @@ def _parts(blocks: DataFrame, order: int, shards: int, content: Callable[[_Block
 def _consult(
     blocks: DataFrame,
     order: int,
-    shards: int,
+    layout: Layout,
     tables: Sequence[DataFrame],
     conclude: Callable[..., pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
     """The rows that ``conclude`` makes of each block and each table's values for the block's distinct keys."""
-    width = len(tables)
+    width, blocks_per_wave = len(tables), blocks.count() // _WAVES
 
     def meet(row: pa.Table, answers: pa.Table) -> pa.Table:
-        values = gram_tables.expand_values(answers.sort_by("shard")["values"], width)
-        return pa.table(conclude(_Block(row, order), *values))
+        return pa.table(conclude(_Block(row, order), *gram_tables.in_key_order(answers, width)))
 
     def answers_for(wave: int) -> DataFrame:
         asking = blocks.where(F.pmod(F.hash("block"), F.lit(_WAVES)) == wave)
-        requests = _parts(asking, order, shards, lambda block: [block.distinct_keys()])
-        return materialize(gram_tables.looked_up(requests, tables), "answers")
+        requests = _parts(asking, order, layout, lambda block: [block.distinct_keys()])
+        return layout.looked_up(requests, blocks_per_wave, tables)
 
-    answers = union_all(map(answers_for, range(_WAVES)))
+    waves = (partial(answers_for, wave) for wave in range(_WAVES))
+    answers = union_all(materialize_outcome(blocks.sparkSession, wave, "answers") for wave in waves)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
@@ -303,7 +305,7 @@ class KatzModel:
     """``counts`` of all n-grams and log10 ``backoffs`` of all histories, as tables with a row for each shard."""
 
     order: int
-    shards: int
+    layout: Layout
     smoothing: Smoothing
     counts: DataFrame
     backoffs: DataFrame
@@ -314,7 +316,7 @@ class KatzModel:
         summary = spark.read.schema(_SUMMARY).parquet(f"{path}/summary").first()
         smoothing = Smoothing.estimate(summary.tokens, np.array(summary.grams_with_count))
         tables = (spark.read.schema(gram_tables.TABLE).parquet(f"{path}/{name}") for name in ("counts", "backoffs"))
-        return cls(summary.order, summary.shards, smoothing, *tables)
+        return cls(summary.order, Layout(summary.fan, summary.levels), smoothing, *tables)
 
     def score(self, documents: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
         """For each row its ``doc_id`` and ``score``, the log10 probability of its whole ``text``.
@@ -329,7 +331,7 @@ class KatzModel:
             return _consult(
                 _blocks(documents, block_tokens),
                 self.order,
-                self.shards,
+                self.layout,
                 [self.counts, self.backoffs],
                 lambda block, counts, backoffs: _scores(block, counts, backoffs, smoothing),
                 "doc_id long, n_tokens long, n_known long, base_score double, score double",
@@ -340,12 +342,13 @@ class KatzModel:
 
 
 def fit_katz_model(
-    documents: DataFrame, order: int = 2, path: str | None = None, block_tokens: int = BLOCK_TOKENS
+    documents: DataFrame, order: int = 2, path: str | None = None, block_tokens: int = BLOCK_TOKENS, max_fan: int = 512
 ) -> KatzModel:
     """Count all n-grams of up to ``order`` tokens in the ``text`` of all rows, repeated ones included.
 
     The model is stored in the new folder ``path``, or else in scratch space. Blocks and shards hold about
-    ``block_tokens`` tokens or keys, which bounds a task's memory. Disk and time grow with the order.
+    ``block_tokens`` tokens or keys, which bounds a task's memory, and a block is cut into at most ``max_fan``
+    parts. Neither changes a score. Disk and time grow with the order.
     """
     if not 1 <= order <= _ORDER_MASK:
         raise ValueError(f"the order must be from 1 to {_ORDER_MASK}")
@@ -353,20 +356,20 @@ def fit_katz_model(
     folder = path or scratch_folder(spark, "katz-model")
     with _prompt_shuffle_cleanup(spark), scratch_scope(spark):
         blocks = _blocks(documents, block_tokens)
-        tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
-        shards = tokens * order // block_tokens + 1
-        counted = gram_tables.summed(_parts(blocks, order, shards, _Block.counted_keys), 1, lambda total: total)
+        n_blocks, tokens = blocks.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
+        layout = Layout.with_shards(tokens * order // block_tokens + 1, max_fan)
+        counted = layout.summed(_parts(blocks, order, layout, _Block.counted_keys), n_blocks, 1, lambda total: total)
         counted.write.parquet(f"{folder}/counts")
         counts = spark.read.schema(gram_tables.TABLE).parquet(f"{folder}/counts")
         grams_with_count = _grams_with_count(counts, order)
         smoothing = Smoothing.estimate(tokens, grams_with_count)
 
         def history_parts(block: _Block, seen: np.ndarray) -> pa.RecordBatch:
-            return gram_tables.parts(block.number, shards, *_history_sums(block, seen, smoothing))
+            return layout.parts(block.number, *_history_sums(block, seen, smoothing))
 
-        histories = _consult(blocks, order, shards, [counts], history_parts, gram_tables.PARTS)
-        backoffs = gram_tables.summed(histories, 2, lambda freed, covered: np.log10(freed / (1 - covered)))
+        histories = _consult(blocks, order, layout, [counts], history_parts, gram_tables.PARTS)
+        backoffs = layout.summed(histories, n_blocks, 2, lambda freed, covered: np.log10(freed / (1 - covered)))
         backoffs.write.parquet(f"{folder}/backoffs")
-    summary = literal_frame(spark, [(order, shards, tokens, grams_with_count.tolist())], _SUMMARY)
+    summary = literal_frame(spark, [(order, layout.fan, layout.levels, tokens, grams_with_count.tolist())], _SUMMARY)
     summary.write.parquet(f"{folder}/summary")
     return KatzModel.load(spark, folder)
