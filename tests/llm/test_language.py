@@ -46,6 +46,12 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert model.predict(documents(spark, [text])).first().lang_pred == "south"
 
 
+def test_a_varied_quotation_does_not_outweigh_a_repetitive_text(spark, model):
+    rng = random.Random(4)
+    text = " ".join(lines(rng, 30, "south") + lines(rng, 2, "north") * 40)
+    assert model.predict(documents(spark, [text])).first().lang_pred == "north"
+
+
 def test_texts_without_letters_are_undetermined_and_every_row_is_kept(spark, model):
     rows = [(n % 3 or None, text) for n, text in enumerate(ODD_TEXTS)] * 2
     predicted = model.predict(with_clashes(rows_frame(spark, rows), "lang_pred", "lang_score")).collect()

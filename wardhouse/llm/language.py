@@ -3,10 +3,13 @@
 The blended-spectrum presence kernel of two texts is the number of character n-grams, of all lengths up to
 four, that both contain, scaled so that each text has 1 with itself. One kernel ridge regression per language
 tells that language from the rest. By the Nyström method each solution is a weighted sum of kernels with a few
-hundred landmark texts, so tasks only add up small normal equations.
+hundred landmarks, so tasks only add up small normal equations.
 
 The kernel is an inner product of presence vectors. The landmarks' side of the product is therefore multiplied
 out once, and a batch of texts is scored by one product of its presence matrix with the result.
+
+Presence is blind to quantity: a short quotation brings as many new n-grams as pages of the main language. So the
+kernel compares passages of a few hundred bytes, and a text's outputs are the mean over all its passages.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,8 +31,8 @@ UNDETERMINED = "und"
 _LONGEST_GRAM = 4
 _GRAM_BITS = 18
 _GRAM_FACTOR = np.uint32(0x9E3779B1)
-_CHUNK_BYTES = 2**17
-_CHUNK_ROWS = 128
+_PASSAGE_BYTES = 400
+_PASSAGES_PER_PRODUCT = 128
 _DRAWS = 2**40
 
 # Regression outputs aim at 0 and 1. Under this softmax, a lead of 0.3 makes a language 20 times likelier.
@@ -42,7 +45,7 @@ class Spectrum:
 
     presence: np.ndarray
     grams: np.ndarray
-    has_letter: np.ndarray
+    letters: np.ndarray
 
 
 def spectrum(texts: pa.Array) -> Spectrum:
@@ -50,14 +53,14 @@ def spectrum(texts: pa.Array) -> Spectrum:
     points, offsets = arrays.code_points(pc.utf8_lower(texts))
     is_letter = arrays.character_classes().take(points) == arrays.LETTER
     margin = _LONGEST_GRAM - 1
-    letters = np.insert(np.where(is_letter, points, np.uint32(ord(" "))), np.repeat(offsets, margin), ord(" "))
+    symbols = np.insert(np.where(is_letter, points, np.uint32(ord(" "))), np.repeat(offsets, margin), ord(" "))
     lengths = np.diff(offsets) + margin
 
-    grams = np.empty((_LONGEST_GRAM, len(letters) - margin), np.int32)
+    grams = np.empty((_LONGEST_GRAM, len(symbols) - margin), np.int32)
     rolling = np.zeros(grams.shape[1], np.uint32)
     for extra, hashed in enumerate(grams):
         rolling ^= rolling >> np.uint32(15)
-        rolling += letters[extra : extra + len(rolling)]
+        rolling += symbols[extra : extra + len(rolling)]
         rolling *= _GRAM_FACTOR
         hashed[:] = rolling >> np.uint32(32 - _GRAM_BITS)
 
@@ -72,11 +75,24 @@ def spectrum(texts: pa.Array) -> Spectrum:
         present.ravel()[row_starts + column.take(hashed)] = True
     presence = present.astype(np.float32)
     presence /= np.sqrt(presence.sum(axis=1, keepdims=True))
-    return Spectrum(presence, occurring, arrays.sums(is_letter, offsets) > 0)
+    return Spectrum(presence, occurring, arrays.sums(is_letter, offsets))
+
 
+def _passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Each text cut between characters into at least one passage, all of about equal size, and the offsets."""
+    content, bounds = arrays.bytes_of(texts)
+    sizes = np.diff(bounds)
+    counts = sizes // _PASSAGE_BYTES + 1
+    offsets = arrays.offsets_of(counts)
+    text = arrays.owners(offsets)
+    cuts = np.append(bounds[text] + arrays.places(offsets) * sizes[text] // counts[text], len(content))
+    characters = arrays.character_offsets(content)
+    return arrays.binaries(content, characters[characters.searchsorted(cuts)]).cast(pa.large_string()), offsets
 
-def _spectra(texts: pa.Array) -> Iterator[Spectrum]:
-    return map(spectrum, arrays.chunks(texts, _CHUNK_BYTES, _CHUNK_ROWS))
+
+def _spectra(passages: pa.Array) -> Iterator[Spectrum]:
+    for start in range(0, len(passages), _PASSAGES_PER_PRODUCT):
+        yield spectrum(passages.slice(start, _PASSAGES_PER_PRODUCT))
 
 
 @dataclass(frozen=True)
@@ -86,12 +102,16 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray
 
-    def _judge(self, texts: Spectrum) -> pa.StructArray:
-        best, score = np.full(len(texts.presence), len(self.languages)), np.zeros(len(texts.presence))
+    def _judge(self, texts: pa.Array) -> pa.StructArray:
+        passages, offsets = _passages(texts)
+        products = [(some.presence @ self.weights[some.grams], some.letters) for some in _spectra(passages)]
+        outputs, letters = map(np.concatenate, zip(*products))
+        totals, letters = (np.add.reduceat(values, offsets[:-1]) for values in (outputs * letters[:, None], letters))
+        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            outputs = (texts.presence @ self.weights[texts.grams])[texts.has_letter].astype(float)
-            odds = np.exp(_SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True)))
-            best[texts.has_letter], score[texts.has_letter] = outputs.argmax(axis=1), 1 / odds.sum(axis=1)
+            means = totals[letters > 0] / letters[letters > 0, None]
+            odds = np.exp(_SHARPNESS * (means - means.max(axis=1, keepdims=True)))
+            best[letters > 0], score[letters > 0] = means.argmax(axis=1), 1 / odds.sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED])
         return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "lang_score"])
 
@@ -107,8 +127,7 @@ class LanguageModel:
 
         @F.arrow_udf("lang_pred string, lang_score double")
         def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                yield pa.concat_arrays(list(map(model.value._judge, _spectra(texts))))
+            yield from map(model.value._judge, batches)
 
         return with_fields(documents, judged(readable("text")), ["lang_pred", "lang_score"])
 
@@ -123,12 +142,14 @@ def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
 
 
 def _landmarks(sample: DataFrame, per_language: int) -> list[np.ndarray]:
-    """The hashed n-grams of each language's first texts. However long a text, it has at most 2^18."""
+    """The hashed n-grams of the richest passage in each of each language's first texts."""
+
+    def richest(text: pa.Array) -> np.ndarray:
+        return max((some.grams[row > 0] for some in _spectra(_passages(text)[0]) for row in some.presence), key=len)
 
     @F.arrow_udf("array<int>")
     def grams(texts: pa.Array) -> pa.Array:
-        found = [chunk.grams[row > 0] for chunk in _spectra(texts) for row in chunk.presence]
-        return pa.array(found, pa.list_(pa.int32()))
+        return pa.array([richest(texts.slice(row, 1)) for row in range(len(texts))], pa.list_(pa.int32()))
 
     ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
     chosen = ranked.where(F.col("rank") <= per_language).select("lang", "rank", grams("text").alias("grams"))
@@ -151,12 +172,13 @@ def _normal_equations(sample: DataFrame, languages: Sequence[str], bits: np.ndar
     def partial_sums(batches: arrays.Batches) -> arrays.Batches:
         total = np.zeros((len(scale), len(scale) + len(languages)))
         for batch in batches:
+            passages, offsets = _passages(batch["text"])
             overlaps = [
-                texts.presence @ np.unpackbits(shared_bits.value[texts.grams], axis=1, count=len(scale))
-                for texts in _spectra(batch["text"])
+                some.presence @ np.unpackbits(shared_bits.value[some.grams], axis=1, count=len(scale))
+                for some in _spectra(passages)
             ]
-            kernel = np.vstack(overlaps) * scale
-            targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
+            kernel, language = np.vstack(overlaps) * scale, pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
+            targets = np.eye(len(languages))[language[arrays.owners(offsets)]]
             total += kernel.T @ np.hstack([kernel, targets])
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "amount": total.ravel()[cells]})
