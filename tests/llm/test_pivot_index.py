@@ -44,11 +44,11 @@ def test_recall_is_high_even_right_at_the_threshold_and_no_link_is_false(spark):
     assert found[:, 1].sum() / true[:, 1].sum() >= 0.99
 
 
-@pytest.mark.parametrize("piece_rows", [1024, 60])
-def test_crowds_chains_and_copies_are_counted_exactly(spark, piece_rows):
+@pytest.mark.parametrize(("piece_rows", "closeness"), [(1024, 0.995), (60, 0.991), (60, 0.975)])
+def test_crowds_chains_and_copies_are_counted_exactly(spark, piece_rows, closeness):
     rng = np.random.default_rng(2)
     centre, start = unit(rng.normal(size=(2, 32)))
-    crowd, chain = turned(rng, np.tile(centre, (400, 1)), 0.995), [start]
+    crowd, chain = turned(rng, np.tile(centre, (400, 1)), closeness), [start]
     for _ in range(40):
         chain.append(turned(rng, chain[-1], 0.96))
     vectors = np.vstack([crowd, crowd[:50], 3 * crowd[:5], chain, rng.normal(size=(500, 32))])
@@ -58,6 +58,13 @@ def test_crowds_chains_and_copies_are_counted_exactly(spark, piece_rows):
     assert by_index(spark, vectors, labels, PivotIndex(piece_rows=piece_rows)) == by_all_pairs(vectors, labels)
 
 
+def test_a_crowd_too_large_to_compare_is_counted(spark):
+    rng, size = np.random.default_rng(3), 100_000
+    crowd = turned(rng, np.tile(unit(rng.normal(size=8)), (size, 1)), 0.998)
+    found = by_index(spark, crowd, np.zeros(size, int), PivotIndex())
+    assert found == [(n, size - 1, 0, n == 0) for n in range(size)]
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(10 + n, vector, 0) for n, vector in enumerate(odd)]

@@ -7,6 +7,9 @@ verified by their cosine.
 
 A long list is cut into pieces, and every two pieces meet in a task of their own. A pair belongs to the lowest
 list that holds both vectors, so tasks return counts that add up and one link per vector, and never pairs.
+
+A large crowd of near copies is all but sure to contain a pivot. The vectors within half the threshold's angle of
+a pivot, its core, are all linked with each other by the triangle inequality. They are counted and never compared.
 """
 
 import math
@@ -19,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm import arrays
-from wardhouse.llm.rows import all_finite, keyed, with_first_of_component
+from wardhouse.llm.rows import all_finite, keyed, with_fields, with_first_of_component
 from wardhouse.llm.workers import prepare_workers
 from wardhouse.operators.groups import join_groups
 from wardhouse.sources.storage import materialize, materialize_outcome
 
 _CELLS_PER_PRODUCT = 2**21
 _PIVOTS_PER_ROOT = 4
+_ROUNDING_MARGIN = 1e-9
 
 # Pivots are at least this many link distances apart. Near copies would rank a crowd of pivots at random.
 _PIVOT_SPACING = 3
@@ -68,36 +72,59 @@ def _pivots(nodes: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray
     return pivots[:found]
 
 
-def _with_permutations(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
+def _described(nodes: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex) -> DataFrame:
+    """Add each vector's ``width``, its ``permutation`` of nearest pivots, and the ``core`` it lies in, if any."""
+    core_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
     length, step = min(index.described_by, len(pivots)), _CELLS_PER_PRODUCT // max(len(pivots), 1) + 1
 
-    def nearest_first(vectors: pa.Array) -> np.ndarray:
+    def describe(vectors: pa.Array) -> pa.StructArray:
         rows = _unit_rows(vectors)[:, : shared.value.shape[1]]
-        distances = -rows @ shared.value[:, : rows.shape[1]].T
-        nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
-        return np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
+        cosines = rows @ shared.value[:, : rows.shape[1]].T
+        nearest = np.argpartition(-cosines, length - 1, axis=1)[:, :length].astype(np.int32)
+        nearest = np.take_along_axis(nearest, np.argsort(-np.take_along_axis(cosines, nearest, 1), axis=1), 1)
+        permutations = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * length, nearest.ravel())
+        cores = pa.array(nearest[:, 0], mask=cosines.max(axis=1) < core_cosine)
+        return pa.StructArray.from_arrays([permutations, cores], ["permutation", "core"])
+
+    @F.arrow_udf("permutation array<int>, core int")
+    def description(vectors: pa.Array) -> pa.Array:
+        return pa.concat_arrays([describe(vectors.slice(start, step)) for start in range(0, len(vectors), step)])
 
-    @F.arrow_udf("array<int>")
-    def permutation(vectors: pa.Array) -> pa.Array:
-        found = np.vstack([nearest_first(vectors[start : start + step]) for start in range(0, len(vectors), step)])
-        return pa.ListArray.from_arrays(np.arange(len(found) + 1) * length, found.astype(np.int32).ravel())
+    return with_fields(nodes.withColumn("width", F.size("vector")), description("vector"), ["permutation", "core"])
 
-    return nodes.withColumn("permutation", permutation("vector"))
+
+def _core_links(described: DataFrame) -> DataFrame:
+    """``(node, links, root)`` for the links within each core."""
+    members, keys = described.where(F.isnotnull("core")), ["label", "width", "core"]
+    cores = members.groupBy(*keys).agg(
+        F.count("*").alias("group_size"), F.sum("copies").alias("rows"), F.min("node").alias("root")
+    )
+    joined = join_groups(members, cores, keys, "node", only=F.col("group_size") > 1)
+    return joined.select("node", (F.col("rows") - F.col("copies")).alias("links"), "root")
 
 
 def _meetings(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """The entries of all lists with several vectors, once for each piece of its list that an entry has to meet."""
-    listed = F.explode(F.slice("permutation", 1, index.listed_under))
-    entries = described.select("*", F.size("vector").alias("width"), listed.alias("pivot"))
-    keys = ["label", "width", "pivot"]
-    lists = entries.groupBy(*keys).agg(F.count("*").alias("group_size"))
-    pieces = F.ceil(F.col("group_size") / index.piece_rows)
-    spread = join_groups(entries, lists, keys, "node", only=F.col("group_size") > 1).select(
-        "*", F.pmod(F.xxhash64("node"), pieces).alias("piece"), F.explode(F.sequence(F.lit(0), pieces - 1)).alias("met")
+    """The entries of all lists, once for each piece of its list that an entry has to meet.
+
+    The largest core in a list gets pieces of its own, which meet only the ``mixed`` pieces and not each other.
+    """
+    entries = described.withColumn("pivot", F.explode(F.slice("permutation", 1, index.listed_under)))
+    keys, mixed = ["label", "width", "pivot"], F.col("mixed")
+    crowd = F.max(F.when(F.isnotnull("core"), F.struct("count", "core")))
+    lists = entries.groupBy(*keys, "core").count().groupBy(*keys).agg(
+        F.sum("count").alias("group_size"),
+        crowd["core"].alias("crowd"),
+        F.ceil(F.zeroifnull(crowd["count"]) / index.piece_rows).alias("crowded"),
+        F.ceil((F.sum("count") - F.zeroifnull(crowd["count"])) / index.piece_rows).alias("mixed"),
+    )
+    in_crowd, draw = F.col("core") == F.col("crowd"), F.xxhash64("node")
+    piece = F.when(in_crowd, mixed + F.pmod(draw, "crowded")).otherwise(F.pmod(draw, mixed))
+    to_meet = F.when(in_crowd, mixed).otherwise(mixed + F.col("crowded"))
+    spread = join_groups(entries, lists, keys, "node", only=(F.col("group_size") > 1) & (mixed > 0)).select(
+        *entries.columns, piece.alias("piece"), F.explode(F.sequence(F.lit(0), to_meet - 1)).alias("met")
     )
-    ordered = spread.withColumns({"low": F.least("piece", "met"), "high": F.greatest("piece", "met")})
-    return ordered.drop("met", "group_size")
+    return spread.withColumns({"low": F.least("piece", "met"), "high": F.greatest("piece", "met")}).drop("met")
 
 
 def _shared_pivots(left: np.ndarray, right: np.ndarray, below: float = math.inf) -> np.ndarray:
@@ -133,6 +160,8 @@ def _meet(entries: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
     needed = min(index.min_shared, permutations.shape[1])
     candidates = _shared_pivots(permutations[left], permutations[right]) >= needed
     candidates &= _shared_pivots(listed[left], listed[right], below=pivot) == 0
+    cores = entries["core"].fill_null(-1).to_numpy()
+    candidates &= (cores[left, None] != cores[right]) | (cores[right] < 0)
     if low == high:
         candidates = np.triu(candidates, 1)
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
@@ -152,12 +181,12 @@ def _linked_vectors(usable: DataFrame, threshold: float, index: PivotIndex) -> D
         F.min("key").alias("node"), F.min("vec_id").alias("node_id"), F.count("*").alias("copies")
     )
     nodes = materialize(copies, "distinct-vectors")
-    described = _with_permutations(nodes.drop("node_id"), _pivots(nodes, threshold, index), index)
-    meetings = _meetings(materialize(described, "permutations"), index)
-    met = meetings.groupBy("label", "width", "pivot", "low", "high").applyInArrow(
+    pivots = _pivots(nodes, threshold, index)
+    described = materialize(_described(nodes.drop("node_id"), pivots, threshold, index), "permutations")
+    met = _meetings(described, index).groupBy("label", "width", "pivot", "low", "high").applyInArrow(
         lambda entries: _meet(entries, threshold, index), "node long, links long, root long"
     )
-    found = materialize(met, "links")
+    found = materialize(met.unionByName(_core_links(described)), "links")
     edges = found.where(F.col("node") != F.col("root")).select(F.col("node").alias("a"), F.col("root").alias("b"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.zeroifnull("links") + F.col("copies") - 1
