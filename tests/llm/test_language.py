@@ -19,7 +19,8 @@ def model(spark):
     langs = ["north"] * 400 + ["south"] * 40 + ["east"] * 10
     rows = [(n, " ".join(lines(rng, 2, lang)), lang) for n, lang in enumerate(langs)]
     useless = [(None, None, "north"), (1, "123", "digits"), (2, sentence(rng), None)]
-    return fit_language_model(with_clashes(rows_frame(spark, rows * 2 + useless), "draw"), rows_per_language=200)
+    flood = rows[-1:] * 20_000
+    return fit_language_model(with_clashes(rows_frame(spark, rows + flood + useless), "draw"), rows_per_language=200)
 
 
 def test_the_kernel_counts_the_substrings_that_both_texts_have():

@@ -133,9 +133,9 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
-    """About so many texts with letters for each language, drawn by their content, and copies only once."""
+    """About so many distinct texts for each language, drawn by their content, without those that have no letter."""
     drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
-    sizes = labelled.groupBy("lang").count().collect()
+    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).collect()
     limits = [F.lit(item) for lang, size in sizes for item in (lang, _DRAWS * rows_per_language / size)]
     chosen = F.col("draw") < F.create_map(*limits)[F.col("lang")] if sizes else F.lit(False)
     return drawn.where(chosen & F.col("text").rlike(r"\p{L}")).distinct()
