@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # On small tables most time goes into compiling plans, so all sessions share one large cache of them.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
