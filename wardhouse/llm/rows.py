@@ -25,12 +25,15 @@ def keyed(rows: DataFrame, row_id: str) -> DataFrame:
     """``(key, row)``: a unique bigint in the order of the ids, and the whole row as a struct.
 
     Inside the struct no column can clash with a working column. Sound ids are their own keys. If ids repeat
-    or are null, the rows are numbered instead, null ids last, at the price of one sorted copy.
+    or are null, the rows are numbered instead, null ids last, at the price of one sorted copy. A sort can't
+    part equal rows, so the partition that they come from tells them apart, and a flood of one row fills no task.
     """
     wrapped = rows.select(F.col(row_id).cast("long").alias("key"), F.struct("*").alias("row"))
     if wrapped.agg(F.count("*") == F.count_distinct("key")).first()[0]:
         return wrapped
-    return number_rows(wrapped, [F.asc_nulls_last("key"), F.xxhash64(F.to_json("row"))], "key")
+    order = [F.asc_nulls_last("key"), "content", "origin"]
+    marked = wrapped.withColumns({"content": F.xxhash64(F.to_json("row")), "origin": F.spark_partition_id()})
+    return number_rows(marked, order, "key").select("key", "row")
 
 
 def with_fields(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFrame:
