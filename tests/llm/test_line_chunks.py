@@ -32,6 +32,27 @@ def test_a_shifted_passage_is_cut_in_the_same_places(spark):
     assert all(set(alone[2:-2]) <= set(chunks) for chunks in shifted)
 
 
+def test_runs_of_one_line_are_cut_alike_wherever_they_lie_and_leave_no_single_line(spark):
+    rng = random.Random(4)
+    passage = [line for line in lines(rng, 60) for _ in range(rng.randint(1, 9))]
+    texts = ["\n".join(lines(rng, by) + passage + lines(rng, by)) for by in range(4)]
+    alone, *shifted = chunks_of(spark, texts)
+    assert all(set(alone[2:-2]) <= set(chunks) for chunks in shifted)
+    texts += ["\n".join(["same"] * count) for count in range(2, 9)]
+    for text, chunks in zip(texts, chunks_of(spark, texts)):
+        assert [line for chunk in chunks for line in chunk] == text.split("\n")
+        assert min(map(len, chunks)) >= 2
+
+
+def test_a_long_run_of_one_line_shrinks_to_a_few(spark):
+    rng = random.Random(5)
+    before, after = lines(rng, 5), lines(rng, 5)
+    cleaned = remove_repeated_chunks(documents(spark, ["\n".join(before + ["again"] * 500 + after)]))
+    left = cleaned.first().text.split("\n")
+    assert [line for line in left if line != "again"] == before + after
+    assert 2 <= left.count("again") <= 7
+
+
 @pytest.mark.parametrize("fingerprint", [F.xxhash64, lambda passage: F.length(passage) % 2], ids=["sound", "colliding"])
 def test_only_the_first_occurrence_of_equal_bytes_stays(spark, fingerprint):
     rng = random.Random(3)

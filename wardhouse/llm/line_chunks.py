@@ -2,7 +2,8 @@
 
 A hash rolls over the hashes of the last few lines, and a chunk ends where that hash peaks above both of its
 neighbours. A boundary thus depends on nearby lines alone: wherever a passage is pasted, its inside is cut
-in the same places. Peaks can't be adjacent, so chunks have at least two lines, and three on average.
+in the same places. Peaks can't be adjacent, so chunks have at least two lines, and three on average. Where one
+line comes many times in a row the hash is level and has no peak, so such a stretch is cut into twos from its start.
 
 Only the hashes of chunks are shuffled to find suspects. The suspects are then grouped by their bytes, so that
 a collision of hashes never removes anything.
@@ -48,14 +49,21 @@ def _rolling_hashes(line_hashes: Column, window: int) -> Column:
 
 
 def _chunk_ends(rolling: Column) -> Column:
-    """How many lines lie before the end of each chunk. No peak may leave a single line at either end of a text."""
+    """How many lines lie before the end of each chunk. No cut may leave a single line at either end of a text."""
     count = F.size(rolling)
 
-    def end_after(value: Column, line: Column) -> Column:
-        peak = (value > F.get(rolling, line - 1)) & (value > F.get(rolling, line + 1)) & (line < count - 2)
-        return F.when(peak | (line == count - 1), line + 1)
+    def cuts_within(start: Column, stop: Column) -> Column:
+        """For the lines from ``start`` up to ``stop``, over which the hash stays the same."""
+        value = F.get(rolling, start)
+        is_peak = (stop == start + 1) & (value > F.get(rolling, start - 1)) & (value > F.get(rolling, stop))
+        return F.when(is_peak, F.array(stop)).when(stop > start + 2, F.sequence(start + 2, stop - 1, F.lit(2)))
 
-    return F.filter(F.transform(rolling, end_after), lambda end: end.isNotNull())
+    def cuts(changes: Column) -> Column:
+        stretches = F.zip_with(F.array_prepend(changes, 0), F.array_append(changes, count), cuts_within)
+        return F.flatten(F.array_compact(stretches))
+
+    changes = F.array_compact(F.transform(rolling, lambda value, line: F.when(value != F.get(rolling, line - 1), line)))
+    return F.array_append(F.filter(_let(changes, cuts), lambda end: end < count - 1), count)
 
 
 def _passage(lines: Column, span: Column) -> Column:
