@@ -53,6 +53,16 @@ def test_a_varied_quotation_does_not_outweigh_a_repetitive_text(spark, model):
     assert model.predict(documents(spark, [text])).first().lang_pred == "north"
 
 
+@pytest.mark.parametrize("learnt", [["north"], ["north", "south"]])
+def test_an_unknown_script_gets_no_confidence_however_few_languages_there_are(spark, learnt):
+    rng = random.Random(5)
+    rows = [(n, " ".join(lines(rng, 3, lang)), lang) for n, lang in enumerate(learnt * 40)]
+    texts = documents(spark, [sentence(rng, "north"), sentence(rng, "east")])
+    predicted = fit_language_model(rows_frame(spark, rows)).predict(texts)
+    (_, known), (_, unknown) = as_tuples(predicted, "doc_id", "lang_score")
+    assert known > 0.9 and unknown < 0.2
+
+
 def test_texts_without_letters_are_undetermined_and_every_row_is_kept(spark, model):
     rows = [(n % 3 or None, text) for n, text in enumerate(ODD_TEXTS)] * 2
     predicted = model.predict(with_clashes(rows_frame(spark, rows), "lang_pred", "lang_score")).collect()

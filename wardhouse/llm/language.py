@@ -10,10 +10,14 @@ out once, and a batch of texts is scored by one product of its presence matrix w
 
 Presence is blind to quantity: a short quotation brings as many new n-grams as pages of the main language. So the
 kernel compares passages of a few hundred bytes, and a text's outputs are the mean over all its passages.
+
+The outputs only rank the learnt languages, and of one or two of them some always wins by a wide margin. So the
+confidence is the winner's share of a softmax times the share of the text's letters that the landmarks know.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +45,15 @@ _SHARPNESS = 10.0
 
 @dataclass(frozen=True)
 class Spectrum:
-    """The presence matrix of some texts, with rows of length 1, narrowed to the hashed ``grams`` that occur."""
+    """The presence matrix of some texts, with rows of length 1, narrowed to the hashed ``grams`` that occur.
+
+    ``letters`` counts each text's letters, and ``letter_grams`` has the hashes of all of them in a row.
+    """
 
     presence: np.ndarray
     grams: np.ndarray
     letters: np.ndarray
+    letter_grams: np.ndarray
 
 
 def spectrum(texts: pa.Array) -> Spectrum:
@@ -75,7 +83,7 @@ def spectrum(texts: pa.Array) -> Spectrum:
         present.ravel()[row_starts + column.take(hashed)] = True
     presence = present.astype(np.float32)
     presence /= np.sqrt(presence.sum(axis=1, keepdims=True))
-    return Spectrum(presence, occurring, arrays.sums(is_letter, offsets))
+    return Spectrum(presence, occurring, arrays.sums(is_letter, offsets), grams[0][symbols[:-margin] != ord(" ")])
 
 
 def _passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -102,25 +110,35 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray
 
+    @cached_property
+    def _is_known(self) -> np.ndarray:
+        return self.weights.any(axis=1)
+
+    def _evidence(self, passages: Spectrum) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each passage its outputs weighted by its letters, those letters, and how many of them are known."""
+        outputs = passages.presence @ self.weights[passages.grams]
+        known = arrays.sums(self._is_known.take(passages.letter_grams), arrays.offsets_of(passages.letters))
+        return outputs * passages.letters[:, None], passages.letters, known
+
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         passages, offsets = _passages(texts)
-        products = [(some.presence @ self.weights[some.grams], some.letters) for some in _spectra(passages)]
-        outputs, letters = map(np.concatenate, zip(*products))
-        totals, letters = (np.add.reduceat(values, offsets[:-1]) for values in (outputs * letters[:, None], letters))
+        evidence = zip(*map(self._evidence, _spectra(passages)))
+        totals, letters, known = (np.add.reduceat(np.concatenate(values), offsets[:-1]) for values in evidence)
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             means = totals[letters > 0] / letters[letters > 0, None]
             odds = np.exp(_SHARPNESS * (means - means.max(axis=1, keepdims=True)))
             best[letters > 0], score[letters > 0] = means.argmax(axis=1), 1 / odds.sum(axis=1)
+            score *= (known + 1) / (letters + 1)
         names = pa.array([*self.languages, UNDETERMINED])
         return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "lang_score"])
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its confidence ``lang_score``, from 0 to 1, going by the whole ``text`` alone.
 
-        A text that is null or has no letter gets ``und`` and 0, as do all texts if no language was learnt. Ties
-        go to the first language by name. Every row is judged by itself, and the two columns replace others
-        of their names.
+        A text that is null or has no letter gets ``und`` and 0, as do all texts if no language was learnt. One
+        in a script that wasn't learnt scores near 0. Ties go to the first language by name. Every row is judged
+        by itself, and the two columns replace others of their names.
         """
         prepare_workers(documents.sparkSession)
         model = documents.sparkSession.sparkContext.broadcast(self)
