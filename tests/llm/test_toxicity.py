@@ -60,6 +60,17 @@ def test_length_neither_condemns_a_text_nor_hides_an_unseen_inflection(spark, mo
     assert [toxicity >= 0.3 for _, toxicity in as_tuples(scored, "doc_id", "toxicity")] == [False, True]
 
 
+def test_a_small_sample_learns_a_rare_class_and_keeps_its_true_share(spark):
+    rng, size = random.Random(4), 20_000
+    # One document in 250 is toxic, and half of those show no sign of it.
+    texts = [offence(rng, "gnaxx") if n % 500 == 0 else sentence(rng) for n in range(size)]
+    labels = rows_frame(spark, [(n, int(n % 250 == 0)) for n in range(size)], LABELS)
+    model = fit_toxicity_model(documents(spark, texts), labels, max_rows=300)
+    scored = model.score(documents(spark, [offence(rng, "gnaxx"), "Zzz."]))
+    (_, offending), (_, plain) = as_tuples(scored, "doc_id", "toxicity")
+    assert offending >= 0.3 and plain < 0.005
+
+
 def test_odd_and_repeated_rows_are_all_scored(spark, model):
     rows = [(n % 3 or None, text) for n, text in enumerate(ODD_TEXTS)] * 2
     scored = model.score(with_clashes(rows_frame(spark, rows), "toxicity")).collect()

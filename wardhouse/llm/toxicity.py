@@ -141,11 +141,26 @@ class ToxicityModel:
         return with_fields(documents, judged(readable("text")), ["toxicity", "offending_sentences"])
 
 
-def _sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """Distinct ``(text, toxic)``. The labels are drawn first, so that they can be broadcast to the texts."""
+def _draw_labels(labels: DataFrame, max_rows: int) -> tuple[DataFrame, float]:
+    """At most so many ``(doc_id, toxic)``, and how many times harder the clean were thinned than the toxic.
+
+    The rarer class gets up to half of the places, as an even draw would leave little of it to learn from.
+    """
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
-    settled = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = settled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    settled, is_toxic = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), F.col("toxic")
+    toxic, clean = settled.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
+    toxic_places = min(toxic, max(max_rows // 2, max_rows - clean))
+    clean_places = min(clean, max_rows - toxic_places)
+
+    def draw(of_class: Column, places: int) -> DataFrame:
+        return settled.where(of_class).orderBy(F.xxhash64("doc_id"), "doc_id").limit(places)
+
+    clean_weight = clean * toxic_places / (toxic * clean_places) if toxic_places and clean_places else 1.0
+    return draw(is_toxic, toxic_places).union(draw(~is_toxic, clean_places)), clean_weight
+
+
+def _sample(documents: DataFrame, drawn: DataFrame, max_bytes: int) -> DataFrame:
+    """Distinct ``(text, toxic)`` for the drawn labels, which are few enough to be broadcast to the texts."""
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     worded = texts.select(readable("text").alias("text"), "toxic").distinct()
     sample = materialize(worded, "toxicity-sample")
@@ -221,23 +236,23 @@ def _bags(sample: DataFrame, cues: pa.Array) -> _Bags:
     return _Bags(table["toxic"].to_numpy(), plain, sentences >> 32, sentence, pc.list_flatten(table["cues"]).to_numpy())
 
 
-def _gradient(bags: _Bags, weights: np.ndarray, bias: float) -> np.ndarray:
+def _gradient(bags: _Bags, clean_weight: float, weights: np.ndarray, bias: float) -> np.ndarray:
     """Of minus the log-likelihood of the labels, by the weights and then the bias."""
     hazards, plain_hazard = _hazard(bias + np.bincount(bags.sentence, weights[bags.cue])), _hazard(bias)
     total = bags.plain * plain_hazard + np.bincount(bags.bag_of_sentence, hazards, len(bags.toxic))
-    by_total = 1 - bags.toxic / _chance(total)
+    by_total = np.where(bags.toxic, 1 - 1 / _chance(total), clean_weight)
     by_logit = by_total[bags.bag_of_sentence] * _chance(hazards)
     by_bias = by_logit.sum() + (by_total * bags.plain).sum() * _chance(plain_hazard)
     return np.append(np.bincount(bags.cue, by_logit[bags.sentence], len(weights)), by_bias)
 
 
-def _maximise_likelihood(bags: _Bags, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+def _maximise_likelihood(bags: _Bags, clean_weight: float, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """Adam with a ridge penalty. No weight may be negative, so that harmless words can't hide an insult."""
     parameters = np.append(np.zeros(len(penalties)), _PRIOR_BIAS)
     mean, square = np.zeros((2, len(parameters)))
     for step in range(1, _STEPS + 1):
         weights, bias = parameters[:-1], parameters[-1]
-        gradient = _gradient(bags, weights, bias) + np.append(penalties * weights, bias - _PRIOR_BIAS)
+        gradient = _gradient(bags, clean_weight, weights, bias) + np.append(penalties * weights, bias - _PRIOR_BIAS)
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
@@ -257,16 +272,19 @@ def fit_toxicity_model(
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label, 0 or 1, in ``labels``.
 
     The fit uses a sample of whole texts: those of at most ``max_rows`` labels, thinned to about ``max_bytes``.
+    It favours the rarer class and weights the other to match, so scores reflect the classes' true shares.
+
     The model has at most ``max_cues`` cues. Null ids and labels and texts without words teach nothing, copies
     count once, an id labelled both ways is toxic, and other columns are ignored. Unless there are both toxic
     and clean examples, no cue is learnt and all sentences score alike.
     """
     prepare_workers(documents.sparkSession)
+    drawn, clean_weight = _draw_labels(labels, max_rows)
     with scratch_scope(documents.sparkSession):
-        sample = _sample(documents, labels, max_rows, max_bytes)
+        sample = _sample(documents, drawn, max_bytes)
         candidates = _cues(sample, max_cues)
         cues = candidates["term"].combine_chunks()
         bags = _bags(sample, cues)
     # The less evidence for a cue, the harder its weight is pulled to 0.
-    weights, bias = _maximise_likelihood(bags, ridge / candidates["evidence"].to_numpy() ** 2)
+    weights, bias = _maximise_likelihood(bags, clean_weight, ridge / candidates["evidence"].to_numpy() ** 2)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias)
