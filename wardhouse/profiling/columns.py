@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from wardhouse import domain
 from wardhouse.functions.admission import is_known
 from wardhouse.functions.numbers import percent_half_even, round_cents
+from wardhouse.operators.ordering import number_rows
 from wardhouse.operators.quantiles import exact_quantiles
 from wardhouse.operators.summaries import aggregate_rows, record, value_counts
-from wardhouse.schema import CATEGORY_FIELDS, DOUBLE, FIELDS, NUMERIC_FIELDS
+from wardhouse.schema import CATEGORY_FIELDS, DOUBLE, FIELDS, INT, NUMERIC_FIELDS
 
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
 FENCE_IQRS = 1.5
@@ -43,22 +44,23 @@ def null_shares(sizes: DataFrame) -> DataFrame:
     return sizes.select("column_name", "null_count", share).orderBy(F.desc("null_count"), "column_name")
 
 
-def _by_frequency() -> Column:
-    """A value's place in its column by descending count. Ties go to the value that appears first."""
-    return F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("value_count"), "first_position"))
+def _by_frequency() -> list[Column]:
+    """The order of a column's values: by descending count, and then by first appearance."""
+    return [F.desc("value_count"), F.asc("first_position"), F.asc("value")]
 
 
 def frequencies(counts: DataFrame) -> DataFrame:
     """The whole frequency table of each category column. Shares are of all rows, null or not.
 
-    The windows see one row per distinct value. For columns with very many of those, use ``most_frequent``.
+    Values are ranked by a range sort, so free text in a category field fills no single task. What is broadcast
+    is one row per column.
     """
-    all_rows = F.sum("value_count").over(Window.partitionBy("column_name"))
-    return (
-        counts.withColumn("pct", percent_half_even(F.col("value_count"), all_rows))
-        .where(F.isnotnull("value"))
-        .select("column_name", "value", "value_count", "pct", _by_frequency().alias("position"))
-    )
+    ranked = number_rows(counts, ["column_name", F.isnull("value"), *_by_frequency()], "number")
+    per_column = ranked.groupBy("column_name").agg(F.min("number").alias("first"), F.sum("value_count").alias("rows"))
+    pct = percent_half_even(F.col("value_count"), F.col("rows")).alias("pct")
+    position = (F.col("number") - F.col("first") + 1).cast(INT).alias("position")
+    present = ranked.where(F.isnotnull("value")).join(F.broadcast(per_column), "column_name")
+    return present.select("column_name", "value", "value_count", pct, position)
 
 
 def most_frequent(counts: DataFrame, k: int = 15) -> DataFrame:
@@ -68,7 +70,8 @@ def most_frequent(counts: DataFrame, k: int = 15) -> DataFrame:
     at most ``k`` rows per task, however many distinct values there are.
     """
     present = counts.where(F.isnotnull("value"))
-    ranked = present.select("column_name", _by_frequency().alias("position"), "value", "value_count")
+    position = F.row_number().over(Window.partitionBy("column_name").orderBy(*_by_frequency()))
+    ranked = present.select("column_name", position.alias("position"), "value", "value_count")
     return ranked.where(F.col("position") <= k)
 
 
