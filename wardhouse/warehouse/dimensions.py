@@ -4,14 +4,14 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import date_id
+from wardhouse.operators.ordering import number_rows
 from wardhouse.operators.summaries import union_all
 from wardhouse.schema import CALENDAR_TABLE, DATE_FIELDS, DIMENSIONS, Dimension
 from wardhouse.session import run_together
-from wardhouse.sources.storage import materialize
 from wardhouse.warehouse.star import Star, Warehouse
 
 _SATURDAY = 5
@@ -71,8 +71,8 @@ def _members(star: Star) -> DataFrame:
     )
 
 
-def _offered_members(star: Star, export: DataFrame) -> DataFrame:
-    """The export's distinct category values with their ids. New ones count on from the highest, by name."""
+def _merged_members(star: Star, export: DataFrame) -> DataFrame:
+    """The stored members and the export's distinct values. A dimension's new names get consecutive numbers."""
     fields = [F.col(dimension.field).alias(dimension.table) for dimension in DIMENSIONS]
     cells = export.select(*fields).unpivot([], None, "table_name", "member_name").where(F.isnotnull("member_name"))
     merged = (
@@ -80,24 +80,27 @@ def _offered_members(star: Star, export: DataFrame) -> DataFrame:
         .groupBy("table_name", "member_name")
         .agg(F.max("member_id").alias("stored_id"), F.max("offered").alias("offered"))
     )
-    dimension, is_new = Window.partitionBy("table_name"), F.isnull("stored_id")
-    highest_id = F.zeroifnull(F.max("stored_id").over(dimension))
-    next_id = highest_id + F.count_if(is_new).over(dimension.orderBy("member_name"))
-    return merged.withColumns({"member_id": F.coalesce("stored_id", next_id), "is_new": is_new}).where("offered")
+    return number_rows(merged, ["table_name", F.isnull("stored_id"), "member_name"], "number")
 
 
 def extend_categories(warehouse: Warehouse, export: DataFrame) -> list[TableLoad]:
-    """Insert the category values that their dimensions lack. One scan of the export serves all five."""
-    offered = materialize(_offered_members(warehouse.snapshot(), export), "members")
-    counts = offered.groupBy("table_name").agg(F.count("*"), F.count_if("is_new")).collect()
-    tallies = {table: (attempted, new) for table, attempted, new in counts}
+    """Insert the category values that their dimensions lack, with ids that count on from the highest, by name.
+
+    One scan of the export serves all five, and a range sort numbers the values, however many there are.
+    """
+    members, is_new = _merged_members(warehouse.snapshot(), export), F.isnull("stored_id")
+    counts = members.groupBy("table_name").agg(
+        F.count("offered"), F.count_if(is_new), F.zeroifnull(F.max("stored_id")), F.max("number")
+    )
+    tallies = {table: figures for table, *figures in counts.collect()}
 
     def extend(dimension: Dimension) -> TableLoad:
-        attempted, missing = tallies.get(dimension.table, (0, 0))
+        attempted, missing, highest_id, last_number = tallies.get(dimension.table, (0, 0, 0, 0))
         if not missing:
             return TableLoad(dimension.table, attempted)
-        new = offered.where(F.col("is_new") & (F.col("table_name") == dimension.table))
-        rows = new.select(F.col("member_id").alias(dimension.key), F.col("member_name").alias(dimension.label))
+        new = members.where(is_new & (F.col("table_name") == dimension.table))
+        member_id = F.col("number") - (last_number - missing) + highest_id
+        rows = new.select(member_id.alias(dimension.key), F.col("member_name").alias(dimension.label))
         return TableLoad(dimension.table, attempted, 0, warehouse.table(dimension.table).insert(rows, "members"))
 
     return run_together(warehouse.spark, [partial(extend, dimension) for dimension in DIMENSIONS])
