@@ -1,10 +1,16 @@
 """Aggregations that describe many columns in one scan and return a row for each."""
 
+import heapq
+import operator
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_PERIOD_DAYS = 32
+
 
 def record(**values: object) -> Column:
     """A struct of named expressions or constants."""
@@ -37,6 +43,21 @@ def within_range_of(rows: DataFrame, name: str) -> Column:
     return in_range | F.isnull(name) if has_null else in_range
 
 
+def near_days_of(rows: DataFrame, name: str, max_spans: int = 16) -> Column:
+    """Like ``within_range_of`` for a date, but without the widest gaps, so that a stray day doesn't open up years.
+
+    One row is collected for each period of 32 days that occurs.
+    """
+    day = F.unix_date(name)
+    extremes = rows.groupBy(F.floor(day / _PERIOD_DAYS)).agg(F.min(day), F.max(day)).collect()
+    periods = sorted((first, last) for _, first, last in extremes if first is not None)
+    undated = F.isnull(name) if len(periods) < len(extremes) else F.lit(False)
+    cuts = heapq.nlargest(max_spans - 1, range(1, len(periods)), key=lambda at: periods[at][0] - periods[at - 1][1])
+    spans = [(periods[a][0], periods[b - 1][1]) for a, b in pairwise(sorted({0, *cuts, len(periods)}))]
+    within = [F.col(name).between(*[F.date_from_unix_date(F.lit(end)) for end in span]) for span in spans]
+    return reduce(operator.or_, within, undated)
+
+
 def value_counts(rows: DataFrame, names: Sequence[str], position: str = "source_row") -> DataFrame:
     """``value_count`` and ``first_position`` per ``column_name`` and ``value``, null included.
 

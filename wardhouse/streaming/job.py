@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType
 
-from wardhouse.operators.summaries import within_range_of
+from wardhouse.operators.summaries import near_days_of
 from wardhouse.schema import DATE, columns
 from wardhouse.session import run_together
 from wardhouse.sources.storage import materialize, scratch_scope
@@ -20,7 +20,7 @@ class StreamJob(ABC):
 
     A copy may come any time later, so no watermark could bound a state store, whose partitioning would moreover be
     fixed for good. The marks seen so far are a table instead. An increment's copies are merged before any shuffle,
-    so a flood of one record is no hot key, and only the marks of the increment's own span of days are read.
+    so a flood of one record is no hot key, and only the marks near the increment's own days are read.
 
     After a stop, Spark repeats the increment that was under way. It comes with the same label as before, and
     tables commit a label only once, so no row is lost or repeated.
@@ -54,7 +54,7 @@ class StreamJob(ABC):
     def _first_arrivals(self, increment: DataFrame, label: str) -> DataFrame:
         """With the semi join first, the stored marks need no shuffle as long as the increment is small."""
         distinct = materialize(increment.dropDuplicates(["mark"]), "increment", self.spark)
-        earlier = self._seen.without(label).where(within_range_of(distinct, "mark_day"))
+        earlier = self._seen.without(label).where(near_days_of(distinct, "mark_day"))
         repeats = earlier.join(distinct, "mark", "left_semi")
         return materialize(distinct.join(repeats, "mark", "left_anti"), "arrivals")
 
