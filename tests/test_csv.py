@@ -1,5 +1,6 @@
 """CSV files on disk: reading deliveries, and handing a clean export over. The broken lines are made up."""
 
+import csv
 import gzip
 from datetime import date
 
@@ -112,3 +113,19 @@ def test_an_export_from_another_tool_is_read_by_its_header(spark, tmp_path):
         (1, 9, True, date(2020, 3, 5), None),
         (2, 4, False, date(2020, 3, 5), None),
     ]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(("hospital", "is_split"), [('Tarn, "Old" Wing', True), ("Tarn\nWing", False)])
+def test_one_large_export_file_is_split_unless_a_record_spans_lines(spark, tmp_path, line_end, hospital, is_split):
+    rows = [staged(0, 500 - n, hospital=hospital if n == 70 else f" Clinic {n}") for n in range(100)]
+    with (tmp_path / "clean.csv").open("w", newline="") as file:
+        writer = csv.DictWriter(file, CLEAN.names, extrasaction="ignore", lineterminator=line_end)
+        writer.writeheader()
+        writer.writerows(rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    assert (inputs._read_export_csv(session, str(tmp_path)).rdd.getNumPartitions() > 1) == is_split
+    assert as_tuples(read_export(session, str(tmp_path)), "source_row", "admission_id", "hospital") == [
+        (at, row["admission_id"], row["hospital"]) for at, row in enumerate(rows, 1)
+    ]

@@ -71,6 +71,11 @@ def present(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_VALUE_TOKENS), text)
 
 
+def is_whole_record(line: Column) -> Column:
+    """Whether a line closes every quoted field that it opens, and holds no line break of another kind."""
+    return line.rlike(rf"\A(?=[^\r\n]*+\z){_FIELD}(?:,{_FIELD})*+\z")
+
+
 def skip_reason() -> Column:
     """Why a line can't be an admission whatever it holds: ``header`` or ``empty``. Null for all others."""
     return F.when(F.col("line_no") == 1, "header").when(F.col("line_text") == "", "empty")

@@ -160,10 +160,15 @@ def _common_header(spark: SparkSession, path: str) -> tuple[list[str], bool]:
 
 
 def _read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Columns are found by their header."""
+    """Columns are found by their header.
+
+    A file can be split between tasks only if no record spans lines, so one scan of the lines finds that out first.
+    """
     names, has_carriage_returns = _common_header(spark, path)
     types = {name: schema.EXPORT[name].dataType if name in schema.EXPORT.names else schema.TEXT for name in names}
-    dialect = CSV_DIALECT | {"lineSep": "\r\n" if has_carriage_returns else "\n"}
+    line_end = "\r\n" if has_carriage_returns else "\n"
+    fragments = spark.read.text(path, lineSep=line_end).where(~csv_lines.is_whole_record(F.col("value")))
+    dialect = CSV_DIALECT | {"lineSep": line_end, "multiLine": not fragments.isEmpty()}
     rows = spark.read.schema(schema.columns(**types)).options(**dialect).csv(path)
     return rows.withColumns({name: csv_lines.present(F.col(name)) for name in names if types[name] == schema.TEXT})
 
