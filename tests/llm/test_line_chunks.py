@@ -1,11 +1,12 @@
-"""Removal of repeated chunks of lines, against a scan of all chunks in order."""
+"""Removal of repeated chunks of lines, against a search for every passage in all that precedes it."""
 
 import random
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, lines, rows_frame, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, lines, rows_frame, with_clashes, words
 from tests.support import as_tuples
 from wardhouse.llm.line_chunks import chunk_spans, remove_repeated_chunks
 
@@ -16,20 +17,32 @@ def chunks_of(spark, texts: list[str]) -> list[list[tuple[str, ...]]]:
     return [[tuple(split[n][first : first + size]) for first, size in own] for n, own in spans]
 
 
+def without_repeats(texts: list[str], shortest: int = 2) -> list[tuple[int, str, int]]:
+    seen, cleaned = {}, []
+    for doc_id, text in enumerate(texts):
+        own, repeated = text.split("\n"), set()
+        for start, end in combinations(range(len(own) + 1), 2):
+            first_end = seen.setdefault(tuple(own[start:end]), (doc_id, end))
+            if end - start >= shortest and first_end <= (doc_id, start):
+                repeated.update(range(start, end))
+        cleaned.append((doc_id, "\n".join(line for at, line in enumerate(own) if at not in repeated), len(repeated)))
+    return cleaned
+
+
 def test_chunks_cover_a_text_and_have_several_lines(spark):
     rng = random.Random(1)
     texts = ["\n".join(lines(rng, count)) for count in [*range(2, 12), 600]]
     for text, chunks in zip(texts, chunks_of(spark, texts)):
-        assert [line for chunk in chunks for line in chunk] == text.split("\n")
+        assert chunks == list(pairwise(text.split("\n")))
         assert min(map(len, chunks)) >= 2
-    assert 170 < len(chunks) < 230
+    assert len(chunks) == 599
 
 
 def test_a_shifted_passage_is_cut_in_the_same_places(spark):
     rng = random.Random(2)
     passage = lines(rng, 80)
     alone, *shifted = chunks_of(spark, ["\n".join(lines(rng, by) + passage + lines(rng, by)) for by in range(6)])
-    assert all(set(alone[2:-2]) <= set(chunks) for chunks in shifted)
+    assert all(set(alone) <= set(chunks) for chunks in shifted)
 
 
 def test_runs_of_one_line_are_cut_alike_wherever_they_lie_and_leave_no_single_line(spark):
@@ -37,10 +50,10 @@ def test_runs_of_one_line_are_cut_alike_wherever_they_lie_and_leave_no_single_li
     passage = [line for line in lines(rng, 60) for _ in range(rng.randint(1, 9))]
     texts = ["\n".join(lines(rng, by) + passage + lines(rng, by)) for by in range(4)]
     alone, *shifted = chunks_of(spark, texts)
-    assert all(set(alone[2:-2]) <= set(chunks) for chunks in shifted)
+    assert all(set(alone) <= set(chunks) for chunks in shifted)
     texts += ["\n".join(["same"] * count) for count in range(2, 9)]
     for text, chunks in zip(texts, chunks_of(spark, texts)):
-        assert [line for chunk in chunks for line in chunk] == text.split("\n")
+        assert chunks == list(pairwise(text.split("\n")))
         assert min(map(len, chunks)) >= 2
 
 
@@ -50,7 +63,7 @@ def test_a_long_run_of_one_line_shrinks_to_a_few(spark):
     cleaned = remove_repeated_chunks(documents(spark, ["\n".join(before + ["again"] * 500 + after)]))
     left = cleaned.first().text.split("\n")
     assert [line for line in left if line != "again"] == before + after
-    assert 2 <= left.count("again") <= 7
+    assert left.count("again") == 2
 
 
 @pytest.mark.parametrize("fingerprint", [F.xxhash64, lambda passage: F.length(passage) % 2], ids=["sound", "colliding"])
@@ -59,18 +72,37 @@ def test_only_the_first_occurrence_of_equal_bytes_stays(spark, fingerprint):
     passages = [lines(rng, count) for count in (2, 9, 30)] + [["same"] * 7, ["a", "b"] * 9]
     texts = ["\n".join(lines(rng, rng.randrange(4)) + sum(rng.choices(passages, k=2), [])) for _ in range(60)]
     texts += ["\n".join(lines(rng, 10)), "\n".join(passages[2]).upper(), "\r\n".join(passages[2])]
-    seen, expected = set(), []
-    for doc_id, chunks in enumerate(chunks_of(spark, texts)):
-        kept = []
-        for chunk in chunks:
-            kept += () if chunk in seen else chunk
-            seen.add(chunk)
-        expected.append((doc_id, "\n".join(kept), sum(map(len, chunks)) - len(kept)))
+    expected = without_repeats(texts)
     cleaned = remove_repeated_chunks(documents(spark, texts), fingerprint=fingerprint)
     assert as_tuples(cleaned, "doc_id", "text", "removed_lines") == expected
     assert [removed for *_, removed in expected[-3:]] == [0, 0, 0]
 
 
+def test_a_short_passage_pasted_between_other_lines_goes_whole(spark):
+    rng, texts, expected = random.Random(6), [], []
+    for size in [*range(2, 9)] * 20:
+        passage = [" ".join(words(rng, 27)) for _ in range(size)]
+        first = "\n".join(lines(rng, rng.randrange(5)) + passage + lines(rng, rng.randrange(5)))
+        before, after = lines(rng, rng.randrange(5)), lines(rng, rng.randrange(5))
+        expected += [(len(texts), first, []), (len(texts) + 1, "\n".join(before + after), [(len(before), size)])]
+        texts += [first, "\n".join(before + passage + after)]
+    assert as_tuples(remove_repeated_chunks(documents(spark, texts)), "doc_id", "text", "removed_chunks") == expected
+
+
+@pytest.mark.parametrize("window", [2, 3])
+def test_passages_that_overlap_each_other_and_themselves(spark, window):
+    rng = random.Random(7)
+    texts = ["\n".join(f"{n // 3} {rng.choice('aaabc')}" for _ in range(rng.randint(1, 12))) for n in range(300)]
+    cleaned = remove_repeated_chunks(documents(spark, texts), window)
+    assert as_tuples(cleaned, "doc_id", "text", "removed_lines") == without_repeats(texts, window)
+
+
+def test_blank_lines_go_with_the_passage_around_them(spark):
+    texts = ["a\n\n\n\nb", "c\na\n\n\n\nb\nd", "e\n\n\n\nf"]
+    cleaned = remove_repeated_chunks(documents(spark, texts))
+    assert as_tuples(cleaned, "doc_id", "text") == [(0, texts[0]), (1, "c\nd"), (2, texts[2])]
+
+
 def test_single_lines_blank_chunks_and_odd_texts_stay(spark):
     texts = [*ODD_TEXTS, "one line", "one line", "\n \n", "\n \n", None]
     cleaned = remove_repeated_chunks(with_clashes(documents(spark, texts), "spans", "removed_lines"))

@@ -1,9 +1,8 @@
-"""Remove passages that repeat anywhere in a corpus, by content-defined chunks of lines.
+"""Remove passages that repeat anywhere in a corpus, by overlapping chunks of lines.
 
-A hash rolls over the hashes of the last few lines, and a chunk ends where that hash peaks above both of its
-neighbours. A boundary thus depends on nearby lines alone: wherever a passage is pasted, its inside is cut
-in the same places. Peaks can't be adjacent, so chunks have at least two lines, and three on average. Where one
-line comes many times in a row the hash is level and has no peak, so such a stretch is cut into twos from its start.
+A hash rolls over the hashes of the last few lines, and each of its windows is a chunk. A passage that fills a window
+thus has the same chunks wherever it is pasted, and they cover it from its first line to its last. A match extends
+over the equal lines beside it, because repeated chunks that overlap are joined.
 
 Only the hashes of chunks are shuffled to find suspects. The suspects are then grouped by their bytes, so that
 a collision of hashes never removes anything.
@@ -15,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.functions.numbers import holds
 from wardhouse.llm.rows import keyed, unwrapped
 from wardhouse.operators.groups import repeated_rows
 from wardhouse.sources.storage import materialize
@@ -35,35 +35,20 @@ def _rotated(bits: Column, by: int) -> Column:
     return F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, 64 - by))
 
 
-def _rolling_hashes(line_hashes: Column, window: int) -> Column:
-    """At each line, the cyclic polynomial hash of the ``window`` lines that end there."""
-
-    def at(_: Column, line: Column) -> Column:
-        held = [F.coalesce(F.get(line_hashes, line - age), F.lit(0)) for age in range(window)]
-        return reduce(
-            lambda left, right: left.bitwiseXOR(right),
-            [_rotated(line_hash, age * _ROTATION_BITS % 64) for age, line_hash in enumerate(held)],
-        )
-
-    return F.transform(line_hashes, at)
-
+def _rolling_hash(line_hashes: Column, line: Column, window: int) -> Column:
+    """The cyclic polynomial hash of the ``window`` lines that end at a line."""
+    return reduce(
+        lambda left, right: left.bitwiseXOR(right),
+        [_rotated(F.get(line_hashes, line - age), age * _ROTATION_BITS % 64) for age in range(window)],
+    )
 
-def _chunk_ends(rolling: Column) -> Column:
-    """How many lines lie before the end of each chunk. No cut may leave a single line at either end of a text."""
-    count = F.size(rolling)
 
-    def cuts_within(start: Column, stop: Column) -> Column:
-        """For the lines from ``start`` up to ``stop``, over which the hash stays the same."""
-        value = F.get(rolling, start)
-        is_peak = (stop == start + 1) & (value > F.get(rolling, start - 1)) & (value > F.get(rolling, stop))
-        return F.when(is_peak, F.array(stop)).when(stop > start + 2, F.sequence(start + 2, stop - 1, F.lit(2)))
+def _span(first_line: Column, n_lines: Column) -> Column:
+    return F.struct(first_line.alias("first_line"), n_lines.alias("n_lines"))
 
-    def cuts(changes: Column) -> Column:
-        stretches = F.zip_with(F.array_prepend(changes, 0), F.array_append(changes, count), cuts_within)
-        return F.flatten(F.array_compact(stretches))
 
-    changes = F.array_compact(F.transform(rolling, lambda value, line: F.when(value != F.get(rolling, line - 1), line)))
-    return F.array_append(F.filter(_let(changes, cuts), lambda end: end < count - 1), count)
+def _end(span: Column) -> Column:
+    return span["first_line"] + span["n_lines"]
 
 
 def _passage(lines: Column, span: Column) -> Column:
@@ -72,32 +57,55 @@ def _passage(lines: Column, span: Column) -> Column:
 
 def chunk_spans(lines: Column, window: int = 2) -> Column:
     """The ``(first_line, n_lines)`` of each chunk of an array of lines, counting from 0."""
+    spans = F.transform(lines, lambda _, last: _span(last - (window - 1), F.lit(window)))
+    return F.filter(spans, lambda span: span["first_line"] >= 0)
 
-    def spans(ends: Column) -> Column:
-        def span(end: Column, number: Column) -> Column:
-            start = F.coalesce(F.get(ends, number - 1), F.lit(0))
-            return F.struct(start.alias("first_line"), (end - start).alias("n_lines"))
 
-        return F.transform(ends, span)
+def _hashed_chunks(documents: DataFrame, window: int, fingerprint: Callable[[Column], Column]) -> DataFrame:
+    """``(key, span, hash)`` for every chunk of every document."""
 
-    rolling = _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling_hashes(hashes, window))
-    return _let(_let(rolling, _chunk_ends), spans)
+    def chunks(line_hashes: Column) -> Column:
+        return F.transform(
+            chunk_spans(line_hashes, window),
+            lambda span: F.struct(span.alias("span"), _rolling_hash(line_hashes, _end(span) - 1, window).alias("hash")),
+        )
 
+    hashes = F.transform(_lines(F.col("row.text")), lambda line: fingerprint(line).cast("long"))
+    return documents.select("key", F.inline(_let(hashes, chunks)))
 
-def _chunks(documents: DataFrame, spans_of: Callable[[Column], Column]) -> DataFrame:
-    """``(key, span, passage)`` for the spans that a function picks from each document's lines."""
 
-    def cut(lines: Column) -> Column:
-        return F.transform(
-            spans_of(lines), lambda span: F.struct(span.alias("span"), _passage(lines, span).alias("passage"))
-        )
+def _first_occurrences(documents: DataFrame) -> DataFrame:
+    """``(key, span)`` for those of the documents' ``spans`` that are the first with their bytes.
+
+    In a run of one line, an equal chunk begins inside the first. It counts as first too, or it would cut into it.
+    """
+
+    def chunk(lines: Column, span: Column) -> Column:
+        def with_equals(passage: Column) -> Column:
+            starts = F.sequence(span["first_line"], _end(span) - 1)
+            inside = F.transform(starts, lambda start: _span(start, span["n_lines"]))
+            equals = F.filter(inside, lambda other: _passage(lines, other) == passage)
+            return F.struct(passage.alias("passage"), equals.alias("equals"))
+
+        return _let(_passage(lines, span), with_equals)
+
+    chunks = _let(_lines(F.col("row.text")), lambda lines: F.transform("spans", lambda span: chunk(lines, span)))
+    passages = documents.select("key", F.inline(chunks))
+    firsts = passages.groupBy("passage").agg(F.min(F.struct("key", "equals")).alias("first"))
+    return firsts.select("first.key", F.explode("first.equals").alias("span"))
+
 
-    return documents.select("key", F.inline(_let(_lines(F.col("row.text")), cut)))
+def _joined(lines: Column, spans: Column) -> Column:
+    """The passages that sorted chunks form where they overlap, except those of white space alone."""
+    heads = F.filter(spans, lambda span, at: ~holds(_end(F.get(spans, at - 1)) > span["first_line"]))
+    tails = F.filter(spans, lambda span, at: ~holds(_end(span) > F.get(spans, at + 1)["first_line"]))
+    joined = F.zip_with(heads, tails, lambda head, tail: _span(head["first_line"], _end(tail) - head["first_line"]))
+    return F.filter(joined, lambda span: _passage(lines, span).rlike(r"\S"))
 
 
 def _without(lines: Column, spans: Column) -> Column:
     """The text that is left of the lines around sorted spans."""
-    starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda span: span["first_line"] + span["n_lines"]))
+    starts = F.concat(F.array(F.lit(0)), F.transform(spans, _end))
     ends = F.concat(spans["first_line"], F.array(F.size(lines)))
     stretches = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
     return F.array_join(F.flatten(stretches), "\n")
@@ -111,33 +119,30 @@ def _spans_per_document(chunks: DataFrame) -> DataFrame:
 def remove_repeated_chunks(
     documents: DataFrame, window: int = 2, fingerprint: Callable[[Column], Column] = F.xxhash64
 ) -> DataFrame:
-    """The documents, with every chunk of several lines removed from ``text`` except at its first occurrence.
+    """The documents, with every passage of ``window`` or more lines removed from ``text`` if it has occurred before.
 
-    Lines end at line feeds. First means lowest ``doc_id``, then earliest line; null ids come last, and of
-    repeated rows one is first. The added columns, which replace others of their names, are ``removed_chunks``
-    (``first_line`` and ``n_lines`` in the old text) and ``removed_lines``.
+    Lines end at line feeds. Before means at a lower ``doc_id``, or in earlier lines of the same text; null ids come
+    last, and of repeated rows one is first. The added columns, which replace others of their names, are
+    ``removed_chunks`` (``first_line`` and ``n_lines`` in the old text, without overlaps) and ``removed_lines``.
 
-    Every row is returned. Null, empty and one-line texts and chunks of white space alone stay as they are,
-    and a later copy of a longer text becomes empty.
+    Every row is returned. Null and empty texts, those shorter than the window and passages of white space alone stay
+    as they are, and a later copy of any other text becomes empty. The first occurrence of a line is never removed.
     """
     if window < 1:
         raise ValueError("the rolling hash needs a window of at least one line")
     documents = keyed(documents, "doc_id")
-    chunks = _chunks(documents, lambda lines: chunk_spans(lines, window))
-    removable = chunks.where((F.col("span.n_lines") > 1) & F.col("passage").rlike(r"\S"))
-    hashed = materialize(removable.select("key", "span", fingerprint(F.col("passage")).alias("hash")), "chunks")
+    hashed = materialize(_hashed_chunks(documents, window, fingerprint), "chunks")
     placed = hashed.withColumn("place", F.xxhash64("key", "span"))
     suspects = materialize(repeated_rows(placed, ["hash"], "place").select("key", "span"), "suspects")
 
-    passages = _chunks(documents.join(_spans_per_document(suspects), "key"), lambda _: F.col("spans"))
-    firsts = passages.groupBy("passage").agg(F.min(F.struct("key", "span")).alias("first")).select("first.*")
-    removals = _spans_per_document(suspects.join(firsts, ["key", "span"], "left_anti"))
+    firsts = _first_occurrences(documents.join(_spans_per_document(suspects), "key"))
+    repeats = _spans_per_document(suspects.join(firsts, ["key", "span"], "left_anti"))
 
-    text, spans = F.col("row.text"), F.col("spans")
-    removed = F.coalesce(spans, F.array())
+    text, spans, removed = F.col("row.text"), F.col("spans"), F.col("removed")
+    passages = F.when(spans.isNull(), F.array()).otherwise(_let(_lines(text), lambda lines: _joined(lines, spans)))
     return unwrapped(
-        documents.join(removals, "key", "left"),
-        text=F.when(spans.isNull(), text).otherwise(_let(_lines(text), lambda lines: _without(lines, spans))),
+        documents.join(repeats, "key", "left").withColumn("removed", passages),
+        text=F.when(F.size(removed) == 0, text).otherwise(_let(_lines(text), lambda lines: _without(lines, removed))),
         removed_chunks=removed,
         removed_lines=F.aggregate(removed, F.lit(0), lambda total, span: total + span["n_lines"]),
     )
