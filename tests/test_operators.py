@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, connected_sets, groups_of
+from wardhouse.operators.bloom import possible_matches
 from wardhouse.operators.components import connected_components
-from wardhouse.operators.groups import join_groups, rebalance_groups, with_group
+from wardhouse.operators.groups import (
+    gather_small_groups,
+    join_groups,
+    links_by_any_mark,
+    rebalance_groups,
+    with_group,
+    with_group_gathered,
+)
 from wardhouse.operators.ordering import (
     count_sequence_breaks,
     number_by_place,
@@ -123,6 +131,38 @@ def test_lone_rows_and_null_keys_are_groups_of_one(spark):
     assert grouped == [(3, 3, 2), (5, 3, 2), (7, 7, 1), (8, 8, 1), (9, 9, 1)]
 
 
+def test_only_small_groups_are_gathered_and_all_get_their_figures(lopsided):
+    rows = lopsided.withColumn("key", F.nullif("key", F.lit(5)))
+    small, others = gather_small_groups(rows, ["key"])
+    tasks = Counter(key for key, _ in set(small.select("key", F.spark_partition_id()).collect()))
+    left = {row.key for row in others.collect()}
+    assert {-1, None} <= left and len(left) < 5
+    assert set(tasks.values()) == {1} and left.isdisjoint(tasks)
+    figures = ("id", "key", "group_first", "group_size")
+    expected = as_tuples(with_group(rows, ["key"], "id"), *figures)
+    assert as_tuples(with_group_gathered(rows, ["key"], "id"), *figures) == expected
+
+
+def test_any_shared_mark_links_rows_of_small_and_hot_groups(spread):
+    rng = random.Random(7)
+    keys = [rng.choice([-1, -1, None, rng.randrange(200)]) for _ in range(6000)]
+    marked = [(n, key, rng.randrange(5) or None, -rng.randrange(9) or None) for n, key in enumerate(keys)]
+    firsts, expected = {}, []
+    for n, key, *marks in marked:
+        shared = [firsts.setdefault((key, mark), n) for mark in marks if None not in (key, mark)]
+        expected += [(n, first) for first in shared if first != n]
+    rows = literal_frame(spread, marked, columns(id=LONG, key=LONG, x=LONG, y=LONG)).repartition(3)
+    assert sorted(links_by_any_mark(rows, ["key"], [F.col("x"), F.col("y")], "id").collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize(("keys", "max_pages", "strays"), [(0, 9, 0), (24_000, 9, 0.05), (24_000, 1, 0.5)])
+def test_a_bloom_filter_of_any_size_keeps_every_match(spread, keys, max_pages, strays):
+    thinned = possible_matches(spread.range(-50_000, keys), spread.range(keys), "id", max_pages)
+    kept = [row.id for row in thinned.collect()]
+    assert sorted(key for key in kept if key >= 0) == list(range(keys))
+    assert len(kept) - keys <= strays * 50_000
+
+
 def test_components_of_a_long_chain_a_hub_and_a_sparse_graph_in_small_batches(spark):
     rng = random.Random(5)
     chain = list(pairwise(range(2**62, 2**62 + 3000)))

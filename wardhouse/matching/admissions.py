@@ -8,7 +8,7 @@ from wardhouse.functions.admission import has_values
 from wardhouse.functions.keys import as_uuid, content_key
 from wardhouse.functions.text import names_where
 from wardhouse.operators.components import connected_components
-from wardhouse.operators.groups import links_by_equal_keys, repeated_rows, with_group
+from wardhouse.operators.groups import links_by_any_mark, repeated_rows, with_group
 from wardhouse.operators.summaries import record
 from wardhouse.schema import FIELDS, VISIT_FIELDS
 from wardhouse.sources.storage import materialize
@@ -52,8 +52,9 @@ def reentry_links(rows: DataFrame) -> DataFrame:
     """Edges between the ``source_row`` values of rows in one setting that share the name, or room and amount."""
     by_name = record(by_name=True, name=F.col("name"), room_number=0, billing_amount=0.0)
     by_bill = record(by_name=False, name="", room_number=F.col("room_number"), billing_amount=F.col("billing_amount"))
-    marks = rows.select("source_row", *SETTING, F.inline(F.array(by_name, by_bill))).dropna()
-    return links_by_equal_keys(marks, marks.drop("source_row").columns, "source_row")
+    has_bill = has_values(["room_number", "billing_amount"]) & ~F.isnan("billing_amount")
+    marks = [F.when(F.isnotnull("name"), by_name), F.when(has_bill, by_bill)]
+    return links_by_any_mark(rows, SETTING, marks, "source_row")
 
 
 def clusters(rows: DataFrame) -> DataFrame:

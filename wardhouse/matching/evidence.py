@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.admission import has_values
-from wardhouse.operators.summaries import record
+from wardhouse.operators.groups import gather_small_groups
+from wardhouse.operators.summaries import record, union_all
 from wardhouse.session import run_together
 
 TRAITS = ("body", "birth_year", "hospital")
@@ -65,13 +66,15 @@ def _by_commonness(pairs: DataFrame) -> dict[int, np.ndarray]:
     """At most 64 levels of commonness, each with one number per pattern."""
     levels: dict[int, np.ndarray] = {}
     for level, pattern, count in pairs.collect():
-        levels.setdefault(level, np.zeros(len(PATTERNS)))[pattern] = count
+        levels.setdefault(level, np.zeros(len(PATTERNS)))[pattern] += count
     return levels
 
 
 def pattern_counts(visits: DataFrame) -> dict[int, np.ndarray]:
     """Per commonness, the pairs of distinct same-name visits that agree on each pattern's traits and no other."""
-    at_least = _by_commonness(_agreeing_pairs(visits.where(F.col("commonness") > 0).distinct(), PATTERNS, "name_id"))
+    # A visit has sixteen keys. Gathering it with its namesakes first spares shuffling each of them.
+    parts = gather_small_groups(visits.where(F.col("commonness") > 0), ["name_id"])
+    at_least = _by_commonness(union_all([_agreeing_pairs(part.distinct(), PATTERNS, "name_id") for part in parts]))
     includes = np.array([[set(part) <= set(whole) for whole in PATTERNS] for part in PATTERNS], dtype=float)
     return {level: np.linalg.solve(includes, counts).clip(min=0) for level, counts in at_least.items()}
 

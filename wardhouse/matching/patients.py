@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse import domain
@@ -11,8 +11,9 @@ from wardhouse.functions.text import strip
 from wardhouse.matching import evidence
 from wardhouse.matching.admissions import reentry_links
 from wardhouse.matching.hospitals import word_bag
+from wardhouse.operators.bloom import possible_matches
 from wardhouse.operators.components import with_component
-from wardhouse.operators.groups import join_groups, links_by_equal_keys, with_group
+from wardhouse.operators.groups import join_groups, links_by_any_mark, with_group, with_group_gathered
 from wardhouse.operators.spelling import links_by_one_deletion
 from wardhouse.operators.summaries import record
 from wardhouse.schema import DATE_FIELDS
@@ -41,19 +42,23 @@ def _traits(rows: DataFrame) -> DataFrame:
 
 def _entries(rows: DataFrame) -> DataFrame:
     """The traits with each row's ``admission``. Entries of one admission all get its most frequent birth year."""
-    linked = with_component(_traits(rows), "source_row", reentry_links(rows))
-    entries = materialize(linked.withColumnRenamed("component", "admission"), "traits")
+    linked = with_component(_traits(rows), "source_row", reentry_links(rows), flag="is_repeated")
+    is_repeated = F.col("is_repeated")
+    flagged = linked.withColumn("is_repeated", is_repeated | (F.count("*").over(Window.partitionBy("source_row")) > 1))
+    traits = materialize(flagged.withColumnRenamed("component", "admission"), "traits")
+    entries = traits.where(is_repeated)
     admissions = entries.groupBy("admission").agg(
         F.mode("birth_year", deterministic=True).alias("agreed_year"), F.count("*").alias("group_size")
     )
     agreed = join_groups(entries, admissions, ["admission"], "source_row", "left", only=F.col("group_size") > 1)
     settled = agreed.withColumn("birth_year", F.coalesce("agreed_year", "birth_year"))
-    return materialize(settled.select(*entries.columns), "entries")
+    repeated = materialize(settled.select(*traits.columns), "entries")
+    return traits.where(~is_repeated).union(repeated).drop("is_repeated")
 
 
 def _named(entries: DataFrame) -> DataFrame:
     """The entries that have a name, with that name's id and commonness."""
-    named = with_group(entries.where(F.col("name") != ""), ["name"], "source_row")
+    named = with_group_gathered(entries.where(F.col("name") != ""), ["name"], "source_row")
     described = named.withColumns({"name_id": F.col("group_first"), "commonness": F.floor(F.log2("group_size"))})
     return materialize(described, "named-entries")
 
@@ -68,7 +73,8 @@ def _with_aliases(named: DataFrame) -> DataFrame:
     rarer, commoner = F.least("a_name", "b_name"), F.greatest("a_name", "b_name")
     aliases = materialize(slips.select(rarer["name_id"].alias("name_id"), commoner.alias("meant")), "aliases")
     meant = {name: F.col("meant")[name] for name in ("name_id", "commonness")}
-    return named.unionByName(named.join(aliases, "name_id").withColumns(meant).drop("meant"))
+    renamed = possible_matches(named, aliases, "name_id").join(aliases, "name_id").withColumns(meant).drop("meant")
+    return named.unionByName(materialize(renamed, "renamed-entries"))
 
 
 def _same_name_links(named: DataFrame, sufficient: Mapping[int, list[evidence.Pattern]]) -> DataFrame:
@@ -77,8 +83,7 @@ def _same_name_links(named: DataFrame, sufficient: Mapping[int, list[evidence.Pa
         for pattern in evidence.PATTERNS
         for key in evidence.agreement_keys(pattern)
     ]
-    keyed = named.select("source_row", "name_id", F.explode(F.array(*keys)).alias("key")).where(F.isnotnull("key"))
-    return links_by_equal_keys(keyed, ["name_id", "key"], "source_row")
+    return links_by_any_mark(named, ["name_id"], keys, "source_row")
 
 
 def _cohorts(years: Column) -> Column:

@@ -85,7 +85,12 @@ def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> Da
     return labels
 
 
-def with_component(rows: DataFrame, row_id: str, edges: DataFrame) -> DataFrame:
-    """Add each row's ``component``, given edges between row ids. A row without edges is its own."""
+def with_component(rows: DataFrame, row_id: str, edges: DataFrame, flag: str | None = None) -> DataFrame:
+    """Add each row's ``component``, given edges between row ids. A row without edges is its own.
+
+    ``flag`` names a further column, which tells whether the row has an edge.
+    """
     labelled = rows.join(connected_components(edges).withColumnRenamed("node", row_id), row_id, "left")
+    if flag:
+        labelled = labelled.withColumn(flag, F.isnotnull("component"))
     return labelled.withColumn("component", F.coalesce("component", row_id))

@@ -1,15 +1,17 @@
 """Hand a group's figures back to its rows, however large the group.
 
 A window would move a whole group into one task. So would a plain join to the aggregate, and adaptive
-execution can't split a join that reuses an aggregate's partitioning.
+execution can't split a join that reuses an aggregate's partitioning. Windows therefore run only over groups
+that a count has shown to be small.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardhouse.functions.admission import has_values
 from wardhouse.functions.numbers import number_array
 from wardhouse.schema import INT, LONG
 from wardhouse.sources.storage import materialize
@@ -21,6 +23,10 @@ _PIECES_PER_PARTITION = 8
 # since both sides are then plain shuffles, adaptive execution can still split it.
 _SALTED_GROUPS = 1000
 
+_COUNTED_BUCKETS = 4096
+# Few enough that a task can still sort them in memory once each has become a dozen.
+_GATHERED_ROWS_PER_TASK = 100_000
+
 
 def _pieces(groups: DataFrame, keys: Sequence[str], hot_rows: int) -> Column | None:
     """Into how many pieces a row's group is cut, or ``None`` if no group is hot.
@@ -99,6 +105,44 @@ def links_by_equal_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> Da
     return members.select(F.col(row_id).alias("a"), F.col("group_first").alias("b"))
 
 
+def gather_small_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split the rows, never within a group: those of small groups, partitioned by the keys, and all others.
+
+    The first part can be exploded, and grouped by these keys and more, without another shuffle. The second has the
+    null keys, every hot group that holds over a thousandth of the rows, and the groups that share its hash bucket.
+    """
+    bucket = F.when(has_values(keys), F.pmod(F.xxhash64(*keys), _COUNTED_BUCKETS)).otherwise(-1)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    most = max(HOT_GROUP_ROWS, total / _SALTED_GROUPS)
+    is_left = bucket.isin([number for number, size in sizes.items() if size > most or number < 0])
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _GATHERED_ROWS_PER_TASK))
+    return rows.where(~is_left).repartition(tasks, *keys), rows.where(is_left)
+
+
+def with_group_gathered(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The result of ``with_group``, with one shuffle of the small groups. That pays off where most keys repeat."""
+    small, others = gather_small_groups(rows, keys)
+    group = Window.partitionBy(*keys)
+    described = small.withColumns({"group_first": F.min(row_id).over(group), "group_size": F.count("*").over(group)})
+    return with_group(others, keys, row_id).unionByName(described)
+
+
+def links_by_any_mark(rows: DataFrame, keys: Sequence[str], marks: Sequence[Column], row_id: str) -> DataFrame:
+    """Like ``links_by_equal_keys``, for rows that also share any one of the non-null ``marks``, all of one type.
+
+    A row of a small group is shuffled once, however many marks it has.
+    """
+
+    def marked(part: DataFrame) -> DataFrame:
+        return part.select(row_id, *keys, F.explode(F.array(*marks)).alias("_mark")).where(F.isnotnull("_mark"))
+
+    small, others = gather_small_groups(rows.where(has_values(keys)), keys)
+    first = F.min(row_id).over(Window.partitionBy(*keys, "_mark"))
+    links = marked(small).select(F.col(row_id).alias("a"), first.alias("b")).where(F.col("a") != F.col("b"))
+    return links.union(links_by_equal_keys(marked(others), [*keys, "_mark"], row_id))
+
+
 def possible_duplicates(rows: DataFrame, names: Sequence[str], row_id: str, also: Column | bool = False) -> DataFrame:
     """The rows whose hash over the named columns repeats, which are all duplicates and hardly any other row.
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.bloom import possible_matches
+
 
 def links_by_one_deletion(
     longer: DataFrame, shorter: DataFrame, text: str, row_id: str, within: Sequence[str] = ()
@@ -12,7 +14,7 @@ def links_by_one_deletion(
     """Edges ``(a, b)`` where deleting one character of ``longer``'s text gives ``shorter``'s and ``within`` agrees.
 
     Each side should hold a text once per value of ``within``. Every deletion is tried, but only its hash is
-    shuffled, so the traffic grows with a text's length and not with its square. Matches are then verified.
+    shuffled, and only if some text of ``shorter`` may have that hash. Matches are then verified.
     """
 
     def ends_run(place: Column) -> Column:
@@ -30,6 +32,6 @@ def links_by_one_deletion(
         F.col(row_id).alias("b"), F.struct(*within, text).alias("whole"), F.xxhash64(*within, text).alias("hash")
     )
     # Spark takes exploded rows to be no larger than their source, and without the hint might broadcast them.
-    matches = cuts.hint("merge").join(wholes, "hash").hint("merge")
+    matches = possible_matches(cuts, wholes, "hash").hint("merge").join(wholes, "hash").hint("merge")
     candidates = matches.join(longer.select(F.col(row_id).alias("a"), *within, text), "a")
     return candidates.where(F.struct(*within, shortened.alias(text)) == F.col("whole")).select("a", "b")
