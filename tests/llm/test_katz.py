@@ -4,12 +4,17 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from unittest import mock
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, plain_words, rows_frame, with_clashes
+from tests.builders import write_parquet
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, in_any_order, plain_words, rows_frame, with_clashes
 from tests.support import as_tuples
+from wardhouse.llm.gram_tables import Layout, expand_keys
 from wardhouse.llm.katz import MAX_DISCOUNTED, RESERVE, KatzModel, fit_katz_model
+from wardhouse.llm.queries import language_model_scores
+from wardhouse.llm.recipes import held_out
 
 END = " "
 
@@ -69,6 +74,8 @@ def test_scores_equal_the_textbook_model_over_many_blocks_relays_and_shards(spar
     assert model.layout.levels == levels
     assert model.smoothing.freed[1:, 1].all()
     assert [score for _, score in scores] == pytest.approx(list(map(textbook.score, scored)), rel=1e-9)
+    own_scores = as_tuples(model.training_scores(), "doc_id", "score")
+    assert [score for _, score in own_scores] == pytest.approx(list(map(textbook.score, training)), rel=1e-9)
 
 
 def test_every_distribution_of_the_textbook_model_sums_to_one():
@@ -86,8 +93,27 @@ def test_repeated_rows_and_null_ids_count_and_are_scored_by_a_stored_model(spark
     assert in_any_order(row[:3] for row in model.score(corpus).collect()) == [(1, 3, 3), (1, 3, 3), (None, 1, 1)]
 
 
+def test_only_held_out_texts_ask_the_tables_and_odd_rows_score_as_if_all_had(spark, tmp_path):
+    rows = [*enumerate([*ODD_TEXTS * 3, *zipf_texts(random.Random(6), 60)]), (None, "no id"), (None, None)] * 2
+    records = [{"doc_id": doc_id, "text": text} for doc_id, text in rows]
+    corpus = spark.read.parquet(write_parquet(tmp_path / "documents.parquet", records, DOCUMENTS))
+    looked_up, keys_per_wave = Layout.looked_up, []
+
+    def counting(layout, requests, *others):
+        keys_per_wave.append(sum(len(expand_keys(keys)) for keys in requests.toArrow()["keys"]))
+        return looked_up(layout, requests, *others)
+
+    with mock.patch.object(Layout, "looked_up", counting):
+        scores = language_model_scores(spark, str(tmp_path))
+    expected = fit_katz_model(corpus.where(~held_out(7))).score(corpus)
+    assert in_any_order(scores.select(*expected.columns).collect()) == in_any_order(expected.collect())
+    unseen = TextbookKatz([row.text for row in corpus.where(held_out(7)).collect()], order=2, unseen_words=1)
+    assert keys_per_wave == [unseen.with_count.total()]
+
+
 def test_a_model_of_nothing_scores_zero_and_leaves_the_session_as_it_was(spark):
     model, settings = fit_katz_model(documents(spark, [])), spark.conf.getAll
     assert as_tuples(model.score(documents(spark, ["a b"]))) == [(0, 3, 0, 0.0, 0.0)]
     assert model.score(documents(spark, [])).collect() == []
+    assert model.training_scores().collect() == []
     assert spark.conf.getAll == settings

language_model_scores (op8): reuse the counting shuffle for lookups

Symptom: Fitting a Katz model and scoring its corpus shuffled about nine times the size of the documents.
Evidence: On 0.51 GB the training n-grams went to the shards three times (636 MB to be counted, 594 MB to fetch those counts, most of 689 MB to be scored), and the counts table was shuffled four times.
Fix: A shard now answers each block while it sums that block's counts, and the fit scores the training texts from those answers (KatzModel.training_scores). Only held-out texts ask the tables, in one wave when they are few.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 540 -> 441 s, shuffle 4.85 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 3.81 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 101 -> 67 MB; at 6 GB of input CPU 5264 -> 3580 s, shuffle 70.12 -> 33.35 GB, spill 0.00 -> 0.00 GB, read 74.11 -> 37.50 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 337 -> 282 s, shuffle 1.49 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -79,6 +79,10 @@ def _sums(parts: pa.Table, width: int) -> tuple[np.ndarray, ...]:
     return keys, *[np.bincount(entry, amounts) for amounts in expand_values(parts["values"], width)]
 
 
+def _table_row(shard: pa.Table, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    return pa.table({"shard": shard["shard"][:1], "keys": [compress_keys(keys)], "values": [compress_values(values)]})
+
+
 def _answers(asked: pa.Table, width: int, contents: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> pa.Table:
     """Answer parts from the number, the sorted keys and the values of each table that has any in their range."""
     answers, contents = [], list(contents)
@@ -96,6 +100,16 @@ def in_key_order(answers: pa.Table, width: int) -> np.ndarray:
     return expand_values(answers.sort_by("shard")["values"], width)
 
 
+def _passed_back(relays: GroupedData, answers: DataFrame, width: int) -> DataFrame:
+    """The answers for the parts that the relays merged, from the answers that the relays got."""
+
+    def pass_back(asked: pa.Table, got: pa.Table) -> pa.Table:
+        keys = arrays.distinct(_all_keys(asked))
+        return _answers(asked, width, [(n, keys, values) for n, values in enumerate(in_key_order(got, width))])
+
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
+
+
 @dataclass(frozen=True)
 class Layout:
     """The key range is cut ``fan`` ways on each of so many ``levels``. The ranges of the last level are the shards."""
@@ -129,22 +143,44 @@ class Layout:
         relay = F.col("shard") * per_range + F.pmod(F.xxhash64("block"), F.lit(per_range))
         return parts.withColumn("relay", relay).groupBy("relay")
 
-    def summed(self, parts: DataFrame, blocks: int, width: int, finish: Callable, level: int = 1) -> DataFrame:
-        """The table of what ``finish`` makes of each key's ``width`` sums over the parts of so many blocks."""
+    def _subtotals(self, relays: GroupedData, width: int, level: int) -> DataFrame:
+        """Each relay's sums, as parts of the next level."""
 
         def pass_on(relayed: pa.Table) -> pa.Table:
             return pa.table(self.parts(relayed["relay"][0].as_py(), *_sums(relayed, width), level=level + 1))
 
+        return relays.applyInArrow(pass_on, PARTS)
+
+    def summed(self, parts: DataFrame, blocks: int, width: int, finish: Callable, level: int = 1) -> DataFrame:
+        """The table of what ``finish`` makes of each key's ``width`` sums over the parts of so many blocks."""
+
         def store(shard: pa.Table) -> pa.Table:
             keys, *sums = _sums(shard, width)
-            cells = {"keys": [compress_keys(keys)], "values": [compress_values(finish(*sums))]}
-            return pa.table({"shard": shard["shard"][:1], **cells})
+            return _table_row(shard, keys, finish(*sums))
 
         if level == self.levels:
             return parts.groupBy("shard").applyInArrow(store, TABLE)
-        finer = self._relays(parts, blocks, level).applyInArrow(pass_on, PARTS)
+        finer = self._subtotals(self._relays(parts, blocks, level), width, level)
         return self.summed(finer, blocks, width, finish, level + 1)
 
+    def summed_and_looked_up(self, parts: DataFrame, blocks: int, level: int = 1) -> tuple[DataFrame, DataFrame]:
+        """The table of each key's sum, and what ``looked_up`` would find in it for the same parts, in scratch space.
+
+        A shard answers the parts while it holds them for its sums, so neither they nor the table travel to it again.
+        """
+
+        def store_and_answer(shard: pa.Table) -> pa.Table:
+            keys, sums = _sums(shard, 1)
+            both = [_table_row(shard, keys, sums), _answers(shard, 1, [(0, keys, sums)])]
+            return pa.concat_tables(both, promote_options="default")
+
+        if level == self.levels:
+            rows = materialize(parts.groupBy("shard").applyInArrow(store_and_answer, PARTS), "sums")
+            return rows.where(F.isnull("block")).drop("block"), rows.where(F.isnotnull("block")).drop("keys")
+        relays = self._relays(parts, blocks, level)
+        table, answers = self.summed_and_looked_up(self._subtotals(relays, 1, level), blocks, level + 1)
+        return table, _passed_back(relays, answers, 1)
+
     def looked_up(self, requests: DataFrame, blocks: int, tables: Sequence[DataFrame], level: int = 1) -> DataFrame:
         """For each part of so many blocks, each table's value for each of its keys, or 0 where there is none."""
         width = len(tables)
@@ -152,10 +188,6 @@ class Layout:
         def pass_on(asked: pa.Table) -> pa.Table:
             return pa.table(self.parts(asked["relay"][0].as_py(), arrays.distinct(_all_keys(asked)), level=level + 1))
 
-        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
-            keys = arrays.distinct(_all_keys(asked))
-            return _answers(asked, width, [(n, keys, values) for n, values in enumerate(in_key_order(answers, width))])
-
         def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
             values = (expand_values([cell])[0] for cell in stored["values"])
             return _answers(asked, width, zip(stored["table"].to_pylist(), map(expand_keys, stored["keys"]), values))
@@ -165,4 +197,4 @@ class Layout:
             return requests.groupBy("shard").cogroup(shards.groupBy("shard")).applyInArrow(answer, _ANSWERS)
         relays = self._relays(requests, blocks, level)
         answers = self.looked_up(relays.applyInArrow(pass_on, PARTS), blocks, tables, level + 1)
-        return relays.cogroup(materialize(answers, "answers").groupBy("block")).applyInArrow(pass_back, _ANSWERS)
+        return _passed_back(relays, materialize(answers, "answers"), width)

@@ -9,13 +9,14 @@ the mass that the shorter history gives to the words never seen after ``h``, so
 A text's tokens are its words between ASCII white space, with A to Z in lower case, and then an end token,
 which is also the history of the first word. N-grams are known by 61-bit fingerprints, and none is pruned.
 Documents are handled in blocks: a block asks the tables about its distinct n-grams and gets its answers back.
+A training block gets them in return for the counts that it hands in, and is scored on the spot.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -43,9 +44,11 @@ MAX_DISCOUNTED = 5
 RESERVE = 0.1
 
 # The requests are the largest shuffle. Blocks ask in waves, so that only one wave's requests are on disk at a time.
+# Each wave shuffles the tables anew, so a corpus that is no larger than one wave of the training text asks at once.
 _WAVES = 2
 
 _SUMMARY = columns(order=INT, fan=INT, levels=INT, tokens=LONG, grams_with_count=ArrayType(ArrayType(DOUBLE)))
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 _END = np.uint64(0)
 _ORDER_MASK = np.uint64(7)
@@ -145,6 +148,7 @@ class _Block:
         entry[order] = is_new.cumsum(dtype=np.int32) - 1
         return keys[is_new], entry
 
+    @cached_property
     def texts(self) -> tuple[np.ndarray, list[_Texts]]:
         """The distinct keys, and the documents in portions that are small enough to compute on."""
         keys, entry = self._numbered_keys()
@@ -199,6 +203,11 @@ def _blocks(documents: DataFrame, block_tokens: int) -> DataFrame:
     return materialize(blocks, "token-blocks")
 
 
+def _size(blocks: DataFrame) -> tuple[int, int]:
+    """How many blocks there are, and how many tokens in all."""
+    return blocks.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
+
+
 def _parts(blocks: DataFrame, order: int, layout: Layout, content: Callable[[_Block], Sequence]) -> DataFrame:
     def split(batches: arrays.Batches) -> arrays.Batches:
         for batch in batches:
@@ -209,27 +218,28 @@ def _parts(blocks: DataFrame, order: int, layout: Layout, content: Callable[[_Bl
     return blocks.mapInArrow(split, gram_tables.PARTS)
 
 
-def _consult(
-    blocks: DataFrame,
-    order: int,
-    layout: Layout,
-    tables: Sequence[DataFrame],
-    conclude: Callable[..., pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """The rows that ``conclude`` makes of each block and each table's values for the block's distinct keys."""
-    width, blocks_per_wave = len(tables), blocks.count() // _WAVES
-
-    def meet(row: pa.Table, answers: pa.Table) -> pa.Table:
-        return pa.table(conclude(_Block(row, order), *gram_tables.in_key_order(answers, width)))
+def _consult(blocks: DataFrame, order: int, layout: Layout, tables: Sequence[DataFrame], at_once: int) -> DataFrame:
+    """Each table's values for each block's distinct keys. Up to ``at_once`` tokens ask in a single wave."""
+    n_blocks, tokens = _size(blocks)
+    n_waves = 1 if tokens <= at_once else _WAVES
 
     def answers_for(wave: int) -> DataFrame:
-        asking = blocks.where(F.pmod(F.hash("block"), F.lit(_WAVES)) == wave)
+        asking = blocks.where(F.pmod(F.hash("block"), F.lit(n_waves)) == wave)
         requests = _parts(asking, order, layout, lambda block: [block.distinct_keys()])
-        return layout.looked_up(requests, blocks_per_wave, tables)
+        return layout.looked_up(requests, n_blocks // n_waves, tables)
+
+    waves = (partial(answers_for, wave) for wave in range(n_waves))
+    return union_all(materialize_outcome(blocks.sparkSession, wave, "answers") for wave in waves)
+
+
+def _concluded(
+    blocks: DataFrame, order: int, answers: DataFrame, width: int, conclude: Callable[..., pa.Table], schema: str
+) -> DataFrame:
+    """The rows that ``conclude`` makes of each block and of its answers from each of ``width`` tables."""
+
+    def meet(row: pa.Table, own: pa.Table) -> pa.Table:
+        return conclude(_Block(row, order), *gram_tables.in_key_order(own, width))
 
-    waves = (partial(answers_for, wave) for wave in range(_WAVES))
-    answers = union_all(materialize_outcome(blocks.sparkSession, wave, "answers") for wave in waves)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
@@ -256,7 +266,7 @@ def _history_sums(block: _Block, counts: np.ndarray, smoothing: Smoothing) -> tu
 
     Each of an n-gram's ``c`` occurrences in the corpus brings ``1 / c`` of the n-gram's term to these sums.
     """
-    keys, portions = block.texts()
+    keys, portions = block.texts
     freed, covered = np.zeros((2, len(keys)))
     for texts in portions:
         lower = smoothing.chance(1, counts[texts.entries[0]], smoothing.tokens)
@@ -270,7 +280,7 @@ def _history_sums(block: _Block, counts: np.ndarray, smoothing: Smoothing) -> tu
     return keys[is_history], freed[is_history], covered[is_history]
 
 
-def _scores(block: _Block, counts: np.ndarray, backoffs: np.ndarray, smoothing: Smoothing) -> pa.RecordBatch:
+def _scores(block: _Block, counts: np.ndarray, backoffs: np.ndarray, smoothing: Smoothing) -> pa.Table:
     def log_chances(texts: _Texts, order: int) -> np.ndarray:
         if order == 1:
             seen, unseen = counts[texts.entries[0]], smoothing.unseen_mass / smoothing.unseen_words
@@ -285,8 +295,8 @@ def _scores(block: _Block, counts: np.ndarray, backoffs: np.ndarray, smoothing:
         add_one = np.log10((seen + 1) / (smoothing.tokens + smoothing.vocabulary + 1))
         return [arrays.sums(values, texts.offsets) for values in (seen > 0, add_one, log_chances(texts, block.order))]
 
-    fields = [block.doc_ids, np.diff(block.offsets), *map(np.concatenate, zip(*map(figures, block.texts()[1])))]
-    return pa.record_batch(fields, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+    fields = [block.doc_ids, np.diff(block.offsets), *map(np.concatenate, zip(*map(figures, block.texts[1])))]
+    return pa.table(fields, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
 @contextmanager
@@ -309,6 +319,7 @@ class KatzModel:
     smoothing: Smoothing
     counts: DataFrame
     backoffs: DataFrame
+    path: str
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
@@ -316,7 +327,11 @@ class KatzModel:
         summary = spark.read.schema(_SUMMARY).parquet(f"{path}/summary").first()
         smoothing = Smoothing.estimate(summary.tokens, np.array(summary.grams_with_count))
         tables = (spark.read.schema(gram_tables.TABLE).parquet(f"{path}/{name}") for name in ("counts", "backoffs"))
-        return cls(summary.order, Layout(summary.fan, summary.levels), smoothing, *tables)
+        return cls(summary.order, Layout(summary.fan, summary.levels), smoothing, *tables, path)
+
+    def training_scores(self) -> DataFrame:
+        """What ``score`` gives for the rows that the model was fitted on. Fitting has stored these already."""
+        return self.counts.sparkSession.read.schema(_SCORES).parquet(f"{self.path}/training_scores")
 
     def score(self, documents: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
         """For each row its ``doc_id`` and ``score``, the log10 probability of its whole ``text``.
@@ -325,17 +340,12 @@ class KatzModel:
         under word counts plus one. A null or empty text is the end token alone. Repeated rows and rows with a
         null id are scored like any others, and other columns are ignored. A model of no text scores everything 0.
         """
-        smoothing = self.smoothing
+        smoothing, tables = self.smoothing, [self.counts, self.backoffs]
 
         def scored() -> DataFrame:
-            return _consult(
-                _blocks(documents, block_tokens),
-                self.order,
-                self.layout,
-                [self.counts, self.backoffs],
-                lambda block, counts, backoffs: _scores(block, counts, backoffs, smoothing),
-                "doc_id long, n_tokens long, n_known long, base_score double, score double",
-            )
+            blocks = _blocks(documents, block_tokens)
+            answers = _consult(blocks, self.order, self.layout, tables, at_once=smoothing.tokens // _WAVES)
+            return _concluded(blocks, self.order, answers, len(tables), partial(_scores, smoothing=smoothing), _SCORES)
 
         with _prompt_shuffle_cleanup(documents.sparkSession):
             return materialize_outcome(documents.sparkSession, scored, "scores")
@@ -356,20 +366,27 @@ def fit_katz_model(
     folder = path or scratch_folder(spark, "katz-model")
     with _prompt_shuffle_cleanup(spark), scratch_scope(spark):
         blocks = _blocks(documents, block_tokens)
-        n_blocks, tokens = blocks.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
+        n_blocks, tokens = _size(blocks)
         layout = Layout.with_shards(tokens * order // block_tokens + 1, max_fan)
-        counted = layout.summed(_parts(blocks, order, layout, _Block.counted_keys), n_blocks, 1, lambda total: total)
-        counted.write.parquet(f"{folder}/counts")
-        counts = spark.read.schema(gram_tables.TABLE).parquet(f"{folder}/counts")
+        counts, answers = layout.summed_and_looked_up(_parts(blocks, order, layout, _Block.counted_keys), n_blocks)
         grams_with_count = _grams_with_count(counts, order)
         smoothing = Smoothing.estimate(tokens, grams_with_count)
 
-        def history_parts(block: _Block, seen: np.ndarray) -> pa.RecordBatch:
-            return layout.parts(block.number, *_history_sums(block, seen, smoothing))
+        def history_parts(block: _Block, seen: np.ndarray) -> pa.Table:
+            return pa.table(layout.parts(block.number, *_history_sums(block, seen, smoothing)))
+
+        def histories_and_scores(block: _Block, seen: np.ndarray) -> pa.Table:
+            """All n-grams of a training text were seen, so its score needs no backoff weight."""
+            both = [history_parts(block, seen), _scores(block, seen, np.zeros(len(seen)), smoothing)]
+            return pa.concat_tables(both, promote_options="default")
 
-        histories = _consult(blocks, order, layout, [counts], history_parts, gram_tables.PARTS)
+        schema = f"{gram_tables.PARTS}, {_SCORES}"
+        learnt = materialize(_concluded(blocks, order, answers, 1, histories_and_scores, schema), "learnt")
+        histories = learnt.where(F.isnotnull("block")).select("block", "shard", "keys", "values")
         backoffs = layout.summed(histories, n_blocks, 2, lambda freed, covered: np.log10(freed / (1 - covered)))
         backoffs.write.parquet(f"{folder}/backoffs")
+        counts.write.parquet(f"{folder}/counts")
+        learnt.where(F.isnull("block")).drop(*histories.columns).write.parquet(f"{folder}/training_scores")
     summary = literal_frame(spark, [(order, layout.fan, layout.levels, tokens, grams_with_count.tolist())], _SUMMARY)
     summary.write.parquet(f"{folder}/summary")
     return KatzModel.load(spark, folder)

@@ -91,7 +91,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, is_held_out = read_corpus_table(spark, data_dir, "documents"), held_out(_LANGUAGE_MODEL_FOLDS)
     model = fit_katz_model(documents.where(~is_held_out))
     train_tokens = F.lit(model.smoothing.tokens).cast("long").alias("train_tokens")
-    return model.score(documents).select(
+    scores = model.training_scores().unionByName(model.score(documents.where(is_held_out)))
+    return scores.select(
         "doc_id", is_held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
