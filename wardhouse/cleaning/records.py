clean_extract: measure quality in fewer and cheaper scans

Symptom: The cleaning job read eleven times the rows of its extract, and its checks and quality measures were its second largest cost.
Evidence: On 1,010,900 rows the sorted records were scanned once to size their slices and again for the "before" measures. Each amount was printed several times, and the row checks formed one method too large for the JVM to compile.
Fix: The scan that sizes the slices also tallies the raw records' faults, and the comparison is made from that tally. An amount is printed once, and each white space count gets a method of its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1621 -> 1177 s, shuffle 3.51 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.57 GB, longest task 41 -> 29 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5895 -> 4350 s, shuffle 21.02 -> 21.02 GB, spill 0.00 -> 0.00 GB, read 27.56 -> 27.55 GB, longest task 59 -> 52 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1370 -> 1211 s, shuffle 3.46 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.47 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.cleaning import rules
 from wardhouse.cleaning.thresholds import Thresholds
-from wardhouse.operators.ordering import number_rows
+from wardhouse.operators.ordering import Tally, number_rows
 from wardhouse.operators.summaries import count_copies
 from wardhouse.schema import EXPORT, FIELDS, FLAG, INT, LONG, NAME_FIELDS
 
@@ -23,9 +23,9 @@ def distinct_records(rows: DataFrame, *carried: str) -> DataFrame:
     return count_copies(rows, [*FIELDS, *carried], F.min("source_row").alias("source_row"))
 
 
-def numbered_records(rows: DataFrame, *carried: str) -> DataFrame:
+def numbered_records(rows: DataFrame, *carried: str, tally: Tally | None = None) -> DataFrame:
     """The distinct records with an ``admission_id`` from 1 in source order, as a table that is cheap to rescan."""
-    return number_rows(distinct_records(rows, *carried), ["source_row"], "admission_id")
+    return number_rows(distinct_records(rows, *carried), ["source_row"], "admission_id", tally=tally)
 
 
 def measures(records: DataFrame) -> DataFrame:

@@ -104,8 +104,20 @@ def added_columns(spark: SparkSession) -> DataFrame:
     return literal_frame(spark, described, columns(column_name=TEXT, data_type=TEXT, rule=TEXT, meaning=TEXT))
 
 
-def _quality(copies: Column, column_count: int) -> Column:
-    """The quality measures of rows that stand for so many ``copies`` each, as an array of aggregates.
+def row_faults() -> Column:
+    """All that the quality measures need to know about a row, as a struct that takes few values."""
+    return record(
+        miscased=~is_title_case(F.col("name")),
+        comma=F.col("hospital").endswith(","),
+        negative=admission.is_negative_billing(),
+        low=admission.is_low_billing(),
+        decimals=decimal_places(F.col("billing_amount")),
+        credential=F.col("doctor").rlike(_EMBEDDED_CREDENTIAL),
+    )
+
+
+def _quality(faults: Column, copies: Column, column_count: int) -> Column:
+    """The quality measures of ``row_faults`` that stand for so many ``copies`` each, as an array of aggregates.
 
     ``trend`` scales the difference between two measurements: null where a difference says nothing, and 0
     for the amounts that cleaning flags but deliberately keeps.
@@ -118,12 +130,12 @@ def _quality(copies: Column, column_count: int) -> Column:
         ("Total rows", F.sum(copies), 1),
         (_DUPLICATES, F.sum(copies - 1), None),
         ("Total columns", F.lit(column_count), 1),
-        ("Names not Title Case", rows_where(~is_title_case(F.col("name"))), 1),
-        ("Hospitals ending with comma", rows_where(F.col("hospital").endswith(",")), 1),
-        ("Negative billing amounts", rows_where(admission.is_negative_billing()), 0),
-        ("Low billing (|<$100|)", rows_where(admission.is_low_billing()), 0),
-        ("Max billing decimal places", F.greatest(F.max(decimal_places(F.col("billing_amount"))), F.lit(1)), None),
-        ("Doctors with embedded professional titles", rows_where(F.col("doctor").rlike(_EMBEDDED_CREDENTIAL)), 1),
+        ("Names not Title Case", rows_where(faults["miscased"]), 1),
+        ("Hospitals ending with comma", rows_where(faults["comma"]), 1),
+        ("Negative billing amounts", rows_where(faults["negative"]), 0),
+        ("Low billing (|<$100|)", rows_where(faults["low"]), 0),
+        ("Max billing decimal places", F.greatest(F.max(faults["decimals"]), F.lit(1)), None),
+        ("Doctors with embedded professional titles", rows_where(faults["credential"]), 1),
     ]
     measured = [
         record(metric=metric, value=F.zeroifnull(value).cast(LONG), trend=F.lit(trend).cast(INT))
@@ -134,16 +146,20 @@ def _quality(copies: Column, column_count: int) -> Column:
 
 def clean_quality() -> Column:
     """The aggregate over clean rows that ``before_after`` compares with the raw records."""
-    return _quality(F.lit(1), len(CLEAN))
+    return _quality(row_faults(), F.lit(1), len(CLEAN))
 
 
-def before_after(records: DataFrame, quality: DataFrame, suspects: DataFrame) -> DataFrame:
+def before_after(
+    records: DataFrame, quality: DataFrame, suspects: DataFrame, faults: Column | None = None
+) -> DataFrame:
     """Nine quality measures of the distinct raw records and of their cleaned form.
 
     ``quality`` is the one cell of ``clean_quality``. ``suspects`` are clean rows that include all duplicates.
+    Records that were already summed by their ``row_faults`` have these in the column ``faults``.
     """
+    faults = row_faults() if faults is None else faults
     both = records.sparkSession.range(1, numPartitions=1).select(
-        records.agg(_quality(F.col("copies"), len(FIELDS))).scalar().alias("before"),
+        records.agg(_quality(faults, F.col("copies"), len(FIELDS))).scalar().alias("before"),
         quality.scalar().alias("after"),
         surplus_rows(suspects, FIELDS).scalar().alias("duplicates"),
     )

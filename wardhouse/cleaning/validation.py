@@ -56,15 +56,18 @@ def _conformed(export: DataFrame) -> DataFrame:
 
 
 def _row_offenders(expected: domain.Expectations) -> dict[str, Column]:
-    """The checks that are plain aggregates, and share one scan."""
+    """The checks that are plain aggregates, and share one scan.
+
+    Spark puts the conditions of all ``count_if`` in one method. With one per text column, the JVM wouldn't compile it.
+    """
     amount, texts = F.col("billing_amount"), [name for name, kind in CLEAN_TYPES.items() if kind == TEXT]
     return {
         "V04_DATES_COMPLETE": F.sum(admission.null_cells(DATE_FIELDS)),
         "V05_DATE_COHERENCE": F.count_if(admission.is_reversed_stay()),
         "V06_LOS_POSITIVE": F.count_if(F.col("stay_duration_days") < domain.MIN_STAY_DAYS),
         "V07_AGE_RANGE": F.count_if(~F.col("age").between(*domain.VALID_AGES)),
-        "V09_BILLING_PRECISION": F.count_if((round_cents(amount) != amount) & (decimal_places(amount) > 2)),
-        "V10_NO_WHITESPACE": sum(F.count_if(has_outer_space(F.col(name))) for name in texts),
+        "V09_BILLING_PRECISION": F.count_if(F.when(round_cents(amount) != amount, decimal_places(amount) > 2)),
+        "V10_NO_WHITESPACE": sum(F.count(F.when(has_outer_space(F.col(name)), 1)) for name in texts),
         "V11_ROW_COUNT": F.greatest(expected.min_admissions - F.count("*"), F.lit(0)),
         "V12_NAME_TITLE_CASE": F.count_if(~is_title_case(F.col("name"))),
         "V13_HOSPITAL_NO_COMMA": F.count_if(F.col("hospital").endswith(",")),

@@ -54,11 +54,14 @@ def ratio_half_away(numerator: Column, count: Column, decimals: int) -> Column:
 
 
 def decimal_places(number: Column) -> Column:
-    """Digits after the point in the shortest decimal that identifies a double; at least 1."""
+    """Digits after the point in the shortest decimal that identifies a double; at least 1.
+
+    Printing is the costly part. Spark does it once for all uses, as long as they aren't all inside a ``when``.
+    """
     printed = number.cast("string")
     fraction = F.rtrim(F.substring_index(F.substring_index(printed, "E", 1), ".", -1), F.lit("0"))
     exponent = F.when(printed.contains("E"), F.substring_index(printed, "E", -1).cast("int")).otherwise(0)
-    return F.when(printed.isNotNull(), F.greatest(F.length(fraction) - exponent, F.lit(1)))
+    return F.greatest(F.length(fraction) - exponent, F.when(number.isNotNull(), 1))
 
 
 def band(value: Column, upper_edges: Iterable[tuple[str, float]]) -> Column:

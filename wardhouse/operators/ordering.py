@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.numbers import number_array
+from wardhouse.session import literal_frame
 from wardhouse.sources.storage import materialize
 
 # monotonically_increasing_id holds the row's place in its partition in this many low bits.
@@ -40,15 +41,38 @@ def _earlier_slices(slices: DataFrame, amounts: Mapping[str, Column]) -> dict[st
     return offsets
 
 
-def number_by_place(slices: DataFrame, name: str, start: int = 1) -> DataFrame:
+class Tally:
+    """A sum per ``trait``, which must have few values, for the scan that numbers rows to take along.
+
+    Once they are numbered, ``sums`` has the ``trait`` and the summed column, with a row per value.
+    """
+
+    sums: DataFrame
+
+    def __init__(self, trait: Column, summed: str):
+        self._trait, self._summed = trait, summed
+
+    def take(self, slices: DataFrame) -> DataFrame:
+        """Fill ``sums`` and return the ``_size`` of each slice, both from one scan."""
+        sets = slices.withColumn("trait", self._trait).groupingSets([["_slice"], ["trait"]], "_slice", "trait")
+        groups = sets.agg(F.sum(self._summed).alias(self._summed), F.count("*").alias("_size"))
+        found = literal_frame(slices.sparkSession, groups.collect(), groups.schema)
+        self.sums = found.where(F.isnull("_slice")).select("trait", self._summed)
+        return found.where(F.isnotnull("_slice"))
+
+
+def number_by_place(slices: DataFrame, name: str, start: int = 1, tally: Tally | None = None) -> DataFrame:
     """Turn the written result of ``with_places`` into a column that counts from ``start`` without gaps."""
-    earlier = _earlier_slices(slices, {name: F.lit(1)})[name]
+    counted, size = (tally.take(slices), F.col("_size")) if tally else (slices, F.lit(1))
+    earlier = _earlier_slices(counted, {name: size})[name]
     return slices.withColumn(name, earlier + F.col("_place") + start).drop("_slice", "_place")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, tally: Tally | None = None
+) -> DataFrame:
     """Add a column that counts from ``start`` without gaps, in an order that has no ties."""
-    return number_by_place(_sorted_slices(rows, order), name, start)
+    return number_by_place(_sorted_slices(rows, order), name, start, tally)
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:

@@ -10,6 +10,7 @@ from wardhouse.cleaning import reports
 from wardhouse.cleaning.records import clean_table, numbered_records
 from wardhouse.cleaning.validation import inspect_export
 from wardhouse.domain import Expectations
+from wardhouse.operators.ordering import Tally
 from wardhouse.schema import EXPORT
 from wardhouse.session import run_together
 from wardhouse.sources.inputs import LineCounts, read_extract
@@ -31,16 +32,19 @@ def clean(spark: SparkSession, source: str, outputs: OutputFolder, expected: Exp
 
     Everything is written whether or not the checks pass; ``checks.require_pass()`` turns a failure into an error.
     The text rules are the costly part and run once, as the table is written. The reports on that table ride on the
-    scans of its checks.
+    scans of its checks, and the faults of the raw records are counted by the scan that numbers them.
     """
     with scratch_scope(spark):
         extract = read_extract(source, outputs)
-        records = numbered_records(extract.rows)
+        raw_faults = Tally(reports.row_faults(), "copies")
+        records = numbered_records(extract.rows, tally=raw_faults)
         rows = outputs.parquet(CLEAN_TABLE, clean_table(records))
         found = inspect_export(
             rows, expected, reports.is_flagged(), log=reports.log_entries(), quality=reports.clean_quality()
         )
-        compared = reports.before_after(records, found.figures.select("quality"), found.suspects)
+        compared = reports.before_after(
+            raw_faults.sums, found.figures.select("quality"), found.suspects, faults=F.col("trait")
+        )
         checks, comparison, log, dictionary, _ = run_together(
             spark,
             [
