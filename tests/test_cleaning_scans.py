@@ -35,7 +35,8 @@ ODD_ROWS = [
 )
 def test_the_comparison_does_not_read_the_records_again(spark, outputs, tmp_path, rows, before, after):
     with mock.patch.object(outputs, "csv", wraps=outputs.csv) as writing:
-        clean(spark, write_parquet(tmp_path / "raw.parquet", rows, RAW), outputs)
+        cleaned = clean(spark, write_parquet(tmp_path / "raw.parquet", rows, RAW), outputs)
+    assert cleaned.row_count == cleaned.rows.count()
     compared = read_report(outputs, "quality_before_after")
     assert [(int(line["before_value"]), int(line["after_value"])) for line in compared] == list(zip(before, after))
     written = dict(call.args for call in writing.call_args_list)

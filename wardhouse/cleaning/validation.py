@@ -98,6 +98,7 @@ class Inspection(NamedTuple):
     checks: list[Check]
     figures: DataFrame
     suspects: DataFrame
+    row_count: int
 
     def publish(self, outputs: OutputFolder) -> CheckReport:
         return publish_checks(outputs, "validation", self.checks, LONG)
@@ -115,10 +116,11 @@ def inspect_export(
     """
     rows, offenders = _conformed(export), _row_offenders(expected)
 
-    def measure() -> tuple[DataFrame, dict[str, int]]:
+    def measure() -> tuple[DataFrame, int, dict[str, int]]:
         aggregates = [aggregate.alias(name) for name, aggregate in (offenders | also_measure).items()]
-        figures = materialize(rows.agg(*aggregates), "figures")
-        return figures, figures.select(*offenders).first().asDict()
+        figures = materialize(rows.agg(*aggregates, F.count("*").alias("row_count")), "figures")
+        row_count, *counts = figures.select("row_count", *offenders).first()
+        return figures, row_count, dict(zip(offenders, counts))
 
     def pick_suspects() -> tuple[DataFrame, dict[str, int]]:
         has_unknown = admission.how_many(~admission.is_known(field) for field in CATEGORY_FIELDS) > 0
@@ -126,9 +128,10 @@ def inspect_export(
         return suspects, _suspect_offenders(suspects)
 
     steps = [measure, pick_suspects, lambda: _key_offenders(rows)]
-    (figures, by_row), (suspects, by_suspect), by_key = run_together(export.sparkSession, steps)
+    (figures, row_count, by_row), (suspects, by_suspect), by_key = run_together(export.sparkSession, steps)
     found = by_row | by_suspect | by_key | _schema_offenders(export)
-    return Inspection([Check(name, count or 0, not count) for name, count in sorted(found.items())], figures, suspects)
+    checks = [Check(name, count or 0, not count) for name, count in sorted(found.items())]
+    return Inspection(checks, figures, suspects, row_count)
 
 
 def validate_export(

@@ -25,6 +25,7 @@ class Cleaned:
     rows: DataFrame
     checks: CheckReport
     line_counts: LineCounts | None
+    row_count: int
 
 
 def clean(spark: SparkSession, source: str, outputs: OutputFolder, expected: Expectations = Expectations()) -> Cleaned:
@@ -57,4 +58,4 @@ def clean(spark: SparkSession, source: str, outputs: OutputFolder, expected: Exp
         )
     sections = {checks.tally: checks.results, "Before and after": comparison, "Rules": log, "Added columns": dictionary}
     outputs.markdown("report.md", f"Cleaning of {source}", extract.report_sections | sections)
-    return Cleaned(rows.select(*EXPORT.names), checks, extract.line_counts)
+    return Cleaned(rows.select(*EXPORT.names), checks, extract.line_counts, found.row_count)

@@ -45,7 +45,8 @@ def _publish_numbers(census: Census, outputs: OutputFolder) -> DataFrame:
     figures = columns.numeric_summary(census.values(*NUMERIC_FIELDS), weight=weight)
     summary = {row.column_name: row for row in figures.collect()}
     rounded = columns.for_reading(literal_frame(spark, summary.values(), figures.schema))
-    billing = {"rows": census.values("billing_amount"), "weight": weight, "summary": summary["billing_amount"]}
+    amounts = charts.merged_values(census.values("billing_amount"), summary["billing_amount"], weight=weight)
+    billing = {"rows": materialize(amounts, "amounts"), "weight": F.col("weight"), "summary": summary["billing_amount"]}
     numbers, *_ = run_together(
         spark,
         [
@@ -80,7 +81,7 @@ def _publish_columns(rows: DataFrame, outputs: OutputFolder) -> list[DataFrame]:
 def explore(spark: SparkSession, source: str, outputs: OutputFolder) -> Explored:
     """Publish the summaries, the data dictionary, the diagnosis and the chart data of the extract at ``source``.
 
-    The extract is scanned four times: for a census of its values, its duplicates, its dates and its names.
+    The extract is scanned three times: for a census of its values, for its duplicates and names, and for its dates.
     """
     with scratch_scope(spark):
         extract = read_extract(source, outputs)

@@ -45,7 +45,7 @@ def _run_phase(
         return _Outcome.of(explore(outputs.spark, source, own).row_count)
     if phase == "clean":
         cleaned = clean(outputs.spark, source, own, expected)
-        return _Outcome.of(cleaned.rows.count(), cleaned.checks.failed)
+        return _Outcome.of(cleaned.row_count, cleaned.checks.failed)
     loaded = load(outputs.subfolder("clean").path_of(CLEAN_TABLE), warehouse, own, expected)
     return _Outcome.of(loaded.fact_rows, loaded.checks.failed)
 

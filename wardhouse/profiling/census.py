@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import DateType, NumericType, StructField, StructType
 
 from wardhouse.functions.numbers import percent_half_even
 from wardhouse.operators.summaries import record, union_all
@@ -37,6 +37,7 @@ class Census:
 
     columns: StructType
     table: DataFrame
+    is_stored: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, names: Sequence[str] = FIELDS) -> "Census":
@@ -50,7 +51,7 @@ class Census:
     def stored(self) -> "Census":
         """Written with a folder per column, so that each profile reads only the values that it describes."""
         scratch = OutputFolder.scratch(self.table.sparkSession, "census")
-        return replace(self, table=scratch.parquet("values", self.table, partition_by=["pos"]))
+        return replace(self, table=scratch.parquet("values", self.table, partition_by=["pos"]), is_stored=True)
 
     def _only(self, names: Sequence[str]) -> DataFrame:
         return self.table.where(F.col("pos").isin(*map(self.columns.names.index, names)))
@@ -76,6 +77,7 @@ class Census:
 
         If the census isn't stored, one shuffle serves both the counts and the samples. Spark shares a shuffle only
         between branches that use the same columns of it, which is why the samples also sort by ``value_count``.
+        If it is stored, the samples read only the text columns, as no other column has any.
         """
         is_null = F.isnull("value") & F.isnull("number")
         sizes = self.table.groupBy("pos").agg(
@@ -86,8 +88,10 @@ class Census:
             F.max("number").alias("high"),
         )
         by_appearance = Window.partitionBy("pos").orderBy(is_null, "first_position", "value_count")
+        texts = [column.name for column in self.columns if not isinstance(column.dataType, NumericType | DateType)]
+        sampled = self._only(texts) if self.is_stored else self.table
         samples = (
-            self.table.withColumn("nth", F.row_number().over(by_appearance))
+            sampled.withColumn("nth", F.row_number().over(by_appearance))
             .where((F.col("nth") <= SAMPLE_VALUES) & F.isnotnull("value"))
             .groupBy("pos")
             .agg(F.array_join(F.sort_array(F.collect_list(F.struct("nth", "value")))["value"], ", ").alias("samples"))

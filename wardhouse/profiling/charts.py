@@ -15,6 +15,7 @@ from wardhouse.session import literal_frame
 _HISTOGRAM = columns(bin=INT, lower_edge=DOUBLE, upper_edge=DOUBLE, value_count=LONG, mean=DOUBLE, median=DOUBLE)
 _DENSITY = columns(point=INT, amount=DOUBLE, density=DOUBLE)
 
+_BINS = 50
 _CELLS_PER_BANDWIDTH = 64
 
 # This many bandwidths away, a value weighs less than 1e-17 of what it weighs at its own place.
@@ -32,33 +33,69 @@ def _values(rows: DataFrame, name: str, weight: Column | int) -> DataFrame:
     return rows.select(F.col(name).cast(DOUBLE).alias("value"), F.lit(weight).alias("weight")).dropna()
 
 
+def _bin_grid(summary: Row, bins: int) -> tuple[float, float]:
+    """The lower edge of the first bin, and the width of each."""
+    low, high = summary.min_value, summary.max_value
+    if low == high:
+        low, high = low - 0.5, high + 0.5
+    return low, (high - low) / bins
+
+
+def _bin(summary: Row, bins: int) -> Column:
+    """A value's bin. Next to an edge the division can be off by one, so the published edges have the last word."""
+    value, (low, width) = F.col("value"), _bin_grid(summary, bins)
+    guess = F.floor((value - low) / width).cast(INT)
+    lower, upper = low + guess * width, low + (guess + 1) * width
+    return F.least(F.when(value < lower, guess - 1).when(value >= upper, guess + 1).otherwise(guess), F.lit(bins - 1))
+
+
+def _bandwidth(summary: Row) -> float:
+    return summary.std * summary.value_count**-0.2
+
+
+def _cell(summary: Row) -> Column:
+    return F.floor((F.col("value") - summary.min_value) / _bandwidth(summary) * _CELLS_PER_BANDWIDTH)
+
+
+def merged_values(
+    rows: DataFrame, summary: Row, name: str = "billing_amount", bins: int = _BINS, weight: Column | int = 1
+) -> DataFrame:
+    """The values that share a histogram bin and a density cell as one row at their mean, with their ``weight``.
+
+    Neither chart tells such values apart, so both can be drawn from this small table.
+    """
+    value = F.col("value")
+    alike = [value] if summary.min_value == summary.max_value else [_bin(summary, bins), _cell(summary)]
+    # Rounding must not carry a mean over the edge of its bin.
+    mean = F.least(F.greatest(F.sum(value * F.col("weight")) / F.sum("weight"), F.min(value)), F.max(value))
+    merged = _values(rows, name, weight).groupBy(*alike).agg(mean.alias("mean"), F.sum("weight").alias("weight"))
+    return merged.select(F.col("mean").alias(name), "weight")
+
+
 def histogram(
-    rows: DataFrame, name: str = "billing_amount", bins: int = 50, weight: Column | int = 1, summary: Row | None = None
+    rows: DataFrame,
+    name: str = "billing_amount",
+    bins: int = _BINS,
+    weight: Column | int = 1,
+    summary: Row | None = None,
 ) -> DataFrame:
     """Equal-width bins over a column's range, empty ones too, with its mean and exact median."""
     values, summary = _values(rows, name, weight), summary or numeric_summary(rows, [name], weight).first()
-    low, high, mean, median = summary.min_value, summary.max_value, summary.mean, summary.median
-    if mean is None:
+    if summary.mean is None:
         return literal_frame(rows.sparkSession, [], _HISTOGRAM)
-    if low == high:
-        low, high = low - 0.5, high + 0.5
-    width = (high - low) / bins
+    low, width = _bin_grid(summary, bins)
 
     def edge(index: Column) -> Column:
         return low + index * width
 
-    # Next to an edge the division can be off by one, so the published edges have the last word.
-    value = F.col("value")
-    guess = F.floor((value - low) / width).cast(INT)
-    exact = F.when(value < edge(guess), guess - 1).when(value >= edge(guess + 1), guess + 1).otherwise(guess)
-    counts = values.groupBy(F.least(exact, F.lit(bins - 1)).alias("bin")).agg(F.sum("weight").alias("value_count"))
+    counts = values.groupBy(_bin(summary, bins).alias("bin")).agg(F.sum("weight").alias("value_count"))
     return _sum_per_slot(counts, bins).select(
         "bin",
         edge(F.col("bin")).alias("lower_edge"),
         edge(F.col("bin") + 1).alias("upper_edge"),
         "value_count",
-        F.lit(mean).alias("mean"),
-        F.lit(median).alias("median"),
+        F.lit(summary.mean).alias("mean"),
+        F.lit(summary.median).alias("median"),
     )
 
 
@@ -75,14 +112,13 @@ def density(
     reaches only the points near it. That keeps the error far below 1% of the curve's peak.
     """
     values, summary = _values(rows, name, weight), summary or numeric_summary(rows, [name], weight).first()
-    count, low, high, deviation = summary.value_count, summary.min_value, summary.max_value, summary.std
+    count, low, high = summary.value_count, summary.min_value, summary.max_value
     if low == high:
         return literal_frame(rows.sparkSession, [], _DENSITY)
-    bandwidth, step = deviation * count**-0.2, (high - low) / (points - 1)
+    bandwidth, step = _bandwidth(summary), (high - low) / (points - 1)
 
-    cell = F.floor((F.col("value") - low) / bandwidth * _CELLS_PER_BANDWIDTH)
     offset = F.sum((F.col("value") - low) * F.col("weight")) / F.sum("weight")
-    cells = values.groupBy(cell).agg(offset.alias("offset"), F.sum("weight").alias("size"))
+    cells = values.groupBy(_cell(summary)).agg(offset.alias("offset"), F.sum("weight").alias("size"))
     first = F.greatest(F.floor((F.col("offset") - _KERNEL_REACH * bandwidth) / step), F.lit(0))
     last = F.least(F.ceil((F.col("offset") + _KERNEL_REACH * bandwidth) / step), F.lit(points - 1))
     distance = (F.col("point") * step - F.col("offset")) / bandwidth

@@ -11,17 +11,15 @@ from wardhouse.schema import FIELDS, LONG, NAME_FIELDS
 SEVERITIES = ("HIGH", "MEDIUM", "LOW", "OBSERVATION")
 
 
-def _row_figures(rows: DataFrame) -> DataFrame:
-    """The two sections that are plain aggregates, and share a scan."""
-    overview = record(
-        row_count=F.count("*"),
-        column_count=len(FIELDS),
-        column_types=record(**dict(rows.select(*FIELDS).dtypes)),
-        null_cells=F.zeroifnull(F.sum(null_cells())),
-        negative_amounts=F.count_if(is_negative_billing()),
-    )
-    faults = F.array(*[records.text_faults(field).dropFields("column_name") for field in NAME_FIELDS])
-    return rows.agg(overview.alias("overview"), F.map_from_arrays(F.lit(list(NAME_FIELDS)), faults).alias("faults"))
+def _row_figures() -> dict[str, Column]:
+    """What the overview adds up over all rows."""
+    return {"null_cells": null_cells(), "negative_amounts": is_negative_billing().cast(LONG)}
+
+
+def _name_faults() -> Column:
+    """The faults of each name field, as an aggregate over visits and their number of ``rows``."""
+    faults = [records.text_faults(field, F.col("rows")).dropFields("column_name") for field in NAME_FIELDS]
+    return F.map_from_arrays(F.lit(list(NAME_FIELDS)), F.array(*faults))
 
 
 def _section(one_row: DataFrame) -> Column:
@@ -66,19 +64,25 @@ def _quality_issues() -> Column:
 
 
 def document(rows: DataFrame, source_name: str) -> DataFrame:
-    """The diagnosis as a single nested row. Its sections are subqueries, which Spark runs side by side."""
+    """The diagnosis as a single nested row, from two scans. These are subqueries, which Spark runs side by side."""
+    sums = _row_figures()
     parts = rows.sparkSession.range(1, numPartitions=1).select(
-        _section(_row_figures(rows)).alias("figures"),
-        _section(records.duplicates(rows)).alias("duplicate_analysis"),
-        _section(records.dates(rows)).alias("date_analysis"),
+        _section(records.duplicates(rows, faults=_name_faults())).alias("visits"),
+        _section(records.dates(rows, **sums)).alias("days"),
+    )
+    overview = record(
+        row_count=F.col("visits.row_count"),
+        column_count=len(FIELDS),
+        column_types=record(**dict(rows.select(*FIELDS).dtypes)),
+        **{name: F.col("days")[name] for name in sums},
     )
     sections = parts.select(
         F.localtimestamp().alias("generated_at"),
         F.lit(source_name).alias("source_file"),
-        F.col("figures.overview").alias("structural_overview"),
-        "duplicate_analysis",
-        "date_analysis",
-        F.col("figures.faults").alias("text_quality"),
+        overview.alias("structural_overview"),
+        F.col("visits").dropFields("faults").alias("duplicate_analysis"),
+        F.col("days").dropFields(*sums).alias("date_analysis"),
+        F.col("visits.faults").alias("text_quality"),
     )
     return sections.withColumn("quality_issues", _quality_issues())
 

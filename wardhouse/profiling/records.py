@@ -14,8 +14,11 @@ PROPER_PREFIXES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Miss")
 PROPER_SUFFIXES = ("MD", "DVM", "PhD", "Jr.", "Sr.")
 
 
-def duplicates(rows: DataFrame) -> DataFrame:
-    """One row that counts the exact repeats, and the repeats of a visit whether exact or not."""
+def duplicates(rows: DataFrame, **also_measure: Column) -> DataFrame:
+    """One row that counts the exact repeats, and the repeats of a visit whether exact or not.
+
+    A caller can add aggregates over the distinct visits, which have their four fields and their number of ``rows``.
+    """
     records = count_copies(rows, FIELDS)
     visits = records.groupBy(*VISIT_FIELDS).agg(F.sum("copies").alias("rows"), F.count("*").alias("records"))
     row_count, distinct = F.zeroifnull(F.sum("rows")), F.zeroifnull(F.sum("records"))
@@ -25,6 +28,7 @@ def duplicates(rows: DataFrame) -> DataFrame:
         percent_half_even(row_count - distinct, row_count).alias("exact_pct"),
         F.zeroifnull(F.sum(F.when(has_values(VISIT_FIELDS), F.col("rows") - 1))).alias("suspicious_near_duplicates"),
         distinct.alias("rows_after_dedup"),
+        *[aggregate.alias(name) for name, aggregate in also_measure.items()],
     )
 
 
@@ -32,10 +36,11 @@ def _rows_where(condition: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
 
-def dates(rows: DataFrame) -> DataFrame:
+def dates(rows: DataFrame, **also_sum: Column) -> DataFrame:
     """One row on the gaps, range and coherence of both dates and on the length of stay.
 
     Rows are first counted per pair of dates, so the two distinct counts work on pairs, not on rows.
+    A caller can have further amounts summed over all rows by the same scan.
     """
     stay = stay_days()
     figures = []
@@ -46,7 +51,8 @@ def dates(rows: DataFrame) -> DataFrame:
             F.max(field).alias(f"{prefix}_max"),
             F.count_distinct(field).alias(f"{prefix}_days"),
         ]
-    pairs = rows.groupBy(*DATE_FIELDS).count()
+    sums = [F.sum(amount).alias(name) for name, amount in also_sum.items()]
+    pairs = rows.groupBy(*DATE_FIELDS).agg(F.count("*").alias("count"), *sums)
     return pairs.agg(
         *figures,
         _rows_where(stay < 0).alias("reversed_stays"),
@@ -54,24 +60,28 @@ def dates(rows: DataFrame) -> DataFrame:
         F.min(stay).alias("stay_min"),
         F.max(stay).alias("stay_max"),
         ratio_half_even(F.sum(stay * F.col("count")), _rows_where(stay.isNotNull())).alias("stay_mean"),
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in also_sum],
     )
 
 
-def text_faults(field: str) -> Column:
-    """A name field's row of ``text_quality``, as an aggregate."""
-    value = F.col(field)
-    not_title_case = F.count_if(~text.is_title_case(value))
+def text_faults(field: str, weight: Column | int = 1) -> Column:
+    """A name field's row of ``text_quality``, as an aggregate. A row counts ``weight`` times."""
+
+    def count_if(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, weight)))
 
     def count_in(fields: tuple[str, ...], condition: Column) -> Column:
-        return F.count_if(condition) if field in fields else F.lit(None).cast(LONG)
+        return count_if(condition) if field in fields else F.lit(None).cast(LONG)
 
+    value = F.col(field)
+    total, not_title_case = count_if(value.isNotNull()), count_if(~text.is_title_case(value))
     return record(
         column_name=field,
-        total=F.count(value),
-        leading_trailing_spaces=F.count_if(text.has_outer_space(value)),
-        multiple_spaces=F.count_if(text.has_doubled_space(value)),
+        total=total,
+        leading_trailing_spaces=count_if(text.has_outer_space(value)),
+        multiple_spaces=count_if(text.has_doubled_space(value)),
         not_title_case=not_title_case,
-        not_title_case_pct=F.zeroifnull(percent_half_even(not_title_case, F.count(value))),
+        not_title_case_pct=F.zeroifnull(percent_half_even(not_title_case, total)),
         with_prefix=count_in(("name", "doctor"), value.rlike(rf"(?U)\A\s*+{text.any_of(PROPER_PREFIXES)}(?!\S)")),
         with_suffix=count_in(("doctor",), value.rlike(rf"(?U)(?<!\S){text.any_of(PROPER_SUFFIXES)}\s*+\z")),
         contains_comma=count_in(("hospital",), value.contains(",")),
